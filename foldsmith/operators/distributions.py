@@ -1,0 +1,208 @@
+"""Exact order statistics of many columns at once, without sorting the table.
+
+A first scan draws cut points for every feature. A second counts all rows against them, which pins
+any rank to a cut or to the gap between two cuts. A third scan then fetches only the gaps that
+matter. The draw decides how much that scan fetches, never what the answer is.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldsmith.functions.arrays import as_columns
+from foldsmith.functions.columns import feature_array, unit_hash
+from foldsmith.layout import ID
+from foldsmith.operators.partials import Batches, Summaries, aggregate_summaries
+from foldsmith.operators.ranks import running_totals
+
+DRAWN_ROWS = 50_000
+
+
+@dataclass(frozen=True)
+class CutCounts:
+    """How many finite values lie below, and up to, each cut; every array is features by cuts.
+
+    The last cut is infinite. Gap `g` holds the values strictly between cuts `g - 1` and `g`.
+    """
+
+    cuts: np.ndarray
+    below: np.ndarray
+    upto: np.ndarray
+
+    @property
+    def n(self) -> np.ndarray:
+        """Each feature's number of finite values."""
+        return self.upto[:, -1]
+
+    @property
+    def before_gap(self) -> np.ndarray:
+        """The number of values that precede each gap."""
+        return np.pad(self.upto[:, :-1], ((0, 0), (1, 0)))
+
+
+def summarise_draw(
+    df: DataFrame,
+    features: Sequence[str],
+    describe: Callable[[int, np.ndarray], np.ndarray],
+    rates: np.ndarray | None = None,
+    seed: int = 0,
+) -> np.ndarray:
+    """Apply `describe(feature_no, sorted_values)` to a random draw of each feature's values.
+
+    The draw takes about `DRAWN_ROWS` rows, or each feature's share in `rates`, and depends only
+    on ids and seed. The results, which must be equally long, are stacked by feature.
+    """
+    if rates is None:
+        rates = np.full(len(features), DRAWN_ROWS / max(df.count(), 1))
+    lots = df.select(unit_hash(ID, f"draw {seed}").alias("lot"), feature_array(features))
+
+    def split_by_feature(batches: Batches) -> Summaries:
+        for batch in batches:
+            columns = as_columns(batch[1])
+            taken = np.isfinite(columns) & (batch["lot"].to_numpy() < rates[:, None])
+            for feature_no in np.flatnonzero(taken.any(axis=1)):
+                yield feature_no, columns[feature_no, taken[feature_no]]
+
+    described = aggregate_summaries(
+        lots.where(F.col("lot") < float(rates.max(initial=0))),
+        len(features),
+        split_by_feature,
+        merge=lambda parts: np.concatenate(list(parts)),
+        finish=lambda feature_no, values: describe(feature_no, np.sort(values)),
+    )
+    return np.array(
+        [
+            described[number] if number in described else describe(number, np.empty(0))
+            for number in range(len(features))
+        ]
+    )
+
+
+def draw_cuts(df: DataFrame, features: Sequence[str], n_cuts: int = 1024) -> np.ndarray:
+    """For each feature, `n_cuts` rising values, repeats allowed, at about even steps of rank."""
+
+    def evenly(_: int, values: np.ndarray) -> np.ndarray:
+        if not len(values):
+            return np.zeros(n_cuts)
+        return values[(np.arange(1, n_cuts + 1) * len(values) - 1) // n_cuts]
+
+    return summarise_draw(df, features, evenly).reshape(len(features), n_cuts)
+
+
+def count_at_cuts(df: DataFrame, features: Sequence[str], cuts: np.ndarray) -> CutCounts:
+    """Count every finite value against its feature's rising cuts, in one scan."""
+    cuts = np.pad(cuts, ((0, 0), (0, 1)), constant_values=np.inf)
+
+    def count(batches: Batches) -> Summaries:
+        counts = np.zeros((2, *cuts.shape), np.int64)
+        for batch in batches:
+            for feature_no, values in enumerate(_sorted_columns(batch)):
+                counts[0, feature_no] += np.searchsorted(values, cuts[feature_no], "left")
+                counts[1, feature_no] += np.searchsorted(values, cuts[feature_no], "right")
+        if counts.any():
+            yield 0, counts
+
+    summed = aggregate_summaries(df.select(feature_array(features)), 1, count)
+    return CutCounts(cuts, *summed.get(0, np.zeros((2, *cuts.shape), np.int64)))
+
+
+def values_in_gaps(
+    df: DataFrame, features: Sequence[str], cuts: np.ndarray, wanted: np.ndarray
+) -> DataFrame:
+    """The values in the `wanted` gaps as `(gap, value, n)`; a value can recur in several rows.
+
+    `gap` is the flat position in `cuts`, so it also tells the feature.
+    """
+
+    def fetch(batches: Batches) -> Batches:
+        for batch in batches:
+            found = []
+            for feature_no, values in enumerate(_sorted_columns(batch)):
+                gap = np.searchsorted(cuts[feature_no], values)
+                inside = wanted[feature_no, gap] & (values < cuts[feature_no, gap])
+                distinct, first, n = np.unique(values[inside], True, False, True)
+                found.append((gap[inside][first] + feature_no * cuts.shape[1], distinct, n))
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["gap", "value", "n"])
+
+    return df.select(feature_array(features)).mapInArrow(fetch, "gap long, value double, n long")
+
+
+def values_at_ranks(
+    df: DataFrame, features: Sequence[str], counts: CutCounts, ranks: np.ndarray
+) -> np.ndarray:
+    """Each feature's finite values at the sorted positions `ranks`; NaN if it has none."""
+    values = np.full(ranks.shape, np.nan)
+    before_gap = counts.before_gap
+    asked = []
+    for feature_no in np.flatnonzero(counts.n):
+        for place, rank in enumerate(ranks[feature_no]):
+            cut = (feature_no, np.searchsorted(counts.upto[feature_no], rank, "right"))
+            if counts.below[cut] <= rank:
+                values[feature_no, place] = counts.cuts[cut]
+            else:
+                gap = np.ravel_multi_index(cut, counts.cuts.shape)
+                asked.append((feature_no, place, gap, rank - before_gap[cut]))
+    if asked:
+        questions = pa.table(list(np.array(asked).T), ["feature_no", "place", "gap", "rank"])
+        wanted = np.zeros(counts.cuts.shape, bool)
+        wanted.flat[questions["gap"].to_numpy()] = True
+        fetched = values_in_gaps(df, features, counts.cuts, wanted)
+        answers = (
+            running_totals(fetched, ["gap"], "value", ["n"])
+            .join(F.broadcast(df.sparkSession.createDataFrame(questions)), "gap")
+            .where("n_upto - n <= rank and rank < n_upto")
+            .select("feature_no", "place", "value")
+            .toArrow()
+        )
+        values[answers["feature_no"].to_numpy(), answers["place"].to_numpy()] = answers["value"]
+    return values
+
+
+def exact_quantiles(
+    df: DataFrame, features: Sequence[str], parts: int, counts: CutCounts | None = None
+) -> list[list[Fraction] | None]:
+    """The `parts` + 1 edges, from minimum to maximum, that cut each feature into equal shares.
+
+    Edge `k` lies at sorted position `(n - 1) * k / parts`, interpolated linearly without rounding.
+    A feature with no finite value gives None.
+    """
+    counts = counts or count_at_cuts(df, features, draw_cuts(df, features))
+    ranks, beyond = np.divmod(np.outer(counts.n - 1, np.arange(parts + 1)), parts)
+    neighbours = values_at_ranks(df, features, counts, np.hstack([ranks, ranks + (beyond > 0)]))
+
+    def interpolate(lower: float, upper: float, steps: int) -> Fraction:
+        return Fraction(lower) + (Fraction(upper) - Fraction(lower)) * int(steps) / parts
+
+    return [
+        list(map(interpolate, *np.split(values, 2), steps)) if n else None
+        for n, values, steps in zip(counts.n, neighbours, beyond)
+    ]
+
+
+def as_edges(quantiles: Sequence[Sequence[Fraction] | None], parts: int) -> np.ndarray:
+    """Exact quantiles as a matrix of doubles, NaN for None.
+
+    Rounding is downward, so that a double exceeds an edge exactly when it exceeds the quantile.
+    """
+
+    def round_down(exact: Fraction) -> float:
+        nearest = float(exact)
+        return nearest if nearest <= exact else math.nextafter(nearest, -math.inf)
+
+    edges = np.full((len(quantiles), parts + 1), np.nan)
+    for feature_no, exact in enumerate(quantiles):
+        if exact is not None:
+            edges[feature_no] = list(map(round_down, exact))
+    return edges
+
+
+def _sorted_columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.sort(values[np.isfinite(values)]) for values in as_columns(batch[0])]
