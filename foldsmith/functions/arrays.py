@@ -24,3 +24,11 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
     offsets = np.arange(n_rows + 1, dtype=np.int32) * width
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def solve(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """The solution of a square linear system.
+
+    `np.linalg.solve` can deadlock in OpenBLAS once the process has forked, as PySpark's have.
+    """
+    return np.linalg.lstsq(matrix, right_side)[0]

@@ -15,3 +15,9 @@ def equivalent_sql(job: str) -> str:
     """The SQL for a job's result, with each `{name}` replaced by the subquery `sql/common/<name>`."""
     text = (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda name: f"({equivalent_sql(f'common/{name[1]}')})", text)
+
+
+def jobs_with_sql() -> list[str]:
+    """The names of the jobs that `equivalent_sql` knows."""
+    files = (resources.files(__name__) / "sql").iterdir()
+    return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
