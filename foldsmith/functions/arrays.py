@@ -1,9 +1,39 @@
-"""Moving equally long arrays between Arrow batches and NumPy matrices."""
+"""Moving rows and equally long arrays between Arrow batches and NumPy matrices."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema such as `a int, b string`."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def as_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
+    """Tuples as an Arrow table."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def in_chunks(items: Iterable, size_of: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Consecutive items, gathered until their sizes reach `limit`."""
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield chunk
+            chunk, size = [], 0
+    if size:
+        yield chunk
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,12 +1,11 @@
-"""The training table in the form that boosting scans: binned, packed into blocks and cached.
+"""The training table in the form that boosting scans: binned, and packed into blocks of rows.
 
-A block stays in the partition that its rows were read in. It takes one or two bytes per value, and
-is written to the shared folder, so a lost executor costs a re-read and nothing more.
+A block is one row of a DataFrame. It stays in the partition that its rows were read in, and takes
+one or two bytes per feature value.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,24 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.arrays import as_columns
+from foldsmith.functions.arrays import Batches, as_arrays, as_columns, in_chunks
 from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID
-from foldsmith.models.params import BINARY, BoostParams
-from foldsmith.models.trees import Forest, probability
-from foldsmith.operators.partials import Batches
+
+BLOCK_SCHEMA = (
+    "codes binary, label array<double>, folds array<int>, pinned array<boolean>, lot array<long>,"
+    " margins array<double>"
+)
 
 _VALUES_PER_BLOCK = 1 << 25
-# Gradients and leaves are rounded to this share of the label's range. Their sums are then exact,
-# so a model doesn't depend on how the rows are partitioned or the order in which tasks finish.
-PRECISION = 2.0**-24
+_MAX_BLOCK_ROWS = 1 << 18
 
 
 class Block(NamedTuple):
     """Some training rows. Matrices have one column per row.
 
     `codes` has a bin number per feature: how many of its cuts lie below the value. `folds` has a
-    fold per repeat, `lot` is a hash of the id, and `margins` holds each fit's trees so far.
+    fold per repeat, and `lot` is a hash of the id. `margins` has each fit's output from its earlier
+    trees, or nothing while no trees are stored.
     """
 
     codes: np.ndarray
@@ -40,7 +40,7 @@ class Block(NamedTuple):
     folds: np.ndarray
     pinned: np.ndarray
     lot: np.ndarray
-    margins: dict[int, np.ndarray]
+    margins: np.ndarray
 
     def held_out(self, repeat_no: int, fold: int) -> np.ndarray:
         """Which rows the fold is validated on."""
@@ -50,38 +50,11 @@ class Block(NamedTuple):
         """Which rows the fold's model learns from."""
         return ~self.held_out(repeat_no, fold) | self.pinned
 
-
-class FitState(NamedTuple):
-    """What a task needs to work out one fit's gradients. `recent` trees aren't in the blocks yet."""
-
-    fit_no: int
-    repeat_no: int
-    fold: int
-    params: BoostParams
-    recent: Forest
-    bag_key: np.uint64
-    grid: float
-
-    def margins(self, block: Block) -> np.ndarray:
-        """The fit's current output for every row."""
-        return block.margins.get(self.fit_no, 0.0) + self.recent.margins(block.codes)
-
-    def in_bag(self, block: Block) -> np.ndarray:
-        """Which training rows the next trees see."""
-        drawn = block.lot * self.bag_key <= self.params.bagging_fraction * 2.0**64
-        return drawn & block.trains(self.repeat_no, self.fold)
-
-    def derivatives(self, block: Block, margins: np.ndarray) -> np.ndarray:
-        """The loss's gradient and hessian at every row."""
-        if self.params.objective != BINARY:
-            return np.array([on_grid(margins - block.label, self.grid), np.ones(len(margins))])
-        p = probability(margins)
-        return on_grid(np.array([p - block.label, np.maximum(p * (1 - p), self.grid)]), self.grid)
-
-
-def on_grid(values: np.ndarray, grid: float) -> np.ndarray:
-    """The values rounded to multiples of `grid`."""
-    return np.rint(values / grid) * grid
+    def as_row(self, **others: pa.Array) -> pa.RecordBatch:
+        """The block as one row of `BLOCK_SCHEMA`, followed by any other columns."""
+        codes = pa.array([self.codes.tobytes()], pa.binary())
+        arrays = [as_arrays(field.reshape(1, -1)) for field in self[1:]]
+        return pa.record_batch(dict(zip(self._fields, [codes, *arrays])) | others)
 
 
 def missing_code(cuts: np.ndarray) -> int:
@@ -92,34 +65,27 @@ def missing_code(cuts: np.ndarray) -> int:
 def encode_blocks(
     dealt: DataFrame, features: Sequence[str], cuts: np.ndarray, label: str, pinned: str | None
 ) -> DataFrame:
-    """One row per block of a table with `folds`: the packed `block` and its rows' `ids`."""
+    """The blocks of a table with `folds`, each with its rows' `ids`."""
     missing = missing_code(cuts)
+    block_rows = min(_VALUES_PER_BLOCK // max(len(features), 1), _MAX_BLOCK_ROWS)
 
-    def encode(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def encode(batch: pa.RecordBatch) -> tuple[pa.Array, Block]:
         columns = as_columns(batch["values"])
         codes = np.empty(columns.shape, np.min_scalar_type(missing))
         for feature_no, values in enumerate(columns):
             codes[feature_no] = np.searchsorted(cuts[feature_no], values)
         codes[np.isnan(columns)] = missing
-        return (
-            codes,
-            batch["label"].to_numpy(zero_copy_only=False),
-            as_columns(batch["folds"]).astype(np.int16),
-            batch["pinned"].to_numpy(zero_copy_only=False),
-            batch["lot"].to_numpy().view(np.uint64),
-        )
+        # Copies let go of the batch, whose raw values are eight times the size of their codes.
+        label, pinned, lot = (np.array(batch[name]) for name in ("label", "pinned", "lot"))
+        block = Block(codes, label, as_columns(batch["folds"]), pinned, lot, np.empty((0, len(lot))))
+        return pa.concat_arrays([batch[ID]]), block
 
     def build(batches: Batches) -> Batches:
-        parts, ids, n_values = [], [], 0
-        for batch in batches:
-            parts.append(encode(batch))
-            ids.append(pa.concat_arrays([batch[ID]]))
-            n_values += batch.num_rows * max(len(cuts), 128)
-            if n_values >= _VALUES_PER_BLOCK:
-                yield _block_row(parts, ids)
-                parts, ids, n_values = [], [], 0
-        if n_values:
-            yield _block_row(parts, ids)
+        for chunk in in_chunks(map(encode, batches), lambda part: len(part[0]), block_rows):
+            ids, parts = zip(*chunk)
+            block = Block(*map(np.hstack, zip(*parts)))
+            listed = pa.ListArray.from_arrays([0, len(block.label)], pa.concat_arrays(ids))
+            yield block.as_row(ids=listed)
 
     rows = dealt.select(
         ID,
@@ -130,22 +96,14 @@ def encode_blocks(
         F.xxhash64(F.lit("bag"), ID).alias("lot"),
     )
     id_type = rows.schema[ID].dataType.simpleString()
-    return rows.mapInArrow(build, f"block binary, ids array<{id_type}>")
-
+    return rows.mapInArrow(build, f"{BLOCK_SCHEMA}, ids array<{id_type}>")
 
-def pack(block: Block) -> pa.Array:
-    """A block as a one-row binary column."""
-    return pa.array([pickle.dumps(tuple(block), pickle.HIGHEST_PROTOCOL)], pa.binary())
 
-
-def read_blocks(batches: Batches) -> Iterator[Block]:
-    """The blocks in a partition, one at a time."""
+def read_blocks(batches: Batches, missing: int) -> Iterator[Block]:
+    """The blocks in a partition, one at a time; `missing` is their `missing_code`."""
     for batch in batches:
-        for packed in batch["block"]:
-            yield Block(*pickle.loads(packed.as_buffer()))
-
-
-def _block_row(parts: Sequence[tuple], ids: Sequence[pa.Array]) -> pa.RecordBatch:
-    block = Block(*[np.concatenate(field, axis=-1) for field in zip(*parts)], margins={})
-    listed = pa.ListArray.from_arrays([0, len(block.label)], pa.concat_arrays(ids))
-    return pa.record_batch([pack(block), listed], ["block", "ids"])
+        for codes, *arrays in zip(*batch.select(Block._fields).columns):
+            label, folds, pinned, lot, margins = (np.asarray(array.values) for array in arrays)
+            codes = np.frombuffer(codes.as_buffer(), np.min_scalar_type(missing))
+            codes, folds, margins = (flat.reshape(-1, len(label)) for flat in (codes, folds, margins))
+            yield Block(codes, label, folds, pinned, lot, margins)

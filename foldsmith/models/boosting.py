@@ -3,9 +3,10 @@
 A scan of a large table costs far more than the arithmetic of a boosting round, so rounds are taken
 in batches. For each batch:
 
-1. `grow_pools` grows a pool of trees per fit from the current gradients.
+1. A pool of trees is grown from the current gradients, at one scan per level. The first of these
+   scans also scores the held-out rows at each round of the last batch.
 2. One more scan sums, over all rows, the gradient in each leaf of the pool and the hessian shared
-   by each pair of leaves. The same scan scores the held-out rows at each round of the last batch.
+   by each pair of leaves.
 3. Those sums say how a step in any leaf moves the gradient in every other: exactly for squared
    loss, and to second order for log loss. So rounds go on picking the pool's best tree without
    reading any row, until the pool's gain has worn down.
@@ -17,36 +18,31 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Generator, Sequence
+from contextlib import ExitStack, suppress
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldsmith.models.blocks import (
-    PRECISION,
-    Block,
-    FitState,
-    missing_code,
-    on_grid,
-    pack,
-    read_blocks,
-)
-from foldsmith.models.growth import grow_pools
+from foldsmith.functions.arrays import Batches
+from foldsmith.models import measures
+from foldsmith.models.blocks import BLOCK_SCHEMA, Block, missing_code, read_blocks
+from foldsmith.models.growth import Request, grow_pool
+from foldsmith.models.measures import FitRows, FitState, on_grid
 from foldsmith.models.params import BINARY, BoostParams
-from foldsmith.models.trees import NODE, Forest, Tree, is_split, leaf, merge_alike
-from foldsmith.operators.partials import Batches, Summaries, aggregate_summaries
+from foldsmith.models.splits import SplitSearch
+from foldsmith.models.trees import Forest, Tree, constant_tree, is_split, merge_alike
 from foldsmith.storage import ScratchTable
 
 logger = logging.getLogger(__name__)
 
-_MAX_ROUNDS_PER_POOL = 200
+# Gradients and leaves are rounded to this share of the label's size. Their sums are then exact,
+# so a model doesn't depend on how the rows are partitioned or the order in which tasks finish.
+_PRECISION = 2.0**-24
+_MAX_ROUNDS_PER_POOL = 400
 # A classifier stops reusing a tree once one of its leaves has moved this far, in log-odds.
 _TRUSTED_STEP = 0.5
-# Held-out AUC is counted in this many bins of the margin, finest near the starting margin.
-_AUC_BINS = 1024
 # Scans re-apply the recent trees. Beyond this many nodes per fit they are written into the blocks.
 _MAX_RECENT_NODES = 1500
 
@@ -66,72 +62,99 @@ class FitResult(NamedTuple):
     held_out_scores: list[float]
 
 
-class _Batch(NamedTuple):
-    """Rounds yet to be scored: per round, what each leaf of `pool` still lacked of its last value."""
-
-    pool: Forest
-    to_come: np.ndarray
-    start: float
-
-
 class _Fit:
     """One model's progress between scans."""
 
-    def __init__(self, fit_no: int, request: FitRequest, labels: np.ndarray, cuts: np.ndarray):
+    def __init__(self, fit_no: int, request: FitRequest, cuts: np.ndarray):
         self.fit_no, self.request, self.params = fit_no, request, request.params
         self.n_features, self.missing_code = len(cuts), missing_code(cuts)
+        self.is_binary = self.params.objective == BINARY
         self.random = np.random.default_rng([self.params.seed, request.repeat_no, request.fold])
-        self.n_rows = int(labels[0])
-        self.start, self.grid = _starting_point(self.params.objective, *labels)
+        self.n_rows, self.start, self.grid = 0, 0.0, _PRECISION
+        self.bag_no, self.bag_key = -1, np.uint64(1)
         self.trees: list[Tree] = []
-        self.recent = [np.array([leaf(self.start, 0)], NODE)]
+        self.recent: list[Tree] = []
         self.scores: list[float] = []
-        self.unscored: _Batch | None = None
-        self.growing = self.n_features > 0
-        self.bag_no, self.bag_key = -1, np.uint64(1)
+        self.best_round = 0
+        self.requests = self._train()
+
+    def state(self, pool: Sequence[Tree] = ()) -> FitState:
+        """The fit as tasks see it."""
+        recent, pool = Forest(self.recent, self.missing_code), Forest(pool, self.missing_code)
+        return FitState(self.fit_no, *self.request, recent, pool, self.bag_key, self.grid)
+
+    def result(self) -> FitResult:
+        """The trees up to the best round, the first of which carries the starting margin."""
+        first, *rest = self.trees[: self.best_round] or [constant_tree(0.0, self.n_rows)]
+        first = _with_leaves(first, first["leaf_value"][~is_split(first)] + self.start)
+        return FitResult([first, *rest], self.scores)
 
-    @property
-    def best_round(self) -> int:
-        """The first round with the best held-out score; an undefined score is never better."""
-        if not self.scores:
-            return 0
-        sign = 1 if self.params.objective == BINARY else -1
-        return 1 + int(np.nan_to_num(sign * np.array(self.scores), nan=-np.inf).argmax())
-
-    def state(self) -> FitState:
-        """The fit as tasks see it, with a new bag of rows if one is due."""
-        if (bag_no := len(self.trees) // self.params.bagging_freq) != self.bag_no:
+    def _train(self) -> Generator[Request, list, None]:
+        """The whole fit. Whenever it needs a scan, it yields its request and is sent the results."""
+        (label_sums,) = yield [], [measures.LabelSums()]
+        if label_sums is None or not label_sums[0]:
+            return
+        self._start_from(*label_sums)
+        n_bins, unscored = self.missing_code + 1, []
+        while self.n_features and len(self.trees) < self.params.max_rounds:
+            draws = self._draw_rows_and_features()
+            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), np.unique(draws), True)
+            root_splits, *scores = yield [constant_tree(0.0)], [at_root, *unscored]
+            if not self._record(*scores):
+                return
+            pool = yield from grow_pool(root_splits, draws, self.params, n_bins)
+            if not pool:
+                return
+            (leaf_sums,) = yield pool, [measures.LeafSums()]
+            unscored = [self._take_rounds(pool, leaf_sums[0], leaf_sums[1:])]
+        if unscored:
+            self._record(*(yield [], unscored))
+
+    def _start_from(self, count: float, total: float, squares: float, n_unusable: float) -> None:
+        """Begin with the best constant margin."""
+        if n_unusable:
+            raise ValueError("labels must be finite numbers, and 0 or 1 for a classifier")
+        if self.is_binary:
+            share = min(max(total / count, 1e-15), 1 - 1e-15)
+            self.start = float(on_grid(math.log(share / (1 - share)), _PRECISION**2))
+        else:
+            self.grid *= 2.0 ** math.frexp(math.sqrt(squares / count))[1]
+            self.start = float(on_grid(total / count, self.grid))
+        self.n_rows, self.recent = int(count), [constant_tree(self.start)]
+
+    def _draw_rows_and_features(self) -> list[np.ndarray]:
+        """Draw a new bag of rows if one is due, and give each next tree the features it may use."""
+        params = self.params
+        if (bag_no := len(self.trees) // params.bagging_freq) != self.bag_no:
             self.bag_no = bag_no
             self.bag_key = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        _, repeat_no, fold = self.request
-        recent = Forest(self.recent, self.missing_code)
-        return FitState(self.fit_no, repeat_no, fold, self.params, recent, self.bag_key, self.grid)
-
-    def draw_features(self) -> list[np.ndarray]:
-        """The features that each tree of the next pool may use."""
-        size = max(1, round(self.params.feature_fraction * self.n_features))
-        n_trees = min(self.params.trees_per_pool, self.params.max_rounds - len(self.trees))
-        return [np.sort(self.random.permutation(self.n_features)[:size]) for _ in range(n_trees)]
-
-    def record_scores(self, scores: np.ndarray) -> None:
-        """Take in the last batch's held-out scores, and stop where patience runs out."""
-        self.unscored = None
+        size = max(1, round(params.feature_fraction * self.n_features))
+        n_trees = min(params.trees_per_pool, params.max_rounds - len(self.trees))
+        return [self.random.permutation(self.n_features)[:size] for _ in range(n_trees)]
+
+    def _record(self, scores: Sequence[float] = ()) -> bool:
+        """Take in held-out scores until patience runs out; say whether any is left."""
+        sign = 1 if self.is_binary else -1
         for score in scores:
             self.scores.append(float(score))
+            if not self.best_round or sign * score > sign * self.scores[self.best_round - 1]:
+                self.best_round = len(self.scores)
             if len(self.scores) - self.best_round >= self.params.patience:
-                self.growing = False
-                return
+                return False
+        return True
 
-    def take_rounds(self, pool: Sequence[Tree], gradient: np.ndarray, shared: np.ndarray) -> None:
+    def _take_rounds(
+        self, pool: Sequence[Tree], gradient: np.ndarray, shared: np.ndarray
+    ) -> measures.HeldOutScores:
         """Boost with the pool's trees, given their leaves' gradients and shared hessians."""
         params, forest = self.params, Forest(pool, self.missing_code)
         owner, hessian = forest.tree_no[forest.leaves], shared.diagonal()
         root_hessian = np.bincount(owner, hessian)
-        moved, steps, least_gain = np.zeros(len(owner)), [], None
-        while len(steps) < min(_MAX_ROUNDS_PER_POOL, params.max_rounds - len(self.trees)):
+        moved, added, history, least_gain = np.zeros(len(owner)), [], [], None
+        while len(added) < min(_MAX_ROUNDS_PER_POOL, params.max_rounds - len(self.trees)):
             gain = np.bincount(owner, params.leaf_score(gradient, hessian))
             gain -= params.leaf_score(np.bincount(owner, gradient), root_hessian)
-            if params.objective == BINARY:
+            if self.is_binary:
                 gain[owner[abs(moved) > _TRUSTED_STEP]] = 0
             if least_gain is None:
                 least_gain = max(params.pool_freshness * gain.max(), params.min_gain_to_split)
@@ -140,164 +163,48 @@ class _Fit:
             on_offer = gain * (self.random.random(len(pool)) < params.feature_fraction)
             best = (on_offer if on_offer.max() > params.min_gain_to_split else gain).argmax()
             step = params.learning_rate * params.leaf_step(gradient, hessian) * (owner == best)
-            steps.append((best, on_grid(step, self.grid)))
-            moved += steps[-1][1]
-            gradient = gradient + shared @ steps[-1][1]
+            step = on_grid(step, self.grid)
+            gradient, moved = gradient + shared @ step, moved + step
+            added.append(_with_leaves(pool[best], step[owner == best]))
+            history.append(moved)
 
-        added = [_with_leaves(pool[best], step[owner == best]) for best, step in steps]
         self.trees += added
         self.recent = merge_alike(self.recent + added)
-        self.unscored = _Batch(forest, moved - np.cumsum([step for _, step in steps], 0), self.start)
-        self.growing = len(self.trees) < params.max_rounds
-
-    def result(self) -> FitResult:
-        """The trees up to the best round, the first of which carries the starting margin."""
-        first, *rest = self.trees[: self.best_round] or [np.array([leaf(0.0, self.n_rows)], NODE)]
-        first = _with_leaves(first, first["leaf_value"][~is_split(first)] + self.start)
-        return FitResult([first, *rest], self.scores)
+        scores = measures.HeldOutAuc if self.is_binary else measures.HeldOutError
+        return scores(forest, moved - np.array(history), self.start)
 
 
 def boost(blocks: DataFrame, cuts: np.ndarray, requests: Sequence[FitRequest]) -> list[FitResult]:
     """Fit all requested models on the blocks that `encode_blocks` made with `cuts`."""
-    labels = _summarise_labels(blocks, requests)
-    fits = [_Fit(fit_no, request, labels[fit_no], cuts) for fit_no, request in enumerate(requests)]
-    updated: ScratchTable | None = None
-    try:
-        while active := [fit for fit in fits if fit.growing or fit.unscored]:
-            growing = [fit for fit in active if fit.growing]
-            draws = [fit.draw_features() for fit in growing]
-            pools = dict(zip(growing, grow_pools(blocks, [fit.state() for fit in growing], draws)))
-            measured = _measure(blocks, active, pools)
-            for fit, (scores, leaf_sums) in zip(active, measured):
-                fit.record_scores(scores)
-                fit.growing &= leaf_sums is not None
-                if fit.growing:
-                    fit.take_rounds(pools[fit], leaf_sums[0], leaf_sums[1:])
+    blocks = blocks.select(*Block._fields)
+    fits = [_Fit(fit_no, request, cuts) for fit_no, request in enumerate(requests)]
+    waiting = {fit: next(fit.requests) for fit in fits}
+    with ExitStack() as copy_in_use:
+        while waiting:
+            deep_nodes = sum(len(tree) for fit in waiting for tree in fit.recent if len(tree) > 3)
+            if deep_nodes > _MAX_RECENT_NODES * len(waiting):
+                updated = _store_margins(blocks, fits)
+                copy_in_use.close()
+                blocks = copy_in_use.enter_context(updated)
+            work = [(fit.state(pool), wanted) for fit, (pool, wanted) in waiting.items()]
+            served, waiting = waiting, {}
+            for fit, results in zip(served, measures.scan(blocks, work)):
+                with suppress(StopIteration):
+                    waiting[fit] = fit.requests.send(results)
             logger.debug("boosting rounds per fit: %s", [len(fit.trees) for fit in fits])
-
-            going_on = [fit for fit in active if fit.growing]
-            n_recent = sum(len(tree) for fit in going_on for tree in fit.recent)
-            if n_recent > _MAX_RECENT_NODES * len(going_on):
-                stale, updated = updated, _store_margins(blocks, active)
-                blocks = updated.rows
-                if stale:
-                    stale.drop()
-    finally:
-        if updated:
-            updated.drop()
     return [fit.result() for fit in fits]
 
 
-def _summarise_labels(blocks: DataFrame, requests: Sequence[FitRequest]) -> np.ndarray:
-    """Per request, its training labels' count, sum, and sum of squares."""
-
-    def summarise(batches: Batches) -> Summaries:
-        for block in read_blocks(batches):
-            sums = []
-            for params, repeat_no, fold in requests:
-                label = block.label[block.trains(repeat_no, fold)]
-                valid = np.isin(label, (0, 1)) if params.objective == BINARY else np.isfinite(label)
-                sums.append([len(label), label.sum(), np.square(label).sum(), (~valid).sum()])
-            yield 0, np.array(sums)
-
-    sums = aggregate_summaries(blocks.select("block"), 1, summarise).get(0, np.zeros((len(requests), 4)))
-    if sums[:, 3].any():
-        raise ValueError("labels must be finite numbers, and 0 or 1 for a classifier")
-    return sums[:, :3]
-
-
-def _starting_point(objective: str, count: float, total: float, squares: float) -> tuple[float, float]:
-    """The best constant margin, and the grid that gradients and leaves are rounded to."""
-    mean = total / count if count else 0.5
-    if objective == BINARY:
-        share = min(max(mean, 1e-15), 1 - 1e-15)
-        return float(on_grid(math.log(share / (1 - share)), PRECISION**2)), PRECISION
-    size = math.sqrt(squares / count) if squares else 1.0
-    grid = PRECISION * 2.0 ** math.frexp(size)[1]
-    return float(on_grid(mean, grid)), grid
-
-
-def _measure(
-    blocks: DataFrame, fits: Sequence[_Fit], pools: dict[_Fit, list[Tree]]
-) -> list[tuple[np.ndarray, np.ndarray | None]]:
-    """Per fit: its last batch's held-out scores, and its new pool's leaf sums if it has one."""
-    work = [
-        (fit.state(), fit.unscored, Forest(pools[fit], fit.missing_code) if pools.get(fit) else None)
-        for fit in fits
-    ]
-    objectives = [fit.params.objective for fit in fits]
-
-    def summarise(batches: Batches) -> Summaries:
-        for block in read_blocks(batches):
-            for place, (state, unscored, pool) in enumerate(work):
-                margins = state.margins(block)
-                if unscored:
-                    yield place, _held_out_sums(block, state, margins, unscored)
-                if pool:
-                    yield len(work) + place, _leaf_sums(block, state, margins, pool)
-
-    def add(parts: Iterator[np.ndarray]) -> np.ndarray:
-        return reduce(lambda total, part: np.add(total, part, out=total), parts, next(parts).astype(float))
-
-    def finish(key: int, sums: np.ndarray) -> np.ndarray:
-        return _held_out_scores(sums, objectives[key]) if key < len(objectives) else sums
-
-    found = aggregate_summaries(blocks.select("block"), 2 * len(fits), summarise, add, finish)
-    return [(found.get(place, ()), found.get(len(fits) + place)) for place in range(len(fits))]
-
-
-def _leaf_sums(block: Block, state: FitState, margins: np.ndarray, pool: Forest) -> np.ndarray:
-    """A row with each leaf's gradient, above the matrix of hessians that pairs of leaves share."""
-    in_bag = np.flatnonzero(state.in_bag(block))
-    gradient, hessian = state.derivatives(block, margins).take(in_bag, axis=1)
-    sums = np.zeros((1 + len(pool.leaves), len(pool.leaves)))
-    for rows, reached in pool.leaves_reached(block.codes.take(in_bag, axis=1)):
-        sums[0] += reached @ gradient[rows]
-        sums[1:] += (reached * hessian[rows]) @ reached.T
-    return sums
-
-
-def _held_out_sums(block: Block, state: FitState, margins: np.ndarray, batch: _Batch) -> np.ndarray:
-    """Per round: each class's rows by bin of the margin, or the squared error and the rows."""
-    held_out = np.flatnonzero(block.held_out(state.repeat_no, state.fold))
-    margins, label = margins[held_out], block.label[held_out]
-    n_rounds, is_binary = len(batch.to_come), state.params.objective == BINARY
-    sums = np.zeros((n_rounds, 2, _AUC_BINS), np.int64) if is_binary else np.zeros((n_rounds, 2))
-    for rows, reached in batch.pool.leaves_reached(block.codes.take(held_out, axis=1)):
-        by_round = margins[rows] - batch.to_come @ reached
-        if is_binary:
-            change = by_round - batch.start
-            scaled = np.copysign(np.sqrt(abs(change)), change) * (_AUC_BINS / 8) + _AUC_BINS / 2
-            group = 2 * np.arange(n_rounds)[:, None] + label[rows].astype(int)
-            slots = group * _AUC_BINS + np.clip(scaled, 0, _AUC_BINS - 1).astype(int)
-            sums += np.bincount(slots.ravel(), minlength=sums.size).reshape(sums.shape)
-        else:
-            sums[:, 0] += np.square(by_round - label[rows]).sum(axis=1)
-            sums[:, 1] += reached.shape[1]
-    return sums.astype(np.min_scalar_type(sums.max())) if is_binary else sums
-
-
-def _held_out_scores(sums: np.ndarray, objective: str) -> np.ndarray:
-    """Per round, the AUC or mean squared error; NaN where the held-out rows don't define it."""
-    if objective == BINARY:
-        negatives, positives = sums[:, 0], sums[:, 1]
-        part = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
-        whole = positives.sum(axis=1) * negatives.sum(axis=1)
-    else:
-        part, whole = sums.T
-    return part / np.where(whole > 0, whole, np.nan)
-
-
 def _store_margins(blocks: DataFrame, fits: Sequence[_Fit]) -> ScratchTable:
     """A copy of the blocks in which the fits' recent trees are part of the stored margins."""
-    states = [fit.state() for fit in fits]
+    states, missing = [fit.state() for fit in fits], fits[0].missing_code
 
     def update(batches: Batches) -> Batches:
-        for block in read_blocks(batches):
-            margins = {state.fit_no: state.margins(block) for state in states}
-            yield pa.record_batch([pack(block._replace(margins=margins))], ["block"])
+        for block in read_blocks(batches, missing):
+            margins = np.array([FitRows(block, state).margins for state in states])
+            yield block._replace(margins=margins).as_row()
 
-    updated = ScratchTable(blocks.select("block").mapInArrow(update, "block binary"))
+    updated = ScratchTable(blocks.mapInArrow(update, BLOCK_SCHEMA))
     for fit in fits:
         fit.recent = []
     return updated

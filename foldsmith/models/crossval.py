@@ -13,25 +13,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.functions.arrays import Batches, as_arrays
+from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID, LABEL, PREDICTION
-from foldsmith.models.blocks import encode_blocks, missing_code, read_blocks
+from foldsmith.models.blocks import Block, encode_blocks, missing_code, read_blocks
 from foldsmith.models.boosting import FitRequest, FitResult, boost
 from foldsmith.models.importance import split_importance
 from foldsmith.models.params import BINARY, BoostParams
 from foldsmith.models.scoring import ensemble_predict
 from foldsmith.models.store import FoldModel, node_table
 from foldsmith.models.trees import Forest, is_split, merge_alike, probability
-from foldsmith.operators.distributions import draw_cuts
+from foldsmith.operators.draws import draw_cuts
 from foldsmith.operators.folds import with_folds
-from foldsmith.operators.metrics import mse, roc_auc
-from foldsmith.operators.partials import Batches
+from foldsmith.operators.metrics import column_aucs, mse
 from foldsmith.session import concurrently
 from foldsmith.storage import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
-_SCORE_COLUMNS = (PREDICTION, "train_prediction")
-
 
 @dataclass(frozen=True)
 class FoldPlan:
@@ -93,10 +92,11 @@ class CrossValidator:
         self, train: DataFrame, features: Sequence[str], plan: FoldPlan, label: str, max_bin: int
     ):
         self.features, self.plan, self.label = list(features), plan, label
+        values = feature_array(features)
         dealt, self._cuts = concurrently(
             train.sparkSession,
             lambda: with_folds(train, plan.n_folds, plan.repeats, plan.stratum, plan.seed),
-            lambda: draw_cuts(train, features, max_bin - 1),
+            lambda: draw_cuts(train, values, len(features), max_bin - 1, train.count()),
         )
         self._blocks = ScratchTable(encode_blocks(dealt, features, self._cuts, label, plan.pinned))
 
@@ -114,21 +114,20 @@ class CrossValidator:
         requests = [FitRequest(*choice) for choice in product(candidates, repeats, folds)]
         results = boost(self._blocks.rows, self._cuts, requests)
         scored = materialize(self._score_rows(requests, results))
-        pooled = self._pool_scores(scored, candidates[0].objective)
+        n_deals = len(candidates) * len(repeats)
+        pooled = self._pool_scores(scored, n_deals, candidates[0].objective)
 
         runs = []
         for number, own in enumerate(batched(zip(requests, results), len(repeats) * len(folds))):
-            scores = [
-                RunScore(*(pooled.get((number, repeat_no, kind)) for kind in _SCORE_COLUMNS))
-                for repeat_no in repeats
-            ]
+            first_deal = number * len(repeats)
+            scores = pooled[first_deal : first_deal + len(repeats)]
             logger.info("cross-validated %s: %s", model_name, scores)
             runs.append(
                 Run(
                     candidates[number],
                     self.features,
                     [self._fold_model(model_name, request, result) for request, result in own],
-                    scored.where(F.col("candidate") == number).drop("candidate"),
+                    self._out_of_fold(scored, first_deal),
                     scores,
                     [result.held_out_scores for _, result in own],
                 )
@@ -145,45 +144,51 @@ class CrossValidator:
         trees = np.split(nodes, forest.roots[1:])
         return FoldModel(name, repeat_no, fold, self.features, trees, params.objective)
 
-    def _score_rows(self, requests: Sequence[FitRequest], results: Sequence[FitResult]) -> DataFrame:
-        forests = [Forest(merge_alike(result.trees), missing_code(self._cuts)) for result in results]
+    def _score_rows(
+        self, requests: Sequence[FitRequest], results: Sequence[FitResult]
+    ) -> DataFrame:
+        """Each row's label, `folds` and `scores`: two per *deal*, a repeat of a parameter set."""
+        missing, label = missing_code(self._cuts), self.label
+        forests = [Forest(merge_alike(result.trees), missing) for result in results]
         deals = list(batched(zip(requests, forests), self.plan.n_folds))
-        repeats, label = self.plan.repeats, self.label
+        is_binary = requests[0].params.objective == BINARY
 
         def score(batches: Batches) -> Batches:
             for batch in batches:
-                for block, ids in zip(read_blocks([batch]), batch["ids"]):
-                    for deal_no, fold_fits in enumerate(deals):
-                        outputs = np.zeros((2, len(block.label)))
-                        for (params, repeat_no, fold), forest in fold_fits:
-                            roles = [block.held_out(repeat_no, fold), block.trains(repeat_no, fold)]
-                            np.copyto(outputs, forest.margins(block.codes), where=roles)
-                        if params.objective == BINARY:
-                            outputs = probability(outputs)
-                        yield pa.record_batch(
-                            {
-                                ID: ids.values,
-                                label: block.label,
-                                "candidate": np.full(len(ids), deal_no // repeats, np.int32),
-                                "repeat_no": np.full(len(ids), repeat_no, np.int32),
-                                "fold": block.folds[repeat_no].astype(np.int32),
-                                **dict(zip(_SCORE_COLUMNS, outputs)),
-                            }
-                        )
+                for block, ids in zip(read_blocks([batch], missing), batch["ids"]):
+                    margins = np.vstack([_held_out_and_trained(block, deal) for deal in deals]).T
+                    yield pa.record_batch(
+                        {
+                            ID: ids.values,
+                            label: block.label,
+                            "folds": as_arrays(block.folds.T),
+                            "scores": as_arrays(probability(margins) if is_binary else margins),
+                        }
+                    )
 
         id_type = self._blocks.rows.schema["ids"].dataType.elementType.simpleString()
-        return self._blocks.rows.mapInArrow(
-            score,
-            f"{ID} {id_type}, {label} double, candidate int, repeat_no int, fold int,"
-            f" {PREDICTION} double, train_prediction double",
+        schema = f"{ID} {id_type}, {label} double, folds array<int>, scores array<double>"
+        return self._blocks.rows.mapInArrow(score, schema)
+
+    def _out_of_fold(self, scored: DataFrame, first_deal: int) -> DataFrame:
+        place = f"2 * ({first_deal} + repeat_no)"
+        return scored.selectExpr("*", "posexplode(folds) as (repeat_no, fold)").selectExpr(
+            ID,
+            self.label,
+            "repeat_no",
+            "fold",
+            f"scores[{place}] as {PREDICTION}",
+            f"scores[{place} + 1] as train_prediction",
         )
 
-    def _pool_scores(self, scored: DataFrame, objective: str) -> dict[tuple, float | None]:
-        by = ["candidate", "repeat_no", "kind"]
-        both = scored.unpivot([*by[:2], self.label], list(_SCORE_COLUMNS), "kind", "score")
-        measure, name = (roc_auc, "auc") if objective == BINARY else (mse, "mse")
-        pooled = measure(both, by, self.label, "score").select(*by, name)
-        return {row[:3]: row[name] for row in pooled.collect()}
+    def _pool_scores(self, scored: DataFrame, n_deals: int, objective: str) -> list[RunScore]:
+        if objective == BINARY:
+            pooled = column_aucs(scored, F.col("scores"), 2 * n_deals, self.label)
+        else:
+            each = scored.selectExpr(self.label, "posexplode(scores) as (column_no, score)")
+            pooled = mse(each, ["column_no"], self.label, "score").select("column_no", "mse")
+        found = dict(pooled.collect())
+        return [RunScore(found.get(2 * deal), found.get(2 * deal + 1)) for deal in range(n_deals)]
 
 
 def cross_validate(
@@ -197,3 +202,12 @@ def cross_validate(
     """Cross-validate one parameter set; each fold model is cut off at its best held-out round."""
     with CrossValidator(train, features, plan, label, params.max_bin) as validator:
         return validator.run([params], model_name)[0]
+
+
+def _held_out_and_trained(block: Block, deal: Sequence[tuple[FitRequest, Forest]]) -> np.ndarray:
+    """Each row's margin from the fold model that held it out, and from the last that trained on it."""
+    margins = np.zeros((2, len(block.label)))
+    for (_, repeat_no, fold), forest in deal:
+        roles = [block.held_out(repeat_no, fold), block.trains(repeat_no, fold)]
+        np.copyto(margins, forest.margins(block.codes), where=roles)
+    return margins

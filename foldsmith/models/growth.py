@@ -1,4 +1,4 @@
-"""Growing a pool of trees for every fit, all together, at one scan per level.
+"""Growing a pool of trees from the same gradients, at one scan per level.
 
 The trees of a pool start from different features. Below the root, each spends its leaves on the
 splits with the highest gain, wherever in the tree they are.
@@ -6,16 +6,19 @@ splits with the highest gain, wherever in the tree they are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from foldsmith.models.blocks import FitState
+from foldsmith.models.measures import Measure
 from foldsmith.models.params import BoostParams
-from foldsmith.models.splits import NodeSearch, Split, find_splits
-from foldsmith.models.trees import NODE, Forest, Tree, leaf
+from foldsmith.models.splits import SplitSearch
+from foldsmith.models.trees import NODE, Tree, leaf
+
+# What a fit asks of the next scan: its pool as it stands, and the measures to take.
+Request = tuple[list[Tree], list[Measure]]
 
 
 @dataclass(eq=False)
@@ -23,88 +26,87 @@ class _Node:
     depth: int
     n_rows: int
     searched: bool = False
-    split: Split | None = None
+    gain: float = 0.0
+    rule: tuple[int, int, bool] | None = None
     children: list[_Node] = field(default_factory=list)
 
-    def settle(self, splits: Sequence[Split]) -> None:
+    def settle(self, split: np.void) -> None:
         self.searched = True
-        if splits:
-            self.split = splits[0]
-            self.children = [_Node(self.depth + 1, n) for n in (self.split.n_left, self.split.n_right)]
+        self.gain, feature, cut, missing_left, *sizes = split.item()
+        if self.gain:
+            self.rule = feature, cut, missing_left
+            self.children = [_Node(self.depth + 1, n_rows) for n_rows in sizes]
 
 
 class _Sapling:
     """A growing tree. A split found later can displace a weaker one, so its shape is re-derived."""
 
-    def __init__(self, first: Split, features: np.ndarray, params: BoostParams):
+    def __init__(self, first: np.void, features: np.ndarray, params: BoostParams):
         self.features, self.params = features, params
-        self.root = _Node(0, first.n_left + first.n_right)
-        self.root.settle([first])
-
-    def shape(self) -> tuple[Tree, dict[int, _Node]]:
-        """The best tree from the splits known so far, and by number the leaves yet to search."""
+        self.root = _Node(0, int(first["n_left"] + first["n_right"]))
+        self.unsearched = {0: self.root}
+        self.grow([first])
+
+    def grow(self, splits: Sequence[np.void]) -> None:
+        """Take in the `unsearched` leaves' splits, and lay out the best `tree` known so far."""
+        for node, split in zip(self.unsearched.values(), splits):
+            node.settle(split)
         nodes, entries = [self.root], [leaf(0.0, self.root.n_rows)]
-        frontier = {0: self.root}
-        for _ in range(self.params.num_leaves - 1):
-            splittable = [number for number, node in frontier.items() if node.split]
-            if not splittable:
-                break
-            number = max(splittable, key=lambda candidate: nodes[candidate].split.gain)
-            node, left = frontier.pop(number), len(nodes)
-            _, feature, cut, missing_left, _, _ = node.split
-            entries[number] = (left, left + 1, feature, cut, missing_left, 0.0, node.n_rows)
+        best_first, self.unsearched = [(0.0, 0)], {}
+        while best_first:
+            number = heapq.heappop(best_first)[1]
+            node, left = nodes[number], len(nodes)
+            entries[number] = (left, left + 1, *node.rule, 0.0, node.n_rows)
             entries += [leaf(0.0, child.n_rows) for child in node.children]
             nodes += node.children
-            if len(nodes) < 2 * self.params.num_leaves - 1:
-                frontier.update(enumerate(node.children, left))
-        unsearched = {number: node for number, node in frontier.items() if self._may_split(node)}
-        return np.array(entries, NODE), unsearched
+            if len(nodes) == 2 * self.params.num_leaves - 1:
+                break
+            for number, child in enumerate(node.children, left):
+                if child.rule:
+                    heapq.heappush(best_first, (-child.gain, number))
+                elif self._may_split(child):
+                    self.unsearched[number] = child
+        self.tree = np.array(entries, NODE)
 
     def _may_split(self, node: _Node) -> bool:
         large = node.n_rows >= 2 * self.params.min_data_in_leaf
         return not node.searched and large and node.depth < self.params.max_depth
 
 
-def grow_pools(
-    blocks: DataFrame, states: Sequence[FitState], feature_draws: Sequence[Sequence[np.ndarray]]
-) -> list[list[Tree]]:
-    """Per fit, up to one tree for each of its draws of features; leaves have no values yet."""
-    if not states:
-        return []
-    missing_code = states[0].recent.missing_code
-    bare = Forest([np.array([leaf(0.0, 0)], NODE)], missing_code)
-    roots = [
-        NodeSearch(state, bare, [(0, np.unique(draws))]) for state, draws in zip(states, feature_draws)
-    ]
-    pools = [
-        _plant(splits, draws, state.params)
-        for state, draws, splits in zip(states, feature_draws, find_splits(blocks, roots, keep=None))
-    ]
+def grow_pool(
+    root_splits: np.ndarray, draws: Sequence[np.ndarray], params: BoostParams, n_bins: int
+) -> Generator[Request, list[np.ndarray], list[Tree]]:
+    """Grow up to one tree for each draw of features; leaves have no values yet.
+
+    Each level yields its searches and is sent their results.
+    """
+    pool = _plant(root_splits, draws, params)
     while True:
-        grown, searches, waiting = [], [], []
-        for state, pool in zip(states, pools):
-            shapes = [sapling.shape() for sapling in pool]
-            grown.append([tree for tree, _ in shapes])
-            forest, nodes = Forest(grown[-1], missing_code), []
-            for sapling, root, (_, unsearched) in zip(pool, forest.roots, shapes):
-                nodes += [(root + number, sapling.features) for number in unsearched]
-                waiting += unsearched.values()
-            if nodes:
-                searches.append(NodeSearch(state, forest, nodes))
-        if not waiting:
-            return grown
-        for node, splits in zip(waiting, find_splits(blocks, searches, keep=1)):
-            node.settle(splits)
+        trees = [sapling.tree for sapling in pool]
+        roots = np.cumsum([0, *map(len, trees)])
+        searches = {
+            sapling: SplitSearch(params, n_bins, root + list(sapling.unsearched), sapling.features)
+            for sapling, root in zip(pool, roots)
+            if sapling.unsearched
+        }
+        if not searches:
+            return trees
+        found = yield trees, list(searches.values())
+        for sapling, splits in zip(searches, found):
+            sapling.grow(splits)
 
 
 def _plant(
-    root_splits: Sequence[Split], draws: Sequence[np.ndarray], params: BoostParams
+    root_splits: np.ndarray, draws: Sequence[np.ndarray], params: BoostParams
 ) -> list[_Sapling]:
     """Start each tree from the best split on a drawn feature that no earlier tree starts from."""
-    unused, pool = list(root_splits), []
+    ranked = root_splits[np.argsort(-root_splits["gain"], kind="stable")]
+    unused, pool = ranked["gain"] > 0, []
     for features in draws:
-        drawn = set(features.tolist())
-        if first := next((split for split in unused if split.feature in drawn), None):
-            unused.remove(first)
-            pool.append(_Sapling(first, features, params))
+        drawn = np.isin(ranked["feature"], features, kind="table")
+        if (unused & drawn).any():
+            first = (unused & drawn).argmax()
+            unused[first] = False
+            shortlist = np.sort(ranked["feature"][drawn][: params.features_below_root])
+            pool.append(_Sapling(ranked[first], shortlist, params))
     return pool

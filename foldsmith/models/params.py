@@ -21,6 +21,9 @@ class BoostParams:
     Trees are grown `pool_size` at a time, by default as many as suit `num_leaves`. Rounds pick
     from that pool until its best gain falls below `pool_freshness` times what it was. Setting both
     to 1 grows one tree per round, as textbook boosting does, and takes many more scans.
+
+    With `features_below_root`, a tree's deeper splits choose only among that many of its features:
+    those that gain most at the root. That makes deep trees on very wide tables much cheaper.
     """
 
     objective: str = BINARY
@@ -40,6 +43,7 @@ class BoostParams:
     patience: int = 100
     pool_size: int | None = None
     pool_freshness: float = 0.5
+    features_below_root: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -65,12 +69,14 @@ class BoostParams:
 
     def leaf_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The regularised Newton step of leaves with these sums, before the learning rate."""
-        shrunk = np.sign(gradient) * np.maximum(abs(gradient) - self.lambda_l1, 0)
-        return -shrunk / (hessian + self.lambda_l2)
+        return -self._shrink(gradient) / (hessian + self.lambda_l2)
 
     def leaf_score(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Twice the loss that `leaf_step` saves. A tree's gain is its leaves' less its root's."""
-        return np.square(np.maximum(abs(gradient) - self.lambda_l1, 0)) / (hessian + self.lambda_l2)
+        return np.square(self._shrink(gradient)) / (hessian + self.lambda_l2)
+
+    def _shrink(self, gradient: np.ndarray) -> np.ndarray:
+        return gradient - gradient.clip(-self.lambda_l1, self.lambda_l1)
 
 
 # The main classifier's settings: many regularised stumps.

@@ -1,140 +1,135 @@
-"""Finding the best splits of many tree nodes in one scan.
+"""Finding the best splits of a tree's leaves from histograms.
 
-Each task sums its rows' gradients per node, feature and bin. Spark shuffles these histograms by
-node, and the task that adds up a node's also searches it, so only the winning splits come back.
+Each task sums its rows' gradients per feature, leaf and bin. Spark shuffles these histograms by
+tree, and the task that adds up a tree's also searches it, so only the winning splits come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from foldsmith.models.blocks import FitState, read_blocks
-from foldsmith.models.params import BoostParams
-from foldsmith.models.trees import Forest
-from foldsmith.operators.partials import Batches, Summaries, aggregate_summaries
+from foldsmith.models.measures import FitRows, Measure
+from foldsmith.models.params import BINARY, BoostParams
+from foldsmith.operators.partials import Summary
+
+# Rows go left up to bin `cut` of the feature. The gain is 0 where no split is allowed.
+SPLIT = np.dtype(
+    [
+        ("gain", np.float64),
+        ("feature", np.int32),
+        ("cut", np.int32),
+        ("missing_left", np.bool_),
+        ("n_left", np.int64),
+        ("n_right", np.int64),
+    ]
+)
 
 _GRADIENT, _HESSIAN, _COUNT = range(3)
 # With fewer rows per bin than this, a block's rows are cheaper to send than their histogram.
-_ROWS_PER_BIN = 8
-_VALUES_PER_STEP = 1 << 16
-
-
-class Split(NamedTuple):
-    """Rows go left up to bin `cut` of the feature."""
-
-    gain: float
-    feature: int
-    cut: int
-    missing_left: bool
-    n_left: int
-    n_right: int
-
-
-class NodeSearch(NamedTuple):
-    """Nodes of one fit's growing `forest`, each with the features that it may split on."""
-
-    state: FitState
-    forest: Forest
-    nodes: Sequence[tuple[int, np.ndarray]]
-
-
-def find_splits(
-    blocks: DataFrame, searches: Sequence[NodeSearch], keep: int | None
-) -> list[list[Split]]:
-    """For every node in order, its features' best allowed splits by falling gain; `keep` at most."""
-    n_bins = searches[0].forest.missing_code + 1
-    targets = [(search.state.params, features) for search in searches for _, features in search.nodes]
-
-    def summarise(batches: Batches) -> Summaries:
-        for block in read_blocks(batches):
-            key = 0
-            for state, forest, nodes in searches:
-                derivatives = state.derivatives(block, state.margins(block))
-                reached = forest.reach(block.codes) & state.in_bag(block)
-                for node, features in nodes:
-                    rows = np.flatnonzero(reached[node])
-                    part = block.codes.take(rows, axis=1)[features], derivatives.take(rows, axis=1)
-                    if len(rows) >= _ROWS_PER_BIN * n_bins:
-                        yield key, _histogram([part], n_bins)
-                    elif len(rows):
-                        yield key, part
-                    key += 1
-
-    def merge(parts: Iterator) -> np.ndarray:
-        total, loose = 0, []
-        for part in parts:
-            if isinstance(part, tuple):
-                loose.append(part)
-            else:
-                total += part
-            if len(loose) == 64:
-                total, loose = total + _histogram(loose, n_bins), []
-        return total + _histogram(loose, n_bins) if loose else total
-
-    def search(key: int, histogram: np.ndarray) -> list[tuple]:
-        return _best_splits(histogram, *targets[key])[:keep]
-
-    found = aggregate_summaries(blocks.select("block"), len(targets), summarise, merge, search)
-    return [[Split(*split) for split in found.get(key, [])] for key in range(len(targets))]
-
-
-def _histogram(parts: Sequence[tuple[np.ndarray, np.ndarray]], n_bins: int) -> np.ndarray:
-    """Gradient, hessian and count by feature and bin, from pairs of codes and derivatives."""
-    codes, derivatives = map(np.hstack, zip(*parts))
-    sums = np.empty((3, len(codes), n_bins))
-    step = min(len(codes), max(1, _VALUES_PER_STEP // codes.shape[1]))
-    weights = np.tile(derivatives, step)
-    offsets = np.arange(step)[:, None] * n_bins
-    for start in range(0, len(codes), step):
-        some = codes[start : start + step]
-        slots = (some + offsets[: len(some)]).ravel()
-        for statistic, weight in enumerate([*weights[:, : len(slots)], None]):
-            counted = np.bincount(slots, weight, len(some) * n_bins)
-            sums[statistic, start : start + step] = counted.reshape(-1, n_bins)
-    return sums
-
-
-def _best_splits(histogram: np.ndarray, params: BoostParams, features: np.ndarray) -> list[tuple]:
-    total = histogram[:, 0].sum(axis=1)
-    n_cuts = histogram.shape[2] - 2
+_ROWS_PER_BIN = 12
+_PARTS_PER_MERGE = 8
+# Work is done in steps of about this many values, which stay in the processor's cache.
+_VALUES_PER_STEP = 1 << 14
+
+
+@dataclass(frozen=True)
+class SplitSearch(Measure):
+    """The best split of each of `nodes`, which are leaves of one tree of the pool.
+
+    With `by_feature`, it is instead the best split of a single node on each of `features`.
+    """
+
+    params: BoostParams
+    n_bins: int
+    nodes: np.ndarray
+    features: np.ndarray
+    by_feature: bool = False
+
+    def summarise(self, rows: FitRows) -> Summary:
+        reached = rows.reached[self.nodes]
+        node_no, places = np.divmod(np.flatnonzero(reached), reached.shape[1])
+        codes = rows.block.codes[self.features].take(places, axis=1)
+        part = codes, rows.derivatives.take(places, axis=1), node_no.astype(np.int32)
+        is_sparse = len(places) < _ROWS_PER_BIN * self.n_bins * len(self.nodes)
+        return part if is_sparse else self._histogram([part])
+
+    def merge(self, parts: Iterator[Summary]) -> np.ndarray:
+        total = None
+        for some in batched(parts, _PARTS_PER_MERGE):
+            summed = [part for part in some if not isinstance(part, tuple)]
+            if len(summed) < len(some):
+                summed.append(self._histogram([part for part in some if isinstance(part, tuple)]))
+            for histogram in summed:
+                total = histogram if total is None else np.add(total, histogram, out=total)
+        return total
+
+    def finish(self, total: np.ndarray) -> np.ndarray:
+        step = max(1, _VALUES_PER_STEP // self.n_bins)
+        pieces = np.split(total, range(step, total.shape[1], step), axis=1)
+        splits = np.concatenate([_best_splits(piece, self.params) for piece in pieces])
+        splits = splits.reshape(len(self.features), len(self.nodes))
+        splits["feature"] = self.features[:, None]
+        if self.by_feature:
+            return splits.ravel()
+        return splits[splits["gain"].argmax(axis=0), np.arange(len(self.nodes))]
+
+    def _histogram(self, parts: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+        """Gradient, hessian and count by bin, for each feature's nodes in turn."""
+        codes, derivatives, node_no = map(np.hstack, zip(*parts))
+        size = len(self.nodes) * self.n_bins
+        step = min(len(codes), max(1, _VALUES_PER_STEP // max(len(node_no), size)))
+        offsets = np.arange(step)[:, None] * size + node_no * self.n_bins
+        gradient, hessian = np.tile(derivatives, step)
+        sums = np.empty((3, len(codes) * size))
+        for start in range(0, len(codes), step):
+            some = codes[start : start + step]
+            slots = (some + offsets[: len(some)]).ravel()
+            own = sums[:, start * size : (start + len(some)) * size]
+            own[_GRADIENT] = np.bincount(slots, gradient[: len(slots)], own.shape[1])
+            own[_HESSIAN:] = np.bincount(slots, minlength=own.shape[1])
+            if self.params.objective == BINARY:
+                own[_HESSIAN] = np.bincount(slots, hessian[: len(slots)], own.shape[1])
+        return sums.reshape(3, -1, self.n_bins)
+
+
+def _best_splits(histograms: np.ndarray, params: BoostParams) -> np.ndarray:
+    """Each histogram's best split, with its missing values on whichever side gains more."""
+    n_cuts = histograms.shape[2] - 2
     # Blocks are binned once, for the finest fit; a coarser one uses evenly spaced cuts of those.
     usable = min(params.max_bin - 1, n_cuts)
     cuts = np.arange(1, usable + 1) * n_cuts // usable - 1
-    left = histogram.cumsum(axis=2).take(cuts, axis=2)
+    upto = histograms.cumsum(axis=2)
+    left, total, missing = upto.take(cuts, axis=2), upto[:, :, -1:], histograms[:, :, -1:]
 
-    gain, cut, n_left = _best_cut(left, total, params)
-    has_gaps = histogram[_COUNT, :, -1] > 0
+    splits = _best_cuts(left, total, params)
+    has_gaps = missing[_COUNT, :, 0] > 0
     # Where training saw no missing value, later ones follow the majority.
-    missing_left = ~has_gaps & (2 * n_left >= total[_COUNT])
-    other_way = _best_cut(left[:, has_gaps] + histogram[:, has_gaps, -1:], total, params)
-    better = other_way[0] > gain[has_gaps]
-    switched = np.flatnonzero(has_gaps)[better]
-    gain[switched], cut[switched], n_left[switched] = (values[better] for values in other_way)
-    missing_left[switched] = True
-
-    order = np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > params.min_gain_to_split)]
-    fields = (gain, features, cuts[cut], missing_left, n_left, int(total[_COUNT]) - n_left)
-    return list(zip(*[field[order].tolist() for field in fields]))
-
-
-def _best_cut(left: np.ndarray, total: np.ndarray, params: BoostParams) -> tuple[np.ndarray, ...]:
-    """Per feature: the best gain among cuts that leave both sides large enough, its cut and size."""
-    counts = left[_COUNT]
-    allowed = (counts >= params.min_data_in_leaf) & (counts <= total[_COUNT] - params.min_data_in_leaf)
-    allowed[:, 1:] &= counts[:, 1:] > counts[:, :-1]
-    places = np.flatnonzero(allowed)
-    gradient, hessian = left[_GRADIENT].take(places), left[_HESSIAN].take(places)
-    right_hessian = total[_HESSIAN] - hessian
-    gain = (
-        params.leaf_score(gradient, hessian)
-        + params.leaf_score(total[_GRADIENT] - gradient, right_hessian)
-        - params.leaf_score(total[_GRADIENT], total[_HESSIAN])
-    )
-    gains = np.zeros(counts.shape)
-    gains.put(places, gain * (np.minimum(hessian, right_hessian) >= params.min_sum_hessian_in_leaf))
-    best = np.arange(len(gains)), gains.argmax(axis=1)
-    return gains[best], best[1], counts[best].astype(np.int64)
+    splits["missing_left"] = ~has_gaps & (splits["n_left"] >= splits["n_right"])
+    if has_gaps.any():
+        other_way = _best_cuts(np.add(left, missing, out=left), total, params)
+        other_way["missing_left"] = True
+        np.copyto(splits, other_way, where=other_way["gain"] > splits["gain"])
+    splits["cut"] = cuts[splits["cut"]]
+    return splits
+
+
+def _best_cuts(left: np.ndarray, total: np.ndarray, params: BoostParams) -> np.ndarray:
+    """The best among the cuts that leave both sides large enough, from the sums left of each."""
+    sides = left, total - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores = [params.leaf_score(sums[_GRADIENT], sums[_HESSIAN]) for sums in (*sides, total)]
+        gain = scores[0] + scores[1] - scores[2]
+    allowed = gain > params.min_gain_to_split
+    for sums in sides:
+        allowed &= sums[_COUNT] >= params.min_data_in_leaf
+        allowed &= sums[_HESSIAN] >= params.min_sum_hessian_in_leaf
+    gain = np.where(allowed, gain, 0.0)
+    best = np.arange(len(gain)), gain.argmax(axis=1)
+    splits = np.zeros(len(gain), SPLIT)
+    splits["gain"], splits["cut"] = gain[best], best[1]
+    splits["n_left"], splits["n_right"] = (sums[_COUNT][best] for sums in sides)
+    return splits

@@ -12,10 +12,10 @@ from foldsmith.layout import LABEL
 from foldsmith.models.scoring import map_rows, used_features
 from foldsmith.models.store import MODEL_KEYS, FoldModel
 from foldsmith.models.trees import Forest
-from foldsmith.operators.metrics import roc_auc
+from foldsmith.operators.metrics import column_aucs
 from foldsmith.session import local_table
 
-_STAGE_SCHEMA = "model_name string, repeat_no int, fold int, round_no int, stage int"
+_STAGE_SCHEMA = "model_name string, repeat_no int, fold int, round_no int, column_no int"
 
 
 def auc_by_round(valid: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
@@ -33,12 +33,11 @@ def auc_by_round(valid: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
         for model in models
         for round_no in range(1, len(model.trees) + 1)
     ]
-    stages = [(*key, stage) for stage, key in enumerate(rounds)]
-    staged = F.posexplode_outer(map_rows(features, staged_margins)).alias("stage", "margin")
-    aucs = roc_auc(valid.select(LABEL, staged), ["stage"], score="margin")
+    stages = [(*key, column_no) for column_no, key in enumerate(rounds)]
+    aucs = column_aucs(valid, map_rows(features, staged_margins), len(stages))
     return (
         local_table(valid.sparkSession, stages, _STAGE_SCHEMA)
-        .join(aucs, "stage", "left")
+        .join(aucs, "column_no", "left")
         .select(*MODEL_KEYS, "round_no", "auc")
     )
 

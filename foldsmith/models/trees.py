@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -22,7 +23,9 @@ NODE = np.dtype(
 
 Tree = np.ndarray
 
-_CELLS_PER_CHUNK = 1 << 21
+# How many pairs of a node and a row are decided at a time, and how many rows are then handed on.
+_CELLS_PER_CHUNK = 1 << 23
+_ROWS_PER_STEP = 512
 
 
 def leaf(value: float, n_rows: int) -> tuple:
@@ -30,12 +33,17 @@ def leaf(value: float, n_rows: int) -> tuple:
     return (-1, -1, 0, 0.0, False, value, n_rows)
 
 
+def constant_tree(value: float, n_rows: int = 0) -> Tree:
+    """A tree of a single leaf."""
+    return np.array([leaf(value, n_rows)], NODE)
+
+
 def is_split(tree: Tree) -> np.ndarray:
     """Which nodes have children."""
     return tree["left_no"] >= 0
 
 
-def goes_left(splits: np.ndarray, columns: np.ndarray, missing_code: int | None = None) -> np.ndarray:
+def goes_left(splits: Tree, columns: np.ndarray, missing_code: int | None = None) -> np.ndarray:
     """For split nodes by rows: whether the row would go left there."""
     values = columns[splits["feature"]]
     missing = np.isnan(values) if missing_code is None else values == missing_code
@@ -50,14 +58,17 @@ def probability(margin: np.ndarray) -> np.ndarray:
 
 def merge_alike(trees: Iterable[Tree], same_counts: bool = False) -> list[Tree]:
     """Fewer trees with the same total output: those with equal splits add up their leaves."""
-    merged: dict[bytes, Tree] = {}
-    for tree in trees:
-        shape = tree.copy()
-        shape["leaf_value"] = 0
-        if not same_counts:
-            shape["n_rows"] = 0
-        merged.setdefault(shape.tobytes(), shape)["leaf_value"] += tree["leaf_value"]
-    return list(merged.values())
+    forest = Forest(list(trees))
+    shapes, values = forest.nodes.copy(), forest.nodes["leaf_value"]
+    shapes["leaf_value"] = 0
+    if not same_counts:
+        shapes["n_rows"] = 0
+    bare = [shapes[root:end] for root, end in zip(forest.roots, forest.ends)]
+    first_seen: dict[bytes, int] = {}
+    like = [first_seen.setdefault(tree.tobytes(), tree_no) for tree_no, tree in enumerate(bare)]
+    shift = (forest.roots[like] - forest.roots)[forest.tree_no]
+    shapes["leaf_value"] = np.bincount(np.arange(len(shapes)) + shift, values, len(shapes))
+    return [bare[tree_no] for tree_no in first_seen.values()]
 
 
 class Forest:
@@ -67,48 +78,85 @@ class Forest:
     """
 
     def __init__(self, trees: Sequence[Tree], missing_code: int | None = None):
-        sizes = np.array([len(tree) for tree in trees], int)
         self.nodes = np.frombuffer(b"".join(tree.tobytes() for tree in trees), NODE)
-        self.roots = sizes.cumsum() - sizes
-        self.tree_no = np.repeat(np.arange(len(trees)), sizes)
-        self.leaves = np.flatnonzero(~is_split(self.nodes))
+        self.ends = np.cumsum([len(tree) for tree in trees], dtype=int)
         self.missing_code = missing_code
 
-    @property
+    @cached_property
+    def roots(self) -> np.ndarray:
+        """Where each tree starts."""
+        return np.append(0, self.ends)[:-1]
+
+    @cached_property
+    def tree_no(self) -> np.ndarray:
+        """The tree of each node."""
+        return np.repeat(np.arange(len(self.ends)), self.ends - self.roots)
+
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        """The nodes without children."""
+        return np.flatnonzero(~is_split(self.nodes))
+
+    @cached_property
     def levels(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per depth, from the roots down: its split nodes, and their left and right children."""
         levels, splits, level = [], is_split(self.nodes), self.roots
+        root = self.roots[self.tree_no]
+        lefts, rights = root + self.nodes["left_no"], root + self.nodes["right_no"]
         while len(level := level[splits[level]]):
-            root = self.roots[self.tree_no[level]]
-            left, right = root + self.nodes["left_no"][level], root + self.nodes["right_no"][level]
-            levels.append((level, left, right))
-            level = np.concatenate([left, right])
+            levels.append((level, lefts[level], rights[level]))
+            level = np.concatenate(levels[-1][1:])
         return levels
 
     def reach(self, columns: np.ndarray) -> np.ndarray:
         """For nodes by rows: whether the row passes through the node."""
+        splits = is_split(self.nodes)
+        decisions = goes_left(self.nodes.compress(splits), columns, self.missing_code)
+        split_no = splits.cumsum() - 1
         reached = np.ones((len(self.nodes), columns.shape[1]), bool)
         for level, left, right in self.levels:
             arrived = reached[level]
-            went_left = arrived & goes_left(self.nodes[level], columns, self.missing_code)
+            went_left = arrived & decisions[split_no[level]]
             reached[left], reached[right] = went_left, arrived ^ went_left
         return reached
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """Each row's sum of the leaves that it reaches."""
-        values = self.nodes["leaf_value"][self.leaves]
-        return np.concatenate([values @ reached for _, reached in self.leaves_reached(columns)])
+        if self.missing_code is not None and len(self.levels) == 1:
+            return self._stump_margins(columns)
+        values, margins = self.nodes["leaf_value"][self.leaves], np.empty(columns.shape[1])
+        for rows, reached in self.leaves_reached(columns):
+            margins[rows] = values @ reached
+        return margins
 
     def tree_outputs(self, columns: np.ndarray) -> np.ndarray:
         """For trees by rows: the value of the leaf that the row reaches."""
-        values = self.nodes["leaf_value"][self.leaves, None]
-        first_leaves = np.searchsorted(self.leaves, self.roots)
-        chunks = self.leaves_reached(columns)
-        return np.hstack([np.add.reduceat(values * reached, first_leaves) for _, reached in chunks])
-
-    def leaves_reached(self, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Chunk by chunk, to bound memory: a slice of the rows, and leaves by those rows as 0 or 1."""
+        trees = np.split(self.nodes, self.ends[:-1])
+        return np.array([tree["leaf_value"] @ Forest([tree]).reach(columns) for tree in trees])
+
+    def leaves_reached(
+        self, columns: np.ndarray, rows: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few at a time: the numbers of the rising `rows`, and leaves by those rows as 0 or 1."""
+        rows = np.arange(columns.shape[1]) if rows is None else rows
         step = max(16, _CELLS_PER_CHUNK // max(len(self.nodes), 1))
-        for start in range(0, max(columns.shape[1], 1), step):
-            rows = slice(start, start + step)
-            yield rows, self.reach(columns[:, rows])[self.leaves].astype(float)
+        for start in range(0, columns.shape[1], step):
+            reached = self.reach(columns[:, start : start + step])[self.leaves]
+            first, last = np.searchsorted(rows, [start, start + step])
+            for place in range(first, last, _ROWS_PER_STEP):
+                some = rows[place : min(place + _ROWS_PER_STEP, last)]
+                yield some, reached.take(some - start, axis=1).astype(float)
+
+    def _stump_margins(self, codes: np.ndarray) -> np.ndarray:
+        """Any number of stumps on a feature add up to one value per bin."""
+        ((level, left, right),), values = self.levels, self.nodes["leaf_value"]
+        splits, surplus = self.nodes[level], values[left] - values[right]
+        features, place = np.unique(splits["feature"], return_inverse=True)
+        steps = np.zeros((len(features), self.missing_code + 1))
+        np.add.at(steps, (place, splits["threshold"].astype(int)), surplus)
+        by_bin = steps[:, ::-1].cumsum(axis=1)[:, ::-1].copy()
+        by_bin[:, self.missing_code] = np.bincount(place, surplus * splits["missing_left"])
+        margins = np.full(codes.shape[1], values[self.roots].sum() + values[right].sum())
+        for feature, own in zip(features, by_bin):
+            margins += own.take(codes[feature])
+        return margins

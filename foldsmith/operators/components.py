@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.operators.partials import Batches
+from foldsmith.functions.arrays import Batches
 from foldsmith.operators.skew import with_group_totals
 from foldsmith.storage import materialize
 

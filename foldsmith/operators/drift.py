@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import feature_name
-from foldsmith.operators.distributions import CutCounts, count_at_cuts, draw_cuts, values_in_gaps
+from foldsmith.functions.columns import feature_array, feature_name
+from foldsmith.layout import IS_TRAIN
 from foldsmith.operators.reshape import union_train_test
-from foldsmith.session import concurrently
+from foldsmith.operators.slices import Slice, slice_columns
+from foldsmith.session import local_table
+from foldsmith.storage import materialize
 
 _SERIES_TERMS = 100
+_DISTANCE = "n_test long, n_train long, d double"
 
 
 def ks_distance(
@@ -22,40 +24,29 @@ def ks_distance(
 ) -> DataFrame:
     """Per `feature`: `n_train`, `n_test` and `d`, the largest gap between the two distributions.
 
-    Both tables are counted against shared cuts, which gives the exact gap at every cut and a bound
-    on it in between. Only stretches whose bound beats the best cut by more than `tolerance` are
-    sorted, so `d` is exact at 0 and otherwise at most that much short. It is null if a side has
-    no finite value.
+    The slices' sizes give the exact gap at every cut and a bound on it in between. Only slices
+    whose bound beats the best cut by more than `tolerance` are shuffled, so `d` is exact at 0 and
+    otherwise at most that much short. It is null if a side has no finite value.
     """
-    spark = train.sparkSession
-    cuts = draw_cuts(union_train_test(train, test), features)
-    first, second = concurrently(
-        spark,
-        lambda: count_at_cuts(train, features, cuts),
-        lambda: count_at_cuts(test, features, cuts),
-    )
-    (start_1, end_1), (start_2, end_2) = _shares_around_gaps(first), _shares_around_gaps(second)
-    at_cuts = np.maximum(abs(start_1 - start_2), abs(end_1 - end_2)).max(axis=1)
-    comparable = (first.n > 0) & (second.n > 0)
-    bound = np.maximum(end_1 - start_2, end_2 - start_1)
-    open_gaps = (bound > at_cuts[:, None] + tolerance) & comparable[:, None]
-
-    distances = spark.createDataFrame(
-        pa.table(
-            {
-                "feature_no": np.arange(len(features), dtype=np.int32),
-                "n_train": first.n,
-                "n_test": second.n,
-                "d": pa.array(at_cuts, mask=~comparable),
-            }
-        )
+    # Slices of a quarter of the tolerance hardly ever need a closer look.
+    fineness = int(4 / tolerance) if tolerance else 0
+    stack = union_train_test(train, test)
+    sliced = slice_columns(stack, feature_array(features), len(features), F.col(IS_TRAIN), fineness)
+    sizes = sliced.before[:, :, -1]
+    shares = sliced.before / np.maximum(sizes, 1)[:, :, None]
+    best_cut = abs(shares[0] - shares[1]).max(axis=1)
+    bound = (shares[:, :, 1:] - shares[::-1, :, :-1]).max(axis=0)
+    undecided = (bound > best_cut[:, None] + tolerance) & ~sliced.single_valued
+
+    at_cuts = list(zip(range(len(features)), *sizes, best_cut))
+    distances = local_table(train.sparkSession, at_cuts, f"column_no int, {_DISTANCE}")
+    if undecided.any() or not sliced.is_cut:
+        distances = distances.union(sliced.measure(_largest_gap, _DISTANCE, undecided))
+    return (
+        distances.groupBy(feature_name(features, "column_no"))
+        .agg(*[F.max(name).alias(name) for name in ("n_train", "n_test", "d")])
+        .withColumn("d", F.expr("if(n_train > 0 and n_test > 0, d, null)"))
     )
-    if open_gaps.any():
-        inside = _distance_in_gaps((train, test), features, (first, second), open_gaps)
-        distances = distances.join(inside, "feature_no", "left").withColumn(
-            "d", F.greatest("d", "d_inside")
-        )
-    return distances.select(feature_name(features), "n_train", "n_test", "d")
 
 
 def ks_drift_filter(
@@ -63,7 +54,7 @@ def ks_drift_filter(
 ) -> DataFrame:
     """The exact `ks_distance` with its `p_value`, and `discard` where that is below `alpha`."""
     p_value = ks_p_value(F.col("d"), F.col("n_train"), F.col("n_test"))
-    return (
+    return materialize(
         ks_distance(train, test, features)
         .withColumn("p_value", p_value)
         .withColumn("discard", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
@@ -72,8 +63,8 @@ def ks_drift_filter(
 
 def discarded_features(tests: DataFrame) -> list[str]:
     """The features that `ks_drift_filter` discards, by rising p-value."""
-    ordered = tests.where("discard").orderBy("p_value", F.desc("d"), "feature")
-    return [row.feature for row in ordered.collect()]
+    discarded = tests.where("discard").selectExpr("p_value", "-d", "feature")
+    return [row.feature for row in sorted(discarded.collect())]
 
 
 def ks_p_value(d: Column, n_first: Column, n_second: Column) -> Column:
@@ -88,35 +79,6 @@ def ks_p_value(d: Column, n_first: Column, n_second: Column) -> Column:
     return F.when(F.isnull(d), None).when(level < 0.2, 1.0).otherwise(2 * series)
 
 
-def _shares_around_gaps(counts: CutCounts) -> tuple[np.ndarray, np.ndarray]:
-    """The distribution function at the start and at the end of each gap."""
-    n = np.maximum(counts.n, 1)[:, None]
-    return counts.before_gap / n, counts.below / n
-
-
-def _distance_in_gaps(
-    tables: Sequence[DataFrame],
-    features: Sequence[str],
-    counts: Sequence[CutCounts],
-    wanted: np.ndarray,
-) -> DataFrame:
-    """Per `feature_no`, the largest distance `d_inside` at any value in the wanted gaps."""
-    feature_no = np.nonzero(wanted)[0]
-    starts = {"gap": np.flatnonzero(wanted), "feature_no": feature_no}
-    # A range frame takes in all rows with the same value, so ties step together.
-    up_to_value = Window.partitionBy("gap").orderBy("value")
-    fetched, seen, shares = [], {}, []
-    for side, (table, counted) in enumerate(zip(tables, counts)):
-        starts[f"before_{side}"] = counted.before_gap[wanted]
-        starts[f"size_{side}"] = counted.n[feature_no]
-        values = values_in_gaps(table, features, counted.cuts, wanted)
-        fetched.append(values.withColumn("side", F.lit(side)))
-        seen[f"seen_{side}"] = F.sum(F.expr(f"if(side = {side}, n, 0)")).over(up_to_value)
-        shares.append(F.expr(f"(before_{side} + seen_{side}) / size_{side}"))
-    return (
-        DataFrame.union(*fetched)
-        .withColumns(seen)
-        .join(F.broadcast(tables[0].sparkSession.createDataFrame(pa.table(starts))), "gap")
-        .groupBy("feature_no")
-        .agg(F.max(F.abs(shares[0] - shares[1])).alias("d_inside"))
-    )
+def _largest_gap(part: Slice) -> list[tuple[int, int, float]]:
+    shares = part.upto / np.maximum(part.total, 1)[:, None]
+    return [(*part.total, abs(shares[0] - shares[1]).max())]

@@ -11,6 +11,7 @@ from foldsmith.functions.columns import constant_array, finite, is_finite
 from foldsmith.layout import LABEL, PREDICTION
 from foldsmith.operators.ranks import cumulative_counts, running_totals, with_count_below
 from foldsmith.operators.skew import join_lookup
+from foldsmith.operators.slices import Slice, slice_columns
 
 # Products of row counts outgrow 64 bits at a few billion rows.
 _WIDE_COUNT = "decimal(18, 0)"
@@ -28,6 +29,21 @@ def roc_auc(
     return counts.groupBy(*by).agg(*_class_sizes(), _share_of_pairs(F.lit(1)).alias("auc"))
 
 
+def column_aucs(scored: DataFrame, scores: Column, width: int, label: str = LABEL) -> DataFrame:
+    """Per `column_no` of `scores`, an array of `width` scores per row: its exact `auc`.
+
+    For many scores of the same rows this is far cheaper than `roc_auc` on a row per score.
+    """
+
+    def count_pairs(part: Slice) -> list[tuple[float, float]]:
+        negatives, positives = part.counts
+        return [(positives @ (part.upto[0] - negatives / 2), part.total.prod(dtype=float))]
+
+    sliced = slice_columns(scored, scores, width, F.col(label) == 1)
+    pairs = sliced.measure(count_pairs, "won double, pairs double")
+    return pairs.groupBy("column_no").agg(F.expr("try_divide(sum(won), max(pairs)) as auc"))
+
+
 def approx_roc_auc(
     scored: DataFrame,
     by: Sequence[str] = (),

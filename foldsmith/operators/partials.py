@@ -1,14 +1,13 @@
 """Aggregation of array-valued summaries, such as histograms and moment matrices.
 
-Tasks summarise their rows with NumPy, Spark shuffles the summaries by key, and each key's
-summaries are merged one after another, so no task ever holds them all.
+Tasks summarise their rows with NumPy and combine what they find, Spark shuffles the summaries by
+key, and each key's summaries are merged one after another, so no task ever holds them all.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -17,44 +16,65 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from foldsmith.functions.arrays import Batches, in_chunks
 from foldsmith.session import CORES_PER_MERGE, setting
 
-Batches = Iterator[pa.RecordBatch]
+Summary = np.ndarray | tuple[np.ndarray, ...]
 Summaries = Iterable[tuple[int, Any]]
 
-_SCHEMA = "key int, summary binary"
+_SCHEMA = StructType().add("key", "integer").add("summary", "binary")
+_COMBINED_BYTES = 128 << 20
+_BATCH_BYTES = 1 << 20
 
 
-def add_arrays(summaries: Iterator[np.ndarray]) -> np.ndarray:
-    """The element-wise sum."""
-    return reduce(np.add, summaries)
+def add_up(_: int, summaries: Iterator[np.ndarray]) -> np.ndarray:
+    """The element-wise sum, in 64 bits however narrow the parts are."""
+    return sum(summaries, np.int64(0))
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest type that holds them, to lighten the shuffle."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def aggregate_summaries(
     df: DataFrame,
     n_keys: int,
-    summarise: Callable[[Batches], Summaries],
-    merge: Callable[[Iterator], Any] = add_arrays,
-    finish: Callable[[int, Any], Any] = lambda key, summary: summary,
+    summarise: Callable[[Batches], Iterable[tuple[int, Summary]]],
+    merge: Callable[[int, Iterator[Summary]], Summary] = add_up,
+    finish: Callable[[int, Summary], Any] = lambda key, summary: summary,
 ) -> dict[int, Any]:
     """Summarise each partition, merge by key and collect one finished result per key.
 
-    Keys run from 0 to `n_keys` - 1. Summaries and results are made of NumPy arrays and built-in
-    types, and their size must not grow with the number of rows. On a large cluster a first level
-    of merging spreads each key over many tasks.
+    Keys run from 0 to `n_keys` - 1. The size of a summary or a result must not grow with the number
+    of rows. On a large cluster a first level of merging spreads each key over many tasks.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
 
+    def combined(batches: Batches) -> Summaries:
+        held, held_bytes = {}, 0
+        for key, summary in summarise(batches):
+            if key in held:
+                held_bytes -= _size(held[key])
+                summary = merge(key, iter([held[key], summary]))
+            held[key] = summary
+            held_bytes += _size(summary)
+            if held_bytes > _COMBINED_BYTES:
+                yield from held.items()
+                held, held_bytes = {}, 0
+        yield from held.items()
+
     def merged(batches: Batches) -> Summaries:
         for key, pairs in groupby(_unpack(batches), itemgetter(0)):
-            yield key, merge(summary for _, summary in pairs)
+            yield key, merge(key, (summary for _, summary in pairs))
 
     def finished(batches: Batches) -> Summaries:
         return ((key, finish(key, summary)) for key, summary in merged(batches))
 
-    summaries = _run(df, summarise)
+    summaries = _run(df, combined)
     lanes = cores // setting(spark, CORES_PER_MERGE)
     if lanes > 1:
         # A retried task has the same partition number, so it sends its summaries the same way.
@@ -67,10 +87,10 @@ def aggregate_summaries(
 
 def _run(df: DataFrame, step: Callable[[Batches], Summaries]) -> DataFrame:
     def packed(batches: Batches) -> Batches:
-        for key, summary in step(batches):
-            content = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
-            columns = [pa.array([key], pa.int32()), pa.array([content], pa.binary())]
-            yield pa.record_batch(columns, ["key", "summary"])
+        rows = ((key, pickle.dumps(found, pickle.HIGHEST_PROTOCOL)) for key, found in step(batches))
+        for chunk in in_chunks(rows, lambda row: len(row[1]), _BATCH_BYTES):
+            keys, contents = zip(*chunk)
+            yield pa.record_batch({"key": pa.array(keys, pa.int32()), "summary": pa.array(contents)})
 
     return df.mapInArrow(packed, _SCHEMA)
 
@@ -79,3 +99,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Summaries:
     for batch in batches:
         for key, content in zip(batch["key"].to_pylist(), batch["summary"]):
             yield key, pickle.loads(content.as_buffer())
+
+
+def _size(summary: Summary) -> int:
+    return sum(map(_size, summary)) if isinstance(summary, tuple) else summary.nbytes

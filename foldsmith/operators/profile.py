@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -12,9 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import constant_array, feature_name, is_finite, quote
-from foldsmith.operators.distributions import as_edges, exact_quantiles, summarise_draw
+from foldsmith.functions.columns import (
+    constant_array,
+    feature_array,
+    feature_name,
+    is_finite,
+    quote,
+)
+from foldsmith.operators.draws import summarise_draw
+from foldsmith.operators.quantiles import exact_quantiles
 from foldsmith.operators.reshape import to_cells
+from foldsmith.operators.slices import slice_columns
+from foldsmith.session import HOT_GROUP_ROWS, concurrently, local_table, setting
 
 FLOAT_TYPES = ("float", "double")
 
@@ -25,7 +34,7 @@ _CARDINALITY_SKETCH_BITS = 14
 
 
 def profile_by_type(
-    df: DataFrame, profile: Callable[[DataFrame, str], DataFrame], types: Sequence[str] = ()
+    df: DataFrame, profile: Callable[[DataFrame, str], DataFrame], types: Collection[str] = ()
 ) -> DataFrame:
     """Run `profile(cells, type)` on the columns of each type, or of the given types, and stack.
 
@@ -61,11 +70,15 @@ def null_counts(df: DataFrame) -> DataFrame:
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per `column_name`: `n_distinct`, its exact number of distinct, present, finite values."""
 
-    def count(cells: DataFrame, kind: str) -> DataFrame:
-        present = cells.where(is_finite("value") if kind in FLOAT_TYPES else F.isnotnull("value"))
-        return present.distinct().groupBy("column_no").agg(F.count("*").alias("n_distinct"))
+    def count(cells: DataFrame, _: str) -> DataFrame:
+        return cells.distinct().groupBy("column_no").agg(F.count("value").alias("n_distinct"))
 
-    return list_all(profile_by_type(df, count), "column_name", df.columns).fillna(0)
+    counts = []
+    if floats := [name for name, kind in df.dtypes if kind in FLOAT_TYPES]:
+        counts.append(_count_distinct_numbers(df, floats))
+    if other_types := {kind for _, kind in df.dtypes} - set(FLOAT_TYPES):
+        counts.append(profile_by_type(df, count, other_types))
+    return list_all(reduce(DataFrame.union, counts), "column_name", df.columns).fillna(0)
 
 
 def lowest_cardinality(df: DataFrame, features: Sequence[str], k: int = 28) -> dict[str, int]:
@@ -74,16 +87,19 @@ def lowest_cardinality(df: DataFrame, features: Sequence[str], k: int = 28) -> d
     Ties go to the earlier feature. A draw gives every feature a lower bound, and only those whose
     bound could earn them a place are counted, which keeps near-unique columns out of the shuffle.
     """
-    at_least = summarise_draw(df, features, lambda _, values: len(np.unique(values)))
+    rate = setting(df.sparkSession, HOT_GROUP_ROWS) / max(df.count(), 1)
+    at_least = summarise_draw(
+        df, feature_array(features), np.full(len(features), rate), lambda _, x: len(np.unique(x))
+    )
     counts = dict(zip(features, at_least.tolist()))
-    unsure = set(features)
+    unsure = set(features) if rate < 1 else set()
     while True:
         ranked = sorted(features, key=counts.get)
         if unsure.isdisjoint(ranked[:k]):
             return {name: counts[name] for name in ranked[:k]}
         # Runners-up are counted along, as a bound is often a little short of the true count.
         candidates = [name for name in ranked if name in unsure][: k + k // 2]
-        counts.update(column_cardinality(df.selectExpr(*map(quote, candidates))).collect())
+        counts.update(_count_distinct_numbers(df, candidates).collect())
         unsure.difference_update(candidates)
 
 
@@ -116,24 +132,23 @@ def approx_quantile_edges(
 
 
 def describe_columns(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per `feature`: `n`, `mean`, sample `std`, extremes and exact quartiles of its finite values."""
-    edges = as_edges(exact_quantiles(df, features, 4), 4)
-    quartiles = pa.table(
-        [pa.array(features), *[pa.array(edge, from_pandas=True) for edge in edges.T]],
-        ["feature", "min_value", "q1", "median", "q3", "max_value"],
-    )
-    moments = (
-        to_cells(df, features)
-        .groupBy("feature_no")
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-        )
-        .select(feature_name(features), "n", "mean", "std")
+    """Per `feature`: its finite values' `n`, `mean`, sample `std`, extremes and exact quartiles."""
+    deviation = F.stddev_samp("value") * (F.min("value") < F.max("value")).cast("int")
+    spread = to_cells(df, features).groupBy("feature_no").agg(F.avg("value"), deviation)
+    quartiles, moments = concurrently(
+        df.sparkSession,
+        lambda: exact_quantiles(df, features, 4),
+        lambda: {feature_no: found for feature_no, *found in spread.collect()},
     )
-    return moments.join(df.sparkSession.createDataFrame(quartiles), "feature", "right").fillna(
-        {"n": 0}
+    rows = [
+        (name, n, *([*moments[feature_no], *edges] if n else [None] * 7))
+        for feature_no, (name, n, edges) in enumerate(zip(features, quartiles.n, quartiles.edges()))
+    ]
+    return local_table(
+        df.sparkSession,
+        rows,
+        "feature string, n bigint, mean double, std double,"
+        " min_value double, q1 double, median double, q3 double, max_value double",
     )
 
 
@@ -143,6 +158,15 @@ def list_all(profile: DataFrame, column: str, names: Sequence[str]) -> DataFrame
     return listed.join(F.broadcast(profile), column, "left")
 
 
+def _count_distinct_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    sliced = slice_columns(df, feature_array(columns), len(columns))
+    return (
+        sliced.measure(lambda part: [(len(part.values),)], "n long")
+        .groupBy(feature_name(columns, "column_no").alias("column_name"))
+        .agg(F.sum("n").alias("n_distinct"))
+    )
+
+
 def _sketch(df: DataFrame, features: Sequence[str], sketches: Sequence[Column]) -> DataFrame:
     scans = [
         to_cells(df, some).groupBy("feature_no").agg(*sketches).select(feature_name(some), "*")

@@ -28,7 +28,8 @@ def cumulative_counts(
     """
     sliced, parts = _slice_hot_groups(rows, keys, value)
     sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
-    return _add_up(sliced.groupBy(*parts, value).agg(*sums), keys, parts, value, list(weights))
+    local = running_totals(sliced.groupBy(*parts, value).agg(*sums), parts, value, list(weights))
+    return _add_other_slices(local, sliced, keys, weights)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,8 +39,9 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """
     ordered = rows.withColumns({"_order": F.struct(*order), "_one": F.lit(1)})
     sliced, parts = _slice_hot_groups(ordered, keys, "_order")
+    local = running_totals(sliced, parts, "_order", ["_one"])
     return (
-        _add_up(sliced, keys, parts, "_order", ["_one"])
+        _add_other_slices(local, sliced, keys, {"_one": F.lit(1)})
         .withColumnsRenamed({"_one_upto": "place", "_one_total": "group_size"})
         .drop("_order", "_one")
     )
@@ -124,26 +126,26 @@ def _slice_hot_groups(
     return placed.withColumn(_SLICE, only_hot).drop("_cuts"), [*keys, _SLICE]
 
 
-def _add_up(
-    rows: DataFrame, keys: Sequence[str], parts: Sequence[str], order: str, weights: Sequence[str]
+def _add_other_slices(
+    local: DataFrame, sliced: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]
 ) -> DataFrame:
-    local = running_totals(rows, parts, order, weights)
-    if _SLICE not in parts:
+    """Turn the `running_totals` within slices into those of the whole groups."""
+    if _SLICE not in sliced.columns:
         return local
-    slice_weights = [f"_slice_{name}" for name in weights]
+    sums = {f"_slice_{name}": F.sum(weight) for name, weight in weights.items()}
     slices = (
-        rows.where(F.isnotnull(_SLICE))
-        .groupBy(*parts)
-        .agg(*[F.sum(name).alias(summed) for name, summed in zip(weights, slice_weights)])
+        sliced.where(F.isnotnull(_SLICE))
+        .groupBy(*keys, _SLICE)
+        .agg(*[total.alias(summed) for summed, total in sums.items()])
     )
-    offsets = running_totals(slices, keys, _SLICE, slice_weights)
+    offsets = running_totals(slices, keys, _SLICE, list(sums))
     whole_group = {}
-    for name, summed in zip(weights, slice_weights):
+    for name, summed in zip(weights, sums):
         before = F.coalesce(F.col(f"{summed}_upto") - F.col(summed), F.lit(0))
         whole_group[f"{name}_upto"] = F.col(f"{name}_upto") + before
         whole_group[f"{name}_total"] = F.coalesce(f"{summed}_total", f"{name}_total")
     return (
-        join_on(local, F.broadcast(offsets), parts)
+        join_on(local, F.broadcast(offsets), [*keys, _SLICE])
         .withColumns(whole_group)
         .drop(*(set(offsets.columns) - set(keys)))
     )

@@ -11,7 +11,7 @@ from foldsmith.layout import LEADING_FEATURES
 from foldsmith.operators.binning import bin_ranker, fit_bin_ranks, width_binner
 from foldsmith.operators.curves import ROW_STATISTICS, SPLINE_FEATURES, row_spline_features, row_stats
 from foldsmith.operators.frequency import count_density_features, count_density_names
-from foldsmith.operators.groups import group_stat_features, group_stat_names
+from foldsmith.operators.group_features import group_stat_features, group_stat_names
 from foldsmith.operators.interactions import list_interactions, with_interactions
 from foldsmith.operators.profile import lowest_cardinality
 from foldsmith.operators.reshape import derive_columns
@@ -34,7 +34,10 @@ def group_features(
     stack: DataFrame, features: Sequence[str], leading: Sequence[str] = LEADING_FEATURES
 ) -> FeatureTable:
     """Scaled features, their row statistics, and the leading ones' statistics by each other."""
-    scaled = standard_scale(stack, fit_stats(stack, features))
+    stats = fit_stats(stack, features)
+    # Scaled apart, the leading features can be read without the others.
+    others = [name for name in features if name not in leading]
+    scaled = standard_scale(standard_scale(stack, stats.of(leading)), stats.of(others))
     return FeatureTable(
         group_stat_features(row_stats(scaled, features), leading, leading),
         {

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from foldsmith.functions.columns import feature_array, feature_name, finite, quote
 from foldsmith.layout import ID, IS_TRAIN, LABEL, NOT_FEATURES
 
+# What tells cells' values apart. Spark sorts fastest when the most selective key comes first.
+CELL_KEYS = ("value", "feature_no")
+
 # Derives a value from a cell's `value` and `feature_no`. It serves wide tables and cells alike.
 CellFunction = Callable[[Column, Column], Column]
 
@@ -91,9 +94,16 @@ def derive_columns(
     return with_array_columns(df, blocks)
 
 
-def with_array_columns(df: DataFrame, blocks: Sequence[tuple[Column, Sequence[str]]]) -> DataFrame:
-    """Unpack arrays into named columns in one projection; existing columns keep their place."""
-    sources = {name: quote(name) for name in df.columns}
+def with_array_columns(
+    df: DataFrame,
+    blocks: Sequence[tuple[Column, Sequence[str]]],
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
+    """Unpack arrays into named columns in one projection, after all columns or the kept ones.
+
+    A column that is replaced keeps its place.
+    """
+    sources = {name: quote(name) for name in (df.columns if keep is None else keep)}
     for block_no, (_, names) in enumerate(blocks):
         sources.update({name: f"_block_{block_no}[{place}]" for place, name in enumerate(names)})
     arrays = [array.alias(f"_block_{block_no}") for block_no, (array, _) in enumerate(blocks)]
@@ -102,20 +112,6 @@ def with_array_columns(df: DataFrame, blocks: Sequence[tuple[Column, Sequence[st
     )
 
 
-def attach_cells(
-    df: DataFrame, cells: DataFrame, values: Column, names: Sequence[str]
-) -> DataFrame:
-    """Bring results per cell back to their rows as the columns `names`.
-
-    Every row needs all its cells. `values` is an array of the same length in each of them, and
-    `names` lists the elements of these arrays, feature after feature.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("feature_no", values.alias("values"))))
-    packed = cells.groupBy(ID).agg(F.flatten(in_order["values"]).alias("_packed"))
-    joined = df.join(packed.hint("merge"), ID)
-    return with_array_columns(joined, [(F.col("_packed"), names)]).drop("_packed")
-
-
 def filler(constant: float = 0.0) -> CellFunction:
     """Replaces missing and non-finite values by a constant."""
     return lambda value, feature_no: F.coalesce(value, F.lit(float(constant)))

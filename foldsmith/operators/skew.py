@@ -44,6 +44,18 @@ class HotGroups:
         return join_on(rows, F.broadcast(self.table), self.keys, "left_anti")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose estimated `_size` exceeds the `HOT_GROUP_ROWS` setting, however many they are.
+
+    The chance of missing a group of twice that size is below one in a billion.
+    """
+    least_rows = setting(rows.sparkSession, HOT_GROUP_ROWS)
+    rate = min(1.0, DRAWN_ROWS_PER_TASK / least_rows)
+    drawn = rows.select(*keys).sample(rate, seed=0)
+    sizes = drawn.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
+    return sizes.where(F.col("_size") > least_rows)
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """The groups too large for one task, or None if there are none.
 
@@ -51,16 +63,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     shares. Any group beyond the `max_tasks` largest is therefore within one share.
     """
     spark = rows.sparkSession
-    least_rows = setting(spark, HOT_GROUP_ROWS)
     max_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rate = min(1.0, DRAWN_ROWS_PER_TASK / least_rows)
-    drawn = rows.select(*keys).sample(rate, seed=0)
-    sizes = drawn.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
-    largest = (
-        sizes.where(F.col("_size") > least_rows).orderBy(F.desc("_size")).limit(max_tasks).toArrow()
-    )
+    sizes = large_groups(rows, keys)
+    largest = sizes.orderBy(F.desc("_size")).limit(max_tasks).toArrow()
     size = largest["_size"].to_numpy()
-    task_rows = max(least_rows, float(size.sum()) / max_tasks)
+    task_rows = max(setting(spark, HOT_GROUP_ROWS), float(size.sum()) / max_tasks)
     hot = largest.filter(size > task_rows)
     if not hot.num_rows:
         return None
@@ -82,12 +89,20 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table with one row per key onto `rows`, which may repeat a key any number of times.
 
-    The lookup is computed once and measured. A small one is broadcast. Of a large one only the
-    hot keys are, so their rows stay where they are while all others take a shuffle join.
+    The lookup is computed once and measured: a small one is broadcast, a large one shuffled.
     """
     lookup = materialize(lookup)
-    if not keys or _measure_bytes(lookup) <= setting(rows.sparkSession, BROADCAST_BYTES):
-        return join_on(rows, F.broadcast(lookup) if keys else lookup, keys, how)
+    if not keys:
+        return join_on(rows, lookup, keys)
+    if fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return join_shuffled(rows, lookup, keys, how)
+
+
+def join_shuffled(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A shuffle join, but for the hot keys: their entries are broadcast and their rows stay put."""
     # Catalyst underestimates exploded tables, and would broadcast them without the hint.
     shuffled = lookup.hint("merge")
     hot = find_hot_groups(rows, keys)
@@ -97,6 +112,13 @@ def join_lookup(
     return join_on(hot.outside(rows), shuffled, keys, how).unionByName(in_place)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table's measured size in memory is within the `BROADCAST_BYTES` setting."""
+    row_bytes = " + ".join(_bytes_sql(quote(field.name), field.dataType) for field in df.schema)
+    (size,) = df.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").first()
+    return size <= setting(df.sparkSession, BROADCAST_BYTES)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
@@ -112,11 +134,6 @@ def with_group_totals(
     return hot.outside(rows).withColumns(windowed).unionByName(in_place)
 
 
-def _measure_bytes(df: DataFrame) -> int:
-    row_bytes = " + ".join(_bytes_sql(quote(field.name), field.dataType) for field in df.schema)
-    return df.agg(F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")).first()[0]
-
-
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from foldsmith.operators.skew import join_lookup
 from foldsmith.storage import materialize
 
-# A term is a run of two or more letters, numbers or underscores, in any script.
-_TERM = r"[\p{L}\p{N}_]{2,}"
+# A term is a run of two or more letters, numbers or underscores, in any script. Java matches this
+# form several times faster than one with `{2,}`.
+_TERM = r"[\p{L}\p{N}_][\p{L}\p{N}_]+"
 
 
 class Tfidf(NamedTuple):

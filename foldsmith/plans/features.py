@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.functions.columns import feature_name
 from foldsmith.layout import ID, IS_TRAIN, LEADING_FEATURES
-from foldsmith.operators import binning, curves, frequency, groups, recipes, text
+from foldsmith.operators import binning, curves, frequency, recipes, text
+from foldsmith.operators.group_features import group_stat_cells
 from foldsmith.operators.interactions import interaction_cells
 from foldsmith.operators.profile import lowest_cardinality
 from foldsmith.operators.reshape import CellFunction, derive_cells, union_train_test
@@ -111,7 +112,7 @@ def pairwise_sum_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each scaled leading feature over the rows that share another's value with the row."""
     scaled = _scaled_leading(spark, data_dir)
-    return groups.group_stat_cells(scaled, LEADING_FEATURES, LEADING_FEATURES, _ROW)
+    return group_stat_cells(scaled, LEADING_FEATURES, LEADING_FEATURES, _ROW)
 
 
 def row_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from foldsmith.layout import IS_TRAIN, LABEL, LEADING_FEATURES
 from foldsmith.operators import correlation, drift, groups, profile
 from foldsmith.operators.frequency import value_counts
 from foldsmith.session import concurrently, local_table
-from foldsmith.sources.tables import Tables, spread
+from foldsmith.sources.tables import Tables
 from foldsmith.sources.workspace import Workspace
 from foldsmith.storage import materialize
 
@@ -46,7 +46,7 @@ def column_cardinality(spark: SparkSession, data_dir: str, k: int = 28) -> DataF
     tables = Tables(spark, data_dir)
     position = F.array_position(constant_array(tables.features, "string"), F.col("column_name"))
     place = F.row_number().over(Window.partitionBy(position > 0).orderBy("n_distinct", position))
-    counts = profile.column_cardinality(spread(tables.stack))
+    counts = profile.column_cardinality(tables.stack)
     return counts.withColumn("is_low", (position > 0) & (place <= k))
 
 
@@ -88,12 +88,12 @@ def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give six statistics of amount and instalments per merchant."""
     spec = dict.fromkeys(["amount", "instalments"], groups.GROUP_STATISTICS)
-    return groups.group_aggregate(_payments(spark, data_dir), ["merchant_id"], spec)
+    return groups.group_aggregate(_payments(spark, data_dir, *spec), ["merchant_id"], spec)
 
 
 def group_aggregate_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each merchant's mean amount beside a user-defined aggregate, the median deviation."""
-    payments = materialize(_payments(spark, data_dir).select("merchant_id", "amount"))
+    payments = _payments(spark, data_dir, "amount")
     return groups.group_aggregate(payments, ["merchant_id"], {"amount": ["mean", groups.mad]})
 
 
@@ -116,5 +116,7 @@ def approx_ks_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.004
     return drift.ks_distance(tables.train, tables.test, tables.features, tolerance)
 
 
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("card_payments").dropDuplicates(["payment_id"])
+def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The merchant and the given columns of each distinct payment that has a merchant."""
+    payments = Tables(spark, data_dir).read("card_payments").where(F.isnotnull("merchant_id"))
+    return materialize(payments.dropDuplicates(["payment_id"]).select("merchant_id", *columns))

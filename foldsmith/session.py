@@ -6,11 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from foldsmith.functions.arrays import arrow_schema, as_table
 
 HOT_GROUP_ROWS = "spark.foldsmith.hotGroupRows"
 BROADCAST_BYTES = "spark.foldsmith.broadcastBytes"
@@ -47,9 +46,7 @@ def setting(spark: SparkSession, name: str) -> int:
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A short list of rows as a DataFrame; going through Arrow spares it a Python stage."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(as_table(rows, arrow_schema(schema)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

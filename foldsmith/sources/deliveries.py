@@ -6,6 +6,7 @@ Everything here works on *lines*, a table of `file_name`, `line_no` from 1, `lin
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -26,8 +27,13 @@ OK = "ok"
 # How deliveries write a missing value, and the characters that may pad a field.
 _MISSING = ("", "NA", "NaN")
 _PADDING = " \t\r"
-_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
-_DECIMAL = r"\A[+-]?([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]{1,18}"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+
+# These match fields together with the comma before them, so that a line takes a single pass.
+_PAD = f"[{_PADDING}]*+"
+_READABLE_FIELDS = rf"\A(?:,{_PAD}(?:{_DECIMAL}|NaN|NA)?+{_PAD})*+\z"
+_EMPTY_OR_NA_FIELD = rf",{_PAD}(?:NA{_PAD})?+(?![^,])"
 
 
 class LoadedDelivery(NamedTuple):
@@ -68,24 +74,37 @@ def parse_lines(lines: DataFrame, n_features: int = len(DELIVERED_FEATURES)) ->
     `is_train`, `status` (`ok`, or the first of `field_count`, `no_id`, `bad_target` and
     `bad_number` that applies), and the line's id, label and array of feature `values`.
     """
-    is_train, fields = F.col(IS_TRAIN), F.col("_fields")
-    label_text = F.when(is_train == 1, F.get(fields, 1))
-    texts = F.slice(fields, is_train + 2, n_features)
-    unreadable = F.zip_with(texts, "values", lambda text, x: F.isnull(x) & ~text.isin(*_MISSING))
+    line, is_train = F.col("line_text"), F.col(IS_TRAIN)
+    first, second = (_trim(F.get(F.split(line, ",", 3), place)) for place in (0, 1))
+    label_text = F.when(is_train == 1, second)
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    features = F.concat(F.lit(","), F.substring_index(line, ",", -n_features))
+    texts = F.split(F.substr(F.regexp_replace(features, _EMPTY_OR_NA_FIELD, ",NaN"), F.lit(2)), ",")
+    overflows = F.array_contains("_numbers", math.inf) | F.array_contains("_numbers", -math.inf)
     status = (
-        F.when(F.array_size(fields) != is_train + n_features + 1, "field_count")
+        F.when(n_commas != is_train + n_features, "field_count")
         .when(F.col(ID) == "", "no_id")
         .when(~label_text.isin("0", "1"), "bad_target")
-        .when(F.array_contains(unreadable, True), "bad_number")
+        .when(F.isnull("_numbers") | overflows, "bad_number")
         .otherwise(OK)
     )
-    is_header = _trim(F.substring_index("line_text", ",", 1)) == CSV_ID
     return (
-        _with_fields(lines.where(~is_header))
-        .withColumn(IS_TRAIN, F.col("file_name").startswith("train").cast("int"))
-        .withColumns({ID: F.get(fields, 0), "values": F.transform(texts, _number)})
-        .withColumns({LABEL: label_text.try_cast("int"), "status": status})
-        .drop("_fields")
+        lines.where(_is_written(line) & (first != CSV_ID))
+        .withColumns(
+            {
+                IS_TRAIN: F.col("file_name").startswith("train").cast("int"),
+                ID: first,
+                "_numbers": F.when(features.rlike(_READABLE_FIELDS), texts.cast("array<double>")),
+            }
+        )
+        .withColumns(
+            {
+                LABEL: label_text.try_cast("int"),
+                "status": status,
+                "values": F.transform("_numbers", lambda number: F.nanvl(number, F.lit(None))),
+            }
+        )
+        .drop("_numbers")
     )
 
 
@@ -124,46 +143,46 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     Every line that has the header's number of fields and doesn't repeat the header counts. A
     column is `bigint` if it has only integers, `double` if only numbers and gaps, else `string`.
     """
-    digest = F.sha2(F.array_join("_fields", ","), 256)
+    width, digest = F.array_size("_fields"), F.sha2(F.array_join("_fields", ","), 256)
     headers = _with_fields(lines.where("line_no = 1").dropDuplicates(LINE_KEYS))
-    shapes = headers.select("file_name", F.array_size("_fields").alias("width"), digest.alias("digest"))
+    shapes = headers.select("file_name", width.alias("width"), digest.alias("digest"))
+    data = F.when((width == F.col("width")) & (digest != F.col("digest")), F.col("_fields"))
     text = F.col("text")
-    counts = (
+    kind = (
+        F.when(text.isin(*_MISSING), "missing")
+        .when(~text.rlike(rf"\A{_DECIMAL}\z"), "string")
+        .when(text.rlike(rf"\A{_INTEGER}\z"), "bigint")
+        .when(is_finite(text.cast("double")), "double")
+        .otherwise("string")
+    )
+    inferred = "if(every(kind = 'bigint'), 'bigint', if(any(kind = 'string'), 'string', 'double'))"
+    columns = (
         join_lookup(_with_fields(lines.dropDuplicates(LINE_KEYS)), shapes, ["file_name"], "inner")
-        .where((F.array_size("_fields") == F.col("width")) & (digest != F.col("digest")))
-        .select("file_name", F.posexplode_outer("_fields").alias("pos", "text"))
+        .select("file_name", F.posexplode(data).alias("pos", "text"))
+        .withColumn("kind", kind)
         .groupBy("file_name", "pos")
         .agg(
-            F.count_if(~text.isin(*_MISSING)).alias("n_values"),
-            F.count_if(text.isin(*_MISSING)).alias("n_missing"),
-            F.count_if(text.rlike(_INTEGER)).alias("n_integers"),
-            F.count(_number(text)).alias("n_numbers"),
+            F.expr(f"{inferred} as inferred_type"),
+            F.expr("count_if(kind <> 'missing') as n_values"),
+            F.expr("count_if(kind = 'missing') as n_missing"),
         )
     )
-    inferred = (
-        F.when(F.expr("n_values > 0 and n_missing = 0 and n_integers = n_values"), "bigint")
-        .when(F.expr("n_numbers = n_values"), "double")
-        .otherwise("string")
-    )
     return (
         headers.select("file_name", F.posexplode_outer("_fields").alias("pos", "column_name"))
-        .join(counts, ["file_name", "pos"], "left")
-        .fillna(0)
-        .select("file_name", "pos", "column_name", inferred.alias("inferred_type"), "n_values", "n_missing")
+        .join(columns.hint("merge"), ["file_name", "pos"], "left")
+        .fillna({"inferred_type": "double", "n_values": 0, "n_missing": 0})
     )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """The lines that aren't null or blank, with their trimmed `_fields`."""
-    written = lines.where(_trim(F.col("line_text")) != "")
+    written = lines.where(_is_written(F.col("line_text")))
     return written.withColumn("_fields", F.transform(F.split("line_text", ","), _trim))
 
 
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+def _is_written(line: Column) -> Column:
+    return line.rlike(f"[^{_PADDING}]")
 
 
-def _number(text: Column) -> Column:
-    """The field's value if it is a finite decimal, else null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(value), value)
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(_PADDING))

@@ -28,7 +28,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     key = quote(scan.columns[0])
-    if len(scan.inputFiles()) >= cores or scan.select(key).rdd.getNumPartitions() > 2 * cores:
+    if scan.select(key).rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, key)
 

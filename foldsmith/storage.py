@@ -36,14 +36,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """A cached table in the shared folder, for loops that must free each copy as they go."""
+    """A cached table of a few large rows in the shared folder, for a `with` block to use and free.
+
+    A lost executor costs a re-read of its part of the table and nothing more.
+    """
 
     def __init__(self, df: DataFrame):
         self._spark = df.sparkSession
         self._folder = new_folder(self._spark, "scratch")
-        df.write.option("parquet.enable.dictionary", "false").parquet(self._folder)
+        large_rows = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+        df.write.options(**large_rows).parquet(self._folder)
         self.rows = self._spark.read.schema(df.schema).parquet(self._folder).persist()
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.drop()
+
     def drop(self) -> None:
         """Release the cache and remove the folder that this object wrote."""
         self.rows.unpersist()

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldsmith.functions.columns import feature_name, finite, utc_date
+from foldsmith.functions.columns import feature_array, feature_name, finite, utc_date
 from foldsmith.layout import ID, LABEL, PREDICTION
-from foldsmith.operators.distributions import count_at_cuts, draw_cuts, values_at_ranks
 from foldsmith.operators.errors import HARD_ERROR, label_scores
 from foldsmith.operators.frequency import value_counts
 from foldsmith.operators.profile import lowest_cardinality
+from foldsmith.operators.quantiles import exact_quantiles
+from foldsmith.operators.slices import count_upto
 from foldsmith.sources.workspace import Workspace
 from foldsmith.streaming.sink import LiveTable, MergedTable, start, summed, upsert_groups
 
@@ -69,14 +70,12 @@ def track_drift(
     spark = train.sparkSession
 
     def train_cuts() -> list[list[float]]:
-        counts = count_at_cuts(train, features, draw_cuts(train, features))
-        ranks = np.outer(counts.n - 1, np.arange(parts + 1)) // parts
-        return np.nan_to_num(values_at_ranks(train, features, counts, ranks)).tolist()
+        return np.nan_to_num(exact_quantiles(train, features, parts).lower).tolist()
 
     cuts = np.array(folder.remember("cuts", train_cuts))
 
     def tally(rows: DataFrame, side: str) -> DataFrame:
-        upto = count_at_cuts(rows, features, cuts).upto
+        upto = count_upto(rows, feature_array(features), cuts)[0]
         feature_no, cut_no = np.indices(upto.shape, np.int32).reshape(2, -1)
         counts = {own: upto.ravel() * (side == own) for own in _SIDES}
         table = pa.table({"feature_no": feature_no, "cut_no": cut_no, **counts})
