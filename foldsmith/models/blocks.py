@@ -77,7 +77,8 @@ def encode_blocks(
         codes[np.isnan(columns)] = missing
         # Copies let go of the batch, whose raw values are eight times the size of their codes.
         label, pinned, lot = (np.array(batch[name]) for name in ("label", "pinned", "lot"))
-        block = Block(codes, label, as_columns(batch["folds"]), pinned, lot, np.empty((0, len(lot))))
+        no_margins = np.empty((0, batch.num_rows))
+        block = Block(codes, label, as_columns(batch["folds"]), pinned, lot, no_margins)
         return pa.concat_arrays([batch[ID]]), block
 
     def build(batches: Batches) -> Batches:
@@ -105,5 +106,6 @@ def read_blocks(batches: Batches, missing: int) -> Iterator[Block]:
         for codes, *arrays in zip(*batch.select(Block._fields).columns):
             label, folds, pinned, lot, margins = (np.asarray(array.values) for array in arrays)
             codes = np.frombuffer(codes.as_buffer(), np.min_scalar_type(missing))
-            codes, folds, margins = (flat.reshape(-1, len(label)) for flat in (codes, folds, margins))
+            by_row = (-1, len(label))
+            codes, folds, margins = (flat.reshape(by_row) for flat in (codes, folds, margins))
             yield Block(codes, label, folds, pinned, lot, margins)

@@ -90,7 +90,7 @@ class _Fit:
         return FitResult([first, *rest], self.scores)
 
     def _train(self) -> Generator[Request, list, None]:
-        """The whole fit. Whenever it needs a scan, it yields its request and is sent the results."""
+        """The whole fit. When it needs a scan, it yields its request and is sent the results."""
         (label_sums,) = yield [], [measures.LabelSums()]
         if label_sums is None or not label_sums[0]:
             return
@@ -98,7 +98,8 @@ class _Fit:
         n_bins, unscored = self.missing_code + 1, []
         while self.n_features and len(self.trees) < self.params.max_rounds:
             draws = self._draw_rows_and_features()
-            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), np.unique(draws), True)
+            features = np.flatnonzero(draws.any(axis=0))
+            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), features, by_feature=True)
             root_splits, *scores = yield [constant_tree(0.0)], [at_root, *unscored]
             if not self._record(*scores):
                 return
@@ -122,15 +123,16 @@ class _Fit:
             self.start = float(on_grid(total / count, self.grid))
         self.n_rows, self.recent = int(count), [constant_tree(self.start)]
 
-    def _draw_rows_and_features(self) -> list[np.ndarray]:
-        """Draw a new bag of rows if one is due, and give each next tree the features it may use."""
+    def _draw_rows_and_features(self) -> np.ndarray:
+        """Draw a new bag of rows if one is due, and mark the features each next tree may use."""
         params = self.params
         if (bag_no := len(self.trees) // params.bagging_freq) != self.bag_no:
             self.bag_no = bag_no
             self.bag_key = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         size = max(1, round(params.feature_fraction * self.n_features))
         n_trees = min(params.trees_per_pool, params.max_rounds - len(self.trees))
-        return [self.random.permutation(self.n_features)[:size] for _ in range(n_trees)]
+        marks = np.arange(self.n_features) < size
+        return self.random.permuted(np.tile(marks, (n_trees, 1)), axis=1)
 
     def _record(self, scores: Sequence[float] = ()) -> bool:
         """Take in held-out scores until patience runs out; say whether any is left."""

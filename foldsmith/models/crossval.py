@@ -34,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FoldPlan:
-    """How rows are dealt. Rows flagged in the `pinned` column also train the fold that holds them."""
+    """How rows are dealt. Rows flagged in the `pinned` column train their own fold as well."""
 
     n_folds: int = 5
     repeats: int = 1
@@ -205,7 +205,7 @@ def cross_validate(
 
 
 def _held_out_and_trained(block: Block, deal: Sequence[tuple[FitRequest, Forest]]) -> np.ndarray:
-    """Each row's margin from the fold model that held it out, and from the last that trained on it."""
+    """Each row's margin from the model that held it out, and from the last that trained on it."""
     margins = np.zeros((2, len(block.label)))
     for (_, repeat_no, fold), forest in deal:
         roles = [block.held_out(repeat_no, fold), block.trains(repeat_no, fold)]

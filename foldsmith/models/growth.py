@@ -7,8 +7,9 @@ splits with the highest gain, wherever in the tree they are.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Generator, Sequence
+from collections.abc import Generator, Iterable
 from dataclasses import dataclass, field
+from itertools import batched, chain
 
 import numpy as np
 
@@ -20,6 +21,9 @@ from foldsmith.models.trees import NODE, Tree, leaf
 # What a fit asks of the next scan: its pool as it stands, and the measures to take.
 Request = tuple[list[Tree], list[Measure]]
 
+# This keeps the histogram of one search near 25 MB, however wide the table.
+_BINS_PER_SEARCH = 1 << 20
+
 
 @dataclass(eq=False)
 class _Node:
@@ -47,8 +51,8 @@ class _Sapling:
         self.unsearched = {0: self.root}
         self.grow([first])
 
-    def grow(self, splits: Sequence[np.void]) -> None:
-        """Take in the `unsearched` leaves' splits, and lay out the best `tree` known so far."""
+    def grow(self, splits: Iterable[np.void]) -> None:
+        """Take a split for each `unsearched` leaf, and lay out the best `tree` known so far."""
         for node, split in zip(self.unsearched.values(), splits):
             node.settle(split)
         nodes, entries = [self.root], [leaf(0.0, self.root.n_rows)]
@@ -74,9 +78,9 @@ class _Sapling:
 
 
 def grow_pool(
-    root_splits: np.ndarray, draws: Sequence[np.ndarray], params: BoostParams, n_bins: int
+    root_splits: np.ndarray, draws: np.ndarray, params: BoostParams, n_bins: int
 ) -> Generator[Request, list[np.ndarray], list[Tree]]:
-    """Grow up to one tree for each draw of features; leaves have no values yet.
+    """Grow up to one tree, without leaf values yet, on the features marked in each row of `draws`.
 
     Each level yields its searches and is sent their results.
     """
@@ -84,29 +88,28 @@ def grow_pool(
     while True:
         trees = [sapling.tree for sapling in pool]
         roots = np.cumsum([0, *map(len, trees)])
-        searches = {
-            sapling: SplitSearch(params, n_bins, root + list(sapling.unsearched), sapling.features)
+        searches = [
+            SplitSearch(params, n_bins, root + np.array(nodes), sapling.features)
             for sapling, root in zip(pool, roots)
-            if sapling.unsearched
-        }
+            for nodes in batched(
+                sapling.unsearched, 1 + _BINS_PER_SEARCH // (len(sapling.features) * n_bins)
+            )
+        ]
         if not searches:
             return trees
-        found = yield trees, list(searches.values())
-        for sapling, splits in zip(searches, found):
-            sapling.grow(splits)
+        splits = chain.from_iterable((yield trees, searches))
+        for sapling in pool:
+            if sapling.unsearched:
+                sapling.grow(splits)
 
 
-def _plant(
-    root_splits: np.ndarray, draws: Sequence[np.ndarray], params: BoostParams
-) -> list[_Sapling]:
+def _plant(root_splits: np.ndarray, draws: np.ndarray, params: BoostParams) -> list[_Sapling]:
     """Start each tree from the best split on a drawn feature that no earlier tree starts from."""
     ranked = root_splits[np.argsort(-root_splits["gain"], kind="stable")]
-    unused, pool = ranked["gain"] > 0, []
-    for features in draws:
-        drawn = np.isin(ranked["feature"], features, kind="table")
-        if (unused & drawn).any():
-            first = (unused & drawn).argmax()
-            unused[first] = False
-            shortlist = np.sort(ranked["feature"][drawn][: params.features_below_root])
-            pool.append(_Sapling(ranked[first], shortlist, params))
+    features, unused, pool = ranked["feature"], ranked["gain"] > 0, []
+    for drawn in draws[:, features]:
+        if len(candidates := np.flatnonzero(unused & drawn)):
+            unused[candidates[0]] = False
+            shortlist = features[drawn][: params.features_below_root]
+            pool.append(_Sapling(ranked[candidates[0]], shortlist, params))
     return pool

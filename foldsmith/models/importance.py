@@ -26,7 +26,7 @@ def split_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
         .select("*", listed)
         .join(splits, [*MODEL_KEYS, "feature"], "left")
         .withColumn("splits", F.coalesce("count", F.lit(0)))
-        .withColumn("mean_splits", F.avg("splits").over(Window.partitionBy("model_name", "feature")))
+        .withColumn("mean_splits", F.expr("avg(splits) over (partition by model_name, feature)"))
         .withColumn("place", F.dense_rank().over(ranking))
         .select(*MODEL_KEYS, "feature", "splits", "mean_splits", "place")
     )

@@ -63,7 +63,7 @@ class BoostParams:
 
     @property
     def trees_per_pool(self) -> int:
-        """Stumps all come from one histogram, so many are cheap; deeper trees each need their own."""
+        """Stumps share one histogram, so many are cheap; deeper trees each need their own."""
         leaves = min(self.num_leaves, 2**self.max_depth)
         return self.pool_size or (64 if leaves == 2 else max(4, 64 // leaves))
 

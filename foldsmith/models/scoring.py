@@ -1,4 +1,4 @@
-"""Scoring rows with fold models. Only the features that the trees use are read; nothing shuffles."""
+"""Scoring rows with fold models, without a shuffle and from only the features that they use."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def mean_prediction(models: Sequence[FoldModel]) -> Column:
 def ensemble_predict(df: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
     """Per row, `model_name` and `repeat_no`: the mean `prediction` of that repeat's fold models."""
     ensemble = attrgetter("model_name", "repeat_no")
-    groups = {key: list(members) for key, members in groupby(sorted(models, key=ensemble), ensemble)}
+    groups = {key: list(own) for key, own in groupby(sorted(models, key=ensemble), ensemble)}
     labels = constant_array(
         [{"model_name": name, "repeat_no": repeat_no} for name, repeat_no in groups],
         "struct<model_name: string, repeat_no: int>",

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldsmith.layout import LABEL
 from foldsmith.models.scoring import map_rows, used_features
 from foldsmith.models.store import MODEL_KEYS, FoldModel
 from foldsmith.models.trees import Forest
@@ -43,7 +43,7 @@ def auc_by_round(valid: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
 
 
 def best_iteration(curves: DataFrame, patience: int = 100) -> DataFrame:
-    """The rows of `auc_by_round` up to each model's early stop, with `is_best` on the round to keep.
+    """The rows of `auc_by_round` up to each model's early stop; `is_best` marks where to cut.
 
     A round becomes the best only with a strictly higher AUC. A model stops `patience` rounds later
     if no other has by then.
@@ -67,4 +67,4 @@ def cut_at_best(models: Sequence[FoldModel], traced: DataFrame) -> list[FoldMode
     """The models with only their trees up to the best round of `best_iteration`."""
     best = traced.where("is_best").select(*MODEL_KEYS, "round_no")
     last_round = {row[:3]: row.round_no for row in best.collect()}
-    return [model.up_to(last_round[model.model_name, model.repeat_no, model.fold]) for model in models]
+    return [model.up_to(last_round[attrgetter(*MODEL_KEYS)(model)]) for model in models]

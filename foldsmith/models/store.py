@@ -57,10 +57,11 @@ def load_models(nodes: DataFrame, objective: str = BINARY) -> list[FoldModel]:
     if fetched.num_rows > MAX_NODES:
         raise ValueError(f"more than {MAX_NODES} nodes: load and apply fewer models at a time")
     models = []
-    for (name, repeat_no, fold), table in fetched.to_pandas().sort_values(order).groupby([*MODEL_KEYS]):
+    in_order = fetched.to_pandas().sort_values(order)
+    for (name, repeat_no, fold), table in in_order.groupby(list(MODEL_KEYS)):
         features = sorted(set(table.feature[table.left_no >= 0]))
         table["feature"] = np.searchsorted(features, table.feature) * (table.left_no >= 0)
-        records = np.rec.fromarrays([table[field] for field in NODE.names]).astype(NODE).view(np.ndarray)
+        records = np.asarray(table[list(NODE.names)].to_records(index=False), NODE)
         starts = np.flatnonzero(np.diff(table.round_no)) + 1
         trees = np.split(records, starts)
         for tree, node_no in zip(trees, np.split(table.node_no.to_numpy(), starts)):

@@ -47,7 +47,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether each node hangs on just one other, and has none hanging on itself if it does."""
     ends = links.selectExpr("stack(2, node, true, component, false) as (node, hangs)")
-    return ends.groupBy("node").agg(F.expr("any(hangs) and count(*) > 1 as bent")).where("bent").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(hangs) and count(*) > 1 as bent"))
+    return nodes.where("bent").isEmpty()
 
 
 def _contract_batches(links: DataFrame) -> DataFrame:

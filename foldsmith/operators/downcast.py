@@ -44,7 +44,8 @@ def choose_types(df: DataFrame) -> list[TypeChoice]:
     if not numeric:
         return []
     ranges = {name: found for name, *found in profile_by_type(df, _ranges, _NUMBERS).collect()}
-    return [_choose(name, kind, *ranges.get(name, (0, None, None))) for name, kind in numeric.items()]
+    no_rows = (0, None, None)
+    return [_choose(name, kind, *ranges.get(name, no_rows)) for name, kind in numeric.items()]
 
 
 def downcast_numeric(df: DataFrame, choices: Sequence[TypeChoice] | None = None) -> DataFrame:

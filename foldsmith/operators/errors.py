@@ -80,7 +80,7 @@ def telling_rows(
 def trimmed_auc(
     scored: DataFrame, threshold: float = HARD_ERROR, by: Sequence[str] = ()
 ) -> DataFrame:
-    """`roc_auc` of the rows whose signed error is below the threshold: the AUC without hard rows."""
+    """The AUC without hard rows: `roc_auc` of those whose signed error is below the threshold."""
     return roc_auc(scored.where(F.col(LABEL) - F.col(PREDICTION) < threshold), by)
 
 
@@ -124,7 +124,8 @@ def compare_runs(labelled: DataFrame, base_run: str) -> DataFrame:
     """
     is_base = F.col("run_name") == base_run
     base = labelled.where(is_base).select(ID, F.col(PREDICTION).alias("base"))
-    rows = materialize(labelled.join(base, ID, "left").select("run_name", LABEL, PREDICTION, "base"))
+    paired = labelled.join(base, ID, "left")
+    rows = materialize(paired.select("run_name", LABEL, PREDICTION, "base"))
     views = rows.withColumn("shared", F.when(F.isnotnull("base"), F.col(PREDICTION))).unpivot(
         ["run_name", LABEL], [PREDICTION, "shared", "base"], "view", "score"
     )
@@ -151,9 +152,10 @@ def compare_runs(labelled: DataFrame, base_run: str) -> DataFrame:
 def postprocess_scores(
     scores: DataFrame, variants: Sequence[str] = tuple(SCORE_VARIANTS)
 ) -> DataFrame:
-    """One row per row and `variant` with the processed `score`, null without a finite prediction."""
+    """Per row and `variant`: the processed `score`, null without a finite prediction."""
+    prediction = finite(PREDICTION)
     processed = [
-        F.struct(F.lit(name).alias("variant"), SCORE_VARIANTS[name](finite(PREDICTION)).alias("score"))
+        F.struct(F.lit(name).alias("variant"), SCORE_VARIANTS[name](prediction).alias("score"))
         for name in variants
     ]
     return scores.select("*", F.inline(F.array(*processed)))

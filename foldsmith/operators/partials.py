@@ -90,7 +90,7 @@ def _run(df: DataFrame, step: Callable[[Batches], Summaries]) -> DataFrame:
         rows = ((key, pickle.dumps(found, pickle.HIGHEST_PROTOCOL)) for key, found in step(batches))
         for chunk in in_chunks(rows, lambda row: len(row[1]), _BATCH_BYTES):
             keys, contents = zip(*chunk)
-            yield pa.record_batch({"key": pa.array(keys, pa.int32()), "summary": pa.array(contents)})
+            yield pa.record_batch({"key": np.array(keys, np.int32), "summary": list(contents)})
 
     return df.mapInArrow(packed, _SCHEMA)
 

@@ -12,13 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import (
-    constant_array,
-    feature_array,
-    feature_name,
-    is_finite,
-    quote,
-)
+from foldsmith.functions.columns import constant_array, feature_array, feature_name, quote
 from foldsmith.operators.draws import summarise_draw
 from foldsmith.operators.quantiles import exact_quantiles
 from foldsmith.operators.reshape import to_cells

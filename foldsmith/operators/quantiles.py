@@ -31,13 +31,14 @@ class Quantiles:
         """One feature's edges, interpolated linearly without rounding; none if it has no values."""
         n = int(self.n[feature_no])
         sides = zip(self.lower[feature_no], self.upper[feature_no]) if n else ()
+        step = Fraction(n - 1, self.parts)
         return [
-            Fraction(low) + (Fraction(high) - Fraction(low)) * (Fraction((n - 1) * k, self.parts) % 1)
+            Fraction(low) + (Fraction(high) - Fraction(low)) * (step * k % 1)
             for k, (low, high) in enumerate(sides)
         ]
 
     def edges(self) -> np.ndarray:
-        """All edges, rounded down so that a double exceeds one just when it exceeds the exact edge."""
+        """All edges, rounded down so that doubles exceed them just as they do the exact ones."""
         edges = self.lower.copy()
         for feature_no in np.flatnonzero(self.n):
             edges[feature_no] = list(map(_round_down, self.exact(feature_no)))

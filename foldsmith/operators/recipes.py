@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from foldsmith.layout import LEADING_FEATURES
 from foldsmith.operators.binning import bin_ranker, fit_bin_ranks, width_binner
-from foldsmith.operators.curves import ROW_STATISTICS, SPLINE_FEATURES, row_spline_features, row_stats
+from foldsmith.operators.curves import (
+    ROW_STATISTICS,
+    SPLINE_FEATURES,
+    row_spline_features,
+    row_stats,
+)
 from foldsmith.operators.frequency import count_density_features, count_density_names
 from foldsmith.operators.group_features import group_stat_features, group_stat_names
 from foldsmith.operators.interactions import list_interactions, with_interactions
@@ -70,7 +75,7 @@ def expanded_features(
     }
     products = list_interactions(leading, ["times"])
     sums = list_interactions(leading, ["minus", "plus"], ordered=True)
-    patterns = {pattern: derive for family in per_feature.values() for pattern, derive in family.items()}
+    patterns = dict(entry for family in per_feature.values() for entry in family.items())
     families = {
         family: [pattern.format(name) for pattern in own for name in features]
         for family, own in per_feature.items()

@@ -140,7 +140,8 @@ def count_upto(
             yield column_no, narrowed(np.diff(upto[column_no], prepend=0))
 
     sizes = np.zeros((2, *ends.shape), np.int64)
-    for column_no, summed in aggregate_summaries(_sided(df, values, side), len(cuts), count).items():
+    counted = aggregate_summaries(_sided(df, values, side), len(cuts), count)
+    for column_no, summed in counted.items():
         sizes[:, column_no] = summed
     return sizes.cumsum(axis=2)
 
@@ -181,7 +182,8 @@ def _tally(batches: Batches, cuts: np.ndarray, wanted: np.ndarray) -> Batches:
 def _merge_tallies(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a slice's tallies, and their counts by side."""
     values, place = np.unique(pc.list_flatten(tallies["values"]).to_numpy(), return_inverse=True)
-    sides = np.repeat(tallies["side"].to_numpy(), pc.list_value_length(tallies["values"]).to_numpy())
+    lengths = pc.list_value_length(tallies["values"]).to_numpy()
+    sides = np.repeat(tallies["side"].to_numpy(), lengths)
     weights = pc.list_flatten(tallies["counts"]).to_numpy()
     counts = np.bincount(sides * len(values) + place, weights, 2 * len(values))
     return values + 0.0, counts.astype(np.int64).reshape(2, -1)

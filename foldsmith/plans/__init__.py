@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def equivalent_sql(job: str) -> str:
-    """The SQL for a job's result, with each `{name}` replaced by the subquery `sql/common/<name>`."""
+    """The SQL for a job's result, with `sql/common/<name>` put in place of each `{name}`."""
     text = (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda name: f"({equivalent_sql(f'common/{name[1]}')})", text)
 

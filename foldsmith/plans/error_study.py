@@ -35,7 +35,7 @@ def flag_hard_rows(
 def filter_rows(
     spark: SparkSession, data_dir: str, run: str = BASE_RUN, condition: str = "abs_error > 0.7"
 ) -> DataFrame:
-    """Pull out whole scored rows for inspection by a SQL condition on id, class, error or features."""
+    """Pull out whole scored rows by a SQL condition on their id, class, error or features."""
     tables = Tables(spark, data_dir)
     return errors.with_residuals(tables.train, tables.oof_scores(run)).where(condition)
 

@@ -77,7 +77,10 @@ def pca_density_clusters(
     return labels.select(IS_TRAIN, ID, "cluster", "is_core")
 
 
-def _project(spark: SparkSession, data_dir: str, k: int) -> tuple[pca.PrincipalComponents, DataFrame]:
+def _project(
+    spark: SparkSession, data_dir: str, k: int
+) -> tuple[pca.PrincipalComponents, DataFrame]:
     tables = Tables(spark, data_dir)
     components = pca.fit_pca(tables.stack, tables.features, k)
-    return components, spread(tables.stack).select(IS_TRAIN, ID, components.scores().alias("scores"))
+    scores = components.scores().alias("scores")
+    return components, spread(tables.stack).select(IS_TRAIN, ID, scores)

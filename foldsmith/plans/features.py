@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.functions.columns import feature_name
 from foldsmith.layout import ID, IS_TRAIN, LEADING_FEATURES
-from foldsmith.operators import binning, curves, frequency, recipes, text
+from foldsmith.operators import binning, curves, frequency, recipes, scaling, text
 from foldsmith.operators.group_features import group_stat_cells
 from foldsmith.operators.interactions import interaction_cells
 from foldsmith.operators.profile import lowest_cardinality
 from foldsmith.operators.reshape import CellFunction, derive_cells, union_train_test
 from foldsmith.operators.scaling import fit_stats, remainders, scaler
-from foldsmith.operators.scaling import standard_scale as scale_columns
 from foldsmith.sources.fitted import apply_fitted, save_fitted
 from foldsmith.sources.tables import Tables, spread
 from foldsmith.sources.workspace import Workspace
@@ -110,7 +109,7 @@ def pairwise_sum_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each scaled leading feature over the rows that share another's value with the row."""
+    """Describe each scaled leading feature over the rows that share the row's value of another."""
     scaled = _scaled_leading(spark, data_dir)
     return group_stat_cells(scaled, LEADING_FEATURES, LEADING_FEATURES, _ROW)
 
@@ -144,12 +143,15 @@ def row_spline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weigh every term of every document, and write the vocabulary."""
-    weights, vocabulary = text.tfidf(spread(Tables(spark, data_dir).read("documents")), "doc_id", "text")
+    documents = spread(Tables(spark, data_dir).read("documents"))
+    weights, vocabulary = text.tfidf(documents, "doc_id", "text")
     Workspace(spark, out_dir).stage_table(vocabulary, "vocabulary")
     return weights
 
 
-def group_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def group_feature_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stage the first feature table: scaled features, row statistics and group statistics."""
     tables = Tables(spark, data_dir)
     built = recipes.group_features(spread(tables.stack), tables.features)
@@ -167,7 +169,9 @@ def count_spline_feature_table(
     coarse = [name for name in tables.features if f"count_{name}" in built.engineered]
     entries = ", ".join(f"'{name}', count_{name}, group_count_{name}" for name in coarse)
     return union_train_test(staged.train, staged.test).selectExpr(
-        *_ROW, f"stack({len(coarse)}, {entries}) as (feature, value_count, count_density)", "residual"
+        *_ROW,
+        f"stack({len(coarse)}, {entries}) as (feature, value_count, count_density)",
+        "residual",
     )
 
 
@@ -177,4 +181,4 @@ def _per_value(tables: Tables, derived: Mapping[str, CellFunction]) -> DataFrame
 
 def _scaled_leading(spark: SparkSession, data_dir: str) -> DataFrame:
     leading = Tables(spark, data_dir).stack.select(ID, IS_TRAIN, *LEADING_FEATURES)
-    return scale_columns(spread(leading), fit_stats(leading, LEADING_FEATURES))
+    return scaling.standard_scale(spread(leading), fit_stats(leading, LEADING_FEATURES))

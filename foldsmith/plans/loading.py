@@ -22,7 +22,7 @@ def load_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, narrow_types: bool = False
 ) -> DataFrame:
     """Stage the delivered CSV lines as train, target and test tables, and account for each line."""
-    lines = Tables(spark, data_dir).read("csv_lines")
+    lines = Tables(spark, data_dir).csv_lines()
     dataset, quarantine = load_delivery(lines, Workspace(spark, out_dir), downcast=narrow_types)
     first, *_, last = DELIVERED_FEATURES
     staged = reshape.union_train_test(dataset.train, dataset.test)
@@ -42,7 +42,7 @@ def load_dataset(
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, to show which files stray from the schema."""
-    return infer_columns(Tables(spark, data_dir).read("csv_lines"))
+    return infer_columns(Tables(spark, data_dir).csv_lines())
 
 
 def stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +85,8 @@ def downcast_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return choices
 
     chosen = dict(zip(names, concurrently(spark, *[partial(narrow, name) for name in names])))
-    workspace.report("percent_saved", {name: downcast.percent_saved(chosen[name]) for name in names})
+    savings = {name: downcast.percent_saved(choices) for name, choices in chosen.items()}
+    workspace.report("percent_saved", savings)
     return local_table(
         spark,
         [(name, *choice) for name in names for choice in chosen[name]],
@@ -97,7 +98,8 @@ def downcast_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def impute_from_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill a payment's missing merchant where its terminal and category only ever had one."""
     keys = ["terminal_id", "category_code"]
-    payments = Tables(spark, data_dir).read("card_payments").select("payment_id", *keys, "merchant_id")
+    columns = ["payment_id", *keys, "merchant_id"]
+    payments = Tables(spark, data_dir).read("card_payments").select(*columns)
     filled = impute.impute_from_key(payments, "merchant_id", keys)
     Workspace(spark, out_dir).report("imputation", impute.imputation_report(filled, "merchant_id"))
     return filled
@@ -134,5 +136,5 @@ def export_scores_by_template(
     """Write the receiver's template as a CSV, filled with a saved run's scores."""
     tables = Tables(spark, data_dir)
     return runs.export_scores_by_template(
-        Workspace(spark, out_dir), run, tables.test_scores(run), tables.read("score_template")
+        Workspace(spark, out_dir), run, tables.test_scores(run), tables.score_template()
     )

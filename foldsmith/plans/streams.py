@@ -29,7 +29,9 @@ def stream_score_rows(
     return score_rows(arriving, tables.models(model), Workspace(spark, out_dir)).final()
 
 
-def stream_value_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_value_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the value counts behind frequency encoding current as test rows arrive."""
     tables, folder = Tables(spark, data_dir), Workspace(spark, out_dir)
     arriving = tables.stream("test_rows")

@@ -54,7 +54,8 @@ def full_model_study(
         "residual_regressor": partial(fit_and_save, second_stage.fit_residuals),
         "without_hard_rows": partial(fit_and_save, second_stage.fit_without_hard_rows),
     }
-    found = concurrently(spark, *[partial(step, workspace.section(name)) for name, step in steps.items()])
+    actions = [partial(step, workspace.section(name)) for name, step in steps.items()]
+    found = concurrently(spark, *actions)
     rows = [(name, *figure) for name, figures in zip(steps, found) for figure in figures.items()]
     return local_table(spark, rows, "step string, figure string, value double")
 
@@ -77,7 +78,8 @@ def _export(run: Run, test: DataFrame, folder: Workspace) -> Figures:
 
 
 def _study_errors(train: DataFrame, scored: DataFrame, run: Run, folder: Workspace) -> Figures:
-    misses = folder.stage_table(scored.select(ID, LABEL, PREDICTION, "error", "abs_error"), "residuals")
+    narrow = scored.select(ID, LABEL, PREDICTION, "error", "abs_error")
+    misses = folder.stage_table(narrow, "residuals")
     folder.stage_table(density.histogram(misses, "abs_error", by=[LABEL]), "class_histograms")
     folder.stage_table(density.kernel_density(misses, "abs_error", by=[LABEL]), "class_density")
     folder.stage_table(errors.worst_errors(misses), "worst_errors")
@@ -100,7 +102,9 @@ def _explain(train: DataFrame, scored: DataFrame, run: Run, folder: Workspace) -
     reports = {
         "shap_summary": lambda: shapley.shap_summary(explained, features),
         "shap_row_breakdown": lambda: shapley.shap_row_breakdown(hard, model, features),
-        "shap_dependence": lambda: shapley.shap_dependence(train, model, features, STUDIED_FEATURES),
+        "shap_dependence": lambda: shapley.shap_dependence(
+            train, model, features, STUDIED_FEATURES
+        ),
         "lime": lambda: lime_explain(train, telling, features, mean_prediction(run.models)),
     }
     for name, build in reports.items():

@@ -1,4 +1,4 @@
-"""Jobs that cross-validate boosted trees. Each fit stops early, or at `max_rounds` at the latest."""
+"""Jobs that cross-validate boosted trees. Each fit stops early, or else at `max_rounds`."""
 
 from __future__ import annotations
 
@@ -27,14 +27,23 @@ MAX_ROUNDS = 10_000
 
 
 def train_and_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    saved_run: str | None = None,
 ) -> DataFrame:
-    """The main job: cross-validate the classifier, save the run and fill in the score template."""
+    """The main job: cross-validate the classifier, save the run and fill in the score template.
+
+    Given the name of a `saved_run` in `out_dir`, it redoes that run's export without training.
+    """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    run = _classify(spread(tables.train), tables.features, max_rounds)
-    (name,) = runs.save_run(workspace, run, spread(tables.test))
-    exported = runs.export_saved_run(workspace, name, tables.read("score_template"))
-    return _train_and_test(run, exported.withColumnRenamed(LABEL, PREDICTION))
+    if saved_run is None:
+        run = _classify(spread(tables.train), tables.features, max_rounds)
+        (saved_run,) = runs.save_run(workspace, run, spread(tables.test))
+    exported = runs.export_saved_run(workspace, saved_run, tables.score_template())
+    oof = runs.saved_oof_scores(workspace, saved_run)
+    return _train_and_test(oof, exported.withColumnRenamed(LABEL, PREDICTION))
 
 
 def gbt_cv_classify(
@@ -48,7 +57,7 @@ def gbt_cv_classify(
         runs.saved_test_scores(workspace, name).withColumn("repeat_no", F.lit(repeat_no))
         for repeat_no, name in enumerate(names)
     ]
-    return _train_and_test(run, first.union(second), "repeat_no")
+    return _train_and_test(run.oof, first.union(second), "repeat_no")
 
 
 def gbt_cv_regress(
@@ -59,17 +68,20 @@ def gbt_cv_regress(
     params = replace(TREE_REGRESSOR, max_rounds=max_rounds)
     run = cross_validate(spread(tables.train), tables.features, params, FoldPlan(5, stratum=None))
     runs.save_models(Workspace(spark, out_dir), run)
-    return _train_and_test(run, run.predict(spread(tables.test)))
+    return _train_and_test(run.oof, run.predict(spread(tables.test)))
 
 
-def cv_score(spark: SparkSession, data_dir: str, max_rounds: int = 20_000) -> DataFrame:
+def cv_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = 20_000
+) -> DataFrame:
     """Give one parameter set its pooled out-of-fold and training AUC on the search's folds."""
     tables = Tables(spark, data_dir)
     params = replace(FOUR_LEAF_CLASSIFIER, max_rounds=max_rounds)
     run = cross_validate(spread(tables.train), tables.features, params, SEARCH_FOLDS)
-    cv_auc, train_auc = (F.lit(auc).cast("double") for auc in run.scores[0])
-    return run.oof.select(
-        ID, "fold", PREDICTION, "train_prediction", cv_auc.alias("cv_auc"), train_auc.alias("train_auc")
+    aucs = {f"{kind}_auc": auc for kind, auc in run.scores[0]._asdict().items()}
+    Workspace(spark, out_dir).report("scores", aucs)
+    return run.oof.select(ID, "fold", PREDICTION, "train_prediction").withColumns(
+        {name: F.lit(auc).cast("double") for name, auc in aucs.items()}
     )
 
 
@@ -125,14 +137,14 @@ def train_on_stable_features(
     kept = [name for name in tables.features if name not in discarded]
     Workspace(spark, out_dir).report("feature_selection", {"kept": kept, "discarded": discarded})
     run = _classify(spread(tables.train), kept, max_rounds)
-    scored = _train_and_test(run, run.predict(spread(tables.test)))
+    scored = _train_and_test(run.oof, run.predict(spread(tables.test)))
     return scored.withColumn("n_features", F.lit(len(kept)))
 
 
 def train_and_explain(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Train the classifier, explain the second fold's model on every train row and rank features."""
+    """Train the classifier, and rank features by the second fold's Shapley values on all rows."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
     run = _classify(spread(tables.train), tables.features, max_rounds)
     model = run.models[1]
@@ -155,7 +167,7 @@ def train_and_explain(
 def hard_row_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Learn to recognise the positives that a saved run missed, to see which features drive that."""
+    """Learn to recognise the positives that a saved run missed, to see which features mark them."""
     tables = Tables(spark, data_dir)
     run = fit_hard_rows(_with_base_errors(tables), tables.features, max_rounds)
     runs.save_models(Workspace(spark, out_dir), run)
@@ -171,7 +183,7 @@ def residual_regressor(
     tables = Tables(spark, data_dir)
     run = fit_residuals(_with_base_errors(tables), tables.features, max_rounds)
     runs.save_models(Workspace(spark, out_dir), run, n_leading=20)
-    return _train_and_test(run, run.predict(spread(tables.test)), "error").select(
+    return _train_and_test(run.oof, run.predict(spread(tables.test)), "error").select(
         IS_TRAIN, ID, "error", "fold", F.col(PREDICTION).alias("predicted_error")
     )
 
@@ -189,17 +201,18 @@ def retrain_without_hard_rows(
     workspace.report("dropped_rows", dropped.first().asDict())
     run = fit_without_hard_rows(scored, tables.features, max_rounds)
     (name,) = runs.save_run(workspace, run, spread(tables.test))
-    return _train_and_test(run, runs.saved_test_scores(workspace, name))
+    return _train_and_test(run.oof, runs.saved_test_scores(workspace, name))
 
 
 def train_with_pinned_rows(
-    spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Train on folds stratified by a saved run's errors, its grossest misses in every training set."""
+    """Train on folds stratified by a saved run's errors, always with its grossest misses."""
     tables = Tables(spark, data_dir)
     rows = errors.with_pinned(errors.with_error_stratum(_with_base_errors(tables, "left")))
     plan = replace(FOUR_FOLDS, stratum="stratum", pinned="pinned")
     run = _classify(rows, tables.features, max_rounds, plan)
+    Workspace(spark, out_dir).report("scores", run.scores[0]._asdict())
     again = run.oof.select(ID, "fold", F.col(PREDICTION).alias("new_prediction"))
     return rows.select(ID, "stratum", "pinned").join(again, ID)
 
@@ -211,7 +224,8 @@ def _classify(
 
 
 def _with_base_errors(tables: Tables, how: str = "inner") -> DataFrame:
-    return errors.with_residuals(spread(tables.train), materialize(tables.oof_scores(BASE_RUN)), how)
+    scores = materialize(tables.oof_scores(BASE_RUN))
+    return errors.with_residuals(spread(tables.train), scores, how)
 
 
 def _stage_train_export(
@@ -222,9 +236,9 @@ def _stage_train_export(
     (name,) = runs.save_run(workspace, run, staged.test)
     scores = runs.saved_test_scores(workspace, name)
     exported = runs.export_scores_by_id(workspace, name, scores, staged.test)
-    return _train_and_test(run, exported.withColumnRenamed(LABEL, PREDICTION))
+    return _train_and_test(run.oof, exported.withColumnRenamed(LABEL, PREDICTION))
 
 
-def _train_and_test(run: Run, test_scores: DataFrame, *extra: str) -> DataFrame:
-    """The run's out-of-fold predictions stacked on its test predictions, which have no fold."""
-    return union_train_test(run.oof, test_scores).select(*extra, IS_TRAIN, ID, "fold", PREDICTION)
+def _train_and_test(oof: DataFrame, test_scores: DataFrame, *extra: str) -> DataFrame:
+    """A run's out-of-fold predictions stacked on its test predictions, which have no fold."""
+    return union_train_test(oof, test_scores).select(*extra, IS_TRAIN, ID, "fold", PREDICTION)

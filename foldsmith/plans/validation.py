@@ -12,7 +12,9 @@ from foldsmith.sources.tables import BASE_RUN, Tables
 from foldsmith.storage import materialize
 
 
-def kfold_assign(spark: SparkSession, data_dir: str, n_folds: int = 5, repeats: int = 2) -> DataFrame:
+def kfold_assign(
+    spark: SparkSession, data_dir: str, n_folds: int = 5, repeats: int = 2
+) -> DataFrame:
     """Deal rows into shuffled folds of near-equal size, anew for each repeat."""
     return assign_folds(Tables(spark, data_dir).train.select(ID), n_folds, repeats)
 
@@ -22,7 +24,8 @@ def stratified_kfold_assign(
 ) -> DataFrame:
     """Deal rows into shuffled folds that each keep the class balance, anew for each repeat."""
     rows = Tables(spark, data_dir).train.select(ID, F.col(LABEL).alias("stratum"))
-    return assign_folds(rows, n_folds, repeats, "stratum").select(ID, "repeat_no", "stratum", "fold")
+    dealt = assign_folds(rows, n_folds, repeats, "stratum")
+    return dealt.select(ID, "repeat_no", "stratum", "fold")
 
 
 def error_strata(

@@ -1,4 +1,4 @@
-"""Building a Spark session, reading the library's settings from it, and sharing it among threads."""
+"""Building a Spark session, reading the library's settings from it, and using it from threads."""
 
 from __future__ import annotations
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import is_finite
 from foldsmith.layout import CSV_ID, DELIVERED_FEATURES, ID, IS_TRAIN, LABEL
-from foldsmith.operators.ranks import with_rank
+from foldsmith.operators.ranks import running_totals
 from foldsmith.operators.reshape import split_train_test, with_array_columns
 from foldsmith.operators.skew import join_lookup
+from foldsmith.session import concurrently
 from foldsmith.sources.workspace import Dataset, Workspace
 from foldsmith.storage import materialize
 
@@ -51,8 +52,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, numbered without putting any file in one task."""
-    # Within a split of a file, ids rise in reading order; storing them keeps them fixed.
+    """The lines of the text files at `path`, numbered from the sizes of each file's splits."""
+    # Within a split, ids count up in reading order; storing them keeps them fixed.
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             "_metadata.file_name",
@@ -62,8 +63,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("written_at"),
         )
     )
-    return with_rank(lines, ["file_name"], ["file_block_start", "read_no"]).select(
-        "file_name", F.col("place").alias("line_no"), "line_text", "written_at"
+    split = ["file_name", "file_block_start"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("read_no").alias("last_read"))
+    ends = running_totals(sizes, ["file_name"], "file_block_start", ["n"])
+    return join_lookup(lines, ends, split).selectExpr(
+        "file_name", "n_upto - (last_read - read_no) as line_no", "line_text", "written_at"
     )
 
 
@@ -125,16 +129,18 @@ def load_delivery(
     features: Sequence[str] = DELIVERED_FEATURES,
     downcast: bool = False,
 ) -> LoadedDelivery:
-    """Stage the valid lines as the raw dataset and quarantine the rest; repeated lines count once."""
-    parsed = parse_lines(lines.dropDuplicates(LINE_KEYS), len(features))
+    """Stage the valid lines as the raw dataset and quarantine the rest."""
+    parsed = parse_lines(lines, len(features))
     only_if_bad = F.when(F.col("status") != OK, F.col("line_text"))
     parsed = materialize(parsed.withColumn("line_text", only_if_bad))
     wide = with_array_columns(accepted_lines(parsed), [(F.col("values"), features)])
     train, test = split_train_test(wide.drop("values"))
-    return LoadedDelivery(
-        workspace.stage_dataset(train, test, downcast=downcast),
-        workspace.stage_table(rejected_lines(parsed), "quarantine"),
+    dataset, quarantine = concurrently(
+        workspace.spark,
+        lambda: workspace.stage_dataset(train, test, downcast=downcast),
+        lambda: workspace.stage_table(rejected_lines(parsed), "quarantine"),
     )
+    return LoadedDelivery(dataset, quarantine)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     column is `bigint` if it has only integers, `double` if only numbers and gaps, else `string`.
     """
     width, digest = F.array_size("_fields"), F.sha2(F.array_join("_fields", ","), 256)
-    headers = _with_fields(lines.where("line_no = 1").dropDuplicates(LINE_KEYS))
+    headers = _with_fields(lines.where("line_no = 1"))
     shapes = headers.select("file_name", width.alias("width"), digest.alias("digest"))
     data = F.when((width == F.col("width")) & (digest != F.col("digest")), F.col("_fields"))
     text = F.col("text")
@@ -157,7 +163,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
     inferred = "if(every(kind = 'bigint'), 'bigint', if(any(kind = 'string'), 'string', 'double'))"
     columns = (
-        join_lookup(_with_fields(lines.dropDuplicates(LINE_KEYS)), shapes, ["file_name"], "inner")
+        join_lookup(_with_fields(lines), shapes, ["file_name"], "inner")
         .select("file_name", F.posexplode(data).alias("pos", "text"))
         .withColumn("kind", kind)
         .groupBy("file_name", "pos")

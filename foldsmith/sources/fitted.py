@@ -1,4 +1,4 @@
-"""Feature statistics kept in a workspace, so that later rows are encoded without the train table."""
+"""Feature statistics kept in a workspace, so that later rows are encoded without the train rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Saving a run's scores and settings under a name that shows how good it was, and exporting them."""
+"""Saving a run's scores and settings under a name that shows its quality, and exporting them."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ def save_scores(
         lambda: workspace.stage_table(oof, f"oof_{name}"),
         lambda: workspace.stage_table(test, f"preds_{name}"),
     )
-    storage.write_text(workspace.spark, workspace.path(f"{name}_params.json"), params_json or "null")
+    settings_path = workspace.path(f"{name}_params.json")
+    storage.write_text(workspace.spark, settings_path, params_json or "null")
 
 
 def saved_test_scores(workspace: Workspace, name: str) -> DataFrame:
@@ -75,7 +76,7 @@ def save_models(workspace: Workspace, run: Run, n_leading: int = 10) -> DataFram
 
 
 def save_run(workspace: Workspace, run: Run, test: DataFrame) -> list[str]:
-    """Score `test`, save the models and each repeat's scores and settings; give the repeats' names."""
+    """Score `test`, save the models and each repeat's scores and settings, and give their names."""
     kind = _CLASSIFIER if run.params.objective == BINARY else _REGRESSOR
     names = []
     for repeat_no, score in enumerate(run.scores):
@@ -114,17 +115,20 @@ def catalogue_runs(runs: DataFrame, oof: DataFrame, test: DataFrame, train: Data
         .join(aucs, "run_name", "left")
         .fillna({"n_oof": 0, "n_test": 0})
         .withColumn("artifact_name", F.when(F.isnotnull("cv_auc") & F.isnotnull("train_auc"), name))
-        .select("run_name", "n_oof", "n_test", "cv_auc", "train_auc", "artifact_name", "params_json")
+        .select(
+            "run_name", "n_oof", "n_test", "cv_auc", "train_auc", "artifact_name", "params_json"
+        )
     )
 
 
 def save_catalogued(
     workspace: Workspace, catalogue: DataFrame, oof: DataFrame, test: DataFrame
 ) -> None:
-    """`save_scores` for each named run. Of runs that share a name, the last by `run_name` is kept."""
+    """`save_scores` for each named run. Of runs that share a name, the last by `run_name` wins."""
 
     def save(name: str, run_name: str, params_json: str | None) -> None:
-        own = [scores.where(F.col("run_name") == run_name).drop("run_name") for scores in (oof, test)]
+        is_own = F.col("run_name") == run_name
+        own = [scores.where(is_own).drop("run_name") for scores in (oof, test)]
         save_scores(workspace, name, *own, params_json)
 
     named = (
@@ -145,7 +149,7 @@ def export_scores_by_id(
 def export_scores_by_template(
     workspace: Workspace, name: str, scores: DataFrame, template: DataFrame
 ) -> DataFrame:
-    """Write `<name>.csv` with exactly the template's ids, scored or empty; return the file's rows."""
+    """Write `<name>.csv` with just the template's ids, scored or empty; return the file's rows."""
     return _export(workspace, name, template.select(ID).join(scores, ID, "left"))
 
 

@@ -1,4 +1,4 @@
-"""A folder of Parquet input tables, each a file or folder called `<name>.parquet`."""
+"""A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith import storage
 from foldsmith.functions.columns import quote
-from foldsmith.layout import ID, LABEL, PREDICTION
+from foldsmith.layout import CSV_ID, ID, LABEL, PREDICTION
 from foldsmith.models.store import FoldModel, load_models
 from foldsmith.operators.reshape import feature_columns, union_train_test
+from foldsmith.sources.deliveries import LINE_KEYS, read_csv, read_lines
 
 # The saved run that error studies and exports use unless told otherwise.
 BASE_RUN = "base"
@@ -43,11 +45,10 @@ class Tables:
         """The named table as it is stored."""
         return self.spark.read.parquet(table_path(self.folder, name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The named table as a stream of its files, including those that are added later."""
         reader = self.spark.readStream.schema(self.read(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; the braces let a single file match too.
         return reader.parquet(table_path(self.folder, f"{{{name}}}"))
 
@@ -76,6 +77,20 @@ class Tables:
         """The names of the train table's features."""
         return feature_columns(self.train)
 
+    def csv_lines(self) -> DataFrame:
+        """Each delivered line once: from the table of lines, or else from the CSV files."""
+        if storage.exists(self.spark, table_path(self.folder, "csv_lines")):
+            return self.read("csv_lines").dropDuplicates(LINE_KEYS)
+        return read_lines(self.spark, f"{self.folder}/{{train,test}}*.csv")
+
+    def score_template(self) -> DataFrame:
+        """The ids that the scores' receiver expects: a table, a CSV file, or else all test ids."""
+        if storage.exists(self.spark, table_path(self.folder, "score_template")):
+            return self.read("score_template")
+        if storage.exists(self.spark, path := f"{self.folder}/score_template.csv"):
+            return read_csv(self.spark, path, f"{CSV_ID} string, {LABEL} double")
+        return self.test.select(ID)
+
     def oof_scores(self, run: str | None = None) -> DataFrame:
         """The out-of-fold predictions of one saved run, or of all, with repeated rows once."""
         return self._scores("oof_scores", run)

@@ -22,6 +22,8 @@ RAW_STAGE = "raw"
 
 _NAME = re.compile(r"\w[\w.+-]*")
 _DATASET_TABLES = ("train_rows", "target", "test_rows")
+# Dictionaries of near-unique numbers make wide tables twice as slow to write and to read.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
 
 
 class Dataset(NamedTuple):
@@ -52,20 +54,24 @@ class Workspace:
         """A workspace inside this one."""
         return Workspace(self.spark, self.path(name))
 
-    def has(self, name: str) -> bool:
-        """Whether the named output exists."""
-        return storage.exists(self.spark, self.path(name))
+    def table_path(self, name: str) -> str:
+        """Where the named table lies."""
+        return self.path(f"{name}.parquet")
+
+    def has_table(self, name: str) -> bool:
+        """Whether the named table has been written to its end."""
+        return storage.exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
 
     def stage_table(self, df: DataFrame, name: str) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps don't recompute it."""
-        path = self.path(f"{name}.parquet")
-        df.write.mode("overwrite").parquet(path)
+        path = self.table_path(name)
+        df.write.mode("overwrite").options(**_PARQUET_OPTIONS).parquet(path)
         logger.info("wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def table(self, name: str) -> DataFrame:
         """A table that `stage_table` wrote."""
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+        return self.spark.read.parquet(self.table_path(name))
 
     def save_json(self, name: str, content: Any) -> None:
         """Write settings, fitted statistics or a short list as `<name>.json`."""
@@ -77,7 +83,7 @@ class Workspace:
 
     def remember(self, name: str, compute: Callable[[], Any]) -> Any:
         """The JSON saved under `name`, which is computed and saved only if it is not there yet."""
-        if not self.has(f"{name}.json"):
+        if not storage.exists(self.spark, self.path(f"{name}.json")):
             self.save_json(name, compute())
         return self.load_json(name)
 
@@ -110,7 +116,7 @@ class Workspace:
 
     def has_dataset(self, stage: str) -> bool:
         """Whether a stage has been written to its end."""
-        return storage.exists(self.spark, f"{self.path(stage)}/target.parquet/_SUCCESS")
+        return all(map(self.section(stage).has_table, _DATASET_TABLES))
 
     def dataset(self, stage: str = RAW_STAGE, downcast: bool = False) -> Dataset:
         """Restart from a stage that `stage_dataset` wrote, with narrowed types if asked."""

@@ -1 +1 @@
-"""Structured Streaming versions of loading, scoring and monitoring. All of them resume after a stop."""
+"""Structured Streaming versions of loading, scoring and monitoring, which resume after a stop."""

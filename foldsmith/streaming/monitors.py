@@ -31,7 +31,7 @@ def track_value_counts(
     k: int = 28,
     every: str | None = None,
 ) -> LiveTable:
-    """Keep `n_train`, `n_test` and their sum per value of train's `k` lowest-cardinality features."""
+    """Keep `n_train`, `n_test` and their sum per value of train's `k` coarsest features."""
     chosen = folder.remember("features", lambda: list(lowest_cardinality(train, features, k)))
 
     def tally(rows: DataFrame, side: str) -> DataFrame:
@@ -82,7 +82,8 @@ def track_drift(
         return spark.createDataFrame(table).coalesce(1)
 
     schema = StructType.fromDDL("feature_no int, cut_no int, train long, test long")
-    tallies = MergedTable(folder.section("tallies"), schema, summed(["feature_no", "cut_no"], _SIDES))
+    merge = summed(["feature_no", "cut_no"], _SIDES)
+    tallies = MergedTable(folder.section("tallies"), schema, merge)
     tallies.start_from(lambda: tally(train, "train"))
 
     def drift() -> DataFrame:
@@ -138,7 +139,7 @@ def track_daily_groups(
 
     Events without a key or a moment are left out. Variance and deviation are the sample forms.
     """
-    statistics = {"min": F.min, "max": F.max, "mean": F.avg, "var": F.var_samp, "std": F.stddev_samp}
+    statistics = dict(min=F.min, max=F.max, mean=F.avg, var=F.var_samp, std=F.stddev_samp)
     groups = (
         events.select(event_id, key, utc_date(moment).alias("day"), finite(value).alias(value))
         .dropna(subset=[key, "day"])

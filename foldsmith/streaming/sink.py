@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +17,8 @@ from foldsmith.sources.workspace import Workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_PART = "versions_{}_to_{}"
+
 
 class LiveTable(NamedTuple):
     """A running stream, and `current`, which reads the table that it maintains."""
@@ -32,43 +36,46 @@ class MergedTable:
     """A table stored as one folder of changes per micro-batch, which `merge` folds when it is read.
 
     A batch writes only its changes, and a replayed batch writes the same folder again. Every
-    `snapshot_every` batches the merged table is written as well, and reads start from there.
+    `fan_in` equally long runs of batches are also written as one, which reads then use instead. So
+    neither the folders per read nor the rewrites per row grow faster than a logarithm.
     """
 
-    def __init__(self, folder: Workspace, schema: StructType, merge: Merge, snapshot_every: int = 50):
-        self._folder, self._schema, self._merge = folder, schema, merge
-        self._snapshot_every = snapshot_every
+    def __init__(self, folder: Workspace, schema: StructType, merge: Merge, fan_in: int = 16):
+        self._folder, self._schema, self._merge, self._fan_in = folder, schema, merge, fan_in
 
     def start_from(self, initial_rows: Callable[[], DataFrame]) -> None:
-        """Give a new table its initial rows; a table that has any is left alone."""
+        """Give a new table its initial rows, as version 0; a table that has any is left alone."""
         if not self._live_parts():
-            self._folder.stage_table(initial_rows(), f"{0:012d}_changes")
+            self._folder.stage_table(initial_rows(), _PART.format(0, 0))
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
-        """Store one micro-batch's changes."""
-        version = batch_no + 1
-        self._folder.stage_table(changes, f"{version:012d}_changes")
-        snapshot = f"{version:012d}_snapshot"
-        if version % self._snapshot_every == 0 and not self._is_complete(f"{snapshot}.parquet"):
-            self._folder.stage_table(self.read(), snapshot)
-
-    def read(self) -> DataFrame:
-        """The table as of the last stored batch."""
-        paths = map(self._folder.path, self._live_parts())
+        """Store one micro-batch's changes as the next version."""
+        version, span = batch_no + 1, 1
+        self._folder.stage_table(changes, _PART.format(version, version))
+        while version % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        first = version - span + 1
+        if span > 1 and not self._folder.has_table(name := _PART.format(first, version)):
+            self._folder.stage_table(self.read(since=first), name)
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The table as of the last stored batch, or only its changes `since` a version."""
+        paths = map(self._folder.table_path, self._live_parts(since))
         return self._merge(self._folder.spark.read.schema(self._schema).parquet(*paths))
 
-    def _live_parts(self) -> list[str]:
-        newest_first = reversed(storage.list_names(self._folder.spark, self._folder.root))
-        parts = []
-        for name in filter(self._is_complete, newest_first):
-            parts.append(name)
-            if "snapshot" in name:
-                break
+    def _live_parts(self, since: int = 0) -> list[str]:
+        """The fewest whole folders that cover each version once, newest first."""
+        listing = " ".join(storage.list_names(self._folder.spark, self._folder.root))
+        found = re.findall(_PART.format(r"(\d+)", r"(\d+)"), listing)
+        spans = [(int(first), int(last)) for first, last in found]
+        parts, covered_from = [], math.inf
+        for first, last in sorted(spans, key=lambda span: (-span[1], span[0])):
+            name = _PART.format(first, last)
+            if since <= first and last < covered_from and self._folder.has_table(name):
+                parts.append(name)
+                covered_from = first
         return parts
 
-    def _is_complete(self, name: str) -> bool:
-        return storage.exists(self._folder.spark, f"{self._folder.root}/{name}/_SUCCESS")
-
 
 def latest(keys: Sequence[str], version: Sequence[str]) -> Merge:
     """The merge of an upsert: each key keeps its whole row with the greatest `version`."""

@@ -17,11 +17,15 @@ NOT_FINITE = (None, math.nan, math.inf, -math.inf)
 _MOMENT = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def write_awkward_tables(source: Path, target: Path) -> None:
-    """Write every input table to `target`, changed by its function below if it has one."""
+def write_awkward_tables(source: Path, target: Path, empty_features: bool) -> None:
+    """Write every input table to `target`, changed by its function below.
+
+    With `empty_features`, one feature has no value in train, one none in test, and one none at all.
+    """
+    emptied = ["var_3", "var_4", "var_5"] if empty_features else []
     changes = {
-        "train_rows": _train_rows,
-        "test_rows": _test_rows,
+        "train_rows": lambda rows: _feature_rows(rows, "train", emptied[:2]),
+        "test_rows": lambda rows: _feature_rows(rows, "test", emptied[1:]),
         "oof_scores": _oof_scores,
         "test_scores": _test_scores,
         "score_template": _score_template,
@@ -54,14 +58,6 @@ def _feature_rows(rows: Rows, prefix: str, emptied: list[str]) -> Rows:
     return [*rows, *blanks, lone_value]
 
 
-def _train_rows(rows: Rows) -> Rows:
-    return _feature_rows(rows, "train", ["var_3", "var_4"])
-
-
-def _test_rows(rows: Rows) -> Rows:
-    return _feature_rows(rows, "test", ["var_4", "var_5"])
-
-
 def _oof_scores(rows: Rows) -> Rows:
     odd = [("base", f"train_{value}", value) for value in NOT_FINITE]
     odd += [("single", "train_0", -0.0), ("strangers", "nobody", 0.5), ("BASE", "train_1", 2.5)]
@@ -103,7 +99,7 @@ def _tuning_trials(rows: Rows) -> Rows:
         '{"Num_Leaves": 4, "learning_rate": 1, "bagging_freq": true, "max_bin": [1]}',
         '{"learning_rate": null, "lambda_l2": {"lambda_l2": 1}, "max_depth": 2147483647.5}',
         '{"lambda_l1": 0.12345678901234567890123456789012345678901234567890, "seal": 1}',
-        ' \n{}\t',
+        " \n{}\t",
         '{"num_leaves": 5} trailing',
         '{"num_leaves": 5},{"num_leaves": 6}',
         '[{"num_leaves": 5}]',
@@ -124,7 +120,7 @@ def _tuning_trials(rows: Rows) -> Rows:
 def _csv_lines(rows: Rows) -> Rows:
     """Deliberately corrupted lines, in a file with a header and in one without."""
     rest = ",1.5" * (len(DELIVERED_FEATURES) - 1)
-    fields = ["1.", ".5", "+1E3", "1e999", "1d", "0x1", "Infinity", "nan", "٣", "1 2", "1\n", "\f1", "."]
+    fields = [*"1. .5 . +1E3 1e999 1d 0x1 Infinity nan ٣".split(), "1 2", "1\n", "\f1"]
     texts = [",".join(["ID_code", "target", *DELIVERED_FEATURES])]
     texts += [f"odd_{number},1,{field}{rest}" for number, field in enumerate(fields)]
     texts += [f" \t,0,1{rest}", f"a,01,1{rest}", f"a,1.0,x{rest}", " \r", ",", " ID_code ,1"]

@@ -43,7 +43,15 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(Path(small_dir), folder)
+    write_awkward_tables(Path(small_dir), folder, empty_features=True)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def filled_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables with no feature emptied, for jobs that need rows without gaps."""
+    folder = tmp_path_factory.mktemp("filled")
+    write_awkward_tables(Path(small_dir), folder, empty_features=False)
     return str(folder)
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.layout import DELIVERED_FEATURES, ID
+from foldsmith.models.store import FoldModel
 
 
 def names_of(matrix: np.ndarray) -> list[str]:
@@ -68,6 +69,27 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             np.testing.assert_array_equal(found, wanted, err_msg=field.name)
 
 
+def assert_balanced(rows: pd.DataFrame, within: Sequence[str], n_folds: int) -> None:
+    """In every group, the sizes of folds 0 to `n_folds` - 1 differ by at most one."""
+    for _, group in rows.groupby(list(within), dropna=False):
+        sizes = np.bincount(group.fold.astype(int), minlength=n_folds)
+        assert len(sizes) == n_folds and np.ptp(sizes) <= 1
+
+
+def walk_trees(model: FoldModel, matrix: np.ndarray) -> np.ndarray:
+    """Each row's margin, by following it through one tree after another."""
+
+    def reached(nodes: list[tuple], row: np.ndarray, node_no: int = 0) -> float:
+        left, right, feature, threshold, missing_left, value, _ = nodes[node_no]
+        if left < 0:
+            return value
+        goes_left = missing_left if np.isnan(row[feature]) else row[feature] <= threshold
+        return reached(nodes, row, left if goes_left else right)
+
+    trees = [tree.tolist() for tree in model.trees]
+    return np.array([sum(reached(nodes, row) for nodes in trees) for row in matrix])
+
+
 def pairwise_auc(labels: Sequence, scores: Sequence) -> float:
     """The AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)
