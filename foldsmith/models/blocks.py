@@ -6,7 +6,7 @@ one or two bytes per feature value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import Batches, as_arrays, as_columns, in_chunks
-from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID
 
 BLOCK_SCHEMA = (
@@ -62,12 +61,10 @@ def missing_code(cuts: np.ndarray) -> int:
     return cuts.shape[1] + 1
 
 
-def encode_blocks(
-    dealt: DataFrame, features: Sequence[str], cuts: np.ndarray, label: str, pinned: str | None
-) -> DataFrame:
-    """The blocks of a table with `folds`, each with its rows' `ids`."""
+def encode_blocks(dealt: DataFrame, cuts: np.ndarray, label: str, pinned: str | None) -> DataFrame:
+    """The blocks of a table with `folds` and feature `values`, each with its rows' `ids`."""
     missing = missing_code(cuts)
-    block_rows = min(_VALUES_PER_BLOCK // max(len(features), 1), _MAX_BLOCK_ROWS)
+    block_rows = min(_VALUES_PER_BLOCK // max(len(cuts), 1), _MAX_BLOCK_ROWS)
 
     def encode(batch: pa.RecordBatch) -> tuple[pa.Array, Block]:
         columns = as_columns(batch["values"])
@@ -90,7 +87,7 @@ def encode_blocks(
 
     rows = dealt.select(
         ID,
-        feature_array(features).alias("values"),
+        "values",
         F.col(label).cast("double").alias("label"),
         "folds",
         (F.col(pinned).eqNullSafe(True) if pinned else F.lit(False)).alias("pinned"),

@@ -95,11 +95,12 @@ class _Fit:
         if label_sums is None or not label_sums[0]:
             return
         self._start_from(*label_sums)
-        n_bins, unscored = self.missing_code + 1, []
+        n_bins, n_roots = self.missing_code + 1, self.params.pooling.roots_per_feature
+        unscored = []
         while self.n_features and len(self.trees) < self.params.max_rounds:
             draws = self._draw_rows_and_features()
             features = np.flatnonzero(draws.any(axis=0))
-            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), features, by_feature=True)
+            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), features, n_roots)
             root_splits, *scores = yield [constant_tree(0.0)], [at_root, *unscored]
             if not self._record(*scores):
                 return
@@ -130,7 +131,7 @@ class _Fit:
             self.bag_no = bag_no
             self.bag_key = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         size = max(1, round(params.feature_fraction * self.n_features))
-        n_trees = min(params.trees_per_pool, params.max_rounds - len(self.trees))
+        n_trees = min(params.pooling.size, params.max_rounds - len(self.trees))
         marks = np.arange(self.n_features) < size
         return self.random.permuted(np.tile(marks, (n_trees, 1)), axis=1)
 
@@ -159,7 +160,7 @@ class _Fit:
             if self.is_binary:
                 gain[owner[abs(moved) > _TRUSTED_STEP]] = 0
             if least_gain is None:
-                least_gain = max(params.pool_freshness * gain.max(), params.min_gain_to_split)
+                least_gain = max(params.pooling.freshness * gain.max(), params.min_gain_to_split)
             elif gain.max() <= least_gain:
                 break
             on_offer = gain * (self.random.random(len(pool)) < params.feature_fraction)

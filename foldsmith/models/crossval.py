@@ -92,13 +92,14 @@ class CrossValidator:
         self, train: DataFrame, features: Sequence[str], plan: FoldPlan, label: str, max_bin: int
     ):
         self.features, self.plan, self.label = list(features), plan, label
-        values = feature_array(features)
+        others = dict.fromkeys(name for name in (ID, label, plan.stratum, plan.pinned) if name)
+        rows = train.select(*others, feature_array(features).alias("values"))
         dealt, self._cuts = concurrently(
             train.sparkSession,
-            lambda: with_folds(train, plan.n_folds, plan.repeats, plan.stratum, plan.seed),
-            lambda: draw_cuts(train, values, len(features), max_bin - 1, train.count()),
+            lambda: with_folds(rows, plan.n_folds, plan.repeats, plan.stratum, plan.seed),
+            lambda: draw_cuts(rows, F.col("values"), len(features), max_bin - 1, rows.count()),
         )
-        self._blocks = ScratchTable(encode_blocks(dealt, features, self._cuts, label, plan.pinned))
+        self._blocks = ScratchTable(encode_blocks(dealt, self._cuts, label, plan.pinned))
 
     def __enter__(self) -> CrossValidator:
         return self

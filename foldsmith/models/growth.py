@@ -1,6 +1,6 @@
 """Growing a pool of trees from the same gradients, at one scan per level.
 
-The trees of a pool start from different features. Below the root, each spends its leaves on the
+The trees of a pool start from different splits. Below the root, each spends its leaves on the
 splits with the highest gain, wherever in the tree they are.
 """
 
@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from itertools import batched, chain
 
 import numpy as np
+import pandas as pd
 
 from foldsmith.models.measures import Measure
 from foldsmith.models.params import BoostParams
@@ -107,9 +108,10 @@ def _plant(root_splits: np.ndarray, draws: np.ndarray, params: BoostParams) -> l
     """Start each tree from the best split on a drawn feature that no earlier tree starts from."""
     ranked = root_splits[np.argsort(-root_splits["gain"], kind="stable")]
     features, unused, pool = ranked["feature"], ranked["gain"] > 0, []
-    for drawn in draws[:, features]:
+    is_best_of_feature = ~pd.Index(features).duplicated()
+    for drawn in draws.take(features, axis=1):
         if len(candidates := np.flatnonzero(unused & drawn)):
             unused[candidates[0]] = False
-            shortlist = features[drawn][: params.features_below_root]
+            shortlist = features[drawn & is_best_of_feature][: params.features_below_root]
             pool.append(_Sapling(ranked[candidates[0]], shortlist, params))
     return pool

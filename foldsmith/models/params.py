@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,14 @@ BINARY = "binary"
 REGRESSION = "regression"
 
 
+class Pooling(NamedTuple):
+    """A pool's size, the share of its gain at which it is regrown, and its roots per feature."""
+
+    size: int
+    freshness: float
+    roots_per_feature: int
+
+
 @dataclass(frozen=True)
 class BoostParams:
     """Settings for log loss (`binary`, stopped on AUC) or squared loss (`regression`).
@@ -18,9 +27,9 @@ class BoostParams:
     are drawn anew once `bagging_freq` boosting rounds have passed. A fit ends `patience` rounds
     after its best held-out score, or at `max_rounds`.
 
-    Trees are grown `pool_size` at a time, by default as many as suit `num_leaves`. Rounds pick
-    from that pool until its best gain falls below `pool_freshness` times what it was. Setting both
-    to 1 grows one tree per round, as textbook boosting does, and takes many more scans.
+    Trees are grown `pool_size` at a time, and boosting picks from that pool until its best gain
+    falls below `pool_freshness` times what it was. By default both suit the trees' size. Setting
+    both to 1 grows every tree afresh, as textbook boosting does, and takes many more scans.
 
     With `features_below_root`, a tree's deeper splits choose only among that many of its features:
     those that gain most at the root. That makes deep trees on very wide tables much cheaper.
@@ -42,14 +51,14 @@ class BoostParams:
     max_rounds: int = 10_000
     patience: int = 100
     pool_size: int | None = None
-    pool_freshness: float = 0.5
+    pool_freshness: float | None = None
     features_below_root: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.objective not in (BINARY, REGRESSION):
             raise ValueError(f"unknown objective {self.objective!r}")
-        for name in ("learning_rate", "feature_fraction", "bagging_fraction", "pool_freshness"):
+        for name in ("learning_rate", "feature_fraction", "bagging_fraction"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie in (0, 1]")
         for least, names in (
@@ -60,12 +69,16 @@ class BoostParams:
             for name in names:
                 if getattr(self, name) < least:
                     raise ValueError(f"{name} must be at least {least}")
+        for name in ("pool_size", "pool_freshness", "features_below_root"):
+            if getattr(self, name) is not None and getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
 
     @property
-    def trees_per_pool(self) -> int:
-        """Stumps share one histogram, so many are cheap; deeper trees each need their own."""
+    def pooling(self) -> Pooling:
+        """Stumps share one histogram, so their pools are rich and last long; deeper trees don't."""
         leaves = min(self.num_leaves, 2**self.max_depth)
-        return self.pool_size or (64 if leaves == 2 else max(4, 64 // leaves))
+        size, freshness, roots = (128, 0.25, 8) if leaves == 2 else (max(8, 64 // leaves), 0.35, 1)
+        return Pooling(self.pool_size or size, self.pool_freshness or freshness, roots)
 
     def leaf_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The regularised Newton step of leaves with these sums, before the learning rate."""

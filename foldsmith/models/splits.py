@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 
@@ -40,14 +40,15 @@ _VALUES_PER_STEP = 1 << 14
 class SplitSearch(Measure):
     """The best split of each of `nodes`, which are leaves of one tree of the pool.
 
-    With `by_feature`, it is instead the best split of a single node on each of `features`.
+    With `per_feature`, it is instead that many splits of a single node on each of `features`: the
+    best in each of as many equal stretches of the feature's bins.
     """
 
     params: BoostParams
     n_bins: int
     nodes: np.ndarray
     features: np.ndarray
-    by_feature: bool = False
+    per_feature: int = 0
 
     def summarise(self, rows: FitRows) -> Summary:
         reached = rows.reached[self.nodes]
@@ -70,10 +71,10 @@ class SplitSearch(Measure):
     def finish(self, total: np.ndarray) -> np.ndarray:
         step = max(1, _VALUES_PER_STEP // self.n_bins)
         pieces = np.split(total, range(step, total.shape[1], step), axis=1)
-        splits = np.concatenate([_best_splits(piece, self.params) for piece in pieces])
-        splits = splits.reshape(len(self.features), len(self.nodes))
+        found = [_best_splits(piece, self.params, self.per_feature or 1) for piece in pieces]
+        splits = np.concatenate(found).reshape(len(self.features), -1)
         splits["feature"] = self.features[:, None]
-        if self.by_feature:
+        if self.per_feature:
             return splits.ravel()
         return splits[splits["gain"].argmax(axis=0), np.arange(len(self.nodes))]
 
@@ -96,8 +97,8 @@ class SplitSearch(Measure):
         return sums.reshape(3, -1, self.n_bins)
 
 
-def _best_splits(histograms: np.ndarray, params: BoostParams) -> np.ndarray:
-    """Each histogram's best split, with its missing values on whichever side gains more."""
+def _best_splits(histograms: np.ndarray, params: BoostParams, n_stretches: int) -> np.ndarray:
+    """The best split by histogram and stretch, with missing values on the side that gains more."""
     n_cuts = histograms.shape[2] - 2
     # Blocks are binned once, for the finest fit; a coarser one uses evenly spaced cuts of those.
     usable = min(params.max_bin - 1, n_cuts)
@@ -105,19 +106,21 @@ def _best_splits(histograms: np.ndarray, params: BoostParams) -> np.ndarray:
     upto = histograms.cumsum(axis=2)
     left, total, missing = upto.take(cuts, axis=2), upto[:, :, -1:], histograms[:, :, -1:]
 
-    splits = _best_cuts(left, total, params)
-    has_gaps = missing[_COUNT, :, 0] > 0
+    splits = _best_cuts(left, total, params, n_stretches)
+    has_gaps = missing[_COUNT] > 0
     # Where training saw no missing value, later ones follow the majority.
     splits["missing_left"] = ~has_gaps & (splits["n_left"] >= splits["n_right"])
     if has_gaps.any():
-        other_way = _best_cuts(np.add(left, missing, out=left), total, params)
+        other_way = _best_cuts(np.add(left, missing, out=left), total, params, n_stretches)
         other_way["missing_left"] = True
         np.copyto(splits, other_way, where=other_way["gain"] > splits["gain"])
     splits["cut"] = cuts[splits["cut"]]
     return splits
 
 
-def _best_cuts(left: np.ndarray, total: np.ndarray, params: BoostParams) -> np.ndarray:
+def _best_cuts(
+    left: np.ndarray, total: np.ndarray, params: BoostParams, n_stretches: int
+) -> np.ndarray:
     """The best among the cuts that leave both sides large enough, from the sums left of each."""
     sides = left, total - left
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -128,8 +131,10 @@ def _best_cuts(left: np.ndarray, total: np.ndarray, params: BoostParams) -> np.n
         allowed &= sums[_COUNT] >= params.min_data_in_leaf
         allowed &= sums[_HESSIAN] >= params.min_sum_hessian_in_leaf
     gain = np.where(allowed, gain, 0.0)
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    splits = np.zeros(len(gain), SPLIT)
-    splits["gain"], splits["cut"] = gain[best], best[1]
+    ends = sorted({gain.shape[1] * stretch // n_stretches for stretch in range(n_stretches + 1)})
+    cut = np.transpose([start + gain[:, start:end].argmax(axis=1) for start, end in pairwise(ends)])
+    best = np.arange(len(gain))[:, None], cut
+    splits = np.zeros(cut.shape, SPLIT)
+    splits["gain"], splits["cut"] = gain[best], cut
     splits["n_left"], splits["n_right"] = (sums[_COUNT][best] for sums in sides)
     return splits

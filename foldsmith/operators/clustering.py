@@ -1,9 +1,8 @@
 """Exact density clustering (DBSCAN; Ester et al., 1996) without pairing up all points.
 
-Space is cut into cells along the most spread-out coordinates, and a point also visits every cell
-within `eps` of it, so each point meets all its neighbours in its own cell. Cells too thin to hold
-a core point need no work. The others are clustered one bounded block at a time, and what the blocks
-found is joined up as a graph.
+Space is cut into cells, and a point also visits every cell within `eps` of it, so each point meets
+all its neighbours in its own cell. Cells too thin to hold a core point need no work. The others are
+clustered one bounded block at a time, and what the blocks found is joined up as a graph.
 
 A block yields *evidence*: rows `(point, name, is_core)`, saying that the point is a neighbour of a
 core point linked to the core point `name`, and whether it is known to be core itself. Evidence
@@ -16,26 +15,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import as_matrix
 from foldsmith.functions.columns import unit_hash
 from foldsmith.layout import ID
 from foldsmith.operators.components import connected_components
+from foldsmith.operators.grid import fit_grid
 from foldsmith.operators.skew import join_lookup
 from foldsmith.storage import materialize
 
 NOISE = "-1"
 
 _EVIDENCE = "point string, name string, is_core boolean"
-# The sides to choose from for the cells, in units of eps, and the points drawn to choose by.
-_CELL_SIDES = (2, 4, 8, 16, 32, 64, 256, 1024)
-_DRAWN_POINTS = 2000
-# A point's visit to a cell costs about as much as having this many others there to compare with.
-_COMPANY_PER_VISIT = 5
 # A crowded cell's blocks form a tree with this many children, each lending its parent some points.
 _BLOCK_FAN_IN = 16
+# Room for rounding, when placing a point on the grid and when measuring a distance.
+_GRID_MARGIN = 1e-4
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -85,56 +82,22 @@ def dbscan_summary(labels: DataFrame) -> DataFrame:
     return sizes.withColumn("n_clusters", F.lit(n_clusters).cast("bigint"))
 
 
-def _choose_grid(located: DataFrame, eps: float) -> tuple[float, list[int]]:
-    """The cells' side and the coordinates to cut, as they promise least work on a small draw.
-
-    Each further coordinate thins out the cells, but makes more points visit a second one.
-    """
-    n_points = located.count()
-    drawn = located.select("at").sample(min(1.0, _DRAWN_POINTS / max(n_points, 1)), seed=0)
-    at = np.unique(as_matrix(drawn.toArrow()["at"]), axis=0)
-    grids = [(np.inf, eps, [])]
-    for side in eps * np.array(_CELL_SIDES):
-        sizes = [np.unique(np.floor(x / side + 0.5), return_counts=True)[1] for x in at.T]
-        same_cell = np.array([np.square(size / len(at)).sum() for size in sizes])
-        order = np.argsort(same_cell, kind="stable").tolist()
-        for n_cut, share in enumerate(same_cell[order].cumprod(), 1):
-            visits = (1 + 2 * eps / side) ** n_cut
-            work = visits * (_COMPANY_PER_VISIT + n_points * visits * share)
-            grids.append((work, float(side), order[:n_cut]))
-    return min(grids)[1:]
-
-
 def _visits_to_dense_cells(
     located: DataFrame, eps: float, min_samples: int, block_rows: int
 ) -> DataFrame:
     """Each point in each `cell` that it visits and that could hold a core point, with a `block`."""
-    side, gridded = _choose_grid(located, eps)
-    along_grid = F.expr(f"cast(array({', '.join(f'at[{n}]' for n in gridded)}) as array<double>)")
-
-    def cells_within(reach: float) -> Column:
-        def extend(cells: Column, x: Column) -> Column:
-            ends = [F.floor((x + shift) / side + 0.5) for shift in (-reach, reach)]
-
-            def enter(step: Column) -> Column:
-                return F.transform(cells, lambda cell: F.xxhash64(cell, step))
-
-            return F.flatten(F.transform(F.sequence(*ends), enter))
-
-        start = F.array(F.lit(0).cast("bigint"))
-        return F.array_distinct(F.aggregate(along_grid, start, extend))
-
-    visits = located.withColumn("home", cells_within(0.0)[0]).withColumn(
-        "cell", F.explode(cells_within(eps * (1 + _ROUNDING_MARGIN)))
+    grid = fit_grid(located, "at", eps)
+    visits = located.select(
+        "*", F.explode(grid.cells_within("at", eps * (1 + _GRID_MARGIN))).alias("cell")
     )
     dense = (
         visits.groupBy("cell")
-        .agg(F.count("*").alias("n"), F.expr("any(cell = home) as is_home"))
-        .where(F.col("is_home") & (F.col("n") >= min_samples))
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_samples)
         .select("cell", F.ceil(F.col("n") / block_rows).alias("n_blocks"))
     )
     block = F.floor(unit_hash("point", "block") * F.col("n_blocks"))
-    kept = join_lookup(visits.drop("home"), dense, ["cell"], "inner")
+    kept = join_lookup(visits, dense, ["cell"], "inner")
     return materialize(kept.withColumn("block", block))
 
 

@@ -105,7 +105,7 @@ def with_array_columns(
     """
     sources = {name: quote(name) for name in (df.columns if keep is None else keep)}
     for block_no, (_, names) in enumerate(blocks):
-        sources.update({name: f"_block_{block_no}[{place}]" for place, name in enumerate(names)})
+        sources.update({name: f"get(_block_{block_no}, {at})" for at, name in enumerate(names)})
     arrays = [array.alias(f"_block_{block_no}") for block_no, (array, _) in enumerate(blocks)]
     return df.select("*", *arrays).selectExpr(
         *[f"{source} as {quote(name)}" for name, source in sources.items()]

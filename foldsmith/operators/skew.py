@@ -44,12 +44,11 @@ class HotGroups:
         return join_on(rows, F.broadcast(self.table), self.keys, "left_anti")
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose estimated `_size` exceeds the `HOT_GROUP_ROWS` setting, however many they are.
+def large_groups(rows: DataFrame, keys: Sequence[str], least_rows: int) -> DataFrame:
+    """The keys whose estimated `_size` exceeds `least_rows`, however many they are.
 
     The chance of missing a group of twice that size is below one in a billion.
     """
-    least_rows = setting(rows.sparkSession, HOT_GROUP_ROWS)
     rate = min(1.0, DRAWN_ROWS_PER_TASK / least_rows)
     drawn = rows.select(*keys).sample(rate, seed=0)
     sizes = drawn.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
@@ -64,10 +63,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """
     spark = rows.sparkSession
     max_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = large_groups(rows, keys)
+    least_rows = setting(spark, HOT_GROUP_ROWS)
+    sizes = large_groups(rows, keys, least_rows)
     largest = sizes.orderBy(F.desc("_size")).limit(max_tasks).toArrow()
     size = largest["_size"].to_numpy()
-    task_rows = max(setting(spark, HOT_GROUP_ROWS), float(size.sum()) / max_tasks)
+    task_rows = max(least_rows, float(size.sum()) / max_tasks)
     hot = largest.filter(size > task_rows)
     if not hot.num_rows:
         return None

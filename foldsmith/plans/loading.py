@@ -11,7 +11,7 @@ from foldsmith.layout import DELIVERED_FEATURES, ID, IS_TRAIN, LABEL
 from foldsmith.operators import downcast, impute, reshape
 from foldsmith.operators.curves import with_row_checksum
 from foldsmith.session import concurrently, local_table
-from foldsmith.sources import runs
+from foldsmith.sources import exports, runs
 from foldsmith.sources.deliveries import LINE_KEYS, OK, infer_columns, load_delivery
 from foldsmith.sources.tables import BASE_RUN, Tables
 from foldsmith.sources.workspace import Workspace
@@ -125,7 +125,7 @@ def export_scores_by_id(
 ) -> DataFrame:
     """Write a saved run's scores of the test rows as a two-column CSV."""
     tables = Tables(spark, data_dir)
-    return runs.export_scores_by_id(
+    return exports.export_scores_by_id(
         Workspace(spark, out_dir), run, tables.test_scores(run), tables.test
     )
 
@@ -135,6 +135,6 @@ def export_scores_by_template(
 ) -> DataFrame:
     """Write the receiver's template as a CSV, filled with a saved run's scores."""
     tables = Tables(spark, data_dir)
-    return runs.export_scores_by_template(
+    return exports.export_scores_by_template(
         Workspace(spark, out_dir), run, tables.test_scores(run), tables.score_template()
     )

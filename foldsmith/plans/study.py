@@ -18,7 +18,7 @@ from foldsmith.plans.features import GROUP_STAGE
 from foldsmith.plans.stored_models import STUDIED_FEATURES
 from foldsmith.plans.training import MAX_ROUNDS
 from foldsmith.session import concurrently, local_table
-from foldsmith.sources import runs
+from foldsmith.sources import exports, runs
 from foldsmith.sources.tables import Tables, spread
 from foldsmith.sources.workspace import Workspace
 
@@ -73,7 +73,7 @@ def _figures_of(run: Run) -> Figures:
 
 def _export(run: Run, test: DataFrame, folder: Workspace) -> Figures:
     (name,) = runs.save_run(folder, run, test)
-    exported = runs.export_scores_by_id(folder, name, runs.saved_test_scores(folder, name), test)
+    exported = exports.export_scores_by_id(folder, name, runs.saved_test_scores(folder, name), test)
     return _figures_of(run) | {"n_exported": exported.count()}
 
 

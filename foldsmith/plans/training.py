@@ -18,7 +18,7 @@ from foldsmith.operators import drift, errors, recipes
 from foldsmith.operators.reshape import union_train_test
 from foldsmith.plans.features import COUNT_SPLINE_STAGE, GROUP_STAGE
 from foldsmith.session import concurrently, local_table
-from foldsmith.sources import runs
+from foldsmith.sources import exports, runs
 from foldsmith.sources.tables import BASE_RUN, Tables, spread
 from foldsmith.sources.workspace import Workspace
 from foldsmith.storage import materialize
@@ -41,7 +41,7 @@ def train_and_export(
     if saved_run is None:
         run = _classify(spread(tables.train), tables.features, max_rounds)
         (saved_run,) = runs.save_run(workspace, run, spread(tables.test))
-    exported = runs.export_saved_run(workspace, saved_run, tables.score_template())
+    exported = exports.export_saved_run(workspace, saved_run, tables.score_template())
     oof = runs.saved_oof_scores(workspace, saved_run)
     return _train_and_test(oof, exported.withColumnRenamed(LABEL, PREDICTION))
 
@@ -154,6 +154,7 @@ def train_and_explain(
         lambda: runs.save_models(workspace, run),
         lambda: workspace.stage_table(explained, "shap_values"),
     )
+    workspace.save_json("shap_features", tables.features)
     base = F.lit(shapley.base_value(model))
     gap = F.abs(F.aggregate("shap", base, lambda total, value: total + value) - F.col("margin"))
     return (
@@ -235,7 +236,7 @@ def _stage_train_export(
     run = _classify(spread(staged.train), built.engineered, max_rounds)
     (name,) = runs.save_run(workspace, run, staged.test)
     scores = runs.saved_test_scores(workspace, name)
-    exported = runs.export_scores_by_id(workspace, name, scores, staged.test)
+    exported = exports.export_scores_by_id(workspace, name, scores, staged.test)
     return _train_and_test(run.oof, exported.withColumnRenamed(LABEL, PREDICTION))
 
 

@@ -1,4 +1,4 @@
-"""Saving a run's scores and settings under a name that shows its quality, and exporting them."""
+"""Saving a run's models, scores and settings under a name that shows how good it was."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith import storage
-from foldsmith.functions.columns import finite
-from foldsmith.layout import CSV_ID, ID, LABEL, PREDICTION
+from foldsmith.layout import ID, LABEL, PREDICTION
 from foldsmith.models.crossval import Run
 from foldsmith.models.importance import top_features
 from foldsmith.models.params import BINARY
@@ -25,13 +24,6 @@ from foldsmith.sources.workspace import Workspace
 _RUN_NAME = "%s_CV_%.5f_TR_%.5f"
 _CLASSIFIER, _REGRESSOR = "classif", "regress"
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def save_scores(
     workspace: Workspace, name: str, oof: DataFrame, test: DataFrame, params_json: str | None
@@ -137,31 +129,3 @@ def save_catalogued(
         .agg(F.max("run_name"), F.max_by("params_json", "run_name"))
     )
     concurrently(workspace.spark, *[partial(save, *row) for row in named.toLocalIterator()])
-
-
-def export_scores_by_id(
-    workspace: Workspace, name: str, scores: DataFrame, ids: DataFrame
-) -> DataFrame:
-    """Write `<name>.csv` with the score of each of `ids` that has one; return the file's rows."""
-    return _export(workspace, name, ids.select(ID).join(scores, ID))
-
-
-def export_scores_by_template(
-    workspace: Workspace, name: str, scores: DataFrame, template: DataFrame
-) -> DataFrame:
-    """Write `<name>.csv` with just the template's ids, scored or empty; return the file's rows."""
-    return _export(workspace, name, template.select(ID).join(scores, ID, "left"))
-
-
-def export_saved_run(workspace: Workspace, name: str, template: DataFrame) -> DataFrame:
-    """Fill in a template from the scores saved under a run's name, without training again."""
-    return export_scores_by_template(workspace, name, saved_test_scores(workspace, name), template)
-
-
-def _export(workspace: Workspace, name: str, scored: DataFrame) -> DataFrame:
-    """The export is a folder of parts, each with the header, so that every executor can write."""
-    path = workspace.path(f"{name}.csv")
-    rows = scored.select(F.col(ID).alias(CSV_ID), finite(PREDICTION).alias(LABEL))
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    reader = workspace.spark.read.options(**_CSV_OPTIONS, multiLine=True)
-    return reader.csv(path, schema=rows.schema).toDF(ID, LABEL).fillna("", subset=ID)

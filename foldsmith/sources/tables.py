@@ -24,15 +24,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files over all cores, ahead of work that multiplies its rows.
+    """Deal a small Parquet scan over all cores, ahead of heavy work, if it can't be split itself.
 
-    A table with enough files or bytes to keep the cluster busy is left as it is.
+    A table with enough bytes or row groups to keep the cluster busy is left as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    key = quote(scan.columns[0])
-    if scan.select(key).rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores, key)
+    spark, key = scan.sparkSession, quote(scan.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = scan.select(key).rdd.getNumPartitions()
+    if cores <= 2 * n_tasks <= 4 * cores and len(files := scan.inputFiles()) < n_tasks:
+        n_tasks = sum(storage.count_row_groups(spark, file) for file in files)
+    return scan if 2 * n_tasks >= cores else scan.repartition(cores, key)
 
 
 class Tables:

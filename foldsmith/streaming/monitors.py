@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldsmith.functions.arrays import Batches
 from foldsmith.functions.columns import feature_array, feature_name, finite, utc_date
 from foldsmith.layout import ID, LABEL, PREDICTION
 from foldsmith.operators.errors import HARD_ERROR, label_scores
@@ -108,7 +109,7 @@ def track_errors(
     train: DataFrame, scores: DataFrame, folder: Workspace, every: str | None = None
 ) -> LiveTable:
     """Keep error figures per run and class. A score that arrives again counts once."""
-    distinct = scores.select(ID, "run_name", PREDICTION).dropDuplicates([ID, "run_name"])
+    distinct = _drop_copies(scores.select(ID, "run_name", PREDICTION), [ID, "run_name"])
     error = F.col(LABEL) - F.col(PREDICTION)
     keys = ["run_name", LABEL]
     figures = (
@@ -143,7 +144,7 @@ def track_daily_groups(
     groups = (
         events.select(event_id, key, utc_date(moment).alias("day"), finite(value).alias(value))
         .dropna(subset=[key, "day"])
-        .dropDuplicates([event_id])
+        .transform(_drop_copies, [event_id])
         .groupBy(key, "day")
         .agg(
             F.count("*").alias("n_rows"),
@@ -151,3 +152,13 @@ def track_daily_groups(
         )
     )
     return upsert_groups(groups, [key, "day"], folder, every)
+
+
+def _drop_copies(arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row. Tasks thin out copies first, so a flood of them isn't shuffled."""
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return arriving.mapInArrow(thin_out, arriving.schema).dropDuplicates(list(keys))

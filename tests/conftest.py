@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from foldsmith.session import BROADCAST_BYTES, CORES_PER_MERGE, HOT_GROUP_ROWS, build_session
 from foldsmith.sources.workspace import Workspace
 from tests.awkward import write_awkward_tables
+from tests.helpers import settings_of
 
 
 @pytest.fixture(scope="session")
@@ -63,12 +64,8 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Lower the size limits, so that small tables take the routes that huge ones would."""
-    limits = {HOT_GROUP_ROWS: 20, BROADCAST_BYTES: 0, CORES_PER_MERGE: 1}
-    for name, limit in limits.items():
-        spark.conf.set(name, limit)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with settings_of(spark, {HOT_GROUP_ROWS: 20, BROADCAST_BYTES: 0, CORES_PER_MERGE: 1}):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -103,6 +103,18 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Move some of the session's settings off their defaults for a while."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def started(actions: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
     """Run slow actions side by side; small Spark jobs mostly wait, so they overlap well."""

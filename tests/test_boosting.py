@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from foldsmith.layout import ID, LABEL
-from foldsmith.models import boosting
+from foldsmith.models import boosting, measures
 from foldsmith.models.crossval import CrossValidator, FoldPlan, cross_validate
 from foldsmith.models.params import BINARY, REGRESSION, BoostParams
 from foldsmith.models.scoring import margin
@@ -128,7 +128,14 @@ def test_trees_respect_their_limits(run):
         assert 0.65 < tree["n_rows"][0] / (400 * 2 / 3) < 0.95
 
 
-def test_models_depend_neither_on_layout_nor_on_when_margins_are_stored(table, run, monkeypatch):
+def test_models_survive_another_layout_stored_margins_and_lost_caches(table, run, monkeypatch):
+    scan = measures.scan
+
+    def lose_cache_then_scan(blocks, work):
+        blocks.sparkSession.catalog.clearCache()
+        return scan(blocks, work)
+
+    monkeypatch.setattr(measures, "scan", lose_cache_then_scan)
     monkeypatch.setattr(boosting, "_MAX_RECENT_NODES", 20)
     again = cross_validate(table.repartition(7), FEATURES, SMALL_TREES, PLAN)
     for model, twin in zip(run.models, again.models, strict=True):

@@ -9,11 +9,11 @@ import pytest
 
 from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID
-from foldsmith.operators.clustering import NOISE, dbscan, dbscan_summary
+from foldsmith.operators.clustering import NOISE, dbscan
 from foldsmith.operators.components import connected_components
 from foldsmith.operators.pca import fit_pca
 from foldsmith.plans import exploration
-from tests.helpers import by_id, names_of, read_features, wide_table
+from tests.helpers import by_id, names_of, read_features, settings_of, wide_table
 
 
 @pytest.fixture(scope="module")
@@ -73,13 +73,12 @@ def test_constant_features_explain_no_variance(spark):
 
 def test_clusters_of_the_stack(spark, awkward_dir, decomposed, workspace):
     expected = cluster_by_all_pairs(decomposed[1][:, :50], decomposed[0])
-    labels = exploration.pca_density_clusters(spark, awkward_dir, workspace.root)
-    found = by_id(labels)
+    found = by_id(exploration.pca_density_clusters(spark, awkward_dir, workspace.root))
     assert list(zip(found.cluster, found.is_core)) == expected
 
     sizes, names = Counter(expected), {name for name, _ in expected}
     summary = {(name, sizes[name, True], sizes[name, False], len(names) - 1) for name in names}
-    assert set(dbscan_summary(labels).collect()) == summary
+    assert set(exploration.dbscan_summary(spark, awkward_dir).collect()) == summary
     assert workspace.load_json("exploration")["n_clusters"] == len(names) - 1 > 0
 
 
@@ -99,9 +98,6 @@ def test_crowded_cells_chains_and_borders_are_clustered_exactly(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = np.random.default_rng(0).permutation(400).tolist()
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (900, 901), (7, 7)], "a long, b long")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
-    try:
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
         found = dict(connected_components(edges).collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == dict.fromkeys(range(1, 400), 0) | {901: 900}

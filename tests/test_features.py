@@ -87,8 +87,8 @@ def test_small_lookup_leaves_the_table_unshuffled(spark):
 
 def test_group_statistics_of_small_large_and_missing_keys(spark, either_route):
     random = np.random.default_rng(0)
-    matrix = (random.normal(size=(300, 3)) * [30, 3, 1]).round()
-    matrix[:100, 0], matrix[:100, 2] = 7.25, NAN
+    matrix = (random.normal(size=(1200, 3)) * [30, 3, 1]).round()
+    matrix[:400, 0], matrix[:400, 2] = 7.25, NAN
     matrix[random.random(matrix.shape) < 0.1] = np.inf
     keys, columns = ["var_0", "var_1"], names_of(matrix)
     found = by_id(group_stat_features(wide_table(spark, matrix), keys, columns))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from foldsmith.models.scoring import ensemble_predict, used_features
 from foldsmith.operators.curves import row_spline_features, row_stats
 from foldsmith.operators.folds import with_folds
 from foldsmith.plans import error_study, features, loading, profiling, searches
-from foldsmith.sources.tables import Tables
-from tests.helpers import plan_of
+from foldsmith.sources.tables import Tables, spread
+from tests.helpers import plan_of, settings_of
 
 
 def columns_read(plan: str) -> list[set[str]]:
@@ -47,3 +49,12 @@ def test_row_features_and_folds_leave_the_table_in_place(spark, tiny_dir):
 )
 def test_large_tables_meet_no_cross_join_or_single_partition(spark, tiny_dir, job, as_if_large):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (200, False)])
+def test_only_a_scan_that_cannot_be_split_is_spread(spark, tmp_path, row_groups, is_shuffled):
+    path = tmp_path / "rows.parquet"
+    pq.write_table(pa.table({"id": range(2000)}), path, row_group_size=2000 // row_groups)
+    with settings_of(spark, {"spark.sql.files.openCostInBytes": 1}):
+        plan = plan_of(spread(spark.read.parquet(str(path))))
+    assert ("Exchange" in plan) == (is_shuffled and spark.sparkContext.defaultParallelism > 2)

@@ -12,9 +12,9 @@ from foldsmith import storage
 from foldsmith.__main__ import build_parser, find_jobs, main
 from foldsmith.plans import loading, searches
 from foldsmith.session import local_table
-from foldsmith.sources import deliveries, runs
+from foldsmith.sources import deliveries, exports, runs
 from foldsmith.sources.tables import Tables
-from tests.helpers import read_table
+from tests.helpers import read_table, settings_of
 
 
 def test_csv_files_are_staged_and_bad_lines_keep_their_place(spark, workspace, tmp_path):
@@ -39,11 +39,8 @@ def test_csv_files_are_staged_and_bad_lines_keep_their_place(spark, workspace, t
 
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, as_if_large):
     (tmp_path / "long.csv").write_text("\n".join(map(str, range(1, 601))))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
-    try:
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 300}):
         lines = deliveries.read_lines(spark, str(tmp_path)).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 600 and all(row.line_text == str(row.line_no) for row in lines)
 
 
@@ -64,7 +61,7 @@ def test_an_export_replaces_only_its_own_older_version(spark, workspace):
     workspace.save_json("other", [1])
     for score in (0.25, 0.75):
         scores = local_table(spark, [("a", score), ("z", 1.0)], "id_code string, prediction double")
-        runs.export_scores_by_template(workspace, "run", scores, template)
+        exports.export_scores_by_template(workspace, "run", scores, template)
     export = Path(workspace.path("run.csv"))
     parts = [path.read_text().splitlines() for path in export.glob("*.csv")]
     assert {header for header, *_ in parts} == {"ID_code,target"}
