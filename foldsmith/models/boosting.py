@@ -40,7 +40,9 @@ logger = logging.getLogger(__name__)
 # Gradients and leaves are rounded to this share of the label's size. Their sums are then exact,
 # so a model doesn't depend on how the rows are partitioned or the order in which tasks finish.
 _PRECISION = 2.0**-24
-_MAX_ROUNDS_PER_POOL = 400
+# A pool sees one bag of rows, so it may add at most half as many trees as the model already has,
+# within these limits. That keeps any one bag from shaping the model.
+_ROUNDS_PER_POOL = (72, 400)
 # A classifier stops reusing a tree once one of its leaves has moved this far, in log-odds.
 _TRUSTED_STEP = 0.5
 # Scans re-apply the recent trees. Beyond this many nodes per fit they are written into the blocks.
@@ -154,7 +156,8 @@ class _Fit:
         owner, hessian = forest.tree_no[forest.leaves], shared.diagonal()
         root_hessian = np.bincount(owner, hessian)
         moved, added, history, least_gain = np.zeros(len(owner)), [], [], None
-        while len(added) < min(_MAX_ROUNDS_PER_POOL, params.max_rounds - len(self.trees)):
+        limit = np.clip(len(self.trees) // 2, *_ROUNDS_PER_POOL)
+        while len(added) < min(limit, params.max_rounds - len(self.trees)):
             gain = np.bincount(owner, params.leaf_score(gradient, hessian))
             gain -= params.leaf_score(np.bincount(owner, gradient), root_hessian)
             if self.is_binary:

@@ -51,11 +51,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return table.withColumnRenamed(CSV_ID, ID)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, numbered from the sizes of each file's splits."""
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The lines of a folder's matching text files, numbered from the sizes of their splits."""
     # Within a split, ids count up in reading order; storing them keeps them fixed.
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
             "_metadata.file_name",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_no"),

@@ -1,4 +1,4 @@
-"""A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
+"""A folder of input tables, each a file or folder called `<name>.parquet` or `<name>.orc`."""
 
 from __future__ import annotations
 
@@ -13,18 +13,14 @@ from foldsmith.layout import CSV_ID, ID, LABEL, PREDICTION
 from foldsmith.models.store import FoldModel, load_models
 from foldsmith.operators.reshape import feature_columns, union_train_test
 from foldsmith.sources.deliveries import LINE_KEYS, read_csv, read_lines
+from foldsmith.sources.formats import find_table, read_table
 
 # The saved run that error studies and exports use unless told otherwise.
 BASE_RUN = "base"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps the named table."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small Parquet scan over all cores, ahead of heavy work, if it can't be split itself.
+    """Deal a small scan over all cores, ahead of heavy work, if it can't be split itself.
 
     A table with enough bytes or row groups to keep the cluster busy is left as it is.
     """
@@ -32,7 +28,10 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     n_tasks = scan.select(key).rdd.getNumPartitions()
     if cores <= 2 * n_tasks <= 4 * cores and len(files := scan.inputFiles()) < n_tasks:
-        n_tasks = sum(storage.count_row_groups(spark, file) for file in files)
+        n_tasks = sum(
+            storage.count_row_groups(spark, file) if file.endswith(".parquet") else 1
+            for file in files
+        )
     return scan if 2 * n_tasks >= cores else scan.repartition(cores, key)
 
 
@@ -40,18 +39,18 @@ class Tables:
     """The input tables of the jobs. Each is opened when first used."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder)
+        self.spark, self.folder = spark, str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
         """The named table as it is stored."""
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return read_table(self.spark, f"{self.folder}/{name}")
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The named table as a stream of its files, including those that are added later."""
+        """The named Parquet table as a stream of its files, including those added later."""
         reader = self.spark.readStream.schema(self.read(name).schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; the braces let a single file match too.
-        return reader.parquet(table_path(self.folder, f"{{{name}}}"))
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
     @cached_property
     def train(self) -> DataFrame:
@@ -80,13 +79,13 @@ class Tables:
 
     def csv_lines(self) -> DataFrame:
         """Each delivered line once: from the table of lines, or else from the CSV files."""
-        if storage.exists(self.spark, table_path(self.folder, "csv_lines")):
+        if find_table(self.spark, f"{self.folder}/csv_lines"):
             return self.read("csv_lines").dropDuplicates(LINE_KEYS)
-        return read_lines(self.spark, f"{self.folder}/{{train,test}}*.csv")
+        return read_lines(self.spark, self.folder, "{train,test}*.csv")
 
     def score_template(self) -> DataFrame:
         """The ids that the scores' receiver expects: a table, a CSV file, or else all test ids."""
-        if storage.exists(self.spark, table_path(self.folder, "score_template")):
+        if find_table(self.spark, f"{self.folder}/score_template"):
             return self.read("score_template")
         if storage.exists(self.spark, path := f"{self.folder}/score_template.csv"):
             return read_csv(self.spark, path, f"{CSV_ID} string, {LABEL} double")

@@ -15,6 +15,7 @@ from foldsmith.layout import ID, LABEL
 from foldsmith.operators.downcast import downcast_numeric
 from foldsmith.operators.reshape import split_train_test
 from foldsmith.session import concurrently
+from foldsmith.sources.formats import find_table, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,8 +23,6 @@ RAW_STAGE = "raw"
 
 _NAME = re.compile(r"\w[\w.+-]*")
 _DATASET_TABLES = ("train_rows", "target", "test_rows")
-# Dictionaries of near-unique numbers make wide tables twice as slow to write and to read.
-_PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
 
 
 class Dataset(NamedTuple):
@@ -54,24 +53,19 @@ class Workspace:
         """A workspace inside this one."""
         return Workspace(self.spark, self.path(name))
 
-    def table_path(self, name: str) -> str:
-        """Where the named table lies."""
-        return self.path(f"{name}.parquet")
-
     def has_table(self, name: str) -> bool:
         """Whether the named table has been written to its end."""
-        return storage.exists(self.spark, f"{self.table_path(name)}/_SUCCESS")
+        path = find_table(self.spark, self.path(name))
+        return path is not None and storage.exists(self.spark, f"{path}/_SUCCESS")
 
     def stage_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a Parquet table and return it as stored, so that later steps don't recompute it."""
-        path = self.table_path(name)
-        df.write.mode("overwrite").options(**_PARQUET_OPTIONS).parquet(path)
-        logger.info("wrote %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Write a table and return it as stored, so that later steps don't recompute it."""
+        logger.info("writing the table %s", self.path(name))
+        return write_table(df, self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """A table that `stage_table` wrote."""
-        return self.spark.read.parquet(self.table_path(name))
+        return read_table(self.spark, self.path(name))
 
     def save_json(self, name: str, content: Any) -> None:
         """Write settings, fitted statistics or a short list as `<name>.json`."""

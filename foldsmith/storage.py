@@ -8,6 +8,13 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# With these, a row group ends at its usual size in memory even if that is after a few rows.
+_LARGE_ROW_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -45,8 +52,7 @@ class ScratchTable:
     def __init__(self, df: DataFrame):
         self._spark = df.sparkSession
         self._folder = new_folder(self._spark, "scratch")
-        large_rows = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-        df.write.options(**large_rows).parquet(self._folder)
+        df.write.options(**_LARGE_ROW_OPTIONS).parquet(self._folder)
         self.rows = self._spark.read.schema(df.schema).parquet(self._folder).persist()
 
     def __enter__(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldsmith import storage
+from foldsmith.sources.formats import find_table, read_parts
 from foldsmith.sources.workspace import Workspace
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -60,8 +61,9 @@ class MergedTable:
 
     def read(self, since: int = 0) -> DataFrame:
         """The table as of the last stored batch, or only its changes `since` a version."""
-        paths = map(self._folder.table_path, self._live_parts(since))
-        return self._merge(self._folder.spark.read.schema(self._schema).parquet(*paths))
+        spark = self._folder.spark
+        paths = [find_table(spark, self._folder.path(name)) for name in self._live_parts(since)]
+        return self._merge(read_parts(spark, paths, self._schema))
 
     def _live_parts(self, since: int = 0) -> list[str]:
         """The fewest whole folders that cover each version once, newest first."""

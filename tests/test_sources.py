@@ -22,8 +22,9 @@ def test_csv_files_are_staged_and_bad_lines_keep_their_place(spark, workspace, t
     lines = ["ID_code,target,a,b", "r1,1,0.5,NA\r", "", "r2,2,1,1", "r3,0, 1e2 ,", "r4,0,x,1"]
     (tmp_path / "train_1.csv").write_text("\n".join(lines))
     (tmp_path / "test_1.csv").write_text("ID_code,a,b\ns1,3,4\ns2,5\n")
-    delivered = deliveries.read_lines(spark, f"{tmp_path}/*.csv")
-    _, quarantine = deliveries.load_delivery(delivered, workspace, ["a", "b"])
+    (tmp_path / "score_template.csv").write_text("ID_code,target\n007,0\n")
+    delivered = Tables(spark, tmp_path)
+    _, quarantine = deliveries.load_delivery(delivered.csv_lines(), workspace, ["a", "b"])
 
     assert sorted(quarantine.select("file_name", "line_no", "status").collect()) == [
         ("test_1.csv", 3, "field_count"),
@@ -34,7 +35,9 @@ def test_csv_files_are_staged_and_bad_lines_keep_their_place(spark, workspace, t
     assert sorted(train.select("a", "b").collect()) == [(0.5, None), (100, None)]
     assert sorted(target.collect()) == [("r1", 1), ("r3", 0)]
     assert dict(test.dtypes)["a"] == "float" and "target" not in test.columns
-    assert Tables(spark, workspace.path("raw")).features == ["a", "b"]
+    staged = Tables(spark, workspace.path("raw"))
+    assert staged.features == ["a", "b"]
+    assert [tables.score_template().first()[0] for tables in (delivered, staged)] == ["007", "s1"]
 
 
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, as_if_large):
@@ -56,6 +59,14 @@ def test_output_names_cannot_lead_out_of_the_workspace(workspace, name):
         workspace.path(name)
 
 
+def test_a_table_replaces_its_older_version_whatever_its_width(spark, workspace):
+    assert not workspace.has_table("rows")
+    workspace.stage_table(spark.range(1).selectExpr(*[f"id as c{n}" for n in range(501)]), "rows")
+    workspace.stage_table(spark.range(7, 8), "rows")
+    assert workspace.table("rows").collect() == [(7,)]
+    assert storage.list_names(spark, workspace.root) == ["rows.orc"]
+
+
 def test_an_export_replaces_only_its_own_older_version(spark, workspace):
     template = local_table(spark, [("a",), ("b",)], "id_code string")
     workspace.save_json("other", [1])
