@@ -23,9 +23,9 @@ class Pooling(NamedTuple):
 class BoostParams:
     """Settings for log loss (`binary`, stopped on AUC) or squared loss (`regression`).
 
-    Each tree sees `feature_fraction` of the features and `bagging_fraction` of the rows; the rows
-    are drawn anew once `bagging_freq` boosting rounds have passed. A fit ends `patience` rounds
-    after its best held-out score, or at `max_rounds`.
+    Each tree sees `feature_fraction` of the features and `bagging_fraction` of the rows; a new
+    pool draws the rows anew if `bagging_freq` boosting rounds have passed. A fit ends `patience`
+    rounds after its best held-out score, or at `max_rounds`.
 
     Trees are grown `pool_size` at a time, and boosting picks from that pool until its best gain
     falls below `pool_freshness` times what it was. By default both suit the trees' size. Setting

@@ -59,7 +59,7 @@ class Grid:
 
 
 def fit_grid(points: DataFrame, coordinates: str, reach: float) -> Grid:
-    """The grid that promises least work, judged on a small draw. Any grid finds all neighbours.
+    """The grid that promises least work on a small draw. Any grid finds all neighbours.
 
     Each further axis thins out the cells, but makes more points visit a second one.
     """

@@ -17,12 +17,14 @@ from foldsmith.operators.draws import summarise_draw
 from foldsmith.operators.quantiles import exact_quantiles
 from foldsmith.operators.reshape import to_cells
 from foldsmith.operators.slices import slice_columns
-from foldsmith.session import HOT_GROUP_ROWS, concurrently, local_table, setting
+from foldsmith.session import HOT_GROUP_ROWS, concurrently, local_table, setting, shuffle_partitions
 
 FLOAT_TYPES = ("float", "double")
 
 # Spark sorts a task's input once it holds more than 128 sketches, so scans take fewer columns.
 _SKETCHES_PER_SCAN = 100
+# Each task leaves one sketch per feature to merge, so their number follows the cluster's size.
+_SKETCHING_TASKS_PER_SLOT = 4
 # 2^14 registers give a standard error of 0.8%.
 _CARDINALITY_SKETCH_BITS = 14
 
@@ -162,8 +164,14 @@ def _count_distinct_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _sketch(df: DataFrame, features: Sequence[str], sketches: Sequence[Column]) -> DataFrame:
+    spark = df.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     scans = [
-        to_cells(df, some).groupBy("feature_no").agg(*sketches).select(feature_name(some), "*")
+        to_cells(df, some)
+        .coalesce(_SKETCHING_TASKS_PER_SLOT * slots)
+        .groupBy("feature_no")
+        .agg(*sketches)
+        .select(feature_name(some), "*")
         for some in batched(features, _SKETCHES_PER_SCAN)
     ]
     return list_all(reduce(DataFrame.union, scans).drop("feature_no"), "feature", features)

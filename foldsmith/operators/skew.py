@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldsmith.functions.columns import quote
-from foldsmith.session import BROADCAST_BYTES, HOT_GROUP_ROWS, setting
+from foldsmith.session import BROADCAST_BYTES, HOT_GROUP_ROWS, setting, shuffle_partitions
 from foldsmith.storage import materialize
 
 DRAWN_ROWS_PER_TASK = 64
@@ -62,7 +62,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     shares. Any group beyond the `max_tasks` largest is therefore within one share.
     """
     spark = rows.sparkSession
-    max_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_tasks = _TASKS_PER_PARTITION * shuffle_partitions(spark)
     least_rows = setting(spark, HOT_GROUP_ROWS)
     sizes = large_groups(rows, keys, least_rows)
     largest = sizes.orderBy(F.desc("_size")).limit(max_tasks).toArrow()

@@ -44,6 +44,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_SETTING_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A short list of rows as a DataFrame; going through Arrow spares it a Python stage."""
     return spark.createDataFrame(as_table(rows, arrow_schema(schema)))

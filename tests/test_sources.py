@@ -105,13 +105,13 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_scratch_table_removes_only_its_own_folder(spark):
-    folder = storage.shared_folder(spark)
-    before = storage.list_names(spark, folder)
+def test_a_scratch_table_removes_only_its_own_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "other").touch()
     with storage.ScratchTable(spark.range(5)) as rows:
         assert rows.count() == 5
-        assert len(storage.list_names(spark, folder)) == len(before) + 1
-    assert storage.list_names(spark, folder) == before
+        assert len(list(tmp_path.iterdir())) == 2
+    assert list(tmp_path.iterdir()) == [tmp_path / "other"]
 
 
 def test_command_line_runs_a_job_with_options(spark, tiny_dir, tmp_path):
