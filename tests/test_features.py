@@ -78,6 +78,14 @@ def test_counts_and_their_density(spark, either_route):
     assert (found.count_var_1 == 12).all() and found.group_count_var_1.isna().all()
 
 
+def test_counts_of_many_features_find_their_columns_after_a_shuffle(spark, as_if_large):
+    matrix = np.random.default_rng(0).integers(1 + np.arange(20), size=(60, 20)).astype(float)
+    matrix[0] = NAN
+    found = by_id(frequency.frequency_encode(wide_table(spark, matrix), names_of(matrix)))
+    for name in names_of(matrix):
+        np.testing.assert_array_equal(found[f"count_{name}"], found.groupby(name).transform("size"))
+
+
 def test_small_lookup_leaves_the_table_unshuffled(spark):
     table = local_table(spark, [(1.0,), (1.0,), (None,)], "x double")
     encoded = frequency.frequency_encode(table, ["x"])
