@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.arrays import Batches
+from foldsmith.functions.arrays import Batches, in_chunks
 from foldsmith.operators.skew import with_group_totals
 from foldsmith.storage import materialize
 
+_CONTRACTED_LINKS = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(a, b)`: each `node` with its `component`, the least node that it is linked to.
@@ -26,6 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def least_linked(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes 0 to `n_nodes` - 1, the least node that edges link each to."""
+    least = np.arange(n_nodes)
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while ((further := least[least]) != least).any():
+            least = further
+    return least
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node of its neighbourhood."""
     both_ways = links.selectExpr("stack(2, node, component, component, node) as (centre, node)")
@@ -53,20 +68,13 @@ def _all_stars(links: DataFrame) -> bool:
 
 def _contract_batches(links: DataFrame) -> DataFrame:
     def contract(batches: Batches) -> Batches:
-        for batch in batches:
-            parent = {}
-            for pair in zip(batch["node"].to_pylist(), batch["component"].to_pylist()):
-                lesser, greater = sorted(_root(parent, node) for node in pair)
-                if lesser != greater:
-                    parent[greater] = lesser
-            roots = [_root(parent, node) for node in parent]
-            yield pa.record_batch([list(parent), roots], schema=batch.schema)
+        for chunk in in_chunks(batches, len, _CONTRACTED_LINKS):
+            batch = pa.concat_batches(chunk)
+            ends = pa.concat_arrays(batch.columns)
+            nodes = ends.unique().sort()
+            least = least_linked(len(nodes), *pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+            hanging = np.flatnonzero(least != np.arange(len(nodes)))
+            columns = [nodes.take(hanging), nodes.take(least[hanging])]
+            yield pa.record_batch(columns, schema=batch.schema)
 
     return links.mapInArrow(contract, links.schema)
-
-
-def _root(parent: dict, node):
-    while node in parent:
-        parent[node] = parent.get(parent[node], parent[node])
-        node = parent[node]
-    return node

@@ -14,6 +14,14 @@ _LARGE_ROW_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
+# Small row groups keep a writer's buffer small and let a table be read by many tasks.
+_STEP_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +76,50 @@ class ScratchTable:
         file_system.delete(location, True)
 
 
+class Steps:
+    """The intermediate tables of a job of many steps, kept as Parquet in the shared folder.
+
+    A stored step outlives any executor, so the shuffle files that made it are freed at once. The
+    end of a `with` block removes the tables, but for those stored as `lasting`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "steps")
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, df: DataFrame, lasting: bool = False) -> DataFrame:
+        """Compute `df` now and return it as stored."""
+        spark = self._spark
+        path = new_folder(spark, "result") if lasting else f"{self._folder}/{uuid.uuid4().hex}"
+        freed_before = spark.conf.get(_FREE_SHUFFLES)
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.options(**_STEP_OPTIONS).parquet(path)
+        finally:
+            if freed_before != "true":
+                spark.conf.set(_FREE_SHUFFLES, freed_before)
+        return spark.read.schema(df.schema).parquet(path)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but compressed and by column, for tables that are large or read in part."""
+    return Steps(df.sparkSession).store(df, lasting=True)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it is there, and give its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     file_system, location = _locate(spark, path)
