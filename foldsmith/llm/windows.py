@@ -77,7 +77,7 @@ def _seed_changes(data: bytes, width: int, seed_bytes: int) -> tuple[np.ndarray,
         end = min(start + _STRIPE + width - 1, len(data)) - first_bytes + 1
         hashes = (ahead[start:end] & LOW_BYTES[first_bytes]) * GOLDEN
         hashes = _widen(hashes, first_bytes, seed_bytes, _hash_pair)
-        least = _widen(hashes, seed_bytes, width, np.minimum)
+        least = _widen(hashes, 1, width - seed_bytes + 1, np.minimum)
         changes = run_offsets(least)[:-1]
         positions.append(start + changes)
         seeds.append(least[changes])
@@ -87,7 +87,7 @@ def _seed_changes(data: bytes, width: int, seed_bytes: int) -> tuple[np.ndarray,
 
 
 def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value per `covered` bytes to one per `wanted` bytes, by combining shifted copies."""
+    """From values that each sum up `covered` positions to ones for `wanted`, by doubling."""
     while step := min(covered, wanted - covered):
         values, covered = combine(values[:-step], values[step:]), covered + step
     return values
