@@ -42,8 +42,12 @@ class Blocks(NamedTuple):
 
 
 def cut_blocks(texts: Texts, width: int, seed_bytes: int) -> Blocks:
-    """Blocks that hold every window of `width` bytes within a text exactly once."""
-    changes, seeds = _seed_changes(texts.data, width, seed_bytes)
+    """Blocks that hold every window of `width` bytes within a text exactly once.
+
+    A run in which a window recurs has met its seed twice, and is cut where that first happens. So a
+    block whose seed no other block has holds no repeat at all.
+    """
+    changes, seeds = _block_starts(texts, width, seed_bytes)
     ends = np.maximum(texts.offsets[1:] - width + 1, texts.offsets[:-1])
     edges = np.sort(np.concatenate([changes, texts.offsets, ends]))
     starts, sizes = edges[:-1], np.diff(edges)
@@ -69,21 +73,30 @@ def seen_before(texts: Texts, starts: np.ndarray, width: int) -> np.ndarray:
     return np.diff(newest, prepend=-1) == 0
 
 
-def _seed_changes(data: bytes, width: int, seed_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions whose window has another seed than the one before, and those seeds."""
-    ahead, first_bytes = eight_bytes_ahead(data), min(seed_bytes, 8)
-    positions, seeds = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for start in range(0, len(data) - width + 1, _STRIPE):
-        end = min(start + _STRIPE + width - 1, len(data)) - first_bytes + 1
+def _block_starts(texts: Texts, width: int, seed_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that start a text, change the seed or first meet it again; and their seeds."""
+    ahead, first_bytes = eight_bytes_ahead(texts.data), min(seed_bytes, 8)
+    starts_text = np.zeros(len(ahead) + 1, bool)
+    starts_text[texts.offsets] = True
+
+    def first_two_of_runs(positions: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+        runs = run_offsets(texts.offsets.searchsorted(positions, "right"), seeds)
+        kept = places_in(np.diff(runs)) < 2
+        return positions[kept], seeds[kept]
+
+    found = [(np.empty(0, np.int64),) * 2]
+    for start in range(0, len(ahead) - width + 1, _STRIPE):
+        end = min(start + _STRIPE + width, len(ahead)) - first_bytes + 1
         hashes = (ahead[start:end] & LOW_BYTES[first_bytes]) * GOLDEN
         hashes = _widen(hashes, first_bytes, seed_bytes, _hash_pair)
         least = _widen(hashes, 1, width - seed_bytes + 1, np.minimum)
-        changes = run_offsets(least)[:-1]
-        positions.append(start + changes)
-        seeds.append(least[changes])
-    positions, seeds = np.concatenate(positions), np.concatenate(seeds)
-    changes = run_offsets(seeds)[:-1]
-    return positions[changes], seeds[changes].view(np.int64)
+        is_start = (hashes[width - seed_bytes :] == least) | starts_text[start:][: len(least)]
+        is_start[1:] |= least[1:] != least[:-1]
+        # A stripe's first window is also the last of the stripe before.
+        is_start[0] = start == 0
+        places = np.flatnonzero(is_start)
+        found.append(first_two_of_runs(start + places, least[places].view(np.int64)))
+    return first_two_of_runs(*map(np.concatenate, zip(*found)))
 
 
 def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
