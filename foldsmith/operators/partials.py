@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from foldsmith.functions.arrays import Batches, in_chunks
 from foldsmith.session import CORES_PER_MERGE, setting
+from foldsmith.storage import freeing_shuffles
 
 Summary = np.ndarray | tuple[np.ndarray, ...]
 Summaries = Iterable[tuple[int, Any]]
@@ -82,7 +83,9 @@ def aggregate_summaries(
         spread = laned.repartition(cores, "key", "lane")
         summaries = _run(spread.sortWithinPartitions("key"), merged)
     by_key = summaries.repartitionById(max(1, min(n_keys, cores)), "key")
-    return dict(_unpack(_run(by_key.sortWithinPartitions("key"), finished).toArrow().to_batches()))
+    with freeing_shuffles(spark):
+        results = _run(by_key.sortWithinPartitions("key"), finished).toArrow()
+    return dict(_unpack(results.to_batches()))
 
 
 def _run(df: DataFrame, step: Callable[[Batches], Summaries]) -> DataFrame:

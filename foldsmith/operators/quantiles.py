@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
 from foldsmith.functions.columns import feature_array
 from foldsmith.operators.slices import Slice, slice_columns
@@ -52,25 +53,38 @@ def exact_quantiles(df: DataFrame, features: Sequence[str], parts: int) -> Quant
         lower, beyond = np.divmod((n - 1) * np.arange(parts + 1), parts)
         return np.concatenate([lower, lower + (beyond > 0)])
 
-    def pick(part: Slice) -> Iterator[tuple[int, int, float]]:
-        n, upto = part.total[0], part.upto[0]
-        for place, rank in enumerate(ranks_among(n)):
-            if upto[0] - part.counts[0, 0] <= rank < upto[-1]:
-                yield n, place, part.values[np.searchsorted(upto, rank, "right")]
-
-    sliced = slice_columns(df, feature_array(features), len(features))
-    wanted = np.zeros((len(features), sliced.cuts.shape[1] + 1), bool)
-    for feature_no, before in enumerate(sliced.before[0]):
-        wanted[feature_no, np.searchsorted(before[1:-1], ranks_among(before[-1]), "right")] = True
-
-    sizes = np.zeros(len(features), np.int64)
-    values = np.full((len(features), 2 * (parts + 1)), np.nan)
-    picked = sliced.measure(pick, "n long, place int, value double", wanted)
-    for feature_no, n, place, value in picked.collect():
-        sizes[feature_no], values[feature_no, place] = n, value
+    sizes, values = values_at_ranks(df, feature_array(features), len(features), ranks_among)
     return Quantiles(parts, sizes, *np.hsplit(values, 2))
 
 
+def values_at_ranks(
+    df: DataFrame, values: Column, width: int, ranks_among: Callable[[int], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of `width` columns: its number of finite values, and those at some sorted places.
+
+    `ranks_among` gives equally many places, from 0, for any number of values. NaN fills those that
+    lie outside the column.
+    """
+
+    def pick(part: Slice) -> list[tuple]:
+        ranks, upto = ranks_among(part.total[0]), part.upto[0]
+        places = np.flatnonzero((upto[0] - part.counts[0, 0] <= ranks) & (ranks < upto[-1]))
+        return [(part.total[0], places, part.values[upto.searchsorted(ranks[places], "right")])]
+
+    sliced = slice_columns(df, values, width)
+    wanted = np.zeros((width, sliced.cuts.shape[1] + 1), bool)
+    for column_no, before in enumerate(sliced.before[0]):
+        wanted[column_no, np.searchsorted(before[1:-1], ranks_among(before[-1]), "right")] = True
+
+    picked = sliced.measure(pick, "n long, places array<long>, found array<double>", wanted).toArrow()
+    columns = picked["column_no"].to_numpy()
+    sizes, found = np.zeros(width, np.int64), np.full((width, len(ranks_among(0))), np.nan)
+    sizes[columns] = picked["n"].to_numpy()
+    owners = np.repeat(columns, pc.list_value_length(picked["places"]).to_numpy())
+    found[owners, pc.list_flatten(picked["places"]).to_numpy()] = pc.list_flatten(picked["found"])
+    return sizes, found
+
+
 def _round_down(exact: Fraction) -> float:
     nearest = float(exact)
     return nearest if nearest <= exact else math.nextafter(nearest, -math.inf)

@@ -32,6 +32,7 @@ _SLICES_PER_CORE = 4
 # All columns' cuts travel to every task; this many take 64 MB.
 _MAX_CUTS = 1 << 23
 _BYTES_PER_SORT = 64 << 20
+_VALUES_PER_BATCH = 1 << 18
 
 _TALLIES = "column_no int, slice_no int, side int, values array<double>, counts array<int>"
 
@@ -162,21 +163,20 @@ def _finite_columns(batches: Batches) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 def _tally(batches: Batches, cuts: np.ndarray, wanted: np.ndarray) -> Batches:
-    for column_no, side, found in _finite_columns(batches):
-        values, counts = np.unique(found, return_counts=True)
-        slice_no = np.searchsorted(cuts[column_no], values).astype(np.int32)
-        kept = wanted[column_no, slice_no]
-        starts = np.flatnonzero(np.diff(slice_no[kept], prepend=-1))
-        offsets = np.append(starts, kept.sum()).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "column_no": np.full(len(starts), column_no, np.int32),
-                "slice_no": slice_no[kept][starts],
-                "side": np.full(len(starts), side, np.int32),
-                "values": pa.ListArray.from_arrays(offsets, values[kept]),
-                "counts": pa.ListArray.from_arrays(offsets, counts[kept].astype(np.int32)),
-            }
-        )
+    def by_slice() -> Iterator[tuple]:
+        for column_no, side, found in _finite_columns(batches):
+            values, counts = np.unique(found, return_counts=True)
+            ends = np.r_[0, values.searchsorted(cuts[column_no], "right"), len(values)]
+            for slice_no in np.flatnonzero(wanted[column_no] & (ends[1:] > ends[:-1])):
+                own = slice(*ends[slice_no : slice_no + 2])
+                yield column_no, slice_no, side, values[own], counts[own].astype(np.int32)
+
+    for chunk in in_chunks(by_slice(), lambda tally: len(tally[-1]), _VALUES_PER_BATCH):
+        *keys, values, counts = zip(*chunk)
+        offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, np.concatenate(own)) for own in (values, counts)]
+        names = ["column_no", "slice_no", "side", "values", "counts"]
+        yield pa.record_batch([*np.array(keys, np.int32), *lists], names)
 
 
 def _merge_tallies(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:

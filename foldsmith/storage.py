@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,9 @@ _STEP_OPTIONS = {
     "parquet.block.size": str(16 << 20),
 }
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session: the setting as it was before each of the blocks that now free their shuffles.
+_freeing: dict[SparkSession, list[str]] = {}
+_freeing_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +81,19 @@ class ScratchTable:
         file_system.delete(location, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    with _freeing_lock:
+        _freeing.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            spark.conf.set(_FREE_SHUFFLES, _freeing[spark].pop())
+
+
 class Steps:
     """The intermediate tables of a job of many steps, kept as Parquet in the shared folder.
 
@@ -98,13 +116,8 @@ class Steps:
         """Compute `df` now and return it as stored."""
         spark = self._spark
         path = new_folder(spark, "result") if lasting else f"{self._folder}/{uuid.uuid4().hex}"
-        freed_before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with freeing_shuffles(spark):
             df.write.options(**_STEP_OPTIONS).parquet(path)
-        finally:
-            if freed_before != "true":
-                spark.conf.set(_FREE_SHUFFLES, freed_before)
         return spark.read.schema(df.schema).parquet(path)
 
 
