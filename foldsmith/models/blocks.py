@@ -18,7 +18,7 @@ from foldsmith.functions.arrays import Batches, as_arrays, as_columns, in_chunks
 from foldsmith.layout import ID
 
 BLOCK_SCHEMA = (
-    "codes binary, label array<double>, folds array<int>, pinned array<boolean>, lot array<long>,"
+    "codes binary, labels array<double>, folds array<int>, pinned array<boolean>, lot array<long>,"
     " margins array<double>"
 )
 
@@ -30,17 +30,21 @@ class Block(NamedTuple):
     """Some training rows. Matrices have one column per row.
 
     `codes` has a bin number per feature: how many of its cuts lie below the value. `folds` has a
-    fold per repeat, and `lot` is a hash of the id. `margins` has each fit's output from its earlier
-    trees, or nothing while no trees are stored.
+    fold per repeat, `labels` a label per repeat or one for all, and `lot` is a hash of the id.
+    `margins` has each fit's output from its earlier trees, or nothing while no trees are stored.
     """
 
     codes: np.ndarray
-    label: np.ndarray
+    labels: np.ndarray
     folds: np.ndarray
     pinned: np.ndarray
     lot: np.ndarray
     margins: np.ndarray
 
+    def label(self, repeat_no: int) -> np.ndarray:
+        """What the repeat's models learn."""
+        return self.labels[repeat_no if len(self.labels) > 1 else 0]
+
     def held_out(self, repeat_no: int, fold: int) -> np.ndarray:
         """Which rows the fold is validated on."""
         return self.folds[repeat_no] == fold
@@ -61,8 +65,8 @@ def missing_code(cuts: np.ndarray) -> int:
     return cuts.shape[1] + 1
 
 
-def encode_blocks(dealt: DataFrame, cuts: np.ndarray, label: str, pinned: str | None) -> DataFrame:
-    """The blocks of a table with `folds` and feature `values`, each with its rows' `ids`."""
+def encode_blocks(dealt: DataFrame, cuts: np.ndarray, pinned: str | None = None) -> DataFrame:
+    """The blocks of a table with `labels`, `folds` and feature `values`, with their rows' `ids`."""
     missing = missing_code(cuts)
     block_rows = min(_VALUES_PER_BLOCK // max(len(cuts), 1), _MAX_BLOCK_ROWS)
 
@@ -73,22 +77,23 @@ def encode_blocks(dealt: DataFrame, cuts: np.ndarray, label: str, pinned: str |
             codes[feature_no] = np.searchsorted(cuts[feature_no], values)
         codes[np.isnan(columns)] = missing
         # Copies let go of the batch, whose raw values are eight times the size of their codes.
-        label, pinned, lot = (np.array(batch[name]) for name in ("label", "pinned", "lot"))
+        pinned, lot = (np.array(batch[name]) for name in ("pinned", "lot"))
+        labels, folds = (as_columns(batch[name]) for name in ("labels", "folds"))
         no_margins = np.empty((0, batch.num_rows))
-        block = Block(codes, label, as_columns(batch["folds"]), pinned, lot, no_margins)
+        block = Block(codes, labels, folds, pinned, lot, no_margins)
         return pa.concat_arrays([batch[ID]]), block
 
     def build(batches: Batches) -> Batches:
         for chunk in in_chunks(map(encode, batches), lambda part: len(part[0]), block_rows):
             ids, parts = zip(*chunk)
             block = Block(*map(np.hstack, zip(*parts)))
-            listed = pa.ListArray.from_arrays([0, len(block.label)], pa.concat_arrays(ids))
+            listed = pa.ListArray.from_arrays([0, len(block.lot)], pa.concat_arrays(ids))
             yield block.as_row(ids=listed)
 
     rows = dealt.select(
         ID,
         "values",
-        F.col(label).cast("double").alias("label"),
+        F.col("labels").cast("array<double>"),
         "folds",
         (F.col(pinned).eqNullSafe(True) if pinned else F.lit(False)).alias("pinned"),
         F.xxhash64(F.lit("bag"), ID).alias("lot"),
@@ -101,8 +106,8 @@ def read_blocks(batches: Batches, missing: int) -> Iterator[Block]:
     """The blocks in a partition, one at a time; `missing` is their `missing_code`."""
     for batch in batches:
         for codes, *arrays in zip(*batch.select(Block._fields).columns):
-            label, folds, pinned, lot, margins = (np.asarray(array.values) for array in arrays)
+            labels, folds, pinned, lot, margins = (np.asarray(array.values) for array in arrays)
             codes = np.frombuffer(codes.as_buffer(), np.min_scalar_type(missing))
-            by_row = (-1, len(label))
-            codes, folds, margins = (flat.reshape(by_row) for flat in (codes, folds, margins))
-            yield Block(codes, label, folds, pinned, lot, margins)
+            matrices = (flat.reshape(-1, len(lot)) for flat in (codes, labels, folds, margins))
+            codes, labels, folds, margins = matrices
+            yield Block(codes, labels, folds, pinned, lot, margins)

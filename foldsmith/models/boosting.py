@@ -5,11 +5,8 @@ in batches. For each batch:
 
 1. A pool of trees is grown from the current gradients, at one scan per level. The first of these
    scans also scores the held-out rows at each round of the last batch.
-2. One more scan sums, over all rows, the gradient in each leaf of the pool and the hessian shared
-   by each pair of leaves.
-3. Those sums say how a step in any leaf moves the gradient in every other: exactly for squared
-   loss, and to second order for log loss. So rounds go on picking the pool's best tree without
-   reading any row, until the pool's gain has worn down.
+2. One more scan gives `rounds` the sums with which it goes on picking the pool's best tree, on a new
+   bag of rows whenever one is due, until the pool's gain has worn down.
 
 Thousands of rounds, for all folds, repeats and parameter sets at once, take some dozens of scans.
 """
@@ -20,7 +17,7 @@ import logging
 import math
 from collections.abc import Generator, Sequence
 from contextlib import ExitStack, suppress
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,9 +25,11 @@ from pyspark.sql import DataFrame
 from foldsmith.functions.arrays import Batches
 from foldsmith.models import measures
 from foldsmith.models.blocks import BLOCK_SCHEMA, Block, missing_code, read_blocks
+from foldsmith.models.curves import Curve, Stages, exact_aucs
 from foldsmith.models.growth import Request, grow_pool
 from foldsmith.models.measures import FitRows, FitState, on_grid
 from foldsmith.models.params import BINARY, BoostParams
+from foldsmith.models.rounds import TakeRounds
 from foldsmith.models.splits import SplitSearch
 from foldsmith.models.trees import Forest, Tree, constant_tree, is_split, merge_alike
 from foldsmith.storage import ScratchTable
@@ -40,11 +39,10 @@ logger = logging.getLogger(__name__)
 # Gradients and leaves are rounded to this share of the label's size. Their sums are then exact,
 # so a model doesn't depend on how the rows are partitioned or the order in which tasks finish.
 _PRECISION = 2.0**-24
-# A pool sees one bag of rows, so it may add at most half as many trees as the model already has,
-# within these limits. That keeps any one bag from shaping the model.
+# A pool's splits are found on one bag of rows, so it may add at most half as many trees as the
+# model already has, within these limits. That keeps any one bag from shaping the model.
 _ROUNDS_PER_POOL = (72, 400)
-# A classifier stops reusing a tree once one of its leaves has moved this far, in log-odds.
-_TRUSTED_STEP = 0.5
+_BAGS_PER_POOL = 128
 # Scans re-apply the recent trees. Beyond this many nodes per fit they are written into the blocks.
 _MAX_RECENT_NODES = 1500
 
@@ -58,10 +56,25 @@ class FitRequest(NamedTuple):
 
 
 class FitResult(NamedTuple):
-    """The trees up to the best round, with bin numbers as thresholds, and every round's score."""
+    """Every round's tree up to the stop, with bin numbers as thresholds, and its held-out score.
 
-    trees: list[Tree]
+    An AUC is exact for the rounds that came near the best, and a close estimate for the others.
+    """
+
+    all_trees: list[Tree]
     held_out_scores: list[float]
+    best_round: int
+
+    @property
+    def trees(self) -> list[Tree]:
+        """The trees up to the best round."""
+        return self.all_trees[: self.best_round]
+
+
+class _Pool(NamedTuple):
+    trees: list[Tree]
+    last_round: int
+    least_gain: float | None = None
 
 
 class _Fit:
@@ -73,46 +86,62 @@ class _Fit:
         self.is_binary = self.params.objective == BINARY
         self.random = np.random.default_rng([self.params.seed, request.repeat_no, request.fold])
         self.n_rows, self.start, self.grid = 0, 0.0, _PRECISION
-        self.bag_no, self.bag_key = -1, np.uint64(1)
+        self.bag_keys = np.empty(0, np.uint64)
         self.trees: list[Tree] = []
         self.recent: list[Tree] = []
-        self.scores: list[float] = []
-        self.best_round = 0
+        self.curve = Curve(1 if self.is_binary else -1, self.params.patience or 0)
         self.requests = self._train()
 
     def state(self, pool: Sequence[Tree] = ()) -> FitState:
         """The fit as tasks see it."""
         recent, pool = Forest(self.recent, self.missing_code), Forest(pool, self.missing_code)
-        return FitState(self.fit_no, *self.request, recent, pool, self.bag_key, self.grid)
+        return FitState(self.fit_no, *self.request, recent, pool, self.grid)
 
     def result(self) -> FitResult:
-        """The trees up to the best round, the first of which carries the starting margin."""
-        first, *rest = self.trees[: self.best_round] or [constant_tree(0.0, self.n_rows)]
-        first = _with_leaves(first, first["leaf_value"][~is_split(first)] + self.start)
-        return FitResult([first, *rest], self.scores)
-
-    def _train(self) -> Generator[Request, list, None]:
-        """The whole fit. When it needs a scan, it yields its request and is sent the results."""
+        """The finished fit; its first tree carries the starting margin."""
+        first, *rest = self.trees
+        trees = [_with_leaves(first, first["leaf_value"][~is_split(first)] + self.start), *rest]
+        if self.params.patience is None:
+            return FitResult(trees, [], len(trees))
+        return FitResult(trees[: len(self.curve.scores)], self.curve.scores, self.curve.best + 1)
+
+    def _train(self) -> Generator[Request | Stages, list, None]:
+        """The whole fit. When it needs a scan or exact AUCs, it yields that and is sent them."""
+        params = self.params
         (label_sums,) = yield [], [measures.LabelSums()]
         if label_sums is None or not label_sums[0]:
+            self.trees = [constant_tree(0.0)] * min((params.patience or 0) + 1, params.max_rounds)
+            self.curve.extend(np.full((len(self.trees), 2), np.nan))
             return
         self._start_from(*label_sums)
-        n_bins, n_roots = self.missing_code + 1, self.params.pooling.roots_per_feature
-        unscored = []
-        while self.n_features and len(self.trees) < self.params.max_rounds:
-            draws = self._draw_rows_and_features()
-            features = np.flatnonzero(draws.any(axis=0))
-            at_root = SplitSearch(self.params, n_bins, np.zeros(1, int), features, n_roots)
-            root_splits, *scores = yield [constant_tree(0.0)], [at_root, *unscored]
-            if not self._record(*scores):
-                return
-            pool = yield from grow_pool(root_splits, draws, self.params, n_bins)
-            if not pool:
+        pool, unscored = None, []
+        while len(self.trees) < params.max_rounds:
+            if pool is None:
+                pool = yield from self._grow(unscored)
+                if self.curve.has_stopped:
+                    return
+                unscored = []
+            taken = yield from self._scan(unscored, self._taking(pool))
+            if self.curve.has_stopped:
                 return
-            (leaf_sums,) = yield pool, [measures.LeafSums()]
-            unscored = [self._take_rounds(pool, leaf_sums[0], leaf_sums[1:])]
+            pool, unscored = self._add_rounds(pool, *taken)
+        yield from self._scan(unscored)
+
+    def _scan(
+        self, unscored: list[measures.Measure], measure: measures.Measure | None = None
+    ) -> Generator[Request | Stages, list, Any]:
+        """Take a measure, and with it score the last rounds; if they seem the end, make sure."""
+        wanted = [*unscored, measure] if measure else unscored
+        results = (yield [constant_tree(0.0)], wanted) if wanted else []
         if unscored:
-            self._record(*(yield [], unscored))
+            self.curve.extend(results[0])
+            while self._is_over() and len(rounds := self.curve.undecided()):
+                stages = Stages.of(self.trees, rounds, self.missing_code, *self.request[1:])
+                self.curve.bounds[rounds] = (yield stages)[:, None]
+        return results[-1] if measure else None
+
+    def _is_over(self) -> bool:
+        return len(self.trees) == self.params.max_rounds or self.curve.has_stopped
 
     def _start_from(self, count: float, total: float, squares: float, n_unusable: float) -> None:
         """Begin with the best constant margin."""
@@ -126,77 +155,84 @@ class _Fit:
             self.start = float(on_grid(total / count, self.grid))
         self.n_rows, self.recent = int(count), [constant_tree(self.start)]
 
-    def _draw_rows_and_features(self) -> np.ndarray:
-        """Draw a new bag of rows if one is due, and mark the features each next tree may use."""
+    def _draw_features(self) -> np.ndarray:
+        """Mark the features that each tree of the next pool may use."""
         params = self.params
-        if (bag_no := len(self.trees) // params.bagging_freq) != self.bag_no:
-            self.bag_no = bag_no
-            self.bag_key = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
         size = max(1, round(params.feature_fraction * self.n_features))
         n_trees = min(params.pooling.size, params.max_rounds - len(self.trees))
         marks = np.arange(self.n_features) < size
         return self.random.permuted(np.tile(marks, (n_trees, 1)), axis=1)
 
-    def _record(self, scores: Sequence[float] = ()) -> bool:
-        """Take in held-out scores until patience runs out; say whether any is left."""
-        sign = 1 if self.is_binary else -1
-        for score in scores:
-            self.scores.append(float(score))
-            if not self.best_round or sign * score > sign * self.scores[self.best_round - 1]:
-                self.best_round = len(self.scores)
-            if len(self.scores) - self.best_round >= self.params.patience:
-                return False
-        return True
-
-    def _take_rounds(
-        self, pool: Sequence[Tree], gradient: np.ndarray, shared: np.ndarray
-    ) -> measures.HeldOutScores:
-        """Boost with the pool's trees, given their leaves' gradients and shared hessians."""
-        params, forest = self.params, Forest(pool, self.missing_code)
-        owner, hessian = forest.tree_no[forest.leaves], shared.diagonal()
-        root_hessian = np.bincount(owner, hessian)
-        moved, added, history, least_gain = np.zeros(len(owner)), [], [], None
-        limit = np.clip(len(self.trees) // 2, *_ROUNDS_PER_POOL)
-        while len(added) < min(limit, params.max_rounds - len(self.trees)):
-            gain = np.bincount(owner, params.leaf_score(gradient, hessian))
-            gain -= params.leaf_score(np.bincount(owner, gradient), root_hessian)
-            if self.is_binary:
-                gain[owner[abs(moved) > _TRUSTED_STEP]] = 0
-            if least_gain is None:
-                least_gain = max(params.pooling.freshness * gain.max(), params.min_gain_to_split)
-            elif gain.max() <= least_gain:
-                break
-            on_offer = gain * (self.random.random(len(pool)) < params.feature_fraction)
-            best = (on_offer if on_offer.max() > params.min_gain_to_split else gain).argmax()
-            step = params.learning_rate * params.leaf_step(gradient, hessian) * (owner == best)
-            step = on_grid(step, self.grid)
-            gradient, moved = gradient + shared @ step, moved + step
-            added.append(_with_leaves(pool[best], step[owner == best]))
-            history.append(moved)
-
+    def _coming_bags(self, n_rounds: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the next rounds' bags of rows, and which of those each round has."""
+        bag_nos = (len(self.trees) + np.arange(n_rounds)) // self.params.bagging_freq
+        bag_nos = bag_nos * (self.params.bagging_fraction < 1)
+        bag_nos = bag_nos[bag_nos < bag_nos[0] + _BAGS_PER_POOL]
+        more = self.random.integers(0, 2**64, max(bag_nos[-1] + 1 - len(self.bag_keys), 0), np.uint64)
+        self.bag_keys = np.append(self.bag_keys, more | np.uint64(1))
+        return self.bag_keys[bag_nos[0] : bag_nos[-1] + 1], bag_nos - bag_nos[0]
+
+    def _grow(self, unscored: list[measures.Measure]) -> Generator[Request | Stages, list, _Pool]:
+        """A new pool. Without a split, its rounds and the rest of their bag's add nothing."""
+        params, n_taken, n_bins = self.params, len(self.trees), self.missing_code + 1
+        draws, trees = self._draw_features(), []
+        bag_keys, features = np.take(*self._coming_bags(len(draws))), np.flatnonzero(draws.any(0))
+        at_root = SplitSearch(
+            params, n_bins, np.zeros(1, int), features, bag_keys[0], params.pooling.roots_per_feature
+        )
+        root_splits = yield from self._scan(unscored, at_root if len(features) else None)
+        if len(features) and not self.curve.has_stopped:
+            trees = yield from grow_pool(root_splits, draws, bag_keys, params, n_bins)
+        if trees:
+            return _Pool(trees, n_taken + int(np.clip(n_taken // 2, *_ROUNDS_PER_POOL)))
+        idle = max(params.pooling.size, params.bagging_freq - n_taken % params.bagging_freq)
+        return _Pool([constant_tree(0.0)], n_taken + idle)
+
+    def _taking(self, pool: _Pool) -> TakeRounds:
+        bags = self._coming_bags(min(pool.last_round, self.params.max_rounds) - len(self.trees))
+        forest, seed = Forest(pool.trees, self.missing_code), self.random.integers(2**63)
+        return TakeRounds(self.params, forest, *bags, pool.least_gain, self.grid, seed)
+
+    def _add_rounds(
+        self, pool: _Pool, added: list[Tree], moved: np.ndarray, least_gain: float | None
+    ) -> tuple[_Pool | None, list[measures.Measure]]:
+        """Take in what `TakeRounds` found; give the pool if it lasts, and what scores the rounds."""
+        forest = Forest(pool.trees, self.missing_code)
+        owner, total = forest.tree_no[forest.leaves], moved[-1]
+        used = [_with_leaves(pool.trees[no], total[owner == no]) for no in np.unique(owner[total != 0])]
         self.trees += added
-        self.recent = merge_alike(self.recent + added)
+        self.recent = merge_alike(self.recent + used)
+        lasts = least_gain is not None and len(self.trees) < pool.last_round
         scores = measures.HeldOutAuc if self.is_binary else measures.HeldOutError
-        return scores(forest, moved - np.array(history), self.start)
+        unscored = [scores(forest, total - moved, self.start)] if self.params.patience else []
+        return pool._replace(least_gain=least_gain) if lasts else None, unscored
 
 
 def boost(blocks: DataFrame, cuts: np.ndarray, requests: Sequence[FitRequest]) -> list[FitResult]:
-    """Fit all requested models on the blocks that `encode_blocks` made with `cuts`."""
+    """Fit all requested models on the blocks that `encode_blocks` made with `cuts`.
+
+    Fits that ask for exact AUCs wait until no other needs a scan, so that one sort serves them all.
+    """
     blocks = blocks.select(*Block._fields)
     fits = [_Fit(fit_no, request, cuts) for fit_no, request in enumerate(requests)]
     waiting = {fit: next(fit.requests) for fit in fits}
     with ExitStack() as copy_in_use:
         while waiting:
-            deep_nodes = sum(len(tree) for fit in waiting for tree in fit.recent if len(tree) > 3)
-            if deep_nodes > _MAX_RECENT_NODES * len(waiting):
+            served = [fit for fit, wish in waiting.items() if not isinstance(wish, Stages)]
+            deep_nodes = sum(len(tree) for fit in served for tree in fit.recent if len(tree) > 3)
+            if deep_nodes > _MAX_RECENT_NODES * len(served):
                 updated = _store_margins(blocks, fits)
                 copy_in_use.close()
                 blocks = copy_in_use.enter_context(updated)
-            work = [(fit.state(pool), wanted) for fit, (pool, wanted) in waiting.items()]
-            served, waiting = waiting, {}
-            for fit, results in zip(served, measures.scan(blocks, work)):
+            if served:
+                wishes = zip(served, map(waiting.get, served))
+                answers = measures.scan(blocks, [(fit.state(pool), own) for fit, (pool, own) in wishes])
+            else:
+                served, answers = list(waiting), exact_aucs(blocks, list(waiting.values()))
+            for fit, answer in zip(served, answers):
+                del waiting[fit]
                 with suppress(StopIteration):
-                    waiting[fit] = fit.requests.send(results)
+                    waiting[fit] = fit.requests.send(answer)
             logger.debug("boosting rounds per fit: %s", [len(fit.trees) for fit in fits])
     return [fit.result() for fit in fits]
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import Batches, as_arrays
@@ -18,15 +18,16 @@ from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID, LABEL, PREDICTION
 from foldsmith.models.blocks import Block, encode_blocks, missing_code, read_blocks
 from foldsmith.models.boosting import FitRequest, FitResult, boost
+from foldsmith.models.curves import Stages, exact_aucs, mean_squared_errors
 from foldsmith.models.importance import split_importance
 from foldsmith.models.params import BINARY, BoostParams
 from foldsmith.models.scoring import ensemble_predict
 from foldsmith.models.store import FoldModel, node_table
 from foldsmith.models.trees import Forest, is_split, merge_alike, probability
-from foldsmith.operators.draws import draw_cuts
 from foldsmith.operators.folds import with_folds
 from foldsmith.operators.metrics import column_aucs, mse
-from foldsmith.session import concurrently
+from foldsmith.operators.quantiles import values_at_ranks
+from foldsmith.session import concurrently, local_table
 from foldsmith.storage import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
@@ -59,7 +60,10 @@ class Run:
 
     `oof` has, per row and `repeat_no`: the label, the `fold`, the `prediction` of the model that
     held the row out, and the `train_prediction` of the last fold model that trained on it.
-    `held_out_scores` has each model's score at every boosting round, up to where it stopped.
+    `held_out_scores` has each model's score at every boosting round, up to where it stopped; an AUC
+    far from the best is a close estimate. A traced run also has `curves`: per `repeat_no`, `fold`
+    and `round_no`, the exact `train_metric` and `valid_metric`, AUC or root mean squared error,
+    and whether the round `is_best`.
     """
 
     params: BoostParams
@@ -68,6 +72,7 @@ class Run:
     oof: DataFrame
     scores: list[RunScore]
     held_out_scores: list[list[float]]
+    curves: DataFrame | None = None
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Per row and `repeat_no`, the mean `prediction` of that repeat's fold models."""
@@ -97,9 +102,10 @@ class CrossValidator:
         dealt, self._cuts = concurrently(
             train.sparkSession,
             lambda: with_folds(rows, plan.n_folds, plan.repeats, plan.stratum, plan.seed),
-            lambda: draw_cuts(rows, F.col("values"), len(features), max_bin - 1, rows.count()),
+            lambda: _bin_cuts(rows, len(features), max_bin),
         )
-        self._blocks = ScratchTable(encode_blocks(dealt, self._cuts, label, plan.pinned))
+        dealt = dealt.withColumn("labels", F.array(label))
+        self._blocks = ScratchTable(encode_blocks(dealt, self._cuts, plan.pinned))
 
     def __enter__(self) -> CrossValidator:
         return self
@@ -107,7 +113,9 @@ class CrossValidator:
     def __exit__(self, *_: object) -> None:
         self._blocks.drop()
 
-    def run(self, candidates: Sequence[BoostParams], model_name: str = "boosted") -> list[Run]:
+    def run(
+        self, candidates: Sequence[BoostParams], model_name: str = "boosted", trace: bool = False
+    ) -> list[Run]:
         """Cross-validate parameter sets with one objective; all their fits share every scan."""
         if len({params.objective for params in candidates}) != 1:
             raise ValueError("give one or more parameter sets with the same objective")
@@ -127,23 +135,36 @@ class CrossValidator:
                 Run(
                     candidates[number],
                     self.features,
-                    [self._fold_model(model_name, request, result) for request, result in own],
+                    [_fold_model(model_name, self.features, self._cuts, *fit) for fit in own],
                     self._out_of_fold(scored, first_deal),
                     scores,
                     [result.held_out_scores for _, result in own],
+                    self._trace(own) if trace else None,
                 )
             )
         return runs
 
-    def _fold_model(self, name: str, request: FitRequest, result: FitResult) -> FoldModel:
-        forest = Forest(result.trees)
-        nodes = forest.nodes.copy()
-        splits = nodes[is_split(nodes)]
-        thresholds = self._cuts[splits["feature"], splits["threshold"].astype(int)]
-        nodes["threshold"][is_split(nodes)] = thresholds
-        params, repeat_no, fold = request
-        trees = np.split(nodes, forest.roots[1:])
-        return FoldModel(name, repeat_no, fold, self.features, trees, params.objective)
+    def _trace(self, fits: Sequence[tuple[FitRequest, FitResult]]) -> DataFrame:
+        asked = []
+        for request, result in fits:
+            rounds = np.arange(len(result.all_trees))
+            stages = Stages.of(result.all_trees, rounds, missing_code(self._cuts), *request[1:])
+            asked += [stages._replace(trained=True), stages]
+        if fits[0][0].params.objective == BINARY:
+            metrics = exact_aucs(self._blocks.rows, asked)
+        else:
+            metrics = map(np.sqrt, mean_squared_errors(self._blocks.rows, asked))
+        metrics = [np.where(np.isnan(metric), None, metric) for metric in metrics]
+        return local_table(
+            self._blocks.rows.sparkSession,
+            [
+                (*request[1:], round_no, train, valid, round_no == result.best_round)
+                for (request, result), both in zip(fits, batched(metrics, 2))
+                for round_no, (train, valid) in enumerate(zip(*both), 1)
+            ],
+            "repeat_no int, fold int, round_no int, train_metric double, valid_metric double,"
+            " is_best boolean",
+        )
 
     def _score_rows(
         self, requests: Sequence[FitRequest], results: Sequence[FitResult]
@@ -161,7 +182,7 @@ class CrossValidator:
                     yield pa.record_batch(
                         {
                             ID: ids.values,
-                            label: block.label,
+                            label: block.labels[0],
                             "folds": as_arrays(block.folds.T),
                             "scores": as_arrays(probability(margins) if is_binary else margins),
                         }
@@ -199,15 +220,51 @@ def cross_validate(
     plan: FoldPlan = FoldPlan(),
     label: str = LABEL,
     model_name: str = "boosted",
+    trace: bool = False,
 ) -> Run:
     """Cross-validate one parameter set; each fold model is cut off at its best held-out round."""
     with CrossValidator(train, features, plan, label, params.max_bin) as validator:
-        return validator.run([params], model_name)[0]
+        return validator.run([params], model_name, trace)[0]
+
+
+def fit_each_label(
+    train: DataFrame, features: Sequence[str], params: BoostParams, labels: Column, n_labels: int
+) -> list[FoldModel]:
+    """A model of all rows and all `max_rounds` for each of an array of labels, by `repeat_no`."""
+    no_folds = F.array_repeat(F.lit(-1), n_labels)
+    rows = train.select(ID, feature_array(features), labels, no_folds)
+    rows = rows.toDF(ID, "values", "labels", "folds")
+    cuts = _bin_cuts(rows, len(features), params.max_bin)
+    requests = [FitRequest(replace(params, patience=None), number, 0) for number in range(n_labels)]
+    with ScratchTable(encode_blocks(rows, cuts)) as blocks:
+        results = boost(blocks, cuts, requests)
+    return [_fold_model("relabelled", features, cuts, *fit) for fit in zip(requests, results)]
+
+
+def _bin_cuts(rows: DataFrame, n_features: int, max_bin: int) -> np.ndarray:
+    """For each feature, its values at even steps of rank over all rows; the last is its greatest."""
+    steps = np.arange(1, max_bin)
+    values = F.col("values")
+    _, cuts = values_at_ranks(rows, values, n_features, lambda n: (steps * n - 1) // len(steps))
+    return np.nan_to_num(cuts)
+
+
+def _fold_model(
+    name: str, features: Sequence[str], cuts: np.ndarray, request: FitRequest, result: FitResult
+) -> FoldModel:
+    """A fit's trees with feature values as thresholds, in place of bin numbers."""
+    forest = Forest(result.trees)
+    nodes = forest.nodes.copy()
+    splits = nodes[is_split(nodes)]
+    nodes["threshold"][is_split(nodes)] = cuts[splits["feature"], splits["threshold"].astype(int)]
+    params, repeat_no, fold = request
+    trees = np.split(nodes, forest.roots[1:])
+    return FoldModel(name, repeat_no, fold, list(features), trees, params.objective)
 
 
 def _held_out_and_trained(block: Block, deal: Sequence[tuple[FitRequest, Forest]]) -> np.ndarray:
     """Each row's margin from the model that held it out, and from the last that trained on it."""
-    margins = np.zeros((2, len(block.label)))
+    margins = np.zeros((2, len(block.lot)))
     for (_, repeat_no, fold), forest in deal:
         roles = [block.held_out(repeat_no, fold), block.trains(repeat_no, fold)]
         np.copyto(margins, forest.margins(block.codes), where=roles)

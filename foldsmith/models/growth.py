@@ -1,7 +1,7 @@
 """Growing a pool of trees from the same gradients, at one scan per level.
 
-The trees of a pool start from different splits. Below the root, each spends its leaves on the
-splits with the highest gain, wherever in the tree they are.
+The trees of a pool start from different splits. Below the root, each sees the bag of rows of one
+of the coming rounds, and spends its leaves on the splits with the highest gain, wherever they are.
 """
 
 from __future__ import annotations
@@ -9,10 +9,9 @@ from __future__ import annotations
 import heapq
 from collections.abc import Generator, Iterable
 from dataclasses import dataclass, field
-from itertools import batched, chain
+from itertools import batched, chain, cycle
 
 import numpy as np
-import pandas as pd
 
 from foldsmith.models.measures import Measure
 from foldsmith.models.params import BoostParams
@@ -79,7 +78,11 @@ class _Sapling:
 
 
 def grow_pool(
-    root_splits: np.ndarray, draws: np.ndarray, params: BoostParams, n_bins: int
+    root_splits: np.ndarray,
+    draws: np.ndarray,
+    bag_keys: np.ndarray,
+    params: BoostParams,
+    n_bins: int,
 ) -> Generator[Request, list[np.ndarray], list[Tree]]:
     """Grow up to one tree, without leaf values yet, on the features marked in each row of `draws`.
 
@@ -90,8 +93,8 @@ def grow_pool(
         trees = [sapling.tree for sapling in pool]
         roots = np.cumsum([0, *map(len, trees)])
         searches = [
-            SplitSearch(params, n_bins, root + np.array(nodes), sapling.features)
-            for sapling, root in zip(pool, roots)
+            SplitSearch(params, n_bins, root + np.array(nodes), sapling.features, bag_key)
+            for sapling, root, bag_key in zip(pool, roots, cycle(bag_keys))
             for nodes in batched(
                 sapling.unsearched, 1 + _BINS_PER_SEARCH // (len(sapling.features) * n_bins)
             )
@@ -108,10 +111,8 @@ def _plant(root_splits: np.ndarray, draws: np.ndarray, params: BoostParams) -> l
     """Start each tree from the best split on a drawn feature that no earlier tree starts from."""
     ranked = root_splits[np.argsort(-root_splits["gain"], kind="stable")]
     features, unused, pool = ranked["feature"], ranked["gain"] > 0, []
-    is_best_of_feature = ~pd.Index(features).duplicated()
-    for drawn in draws.take(features, axis=1):
-        if len(candidates := np.flatnonzero(unused & drawn)):
+    for drawn in draws:
+        if len(candidates := np.flatnonzero(unused & drawn[features])):
             unused[candidates[0]] = False
-            shortlist = features[drawn & is_best_of_feature][: params.features_below_root]
-            pool.append(_Sapling(ranked[candidates[0]], shortlist, params))
+            pool.append(_Sapling(ranked[candidates[0]], np.flatnonzero(drawn), params))
     return pool

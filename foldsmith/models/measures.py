@@ -33,7 +33,6 @@ class FitState(NamedTuple):
     fold: int
     recent: Forest
     pool: Forest
-    bag_key: np.uint64
     grid: float
 
 
@@ -43,6 +42,12 @@ class FitRows:
     def __init__(self, block: Block, state: FitState):
         self.block, self.state = block, state
         self.trains = block.trains(state.repeat_no, state.fold)
+        self.label = block.label(state.repeat_no)
+
+    def drawn(self, bag_key: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Which of the rows the bag with that key takes."""
+        lot = self.block.lot[rows].view(np.uint64) * bag_key
+        return lot <= self.state.params.bagging_fraction * 2.0**64
 
     @cached_property
     def margins(self) -> np.ndarray:
@@ -50,21 +55,15 @@ class FitRows:
         stored = self.block.margins[self.state.fit_no] if len(self.block.margins) else 0.0
         return stored + self.state.recent.margins(self.block.codes)
 
-    @cached_property
-    def in_bag(self) -> np.ndarray:
-        """Which training rows the pool's trees see."""
-        lot = self.block.lot.view(np.uint64) * self.state.bag_key
-        return self.trains & (lot <= self.state.params.bagging_fraction * 2.0**64)
-
     @cached_property
     def reached(self) -> np.ndarray:
-        """For the pool's nodes by rows: whether the row is in the bag and passes the node."""
-        return self.state.pool.reach(self.block.codes) & self.in_bag
+        """For the pool's nodes by rows: whether the row is trained on and passes the node."""
+        return self.state.pool.reach(self.block.codes) & self.trains
 
     @cached_property
     def derivatives(self) -> np.ndarray:
         """The loss's gradient and hessian at every row."""
-        label, grid = self.block.label, self.state.grid
+        label, grid = self.label, self.state.grid
         if self.state.params.objective != BINARY:
             return np.array([on_grid(self.margins - label, grid), np.ones(len(label))])
         p = probability(self.margins)
@@ -91,28 +90,15 @@ class LabelSums(Measure):
     """The training labels' count, sum and sum of squares, and how many of them are unusable."""
 
     def summarise(self, rows: FitRows) -> np.ndarray:
-        label = rows.block.label[rows.trains]
+        label = rows.label[rows.trains]
         is_binary = rows.state.params.objective == BINARY
         usable = np.isin(label, (0, 1)) if is_binary else np.isfinite(label)
         return np.array([len(label), label.sum(), np.square(label).sum(), (~usable).sum()])
 
 
-class LeafSums(Measure):
-    """A row with the gradient in each leaf of the pool, above the hessians that leaves share."""
-
-    def summarise(self, rows: FitRows) -> np.ndarray:
-        pool, in_bag = rows.state.pool, np.flatnonzero(rows.in_bag)
-        gradient, hessian = rows.derivatives
-        sums = np.zeros((1 + len(pool.leaves), len(pool.leaves)))
-        for some, reached in pool.leaves_reached(rows.block.codes, in_bag):
-            sums[0] += reached @ gradient[some]
-            sums[1:] += (reached * hessian[some]) @ reached.T
-        return sums
-
-
 @dataclass(frozen=True)
 class HeldOutScores(Measure):
-    """The held-out score after each of the boosting rounds that were last taken from a `pool`.
+    """Bounds of the held-out score after each of the rounds that were last taken from a `pool`.
 
     `to_come` has, for rounds by the pool's leaves, what the later of those rounds went on to add.
     """
@@ -126,7 +112,7 @@ class HeldOutScores(Measure):
         block, state = rows.block, rows.state
         held_out = np.flatnonzero(block.held_out(state.repeat_no, state.fold))
         for some, reached in self.pool.leaves_reached(block.codes, held_out):
-            yield block.label[some], rows.margins[some] - self.to_come @ reached
+            yield rows.label[some], rows.margins[some] - self.to_come @ reached
 
 
 class HeldOutError(HeldOutScores):
@@ -140,11 +126,11 @@ class HeldOutError(HeldOutScores):
         return sums
 
     def finish(self, total: np.ndarray) -> np.ndarray:
-        return _ratio(*total)
+        return np.column_stack([_ratio(*total)] * 2)
 
 
 class HeldOutAuc(HeldOutScores):
-    """The AUC of the finely binned margins; NaN if a class is absent."""
+    """The AUC if the pairs within a bin are all lost, and all won; NaN if a class is absent."""
 
     def summarise(self, rows: FitRows) -> np.ndarray:
         counts = np.zeros((len(self.to_come), 2, _AUC_BINS), np.int64)
@@ -158,8 +144,8 @@ class HeldOutAuc(HeldOutScores):
 
     def finish(self, total: np.ndarray) -> np.ndarray:
         negatives, positives = total.astype(float).swapaxes(0, 1)
-        won = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
-        return _ratio(won, positives.sum(axis=1) * negatives.sum(axis=1))
+        upto, n_pairs = negatives.cumsum(axis=1), positives.sum(axis=1) * negatives.sum(axis=1)
+        return _ratio((positives * [upto - negatives, upto]).sum(axis=2), n_pairs).T
 
 
 def scan(blocks: DataFrame, work: Sequence[tuple[FitState, Sequence[Measure]]]) -> list[list[Any]]:

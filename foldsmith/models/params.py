@@ -10,6 +10,9 @@ import numpy as np
 BINARY = "binary"
 REGRESSION = "regression"
 
+# In place of no L2 penalty, this gives an empty leaf a step and a score of 0.
+_TINY = 1e-30
+
 
 class Pooling(NamedTuple):
     """A pool's size, the share of its gain at which it is regrown, and its roots per feature."""
@@ -23,16 +26,13 @@ class Pooling(NamedTuple):
 class BoostParams:
     """Settings for log loss (`binary`, stopped on AUC) or squared loss (`regression`).
 
-    Each tree sees `feature_fraction` of the features and `bagging_fraction` of the rows; a new
-    pool draws the rows anew if `bagging_freq` boosting rounds have passed. A fit ends `patience`
-    rounds after its best held-out score, or at `max_rounds`.
+    Each tree sees `feature_fraction` of the features and `bagging_fraction` of the rows, which are
+    drawn anew every `bagging_freq` boosting rounds. A fit ends `patience` rounds after its best
+    held-out score, or at `max_rounds`; with a `patience` of None it keeps all its rounds.
 
     Trees are grown `pool_size` at a time, and boosting picks from that pool until its best gain
     falls below `pool_freshness` times what it was. By default both suit the trees' size. Setting
     both to 1 grows every tree afresh, as textbook boosting does, and takes many more scans.
-
-    With `features_below_root`, a tree's deeper splits choose only among that many of its features:
-    those that gain most at the root. That makes deep trees on very wide tables much cheaper.
     """
 
     objective: str = BINARY
@@ -49,10 +49,9 @@ class BoostParams:
     bagging_fraction: float = 1.0
     bagging_freq: int = 1
     max_rounds: int = 10_000
-    patience: int = 100
+    patience: int | None = 100
     pool_size: int | None = None
     pool_freshness: float | None = None
-    features_below_root: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -63,30 +62,35 @@ class BoostParams:
                 raise ValueError(f"{name} must lie in (0, 1]")
         for least, names in (
             (0, ("lambda_l1", "lambda_l2", "min_gain_to_split")),
-            (1, ("max_depth", "min_data_in_leaf", "bagging_freq", "max_rounds", "patience")),
+            (1, ("max_depth", "min_data_in_leaf", "bagging_freq", "max_rounds")),
             (2, ("num_leaves", "max_bin")),
         ):
             for name in names:
                 if getattr(self, name) < least:
                     raise ValueError(f"{name} must be at least {least}")
-        for name in ("pool_size", "pool_freshness", "features_below_root"):
+        for name in ("patience", "pool_size", "pool_freshness"):
             if getattr(self, name) is not None and getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
 
     @property
     def pooling(self) -> Pooling:
-        """Stumps share one histogram, so their pools are rich and last long; deeper trees don't."""
+        """Stumps share one histogram, so their pools are rich. Large trees are used up further."""
         leaves = min(self.num_leaves, 2**self.max_depth)
-        size, freshness, roots = (128, 0.25, 8) if leaves == 2 else (max(8, 64 // leaves), 0.35, 1)
+        if leaves == 2:
+            size, freshness, roots = 128, 0.25, 8
+        elif leaves <= 8:
+            size, freshness, roots = 64 // leaves, 0.35, 1
+        else:
+            size, freshness, roots = 8, 0.15, 1
         return Pooling(self.pool_size or size, self.pool_freshness or freshness, roots)
 
     def leaf_step(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The regularised Newton step of leaves with these sums, before the learning rate."""
-        return -self._shrink(gradient) / (hessian + self.lambda_l2)
+        return -self._shrink(gradient) / (hessian + (self.lambda_l2 or _TINY))
 
     def leaf_score(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Twice the loss that `leaf_step` saves. A tree's gain is its leaves' less its root's."""
-        return np.square(self._shrink(gradient)) / (hessian + self.lambda_l2)
+        return np.square(self._shrink(gradient)) / (hessian + (self.lambda_l2 or _TINY))
 
     def _shrink(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - gradient.clip(-self.lambda_l1, self.lambda_l1)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 
@@ -33,12 +34,12 @@ _GRADIENT, _HESSIAN, _COUNT = range(3)
 _ROWS_PER_BIN = 12
 _PARTS_PER_MERGE = 8
 # Work is done in steps of about this many values, which stay in the processor's cache.
-_VALUES_PER_STEP = 1 << 14
+_VALUES_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
 class SplitSearch(Measure):
-    """The best split of each of `nodes`, which are leaves of one tree of the pool.
+    """The best split of each of `nodes`, which are leaves of one tree of the pool, on one bag.
 
     With `per_feature`, it is instead that many splits of a single node on each of `features`: the
     best in each of as many equal stretches of the feature's bins.
@@ -48,93 +49,114 @@ class SplitSearch(Measure):
     n_bins: int
     nodes: np.ndarray
     features: np.ndarray
+    bag_key: np.uint64
     per_feature: int = 0
 
     def summarise(self, rows: FitRows) -> Summary:
-        reached = rows.reached[self.nodes]
+        reached = rows.reached[self.nodes] & rows.drawn(self.bag_key)
         node_no, places = np.divmod(np.flatnonzero(reached), reached.shape[1])
         codes = rows.block.codes[self.features].take(places, axis=1)
-        part = codes, rows.derivatives.take(places, axis=1), node_no.astype(np.int32)
-        is_sparse = len(places) < _ROWS_PER_BIN * self.n_bins * len(self.nodes)
-        return part if is_sparse else self._histogram([part])
+        return self._smaller_form((codes, rows.derivatives.take(places, axis=1), node_no))
 
-    def merge(self, parts: Iterator[Summary]) -> np.ndarray:
-        total = None
+    def merge(self, parts: Iterator[Summary]) -> Summary:
+        merged = []
         for some in batched(parts, _PARTS_PER_MERGE):
-            summed = [part for part in some if not isinstance(part, tuple)]
-            if len(summed) < len(some):
-                summed.append(self._histogram([part for part in some if isinstance(part, tuple)]))
-            for histogram in summed:
-                total = histogram if total is None else np.add(total, histogram, out=total)
-        return total
-
-    def finish(self, total: np.ndarray) -> np.ndarray:
-        step = max(1, _VALUES_PER_STEP // self.n_bins)
-        pieces = np.split(total, range(step, total.shape[1], step), axis=1)
-        found = [_best_splits(piece, self.params, self.per_feature or 1) for piece in pieces]
+            rows = [part for part in (*merged, *some) if isinstance(part, tuple)]
+            merged = [part for part in (*merged, *some) if not isinstance(part, tuple)]
+            if rows:
+                joined = tuple(map(np.hstack, zip(*rows)))
+                merged.append(self._smaller_form(joined, force_histogram=bool(merged)))
+            merged = [reduce(np.add, merged)]
+        return merged[0]
+
+    def finish(self, total: Summary) -> np.ndarray:
+        n_stretches = self.per_feature or 1
+        found = [_best_splits(piece, self.params, n_stretches) for piece in self._histograms(total)]
         splits = np.concatenate(found).reshape(len(self.features), -1)
         splits["feature"] = self.features[:, None]
         if self.per_feature:
             return splits.ravel()
         return splits[splits["gain"].argmax(axis=0), np.arange(len(self.nodes))]
 
-    def _histogram(self, parts: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
-        """Gradient, hessian and count by bin, for each feature's nodes in turn."""
-        codes, derivatives, node_no = map(np.hstack, zip(*parts))
+    def _smaller_form(self, rows: tuple[np.ndarray, ...], force_histogram: bool = False) -> Summary:
+        if len(rows[-1]) < _ROWS_PER_BIN * self.n_bins * len(self.nodes) and not force_histogram:
+            return rows
+        return np.concatenate(list(self._histograms(rows)), axis=1, dtype=float)
+
+    def _histograms(self, summary: Summary) -> Iterator[Sequence[np.ndarray]]:
+        """A few features at a time: gradient, hessian and count by bin, for their nodes in turn."""
+        if not isinstance(summary, tuple):
+            step = max(1, _VALUES_PER_STEP // self.n_bins)
+            yield from np.split(summary, range(step, summary.shape[1], step), axis=1)
+            return
+        codes, derivatives, node_no = summary
         size = len(self.nodes) * self.n_bins
         step = min(len(codes), max(1, _VALUES_PER_STEP // max(len(node_no), size)))
         offsets = np.arange(step)[:, None] * size + node_no * self.n_bins
         gradient, hessian = np.tile(derivatives, step)
-        sums = np.empty((3, len(codes) * size))
         for start in range(0, len(codes), step):
             some = codes[start : start + step]
-            slots = (some + offsets[: len(some)]).ravel()
-            own = sums[:, start * size : (start + len(some)) * size]
-            own[_GRADIENT] = np.bincount(slots, gradient[: len(slots)], own.shape[1])
-            own[_HESSIAN:] = np.bincount(slots, minlength=own.shape[1])
+            slots, n_slots = (some + offsets[: len(some)]).ravel(), len(some) * size
+            sums = [np.bincount(slots, minlength=n_slots)] * 3
+            sums[_GRADIENT] = np.bincount(slots, gradient[: len(slots)], n_slots)
             if self.params.objective == BINARY:
-                own[_HESSIAN] = np.bincount(slots, hessian[: len(slots)], own.shape[1])
-        return sums.reshape(3, -1, self.n_bins)
+                sums[_HESSIAN] = np.bincount(slots, hessian[: len(slots)], n_slots)
+            yield [flat.reshape(-1, self.n_bins) for flat in sums]
 
 
-def _best_splits(histograms: np.ndarray, params: BoostParams, n_stretches: int) -> np.ndarray:
-    """The best split by histogram and stretch, with missing values on the side that gains more."""
-    n_cuts = histograms.shape[2] - 2
+def _best_splits(sums: Sequence[np.ndarray], params: BoostParams, n_stretches: int) -> np.ndarray:
+    """The best split by histogram and stretch, with missing values on the side that gains more.
+
+    Only the cuts just above a filled bin are tried, as most of a small node's bins are empty.
+    """
+    n_histograms, n_bins = sums[_COUNT].shape
     # Blocks are binned once, for the finest fit; a coarser one uses evenly spaced cuts of those.
-    usable = min(params.max_bin - 1, n_cuts)
-    cuts = np.arange(1, usable + 1) * n_cuts // usable - 1
-    upto = histograms.cumsum(axis=2)
-    left, total, missing = upto.take(cuts, axis=2), upto[:, :, -1:], histograms[:, :, -1:]
-
-    splits = _best_cuts(left, total, params, n_stretches)
-    has_gaps = missing[_COUNT] > 0
-    # Where training saw no missing value, later ones follow the majority.
-    splits["missing_left"] = ~has_gaps & (splits["n_left"] >= splits["n_right"])
-    if has_gaps.any():
-        other_way = _best_cuts(np.add(left, missing, out=left), total, params, n_stretches)
-        other_way["missing_left"] = True
-        np.copyto(splits, other_way, where=other_way["gain"] > splits["gain"])
-    splits["cut"] = cuts[splits["cut"]]
+    n_cuts = min(params.max_bin - 1, n_bins - 2)
+    cuts = np.arange(1, n_cuts + 1) * (n_bins - 2) // n_cuts - 1
+    filled = np.flatnonzero(sums[_COUNT] > 0)
+    firsts = filled.searchsorted(np.arange(n_histograms + 1) * n_bins)
+    owner = np.repeat(np.arange(n_histograms), np.diff(firsts))
+    cut_no = cuts.searchsorted(np.arange(n_bins))[filled - owner * n_bins]
+    upto = np.zeros((3, len(filled) + 1))
+    for running, own in zip(upto, sums):
+        np.cumsum(own.take(filled), out=running[1:])
+    before, total = upto[:, firsts[:-1]], np.diff(upto[:, firsts])
+    missing = np.array([own[:, -1] for own in sums])
+    has_gaps, unsplit = missing[_COUNT] > 0, params.leaf_score(*total[:_COUNT])
+    is_cut = cut_no < n_cuts
+    is_cut[:-1] &= (cut_no[1:] != cut_no[:-1]) | (owner[1:] != owner[:-1])
+
+    splits = np.zeros(n_histograms * n_stretches, SPLIT)
+    for missing_left, base in ((False, before), (True, before - missing)):
+        # Counts only rise, so the cuts that leave both sides enough rows lie in one run.
+        low = upto[_COUNT, 1:].searchsorted(base[_COUNT] + params.min_data_in_leaf)
+        most = base[_COUNT] + total[_COUNT] - params.min_data_in_leaf
+        low, high = np.maximum(low, firsts[:-1]), upto[_COUNT, 1:].searchsorted(most, "right")
+        n_tried = np.maximum(high - low, 0) * (has_gaps if missing_left else 1)
+        tried = np.repeat(high - n_tried.cumsum(), n_tried) + np.arange(n_tried.sum())
+        tried = tried[is_cut[tried]]
+        own = owner[tried]
+        left = upto[:_COUNT].take(tried + 1, axis=1) - base[:_COUNT].take(own, axis=1)
+        right = total[:_COUNT].take(own, axis=1) - left
+        score = params.leaf_score(*left) + params.leaf_score(*right)
+        score[np.minimum(left[_HESSIAN], right[_HESSIAN]) < params.min_sum_hessian_in_leaf] = 0
+        group = own if n_stretches == 1 else own * n_stretches + cut_no[tried] * n_stretches // n_cuts
+        best = _first_maxima(score, group)
+        gain = score[best] - unsplit[own[best]]
+        wins = gain > np.maximum(splits["gain"][group[best]], params.min_gain_to_split)
+        group, tried, own = (values[best[wins]] for values in (group, tried, own))
+        n_left = upto[_COUNT, tried + 1] - base[_COUNT, own]
+        n_right = total[_COUNT, own] - n_left
+        splits["gain"][group], splits["cut"][group] = gain[wins], cuts[cut_no[tried]]
+        splits["n_left"][group], splits["n_right"][group] = n_left, n_right
+        # Where training saw no missing value, later ones follow the majority.
+        splits["missing_left"][group] = missing_left | ~has_gaps[own] & (n_left >= n_right)
     return splits
 
 
-def _best_cuts(
-    left: np.ndarray, total: np.ndarray, params: BoostParams, n_stretches: int
-) -> np.ndarray:
-    """The best among the cuts that leave both sides large enough, from the sums left of each."""
-    sides = left, total - left
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = [params.leaf_score(sums[_GRADIENT], sums[_HESSIAN]) for sums in (*sides, total)]
-        gain = scores[0] + scores[1] - scores[2]
-    allowed = gain > params.min_gain_to_split
-    for sums in sides:
-        allowed &= sums[_COUNT] >= params.min_data_in_leaf
-        allowed &= sums[_HESSIAN] >= params.min_sum_hessian_in_leaf
-    gain = np.where(allowed, gain, 0.0)
-    ends = sorted({gain.shape[1] * stretch // n_stretches for stretch in range(n_stretches + 1)})
-    cut = np.transpose([start + gain[:, start:end].argmax(axis=1) for start, end in pairwise(ends)])
-    best = np.arange(len(gain))[:, None], cut
-    splits = np.zeros(cut.shape, SPLIT)
-    splits["gain"], splits["cut"] = gain[best], cut
-    splits["n_left"], splits["n_right"] = (sums[_COUNT][best] for sums in sides)
-    return splits
+def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value in each run of equal `groups`."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    greatest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    places = np.flatnonzero(values == greatest)
+    return places[places.searchsorted(starts)]

@@ -120,6 +120,14 @@ class Forest:
             reached[left], reached[right] = went_left, arrived ^ went_left
         return reached
 
+    def sum_up(self, by_leaf: np.ndarray) -> np.ndarray:
+        """From sums with a column per leaf to the same with a column per node."""
+        by_node = np.zeros((len(self.nodes), len(by_leaf)))
+        by_node[self.leaves] = by_leaf.T
+        for level, left, right in reversed(self.levels):
+            by_node[level] = by_node[left] + by_node[right]
+        return by_node.T
+
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """Each row's sum of the leaves that it reaches."""
         if self.missing_code is not None and len(self.levels) == 1:

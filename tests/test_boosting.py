@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from foldsmith.layout import ID, LABEL
 from foldsmith.models import boosting, measures
-from foldsmith.models.crossval import CrossValidator, FoldPlan, cross_validate
+from foldsmith.models.crossval import CrossValidator, FoldPlan, cross_validate, fit_each_label
+from foldsmith.models.curves import Curve
 from foldsmith.models.params import BINARY, REGRESSION, BoostParams
 from foldsmith.models.scoring import margin
 from foldsmith.models.stopping import best_iteration, cut_at_best
@@ -43,36 +48,52 @@ def sigmoid(margins):
     return 1 / (1 + np.exp(-margins))
 
 
-def boost_exhaustively(x, y, params, n_rounds):
-    """The training rows' margins after textbook boosting that tries every split of every leaf."""
-    is_binary = params.objective == BINARY
-    margins = np.full(len(y), np.log(y.mean() / (1 - y.mean())) if is_binary else y.mean())
-    ways = [
-        (values <= threshold) | (np.isnan(values) & missing_left)
-        for values in x.T
-        for threshold in set(values[np.isfinite(values)])
-        for missing_left in (False, True)
-    ]
-
-    def shrunk(rows):
-        return np.sign(gradient @ rows) * max(abs(gradient @ rows) - params.lambda_l1, 0)
-
-    def score(rows):
-        allowed = rows.sum() >= params.min_data_in_leaf
-        return shrunk(rows) ** 2 / (hessian @ rows + params.lambda_l2) if allowed else -np.inf
-
-    for _ in range(n_rounds):
-        fitted = sigmoid(margins) if is_binary else margins
-        gradient, hessian = fitted - y, fitted * (1 - fitted) if is_binary else np.ones(len(y))
-        leaves = [np.ones(len(y), bool)]
+def boost_exhaustively(x, y, trains, params):
+    """All rows' margins after each round of textbook boosting that tries every split of every leaf."""
+    is_binary, mean = params.objective == BINARY, y[trains].mean()
+    margins = np.full(len(y), np.log(mean / (1 - mean)) if is_binary else mean)
+    ways = np.array(
+        [
+            (values <= threshold) | (np.isnan(values) & missing_left)
+            for values in x.T
+            for missing_left in (False, True)
+            for threshold in np.unique(values[trains & np.isfinite(values)])
+        ],
+        float,
+    )
+
+    def shrunk(gradient):
+        return np.sign(gradient) * np.maximum(abs(gradient) - params.lambda_l1, 0)
+
+    def score(gradient, hessian, n):
+        allowed = n >= params.min_data_in_leaf
+        return np.where(allowed, shrunk(gradient) ** 2 / (hessian + params.lambda_l2), -np.inf)
+
+    def with_gains(rows):
+        left, total = (sums * rows) @ ways.T, sums @ rows
+        return rows, score(*left) + score(*(total[:, None] - left)) - score(*total)
+
+    while True:
+        fitted, ones = sigmoid(margins) if is_binary else margins, np.ones(len(y))
+        sums = np.array([fitted - y, fitted * (1 - fitted) if is_binary else ones, ones])
+        leaves = [with_gains(trains)]
         while len(leaves) < params.num_leaves:
-            options = [(n, own & way, own & ~way) for n, own in enumerate(leaves) for way in ways]
-            n, *halves = max(options, key=lambda o: score(o[1]) + score(o[2]) - score(leaves[o[0]]))
-            leaves[n : n + 1] = halves
-        for rows in leaves:
-            step = shrunk(rows) / (hessian @ rows + params.lambda_l2)
-            margins[rows] -= params.learning_rate * step
-    return margins
+            rows, gains = leaves.pop(np.argmax([gains.max() for _, gains in leaves]))
+            leaves += [with_gains(rows & (ways[gains.argmax()] == side)) for side in (0, 1)]
+        for rows, _ in leaves:
+            gradient, hessian, _ = sums @ rows
+            margins[rows] -= params.learning_rate * shrunk(gradient) / (hessian + params.lambda_l2)
+        yield margins.copy()
+
+
+def best_and_stop(scores, patience):
+    """The best round and the last one, from 1, when higher scores are better."""
+    best = 0
+    for number, score in enumerate(scores):
+        best = number if score > scores[best] else best
+        if number - best >= patience:
+            break
+    return best + 1, number + 1
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +103,7 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def run(table):
-    return cross_validate(table, FEATURES, SMALL_TREES, PLAN)
+    return cross_validate(table, FEATURES, SMALL_TREES, PLAN, trace=True)
 
 
 @pytest.mark.parametrize(("objective", "num_leaves"), [(BINARY, 2), (REGRESSION, 4)])
@@ -91,9 +112,44 @@ def test_pools_of_one_tree_are_textbook_boosting(table, objective, num_leaves):
     params = replace(SMALL_TREES, objective=objective, num_leaves=num_leaves, max_rounds=3, **whole)
     fitted = cross_validate(table, FEATURES, params, FoldPlan(2))
     trains, model = by_id(fitted.oof).fold.to_numpy() != 0, fitted.models[0]
-    expected = boost_exhaustively(X[trains], Y[trains], params, len(model.trees))
+    *_, expected = islice(boost_exhaustively(X, Y, trains, params), len(model.trees))
     assert len(model.trees) > 1
-    np.testing.assert_allclose(walk_trees(model, X[trains]), expected, atol=1e-6)
+    np.testing.assert_allclose(walk_trees(model, X[trains]), expected[trains], atol=1e-6)
+
+
+@pytest.mark.parametrize(("objective", "num_leaves"), [(BINARY, 2), (BINARY, 4), (REGRESSION, 10)])
+def test_default_pools_stop_within_a_hundredth_of_textbook_auc(spark, objective, num_leaves):
+    random = np.random.default_rng(1)
+    x = random.normal(size=(4000, 6)).round(1)
+    signal = x[:, 0] + np.sin(2 * x[:, 3]) + x[:, 1] * x[:, 2] + 0.3 * x[:, 4]
+    y = (signal + random.normal(0, 0.8, len(x)) > 0.8).astype(np.int32)
+    params = BoostParams(objective, num_leaves=num_leaves, max_depth=9, lambda_l2=1)
+    fitted = cross_validate(wide_table(spark, x, target=y), names_of(x), params, FoldPlan(2))
+    rows = by_id(fitted.oof)
+    unseen = rows.fold.to_numpy() == 0
+    textbook = islice(boost_exhaustively(x, y, ~unseen, params), 200)
+    best = max(pairwise_auc(y[unseen], margins[unseen]) for margins in textbook)
+    assert len(fitted.held_out_scores[0]) == len(fitted.models[0].trees) + params.patience
+    assert pairwise_auc(y[unseen], rows.prediction[unseen]) > best - 0.01
+
+
+@pytest.mark.parametrize("bagging_freq", [1, 5])
+def test_rows_are_drawn_anew_as_often_as_asked(table, bagging_freq):
+    params = replace(SMALL_TREES, learning_rate=0.01, bagging_freq=bagging_freq, max_rounds=40)
+    (model,) = fit_each_label(table, FEATURES, params, F.array(LABEL), 1)
+    bag_sizes = np.reshape([tree["n_rows"][0] for tree in model.trees], (-1, bagging_freq))
+    assert (bag_sizes == bag_sizes[:, :1]).all() and np.diff(bag_sizes[:, 0]).astype(bool).mean() > 0.8
+    assert bag_sizes.mean() == pytest.approx(0.8 * len(X), rel=0.03)
+
+
+@given(st.lists(st.tuples(*[st.integers(0, 6)] * 3), min_size=1, max_size=30), st.integers(1, 6))
+def test_settling_the_undecided_rounds_finds_the_exact_stop(rounds, patience):
+    scores, below, above = np.array(rounds, float).T
+    curve = Curve(1, patience)
+    curve.extend(np.column_stack([scores - below, scores + above]))
+    while len(undecided := curve.undecided()):
+        curve.bounds[undecided] = scores[undecided, None]
+    assert (curve.best + 1, len(curve.scores)) == best_and_stop(scores, patience)
 
 
 def test_rows_are_scored_by_the_fold_that_held_them_out_and_the_last_that_trained(run):
@@ -110,12 +166,17 @@ def test_rows_are_scored_by_the_fold_that_held_them_out_and_the_last_that_traine
 
 def test_models_are_cut_at_their_best_round_and_stop_when_patience_ends(run):
     folds = by_id(run.oof).pivot(index=ID, columns="repeat_no", values="fold").to_numpy()
+    curves = run.curves.toPandas().set_index(["repeat_no", "fold", "round_no"]).sort_index()
     for model, scores in zip(run.models, run.held_out_scores):
-        held_out = folds[:, model.repeat_no] == model.fold
-        exact = pairwise_auc(Y[held_out], walk_trees(model, X[held_out]))
-        assert len(model.trees) == np.argmax(scores) + 1
+        held_out, curve = folds[:, model.repeat_no] == model.fold, curves.loc[model.repeat_no, model.fold]
+        for round_no in range(1, len(model.trees) + 1):
+            margins = walk_trees(model.up_to(round_no), X)
+            exact = [pairwise_auc(Y[rows], margins[rows]) for rows in (~held_out | PINNED, held_out)]
+            assert list(curve.loc[round_no]) == pytest.approx([*exact, round_no == len(model.trees)])
+        stop = best_and_stop(list(curve.valid_metric), SMALL_TREES.patience)
+        assert stop == (len(model.trees), len(curve))
         assert len(scores) == min(len(model.trees) + SMALL_TREES.patience, SMALL_TREES.max_rounds)
-        assert max(scores) == pytest.approx(exact, abs=2e-3)
+        assert max(scores) == pytest.approx(exact[1], abs=1e-12)
 
 
 def test_trees_respect_their_limits(run):
