@@ -100,11 +100,15 @@ def join_lookup(
 
 
 def join_shuffled(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffle join, but for the hot keys: their entries are broadcast and their rows stay put."""
     # Catalyst underestimates exploded tables, and would broadcast them without the hint.
-    shuffled = lookup.hint("merge")
+    shuffled = lookup.hint(strategy)
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return join_on(rows, shuffled, keys, how)
@@ -114,9 +118,14 @@ def join_shuffled(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's measured size in memory is within the `BROADCAST_BYTES` setting."""
-    row_bytes = " + ".join(_bytes_sql(quote(field.name), field.dataType) for field in df.schema)
-    (size,) = df.selectExpr(f"coalesce(sum(16L + {row_bytes}), 0)").first()
-    return size <= setting(df.sparkSession, BROADCAST_BYTES)
+    (size,) = df.select(F.sum(row_bytes(df))).first()
+    return (size or 0) <= setting(df.sparkSession, BROADCAST_BYTES)
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory each row of the table takes."""
+    sizes = [_bytes_sql(quote(field.name), field.dataType) for field in df.schema]
+    return F.expr(" + ".join(["16L", *sizes]))
 
 
 def with_group_totals(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.operators.skew import join_lookup
-from foldsmith.storage import materialize
+from foldsmith.storage import materialize, store
 
 # A term is a run of two or more letters, numbers or underscores, in any script. Java matches this
 # form several times faster than one with `{2,}`.
@@ -25,25 +25,16 @@ class Tfidf(NamedTuple):
 def tfidf(documents: DataFrame, doc_id: str, text: str) -> Tfidf:
     """Term counts times smoothed inverse document frequency, each document at unit length.
 
-    Documents without terms give no rows but count in the number of documents. The text is
-    shuffled once, by document; counting and normalising both reuse that partitioning.
+    Documents without terms give no rows but count in the number of documents. The text is read and
+    cut into terms once, where it lies, and all else follows from the stored counts.
     """
     if dict(documents.dtypes)[text] != "string":
         raise TypeError(f"{text} must be a text column")
     idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
-    counts = (
-        documents.select(doc_id, text)
-        .repartition(doc_id)
-        .select(doc_id, F.explode(_terms(text)).alias("term"))
-        .groupBy(doc_id, "term")
-        .agg(F.count("*").alias("term_count"))
-    )
-    vocabulary = materialize(
-        documents.select(F.explode(F.array_distinct(_terms(text))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"))
-        .withColumn("idf", idf)
-    )
+    terms = documents.select(doc_id, F.explode_outer(_terms(text)).alias("term")).dropna(subset="term")
+    counts = store(terms.groupBy(doc_id, "term").agg(F.count("*").alias("term_count")))
+    vocabulary = counts.groupBy("term").agg(F.count("*").alias("doc_count"))
+    vocabulary = materialize(vocabulary.withColumn("idf", idf))
     raw = F.col("term_count") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(doc_id)))
     weights = join_lookup(counts, vocabulary, ["term"]).select(

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from foldsmith.functions.columns import feature_name
 from foldsmith.layout import ID
 from foldsmith.operators.binning import width_binner
-from foldsmith.operators.frequency import value_counts, with_fitted_counts
-from foldsmith.operators.reshape import to_cells
+from foldsmith.operators.frequency import counted_cells, value_counts
 from foldsmith.operators.scaling import FeatureStats, fit_stats, scaler
 from foldsmith.session import concurrently
 from foldsmith.sources.workspace import Workspace
@@ -31,8 +30,7 @@ def apply_fitted(workspace: Workspace, rows: DataFrame) -> DataFrame:
     """Per row and `feature`: its `scaled` value, `bin` and `train_count` under the stored fit."""
     stats = FeatureStats(**workspace.load_json("feature_stats"))
     cell = F.col("value"), F.col("feature_no")
-    cells = to_cells(rows, stats.features, [ID])
-    return with_fitted_counts(cells, workspace.table("value_counts")).select(
+    return counted_cells(rows, stats.features, workspace.table("value_counts")).select(
         ID,
         feature_name(stats.features),
         scaler(stats)(*cell).alias("scaled"),

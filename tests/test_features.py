@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldsmith.layout import ID, LEADING_FEATURES
 from foldsmith.operators import binning, downcast, frequency, interactions, scaling
@@ -13,8 +17,8 @@ from foldsmith.operators.errors import postprocess_scores
 from foldsmith.operators.group_features import group_stat_features
 from foldsmith.operators.groups import GROUP_STATISTICS
 from foldsmith.operators.text import tfidf
-from foldsmith.plans import equivalent_sql, features
-from foldsmith.session import local_table
+from foldsmith.plans import equivalent_sql, error_study, features
+from foldsmith.session import BROADCAST_BYTES, local_table
 from tests.helpers import (
     assert_same_rows,
     by_id,
@@ -22,6 +26,7 @@ from tests.helpers import (
     plan_of,
     read_features,
     run_sql,
+    settings_of,
     wide_table,
 )
 
@@ -78,18 +83,31 @@ def test_counts_and_their_density(spark, either_route):
     assert (found.count_var_1 == 12).all() and found.group_count_var_1.isna().all()
 
 
-def test_counts_of_many_features_find_their_columns_after_a_shuffle(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_bytes", [0, 5000, 10**6])
+def test_counts_find_their_rows_on_any_route_when_ids_repeat(spark, broadcast_bytes):
     matrix = np.random.default_rng(0).integers(1 + np.arange(20), size=(60, 20)).astype(float)
-    matrix[0] = NAN
-    found = by_id(frequency.frequency_encode(wide_table(spark, matrix), names_of(matrix)))
+    matrix[0], matrix[1, ::2], matrix[2, 1::2], matrix[4] = NAN, NAN, NAN, matrix[3]
+    table = wide_table(spark, matrix).withColumn(ID, F.expr(f"nullif(left({ID}, 9), 'row_00005')"))
+    with settings_of(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        found = by_id(frequency.frequency_encode(table, names_of(matrix)))
+    assert len(found) == len(matrix)
     for name in names_of(matrix):
         np.testing.assert_array_equal(found[f"count_{name}"], found.groupby(name).transform("size"))
 
 
+def test_only_the_features_with_large_lookups_are_shuffled(spark):
+    table = spark.range(200).selectExpr("id", "id % 2 as coarse", "id div 2 as fine")
+    with settings_of(spark, {BROADCAST_BYTES: 1000}):
+        cells = frequency.frequency_cells(table, ["coarse", "fine"], ["id"])
+    plan = plan_of(cells)
+    assert "BroadcastHashJoin" in plan and "Window" not in plan and plan.count("hashpartitioning") == 2
+    assert Counter(cells.select("feature_no", "value_count").collect()) == {(0, 100): 200, (1, 2): 200}
+
+
 def test_small_lookup_leaves_the_table_unshuffled(spark):
     table = local_table(spark, [(1.0,), (1.0,), (None,)], "x double")
     encoded = frequency.frequency_encode(table, ["x"])
-    assert "Exchange" not in plan_of(encoded)
+    assert not re.search(r"\bExchange|Python", plan_of(encoded))
     assert [row.count_x for row in encoded.collect()] == [2, 2, None]
 
 
@@ -124,6 +142,8 @@ def test_count_spline_table_holds_the_densities(spark, awkward_dir, workspace):
     found = features.count_spline_feature_table(spark, awkward_dir, workspace.root)
     expected = run_sql(awkward_dir, equivalent_sql("count_density_feature"))
     assert_same_rows(found.drop("residual").toArrow(), expected)
+    residuals = features.row_spline_features(spark, awkward_dir).select(ID, "residual")
+    assert_same_rows(found.select(ID, "residual").distinct().toArrow(), residuals.toArrow())
     train, _, test = workspace.dataset(features.COUNT_SPLINE_STAGE)
     assert (len(train.columns), len(test.columns)) == (2 + 261, 1 + 261)
 
@@ -156,6 +176,25 @@ def test_postprocessing_keeps_nulls(spark, variant, expected):
     assert [row.score for row in postprocess_scores(scores, [variant]).collect()] == expected
 
 
+def test_tfidf_writes_its_vocabulary_and_reads_no_text_again(spark, tiny_dir, workspace):
+    weights = features.tfidf(spark, tiny_dir, workspace.root)
+    assert "regexp_extract_all" not in plan_of(weights)
+    vocabulary = workspace.table("vocabulary").select("term", "doc_count")
+    assert dict(vocabulary.collect()) == Counter(weights.toPandas().term)
+
+
+def test_jobs_leave_the_side_tables_that_they_promise(spark, tiny_dir, workspace):
+    features.quantile_bin(spark, tiny_dir, workspace.root)
+    assert "var_150" in workspace.load_json("refused_features")
+    error_study.class_density(spark, tiny_dir, workspace.root)
+    scored = error_study.residuals(spark, tiny_dir).toPandas().dropna()
+    histograms = workspace.table("class_histograms").toPandas()
+    assert histograms.groupby("target").n_rows.sum().to_dict() == Counter(scored.target)
+    error_study.postprocess_scores(spark, tiny_dir, workspace.root)
+    clipped = workspace.table("processed_scores").where("variant = 'clip'").toPandas().dropna()
+    assert len(clipped) and clipped.score.equals(clipped.prediction.clip(0, 1))
+
+
 def test_tfidf_needs_text(spark):
     with pytest.raises(TypeError):
         tfidf(local_table(spark, [(1, 0.5)], "doc int, x double"), "doc", "x")
