@@ -8,11 +8,14 @@ A block yields *evidence*: rows `(point, name, is_core)`, saying that the point
 core point linked to the core point `name`, and whether it is known to be core itself. Evidence
 from any subset of the points is true, so a crowded cell can be split into blocks. Its points that
 then end up in its main cluster are settled, and only the rest are compared with the whole cell.
-A crowd of copies or near copies therefore costs linear time.
+A crowd of copies or near copies therefore costs linear time. A crowd that is spread out in ways
+the grid didn't see is first cut again, by a grid fitted to it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -34,6 +37,9 @@ _BLOCK_FAN_IN = 16
 # Room for rounding, when placing a point on the grid and when measuring a distance.
 _GRID_MARGIN = 1e-4
 _ROUNDING_MARGIN = 1e-9
+# Crowded cells are cut again up to this often, while at most this share of their pairs still meet.
+_MAX_RECUTS = 4
+_WORTHWHILE_MEETING = 0.25
 
 
 def dbscan(
@@ -86,10 +92,25 @@ def _visits_to_dense_cells(
     located: DataFrame, eps: float, min_samples: int, block_rows: int
 ) -> DataFrame:
     """Each point in each `cell` that it visits and that could hold a core point, with a `block`."""
-    grid = fit_grid(located, "at", eps)
-    visits = located.select(
-        "*", F.explode(grid.cells_within("at", eps * (1 + _GRID_MARGIN))).alias("cell")
-    )
+    reach = eps * (1 + _GRID_MARGIN)
+    cells = F.explode(fit_grid(located, "at", eps).cells_within("at", reach))
+    visits, roomy = _keep_dense(located.withColumn("cell", cells), min_samples, block_rows), []
+    while len(roomy) < _MAX_RECUTS and not (crowded := visits.where("n_blocks > 1")).isEmpty():
+        # Seen from a point of its own, each crowd lies around the origin, so one grid suits all.
+        anchors = crowded.groupBy("cell").agg(F.min_by("at", "point").alias("anchor"))
+        centred = join_lookup(crowded, anchors, ["cell"])
+        centred = centred.withColumn("apart", F.zip_with("at", "anchor", lambda x, y: x - y))
+        finer = fit_grid(centred, "apart", eps)
+        if finer.meeting > _WORTHWHILE_MEETING:
+            break
+        roomy.append(visits.where("n_blocks = 1"))
+        recut = centred.withColumn("inner", F.explode(finer.cells_within("apart", reach)))
+        recut = recut.select("point", "at", F.xxhash64("cell", "inner").alias("cell"))
+        visits = _keep_dense(recut, min_samples, block_rows)
+    return reduce(DataFrame.unionByName, roomy, visits)
+
+
+def _keep_dense(visits: DataFrame, min_samples: int, block_rows: int) -> DataFrame:
     dense = (
         visits.groupBy("cell")
         .agg(F.count("*").alias("n"))

@@ -35,10 +35,14 @@ class _Axis(NamedTuple):
 
 @dataclass(frozen=True)
 class Grid:
-    """Cubes of one `side`, along the coordinates in `offsets` and shifted by those shares of it."""
+    """Cubes of one `side`, along the coordinates in `offsets` and shifted by those shares of it.
+
+    `meeting` is the share of the pairs of points that are expected to meet in a cell.
+    """
 
     side: float
     offsets: dict[int, float]
+    meeting: float = 1.0
 
     def cells_within(self, coordinates: str, reach: float) -> Column:
         """The hashes of the cells within `reach` of a point along every axis."""
@@ -75,7 +79,7 @@ def fit_grid(points: DataFrame, coordinates: str, reach: float) -> Grid:
             work = n_points * meeting + _WORK_PER_VISIT * visits + _WORK_PER_AXIS * n_axes
             if work < least_work:
                 offsets = {chosen.coordinate: chosen.offset for chosen in axes[:n_axes]}
-                least_work, best = work, Grid(side, offsets)
+                least_work, best = work, Grid(side, offsets, meeting)
     return best
 
 

@@ -9,10 +9,13 @@ import pytest
 
 from foldsmith.functions.columns import feature_array
 from foldsmith.layout import ID
+from foldsmith.operators import clustering
 from foldsmith.operators.clustering import NOISE, dbscan
 from foldsmith.operators.components import connected_components
+from foldsmith.operators.grid import Grid
 from foldsmith.operators.pca import fit_pca
 from foldsmith.plans import exploration
+from foldsmith.session import HOT_GROUP_ROWS
 from tests.helpers import by_id, names_of, read_features, settings_of, wide_table
 
 
@@ -98,6 +101,27 @@ def test_crowded_cells_chains_and_borders_are_clustered_exactly(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = np.random.default_rng(0).permutation(400).tolist()
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (900, 901), (7, 7)], "a long, b long")
-    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100, HOT_GROUP_ROWS: 10}):
         found = dict(connected_components(edges).collect())
     assert found == dict.fromkeys(range(1, 400), 0) | {901: 900}
+
+
+def test_a_crowded_cell_of_strangers_is_cut_again(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    points = np.vstack([random.uniform(0, 8, (1500, 4)), random.normal(4, 0.1, (40, 4))])
+    table = wide_table(spark, points).select(ID, feature_array(names_of(points)).alias("at"))
+    fit_grid, keep_dense, cell_sizes = clustering.fit_grid, clustering._keep_dense, []
+
+    def one_cell_at_first(rows, coordinates, reach):
+        return Grid(reach, {}) if coordinates == "at" else fit_grid(rows, coordinates, reach)
+
+    def measured(*arguments):
+        visits = keep_dense(*arguments)
+        cell_sizes.append(visits.toPandas().cell.value_counts())
+        return visits
+
+    monkeypatch.setattr(clustering, "fit_grid", one_cell_at_first)
+    monkeypatch.setattr(clustering, "_keep_dense", measured)
+    found = by_id(dbscan(table, "at", block_rows=128))
+    assert list(zip(found.cluster, found.is_core)) == cluster_by_all_pairs(points, found[ID])
+    assert list(cell_sizes[0]) == [len(points)] and (cell_sizes[-1] ** 2).sum() < len(points) ** 2 / 20

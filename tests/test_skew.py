@@ -72,6 +72,20 @@ def test_plain_function_is_refused_a_group_too_large_for_a_task(rows):
         groups.group_aggregate(rows, ["key"], {"x": [groups.series_aggregate(sum, 100)]})
 
 
+def test_a_mergeable_aggregate_never_sees_a_whole_hot_group(rows, frame):
+    largest = frame.groupby("key").x.count().max()
+
+    def extremes(values):
+        assert len(values) < largest
+        return values.min(), values.max()
+
+    span = groups.mergeable_aggregate(
+        "span", extremes, lambda a, b: (min(*a, *b), max(*a, *b)), lambda ends: ends[1] - ends[0]
+    )
+    found = groups.group_aggregate(rows, ["key"], {"x": [span, "min", "max"]}).toPandas()
+    np.testing.assert_array_equal(found.x_key_span, found.x_key_max - found.x_key_min)
+
+
 @pytest.mark.parametrize("aggregates", [["mode"], ["min", "min"]])
 def test_unknown_or_repeated_aggregates_are_refused(rows, aggregates):
     with pytest.raises(ValueError):
