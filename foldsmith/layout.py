@@ -8,14 +8,15 @@ PREDICTION = "prediction"
 # What delivered and exported CSV files call the id column.
 CSV_ID = "ID_code"
 
+# Of delivered lines with one id, that with the greatest of these columns is the current one.
+LINE_ORDER = ("written_at", "file_name", "line_no")
+
 # Columns that identify, label or trace a row, or that derive from its label.
 NOT_FEATURES = (
     ID,
     LABEL,
     IS_TRAIN,
-    "file_name",
-    "line_no",
-    "written_at",
+    *LINE_ORDER,
     PREDICTION,
     "train_prediction",
     "error",

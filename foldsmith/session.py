@@ -14,6 +14,10 @@ from foldsmith.functions.arrays import arrow_schema, as_table
 HOT_GROUP_ROWS = "spark.foldsmith.hotGroupRows"
 BROADCAST_BYTES = "spark.foldsmith.broadcastBytes"
 CORES_PER_MERGE = "spark.foldsmith.coresPerMerge"
+TABLE_FORMAT = "spark.foldsmith.tableFormat"
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SETTING_DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 32 << 20, CORES_PER_MERGE: 16}
 
@@ -21,9 +25,7 @@ _SPARK_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: ROCKSDB,
 }
 
 _CONCURRENT_JOBS = 8

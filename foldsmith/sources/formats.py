@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from foldsmith import storage
+from foldsmith.session import TABLE_FORMAT
 
 _WRITE_OPTIONS = {
     # Dictionaries of near-unique numbers make feature tables twice as slow to write and to read.
     "parquet": {"compression": "zstd", "parquet.enable.dictionary": "false"},
     "orc": {"compression": "zstd"},
 }
-# Spark writes Parquet a row at a time, which for wider tables is several times slower than ORC.
-_MAX_PARQUET_COLUMNS = 500
 
 
 def find_table(spark: SparkSession, stem: str) -> str | None:
@@ -28,23 +24,22 @@ def read_table(spark: SparkSession, stem: str) -> DataFrame:
     """The table that `find_table` finds."""
     if (path := find_table(spark, stem)) is None:
         raise FileNotFoundError(f"there is no table {stem}.parquet or {stem}.orc")
-    return spark.read.load(path, _format_of(path))
-
-
-def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Any number of tables with one schema and format, as one."""
-    return spark.read.load(list(paths), _format_of(paths[0]) if paths else "parquet", schema)
+    return spark.read.load(path, format_of(path))
 
 
 def write_table(df: DataFrame, stem: str) -> DataFrame:
-    """Write a table, in place of an older one if there is any, and return it as stored."""
+    """Write a table, in place of an older one if there is any, and return it as stored.
+
+    A new table is Parquet, unless the session's `TABLE_FORMAT` setting is "orc".
+    """
     spark = df.sparkSession
-    suffix = "orc" if len(df.columns) > _MAX_PARQUET_COLUMNS else "parquet"
+    suffix = spark.conf.get(TABLE_FORMAT, "parquet")
     path = find_table(spark, stem) or f"{stem}.{suffix}"
-    file_format = _format_of(path)
+    file_format = format_of(path)
     df.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS[file_format])
     return spark.read.load(path, file_format, df.schema)
 
 
-def _format_of(path: str) -> str:
+def format_of(path: str) -> str:
+    """The format of the table at a path."""
     return path.rpartition(".")[2]

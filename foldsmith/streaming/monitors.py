@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldsmith.functions.arrays import Batches
 from foldsmith.functions.columns import feature_array, feature_name, finite, utc_date
 from foldsmith.layout import ID, LABEL, PREDICTION
 from foldsmith.operators.errors import HARD_ERROR, label_scores
 from foldsmith.operators.frequency import value_counts
 from foldsmith.operators.profile import lowest_cardinality
 from foldsmith.operators.quantiles import exact_quantiles
+from foldsmith.operators.skew import fits_broadcast
 from foldsmith.operators.slices import count_upto
+from foldsmith.session import shuffle_partitions
 from foldsmith.sources.workspace import Workspace
-from foldsmith.streaming.sink import LiveTable, MergedTable, start, summed, upsert_groups
+from foldsmith.streaming.sink import LiveTable, MergedTable, hash_part, start, summed, upsert_groups
 
 _SIDES = ("train", "test")
 
@@ -44,7 +45,7 @@ def track_value_counts(
 
     initial = tally(train, "train")
     merge = summed(["feature", "feature_value"], ["n_train", "n_test"])
-    counts = MergedTable(folder.section("counts"), initial.schema, merge)
+    counts = MergedTable(folder, "counts", initial.schema, merge, hash_part(folder, ["feature_value"]))
     counts.start_from(lambda: initial)
     writer = arriving.writeStream.foreachBatch(
         lambda batch, batch_no: counts.add(tally(batch, "test"), batch_no)
@@ -84,7 +85,7 @@ def track_drift(
 
     schema = StructType.fromDDL("feature_no int, cut_no int, train long, test long")
     merge = summed(["feature_no", "cut_no"], _SIDES)
-    tallies = MergedTable(folder.section("tallies"), schema, merge)
+    tallies = MergedTable(folder, "tallies", schema, merge, F.lit(0))
     tallies.start_from(lambda: tally(train, "train"))
 
     def drift() -> DataFrame:
@@ -108,12 +109,22 @@ def track_drift(
 def track_errors(
     train: DataFrame, scores: DataFrame, folder: Workspace, every: str | None = None
 ) -> LiveTable:
-    """Keep error figures per run and class. A score that arrives again counts once."""
-    distinct = _drop_copies(scores.select(ID, "run_name", PREDICTION), [ID, "run_name"])
+    """Keep error figures per run and class. A score that arrives again counts once.
+
+    The labels are staged when the stream starts. If they are too many to broadcast, they are kept
+    partitioned and sorted by id, so that only each batch's scores are shuffled to meet them.
+    """
+    labels = folder.stage_table(train.select(ID, LABEL), "labels")
+    if fits_broadcast(labels):
+        labels = F.broadcast(labels)
+    else:
+        labels = labels.repartition(shuffle_partitions(folder.spark), ID).sortWithinPartitions(ID)
+        labels = labels.persist().hint("merge")
+    distinct = scores.select(ID, "run_name", PREDICTION).dropDuplicates([ID, "run_name"])
     error = F.col(LABEL) - F.col(PREDICTION)
     keys = ["run_name", LABEL]
     figures = (
-        label_scores(train, distinct)
+        label_scores(labels, distinct)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
@@ -123,7 +134,7 @@ def track_errors(
             F.max(F.abs(error)).alias("max_abs_error"),
         )
     )
-    return upsert_groups(figures, keys, folder, every)
+    return upsert_groups(figures, keys, F.lit(0), folder, every)
 
 
 def track_daily_groups(
@@ -139,26 +150,17 @@ def track_daily_groups(
     """Keep `n_rows` and statistics of `value` per key and UTC `day`; a repeated id counts once.
 
     Events without a key or a moment are left out. Variance and deviation are the sample forms.
+    The table is partitioned by week, so a batch rewrites only the weeks that it has events of.
     """
     statistics = dict(min=F.min, max=F.max, mean=F.avg, var=F.var_samp, std=F.stddev_samp)
     groups = (
         events.select(event_id, key, utc_date(moment).alias("day"), finite(value).alias(value))
         .dropna(subset=[key, "day"])
-        .transform(_drop_copies, [event_id])
+        .dropDuplicates([event_id])
         .groupBy(key, "day")
         .agg(
             F.count("*").alias("n_rows"),
             *[measure(value).alias(f"{value}_{name}") for name, measure in statistics.items()],
         )
     )
-    return upsert_groups(groups, [key, "day"], folder, every)
-
-
-def _drop_copies(arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's first row. Tasks thin out copies first, so a flood of them isn't shuffled."""
-
-    def thin_out(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return arriving.mapInArrow(thin_out, arriving.schema).dropDuplicates(list(keys))
+    return upsert_groups(groups, [key, "day"], F.floor(F.unix_date("day") / 7), folder, every)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.layout import DELIVERED_FEATURES, ID, IS_TRAIN, PREDICTION
+from foldsmith.layout import DELIVERED_FEATURES, ID, IS_TRAIN, LINE_ORDER, PREDICTION
 from foldsmith.models.scoring import mean_prediction
 from foldsmith.models.store import FoldModel
 from foldsmith.operators.reshape import with_array_columns
 from foldsmith.sources.deliveries import LINE_KEYS, accepted_lines, parse_lines, rejected_lines
 from foldsmith.sources.workspace import Workspace
-from foldsmith.streaming.sink import LiveTable, MergedTable, latest, start
+from foldsmith.streaming.sink import LiveTable, MergedTable, hash_part, latest, start
 
 
 def upsert_lines(
@@ -28,12 +28,14 @@ def upsert_lines(
     arrival doesn't matter and the stream needs no state.
     """
     parsed = parse_lines(lines, len(features))
-    newest = latest([IS_TRAIN, ID], ["written_at", *LINE_KEYS])
-    rows = MergedTable(folder.section("rows"), accepted_lines(parsed).schema, newest)
+    newest = latest([IS_TRAIN, ID], LINE_ORDER)
+    rows = MergedTable(folder, "rows", accepted_lines(parsed).schema, newest, hash_part(folder, [ID]))
     quarantine = MergedTable(
-        folder.section("quarantine"),
+        folder,
+        "quarantine",
         rejected_lines(parsed).schema,
         lambda bad: bad.dropDuplicates(LINE_KEYS),
+        hash_part(folder, ["file_name"]),
     )
 
     def store(batch: DataFrame, batch_no: int) -> None:

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldsmith import storage
-from foldsmith.sources.formats import find_table, read_parts
+from foldsmith.session import ROCKSDB, STATE_STORE, shuffle_partitions
 from foldsmith.sources.workspace import Workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_PART = "versions_{}_to_{}"
+_PART = "part"
+_INITIAL_BATCH = -1
 
 
 class LiveTable(NamedTuple):
@@ -34,49 +33,54 @@ class LiveTable(NamedTuple):
 
 
 class MergedTable:
-    """A table stored as one folder of changes per micro-batch, which `merge` folds when it is read.
+    """A plain Parquet table `<name>.parquet` with one row per key, partitioned by a whole number.
 
-    A batch writes only its changes, and a replayed batch writes the same folder again. Every
-    `fan_in` equally long runs of batches are also written as one, which reads then use instead. So
-    neither the folders per read nor the rewrites per row grow faster than a logarithm.
+    A batch is folded by `merge` into just the parts that it touches, and those are replaced. The
+    new parts are first written beside the table, so a batch that is replayed after a crash only
+    copies them over again.
     """
 
-    def __init__(self, folder: Workspace, schema: StructType, merge: Merge, fan_in: int = 16):
-        self._folder, self._schema, self._merge, self._fan_in = folder, schema, merge, fan_in
+    def __init__(self, folder: Workspace, name: str, schema: StructType, merge: Merge, part: Column):
+        self._spark, self._path = folder.spark, folder.path(f"{name}.parquet")
+        self._next = folder.section(f"{name}_next")
+        self._schema, self._merge, self._part = schema, merge, part.cast("int")
 
     def start_from(self, initial_rows: Callable[[], DataFrame]) -> None:
-        """Give a new table its initial rows, as version 0; a table that has any is left alone."""
-        if not self._live_parts():
-            self._folder.stage_table(initial_rows(), _PART.format(0, 0))
+        """Give a new table its initial rows; a table that has had them is left alone."""
+        if not storage.exists(self._spark, self._path) or self._is_merged(_INITIAL_BATCH):
+            self.add(initial_rows(), _INITIAL_BATCH)
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
-        """Store one micro-batch's changes as the next version."""
-        version, span = batch_no + 1, 1
-        self._folder.stage_table(changes, _PART.format(version, version))
-        while version % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        first = version - span + 1
-        if span > 1 and not self._folder.has_table(name := _PART.format(first, version)):
-            self._folder.stage_table(self.read(since=first), name)
-
-    def read(self, since: int = 0) -> DataFrame:
-        """The table as of the last stored batch, or only its changes `since` a version."""
-        spark = self._folder.spark
-        paths = [find_table(spark, self._folder.path(name)) for name in self._live_parts(since)]
-        return self._merge(read_parts(spark, paths, self._schema))
-
-    def _live_parts(self, since: int = 0) -> list[str]:
-        """The fewest whole folders that cover each version once, newest first."""
-        listing = " ".join(storage.list_names(self._folder.spark, self._folder.root))
-        found = re.findall(_PART.format(r"(\d+)", r"(\d+)"), listing)
-        spans = [(int(first), int(last)) for first, last in found]
-        parts, covered_from = [], math.inf
-        for first, last in sorted(spans, key=lambda span: (-span[1], span[0])):
-            name = _PART.format(first, last)
-            if since <= first and last < covered_from and self._folder.has_table(name):
-                parts.append(name)
-                covered_from = first
-        return parts
+        """Fold one micro-batch's changes into the table."""
+        if not self._is_merged(batch_no):
+            if storage.exists(self._spark, self._path):
+                changes = storage.materialize(changes)
+                touched = [part for (part,) in changes.select(self._part).distinct().collect()]
+                earlier = self._stored().where(F.col(_PART).isin(touched))
+                changes = changes.unionByName(earlier.drop(_PART))
+            self._next.stage_table(self._merge(changes), "parts")
+            storage.write_text(self._spark, self._next.path("batch_no"), str(batch_no))
+        parts = self._next.table("parts").withColumn(_PART, self._part).hint("rebalance", _PART)
+        writer = parts.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=_PART, compression="zstd")
+
+    def read(self) -> DataFrame:
+        """The table as of the last stored batch."""
+        return self._stored().drop(_PART)
+
+    def _stored(self) -> DataFrame:
+        paths = [self._path] if storage.exists(self._spark, self._path) else []
+        return self._spark.read.schema(StructType(list(self._schema)).add(_PART, "integer")).parquet(*paths)
+
+    def _is_merged(self, batch_no: int) -> bool:
+        note = self._next.path("batch_no")
+        return storage.exists(self._spark, note) and storage.read_text(self._spark, note) == str(batch_no)
+
+
+def hash_part(folder: Workspace, keys: Sequence[str]) -> Column:
+    """A part by hash of the keys; there are as many as shuffle partitions when the folder is new."""
+    n_parts = folder.remember("n_parts", lambda: shuffle_partitions(folder.spark))
+    return F.pmod(F.xxhash64(*keys), n_parts)
 
 
 def latest(keys: Sequence[str], version: Sequence[str]) -> Merge:
@@ -97,18 +101,21 @@ def summed(keys: Sequence[str], counts: Sequence[str]) -> Merge:
 def start(writer: DataStreamWriter, folder: Workspace, every: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress in `folder`.
 
-    It polls at intervals of `every`, such as "1 minute", or else stops once it has caught up.
+    It polls at intervals of `every`, such as "1 minute", or else stops once it has caught up. As
+    its state never expires, that goes to RocksDB and not the heap, unless the session names a store.
     """
+    if folder.spark.conf.get(STATE_STORE, None) is None:
+        folder.spark.conf.set(STATE_STORE, ROCKSDB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", folder.path("progress")).trigger(**trigger).start()
 
 
 def upsert_groups(
-    aggregated: DataFrame, keys: Sequence[str], folder: Workspace, every: str | None
+    aggregated: DataFrame, keys: Sequence[str], part: Column, folder: Workspace, every: str | None
 ) -> LiveTable:
-    """Keep a streaming aggregate as a table, writing only the groups that a batch changed."""
+    """Keep a streaming aggregate as the table `groups`, with the `batch_no` that last changed each."""
     schema = aggregated.withColumn("batch_no", F.lit(0).cast("bigint")).schema
-    table = MergedTable(folder.section("table"), schema, latest(keys, ["batch_no"]))
+    table = MergedTable(folder, "groups", schema, latest(keys, ["batch_no"]), part)
 
     def store(changed: DataFrame, batch_no: int) -> None:
         table.add(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)

@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from foldsmith.plans import equivalent_sql, streams
-from foldsmith.session import local_table
+from foldsmith.session import TABLE_FORMAT, local_table
 from foldsmith.sources.tables import Tables
 from foldsmith.streaming.rows import upsert_lines
 from foldsmith.streaming.sink import MergedTable, summed
-from tests.helpers import assert_same_rows, run_sql, started
+from tests.helpers import assert_same_rows, run_sql, settings_of, started
 
 ARRIVING = {
     "stream_csv_upsert": "csv_lines",
@@ -76,13 +77,36 @@ def test_invalid_lines_are_quarantined_once(spark, awkward_dir, workspace):
     assert_same_rows(found.toArrow(), run_sql(awkward_dir, f"{sql} where status <> 'ok'"))
 
 
-def test_runs_of_batches_are_read_as_one_folder_even_after_a_replay(spark, workspace):
-    one = local_table(spark, [("a", 1)], "key string, n long")
-    table = MergedTable(workspace, one.schema, summed(["key"], ["n"]), fan_in=2)
-    assert table.read().isEmpty()
-    table.start_from(lambda: one)
-    for batch_no in (0, 1, 1, 2, 3, 4, 5):
-        table.add(one, batch_no)
-    assert table.read().collect() == [("a", 7)]
-    folders = {Path(name).parent.stem for name in table.read().inputFiles()}
-    assert folders == {"versions_0_to_0", "versions_1_to_4", "versions_5_to_6"}
+def test_a_table_holds_each_key_once_and_a_batch_rewrites_only_its_parts(spark, workspace):
+    both = local_table(spark, [(0, 1), (1, 1)], "key int, n long")
+    stored = Path(workspace.path("tally.parquet"))
+
+    def reopened() -> MergedTable:
+        table = MergedTable(workspace, "tally", both.schema, summed(["key"], ["n"]), F.col("key"))
+        table.start_from(lambda: both)
+        return table
+
+    reopened().add(both, 0)
+    untouched = set(stored.glob("part=0/*"))
+    for batch_no in (1, 1, 2):
+        reopened().add(both.where("key = 1"), batch_no)
+    reopened().add(both.limit(0), 3)
+    assert sorted(reopened().read().collect()) == [(0, 2), (1, 4)]
+    assert pq.read_table(stored)["n"].to_pylist() == [2, 4]
+    assert set(stored.glob("part=0/*")) == untouched
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_every_row_of_a_very_wide_stage_is_scored(spark, tiny_dir, workspace, table_format):
+    tables = Tables(spark, tiny_dir)
+    wide = tables.test.selectExpr("*", *[f"0.5D as more_{number}" for number in range(320)])
+    with settings_of(spark, {TABLE_FORMAT: table_format}):
+        workspace.stage_table(wide, "test_rows")
+        workspace.stage_table(tables.nodes(), "tree_nodes")
+    assert Path(workspace.path(f"test_rows.{table_format}")).exists()
+    assert streams.stream_score_rows(spark, workspace.root).count() == tables.test.count()
+
+
+def test_errors_are_tracked_against_labels_too_many_to_broadcast(spark, tiny_dir, as_if_large):
+    found = streams.stream_error_monitor(spark, tiny_dir).toArrow()
+    assert_same_rows(found, run_sql(tiny_dir, equivalent_sql("stream_error_monitor")))
