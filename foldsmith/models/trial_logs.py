@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ def best_params(log: DataFrame, base: BoostParams = SEARCH_BASE) -> DataFrame:
     return winners.select("search_id", "trial_id", "loss", *typed, rate.alias("learning_rate"))
 
 
+def within_search_space(values: Mapping[str, float | None], fallback: BoostParams) -> dict:
+    """The searched parameters, with the fallback's for any that is absent or beyond its range."""
+
+    def checked(name: str) -> float:
+        value, allowed = values.get(name), SEARCH_SPACE[name]
+        low = math.nextafter(0, 1) if name.endswith("_fraction") else allowed.low
+        return value if value is not None and low <= value <= allowed.high else getattr(fallback, name)
+
+    return {name: checked(name) for name in SEARCH_SPACE}
+
+
 def _json_object(text: str, names: Sequence[str]) -> Column:
     """The named members of a JSON text, or null unless the whole text is one valid object.
 

@@ -150,11 +150,17 @@ def tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
 
 
 def group_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    leading: str = ",".join(LEADING_FEATURES),
 ) -> DataFrame:
-    """Stage the first feature table: scaled features, row statistics and group statistics."""
+    """Stage the first feature table: scaled features, row statistics and group statistics.
+
+    The groups are formed by, and describe, the `leading` features, named with commas between them.
+    """
     tables = Tables(spark, data_dir)
-    built = recipes.group_features(spread(tables.stack), tables.features)
+    built = recipes.group_features(spread(tables.stack), tables.features, leading.split(","))
     staged = Workspace(spark, out_dir).stage_stack(built.rows, GROUP_STAGE)
     return union_train_test(staged.train, staged.test)
 

@@ -11,7 +11,7 @@ from foldsmith.layout import DELIVERED_FEATURES, ID, IS_TRAIN, LABEL
 from foldsmith.operators import downcast, impute, reshape
 from foldsmith.operators.curves import with_row_checksum
 from foldsmith.session import concurrently, local_table
-from foldsmith.sources import exports, runs
+from foldsmith.sources import exports, headers, runs
 from foldsmith.sources.deliveries import LINE_KEYS, OK, infer_columns, load_delivery
 from foldsmith.sources.tables import BASE_RUN, Tables
 from foldsmith.sources.workspace import Workspace
@@ -40,6 +40,14 @@ def load_dataset(
     return accepted.unionByName(quarantine.drop("line_text"), allowMissingColumns=True)
 
 
+def load_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage CSV files of any layout as typed tables, by their headers; list every staged value."""
+    loaded = headers.load_by_header(Tables(spark, data_dir).csv_lines(), Workspace(spark, out_dir))
+    values = "bigint_value", "double_value", "string_value"
+    cells = reshape.union_train_test(*(table.cells() for table in loaded))
+    return cells.select(*LINE_KEYS, "column_name", IS_TRAIN, "column_type", *values)
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, to show which files stray from the schema."""
     return infer_columns(Tables(spark, data_dir).csv_lines())

@@ -1,4 +1,4 @@
-"""The whole model study as one job."""
+"""Studies of a model's errors and reasons: of a saved run, and the whole study as one job."""
 
 from __future__ import annotations
 
@@ -6,16 +6,19 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from foldsmith.functions.columns import feature_name
 from foldsmith.layout import ID, LABEL, PREDICTION
 from foldsmith.models import second_stage, shapley
 from foldsmith.models.crossval import FOUR_FOLDS, Run, cross_validate
 from foldsmith.models.lime import lime_explain
 from foldsmith.models.params import BINARY, STUMP_CLASSIFIER
-from foldsmith.models.scoring import mean_prediction, used_features
+from foldsmith.models.scoring import mean_prediction
 from foldsmith.operators import density, errors, recipes
+from foldsmith.operators.skew import join_lookup
 from foldsmith.plans.features import GROUP_STAGE
-from foldsmith.plans.stored_models import STUDIED_FEATURES
+from foldsmith.plans.stored_models import EXPLAINED_FOLD, STUDIED_FEATURES
 from foldsmith.plans.training import MAX_ROUNDS
 from foldsmith.session import concurrently, local_table
 from foldsmith.sources import exports, runs
@@ -25,6 +28,58 @@ from foldsmith.sources.workspace import Workspace
 Figures = dict[str, float | None]
 
 
+def study_trained_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    saved_run: str | None = None,
+) -> DataFrame:
+    """Train and save a run, then study its errors and explain it from what was saved.
+
+    Given the name of a `saved_run` in `out_dir`, it studies that one without training. The reports
+    go to the folder `study_<name>`, and the result has each train row's error and leading feature.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
+    train, features = spread(tables.train), tables.features
+    if saved_run is None:
+        params = replace(STUMP_CLASSIFIER, max_rounds=max_rounds)
+        (saved_run,) = runs.save_run(workspace, cross_validate(train, features, params, FOUR_FOLDS))
+    oof, models = runs.saved_oof_scores(workspace, saved_run), runs.saved_models(workspace, saved_run)
+    folder = workspace.section(f"study_{saved_run}")
+    scored = errors.with_residuals(tables.labels.join(oof.select(ID, "fold"), ID), oof)
+    shap = shapley.explain_rows(train, models[EXPLAINED_FOLD], features)
+    scored, shap, report = concurrently(
+        spark,
+        lambda: folder.stage_table(scored, "residuals"),
+        lambda: folder.stage_table(shap, "shap_values"),
+        lambda: errors.error_report(tables.train, oof).first().asDict(),
+    )
+
+    def explain_worst() -> None:
+        worst = folder.stage_table(errors.worst_errors(scored), "worst_errors")
+        rows = join_lookup(tables.train, worst.select(ID), [ID], "left_semi")
+        folder.stage_table(lime_explain(tables.train, rows, features, mean_prediction(models)), "lime")
+
+    concurrently(
+        spark,
+        explain_worst,
+        lambda: folder.stage_table(density.histogram(scored, "abs_error"), "histogram"),
+        lambda: folder.stage_table(shapley.shap_ranking(shap, features), "shap_ranking"),
+    )
+    folder.report("error_report", report)
+    folder.save_json("features", features)
+    sizes = F.transform("shap", lambda value: F.abs(value))
+    top = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    return scored.join(shap, ID).select(
+        *scored.drop("abs_error").columns,
+        feature_name(features, top).alias("top_feature"),
+        F.get("shap", top).alias("top_shap"),
+        "margin",
+        *[F.lit(report[name]).cast("double").alias(name) for name in ("auc", "trimmed_auc")],
+    )
+
+
 def full_model_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
@@ -89,13 +144,8 @@ def _study_errors(train: DataFrame, scored: DataFrame, run: Run, folder: Workspa
 
 
 def _explain(train: DataFrame, scored: DataFrame, run: Run, folder: Workspace) -> Figures:
-    """Explain the second fold's model by Shapley values, and the ensemble by local surrogates.
-
-    A feature that no fold model splits on has no effect to explain, so it isn't read.
-    """
-    model = run.models[1]
-    in_use = {*used_features(run.models), *STUDIED_FEATURES}
-    features = [name for name in run.features if name in in_use]
+    """Explain the second fold's model by Shapley values, and the ensemble by local surrogates."""
+    model, features = run.models[EXPLAINED_FOLD], run.features
     folder.save_json("features", features)
     explained = folder.stage_table(shapley.explain_rows(train, model, features), "shap_values")
     hard, telling = scored.where("high_error = 1"), errors.telling_rows(train, run.oof, features)

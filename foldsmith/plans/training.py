@@ -4,27 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.layout import ID, IS_TRAIN, LABEL, PREDICTION
-from foldsmith.models import shapley
+from foldsmith.models import importance, shapley, trial_logs
 from foldsmith.models.crossval import FOUR_FOLDS, FoldPlan, Run, cross_validate
-from foldsmith.models.params import FOUR_LEAF_CLASSIFIER, STUMP_CLASSIFIER, TREE_REGRESSOR
+from foldsmith.models.params import (
+    FOUR_LEAF_CLASSIFIER,
+    STUMP_CLASSIFIER,
+    TREE_REGRESSOR,
+    BoostParams,
+)
 from foldsmith.models.second_stage import fit_hard_rows, fit_residuals, fit_without_hard_rows
-from foldsmith.models.tuning import SEARCH_FOLDS
+from foldsmith.models.tuning import SEARCH_FOLDS, SEARCH_SPACE
 from foldsmith.operators import drift, errors, recipes
+from foldsmith.operators.curves import with_row_checksum
 from foldsmith.operators.reshape import union_train_test
 from foldsmith.plans.features import COUNT_SPLINE_STAGE, GROUP_STAGE
 from foldsmith.session import concurrently, local_table
 from foldsmith.sources import exports, runs
+from foldsmith.sources.deliveries import LINE_KEYS, load_delivery
+from foldsmith.sources.settings import read_params, read_selection, save_selection
 from foldsmith.sources.tables import BASE_RUN, Tables, spread
-from foldsmith.sources.workspace import Workspace
+from foldsmith.sources.workspace import RAW_STAGE, Workspace
 from foldsmith.storage import materialize
 
 MAX_ROUNDS = 10_000
 
+_REGRESSION_FOLDS = FoldPlan(5, stratum=None)
+
 
 def train_and_export(
     spark: SparkSession,
@@ -32,32 +43,114 @@ def train_and_export(
     out_dir: str | None = None,
     max_rounds: int = MAX_ROUNDS,
     saved_run: str | None = None,
+    params_file: str | None = None,
+    features_file: str | None = None,
+    n_folds: int = 4,
+    curves: bool = False,
 ) -> DataFrame:
     """The main job: cross-validate the classifier, save the run and fill in the score template.
 
+    It takes other settings from a `params_file`, such as a search saves, and its features from a
+    `features_file`, such as a selection job saves. With `curves`, it also saves each round's AUCs.
     Given the name of a `saved_run` in `out_dir`, it redoes that run's export without training.
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
     if saved_run is None:
-        run = _classify(spread(tables.train), tables.features, max_rounds)
+        params = read_params(spark, params_file, replace(STUMP_CLASSIFIER, max_rounds=max_rounds))
+        features = read_selection(spark, features_file, tables.features)
+        run = cross_validate(spread(tables.train), features, params, FoldPlan(n_folds), trace=curves)
         (saved_run,) = runs.save_run(workspace, run, spread(tables.test))
     exported = exports.export_saved_run(workspace, saved_run, tables.score_template())
     oof = runs.saved_oof_scores(workspace, saved_run)
     return _train_and_test(oof, exported.withColumnRenamed(LABEL, PREDICTION))
 
 
-def gbt_cv_classify(
+def train_from_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """From delivered CSV lines to exported scores, by each id's newest valid line."""
+    workspace = Workspace(spark, out_dir)
+    load_delivery(Tables(spark, data_dir).csv_lines(), workspace)
+    stage = workspace.path(RAW_STAGE)
+    scored = train_and_export(spark, stage, workspace.root, max_rounds)
+    lines = Tables(spark, stage).stack.select(IS_TRAIN, ID, *LINE_KEYS, LABEL)
+    return lines.join(scored, [IS_TRAIN, ID])
+
+
+def train_with_best_params(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    params_file: str | None = None,
+    learning_rate: float = STUMP_CLASSIFIER.learning_rate,
+    n_folds: int = 4,
+    repeats: int = 1,
+    curves: bool = False,
+) -> DataFrame:
+    """Train at the final rate with the best logged trial's parameters, and export the test scores.
+
+    A `params_file`, such as a search saves, takes the place of the trial log. With several
+    `repeats`, each is saved and exported, and the result has a `repeat_no`.
+    """
+    tables, workspace, trial = Tables(spark, data_dir), Workspace(spark, out_dir), {}
+    if params_file is None:
+        best = trial_logs.best_params(tables.read("tuning_trials")).sort("loss", "search_id").first()
+        trial = best.asDict() if best else {}
+        workspace.save_json("chosen_params", trial_logs.within_search_space(trial, STUMP_CLASSIFIER))
+        params_file = workspace.path("chosen_params.json")
+    params = read_params(spark, params_file, STUMP_CLASSIFIER)
+    params = replace(params, learning_rate=learning_rate, max_rounds=max_rounds)
+    plan = FoldPlan(n_folds, repeats)
+    run = cross_validate(spread(tables.train), tables.features, params, plan, trace=curves)
+    return _save_and_export(workspace, run, spread(tables.test)).select(
+        "*",
+        F.lit(trial.get("trial_id")).cast("bigint").alias("trial_id"),
+        *[
+            F.lit(getattr(params, name)).cast(allowed.sql_type).alias(name)
+            for name, allowed in SEARCH_SPACE.items()
+        ],
+    )
+
+
+def training_curves(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
-    """Cross-validate the classifier twice over five stratified folds, and save both repeats."""
+    """Save the classifier's and the regressor's training and held-out metric at every round."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
-    run = _classify(spread(tables.train), tables.features, max_rounds, FoldPlan(5, repeats=2))
-    names = runs.save_run(workspace, run, spread(tables.test))
-    first, second = [
-        runs.saved_test_scores(workspace, name).withColumn("repeat_no", F.lit(repeat_no))
-        for repeat_no, name in enumerate(names)
-    ]
-    return _train_and_test(run.oof, first.union(second), "repeat_no")
+    train = spread(tables.train)
+
+    def traced(model: str, preset: BoostParams, plan: FoldPlan) -> DataFrame:
+        folder, params = workspace.section(model), replace(preset, max_rounds=max_rounds)
+        run = cross_validate(train, tables.features, params, plan, model_name=model, trace=True)
+        (name,) = runs.save_run(folder, run)
+        return runs.saved_curves(folder, name).select(F.lit(model).alias("model"), "*")
+
+    classifier, regressor = concurrently(
+        spark,
+        lambda: traced("classifier", STUMP_CLASSIFIER, FOUR_FOLDS),
+        lambda: traced("regressor", TREE_REGRESSOR, _REGRESSION_FOLDS),
+    )
+    return classifier.union(regressor)
+
+
+def gbt_cv_classify(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    n_folds: int = 5,
+    repeats: int = 2,
+    models_only: bool = False,
+) -> DataFrame:
+    """Cross-validate the classifier repeatedly; save the models, and the scores unless told not to."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
+    run = _classify(spread(tables.train), tables.features, max_rounds, FoldPlan(n_folds, repeats))
+    if models_only:
+        runs.save_models(workspace, run)
+    else:
+        runs.save_run(workspace, run, spread(tables.test))
+    return _train_and_test(run.oof, run.predict(spread(tables.test)), "repeat_no")
 
 
 def gbt_cv_regress(
@@ -66,18 +159,24 @@ def gbt_cv_regress(
     """Cross-validate the regressor on the label taken as a number."""
     tables = Tables(spark, data_dir)
     params = replace(TREE_REGRESSOR, max_rounds=max_rounds)
-    run = cross_validate(spread(tables.train), tables.features, params, FoldPlan(5, stratum=None))
+    run = cross_validate(spread(tables.train), tables.features, params, _REGRESSION_FOLDS)
     runs.save_models(Workspace(spark, out_dir), run)
     return _train_and_test(run.oof, run.predict(spread(tables.test)))
 
 
 def cv_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = 20_000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = FOUR_LEAF_CLASSIFIER.max_rounds,
+    params_file: str | None = None,
+    features_file: str | None = None,
 ) -> DataFrame:
     """Give one parameter set its pooled out-of-fold and training AUC on the search's folds."""
     tables = Tables(spark, data_dir)
-    params = replace(FOUR_LEAF_CLASSIFIER, max_rounds=max_rounds)
-    run = cross_validate(spread(tables.train), tables.features, params, SEARCH_FOLDS)
+    params = read_params(spark, params_file, replace(FOUR_LEAF_CLASSIFIER, max_rounds=max_rounds))
+    features = read_selection(spark, features_file, tables.features)
+    run = cross_validate(spread(tables.train), features, params, SEARCH_FOLDS)
     aucs = {f"{kind}_auc": auc for kind, auc in run.scores[0]._asdict().items()}
     Workspace(spark, out_dir).report("scores", aucs)
     return run.oof.select(ID, "fold", PREDICTION, "train_prediction").withColumns(
@@ -94,6 +193,31 @@ def train_on_group_features(
     return _stage_train_export(Workspace(spark, out_dir), built, GROUP_STAGE, max_rounds)
 
 
+def rebuild_on_top_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    model: str = "stumps",
+    leading: str | None = None,
+) -> DataFrame:
+    """Build the group statistics around a stored model's ten leading features, and train again.
+
+    Features named in `leading`, with commas between them, take the place of the model's.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
+    if leading is None:
+        top = importance.top_features(importance.split_importance(tables.nodes(model), tables.features))
+        leading = ",".join(top.toArrow().sort_by("place")["feature"].to_pylist())
+    built = recipes.group_features(spread(tables.stack), tables.features, leading.split(","))
+    scored = _stage_train_export(workspace, built, GROUP_STAGE, max_rounds)
+    staged = Tables(spark, workspace.path(GROUP_STAGE)).stack
+    sums = with_row_checksum(staged, built.families["group_stat_features"]).select(
+        IS_TRAIN, ID, F.lit(leading).alias("leading_features"), F.col("feature_sum").alias("group_sum")
+    )
+    return sums.join(scored, [IS_TRAIN, ID])
+
+
 def train_on_derived_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
@@ -133,9 +257,8 @@ def train_on_stable_features(
     """Discard the features that drift between train and test, and train on the rest."""
     tables = Tables(spark, data_dir)
     tests = drift.ks_drift_filter(tables.train, tables.test, tables.features)
-    discarded = drift.discarded_features(tests)
-    kept = [name for name in tables.features if name not in discarded]
-    Workspace(spark, out_dir).report("feature_selection", {"kept": kept, "discarded": discarded})
+    workspace = Workspace(spark, out_dir)
+    kept = save_selection(workspace, tables.features, drift.discarded_features(tests))
     run = _classify(spread(tables.train), kept, max_rounds)
     scored = _train_and_test(run.oof, run.predict(spread(tables.test)))
     return scored.withColumn("n_features", F.lit(len(kept)))
@@ -234,10 +357,18 @@ def _stage_train_export(
 ) -> DataFrame:
     staged = workspace.stage_stack(built.rows, stage)
     run = _classify(spread(staged.train), built.engineered, max_rounds)
-    (name,) = runs.save_run(workspace, run, staged.test)
-    scores = runs.saved_test_scores(workspace, name)
-    exported = exports.export_scores_by_id(workspace, name, scores, staged.test)
-    return _train_and_test(run.oof, exported.withColumnRenamed(LABEL, PREDICTION))
+    return _save_and_export(workspace, run, staged.test)
+
+
+def _save_and_export(workspace: Workspace, run: Run, test: DataFrame) -> DataFrame:
+    """Save a run and export its test scores by id; with several repeats, rows name theirs."""
+    exported = []
+    for repeat_no, name in enumerate(runs.save_run(workspace, run, test)):
+        scores = runs.saved_test_scores(workspace, name)
+        rows = exports.export_scores_by_id(workspace, name, scores, test)
+        exported.append(rows.toDF(ID, PREDICTION).withColumn("repeat_no", F.lit(repeat_no)))
+    extra = ["repeat_no"] if len(exported) > 1 else []
+    return _train_and_test(run.oof, reduce(DataFrame.union, exported), *extra)
 
 
 def _train_and_test(oof: DataFrame, test_scores: DataFrame, *extra: str) -> DataFrame:

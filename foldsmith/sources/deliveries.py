@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import is_finite
-from foldsmith.layout import CSV_ID, DELIVERED_FEATURES, ID, IS_TRAIN, LABEL
+from foldsmith.layout import CSV_ID, DELIVERED_FEATURES, ID, IS_TRAIN, LABEL, LINE_ORDER
 from foldsmith.operators.ranks import running_totals
 from foldsmith.operators.reshape import split_train_test, with_array_columns
 from foldsmith.operators.skew import join_lookup
@@ -26,11 +26,14 @@ LINE_KEYS = ["file_name", "line_no"]
 OK = "ok"
 
 # How deliveries write a missing value, and the characters that may pad a field.
-_MISSING = ("", "NA", "NaN")
+MISSING = ("", "NA", "NaN")
 _PADDING = " \t\r"
 _INTEGER = r"[+-]?[0-9]{1,18}"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# A column's type, as an aggregate over the `kind` of each of its fields.
+INFERRED_TYPE = "if(every(kind = 'bigint'), 'bigint', if(any(kind = 'string'), 'string', 'double'))"
+
 # These match fields together with the comma before them, so that a line takes a single pass.
 _PAD = f"[{_PADDING}]*+"
 _READABLE_FIELDS = rf"\A(?:,{_PAD}(?:{_DECIMAL}|NaN|NA)?+{_PAD})*+\z"
@@ -143,6 +146,19 @@ def load_delivery(
     return LoadedDelivery(dataset, quarantine)
 
 
+def current_rows(table: DataFrame) -> DataFrame:
+    """Of staged lines that repeat an id, only the newest; any other table is left as it is.
+
+    Corrections are found from the ids and origins alone, so the wide rows needn't be shuffled.
+    """
+    if not {ID, *LINE_ORDER} <= set(table.columns):
+        return table
+    version = F.struct(*LINE_ORDER)
+    versions = table.groupBy(ID).agg(F.max(version).alias("_newest"), F.count("*").alias("_n"))
+    marked = join_lookup(table, versions.where("_n > 1").drop("_n"), [ID])
+    return marked.where(F.isnull("_newest") | (version == F.col("_newest"))).drop("_newest")
+
+
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per file and header position `pos`: the column's name, `inferred_type` and counts of values.
 
@@ -150,25 +166,16 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     column is `bigint` if it has only integers, `double` if only numbers and gaps, else `string`.
     """
     width, digest = F.array_size("_fields"), F.sha2(F.array_join("_fields", ","), 256)
-    headers = _with_fields(lines.where("line_no = 1"))
+    headers = with_fields(lines.where("line_no = 1"))
     shapes = headers.select("file_name", width.alias("width"), digest.alias("digest"))
     data = F.when((width == F.col("width")) & (digest != F.col("digest")), F.col("_fields"))
-    text = F.col("text")
-    kind = (
-        F.when(text.isin(*_MISSING), "missing")
-        .when(~text.rlike(rf"\A{_DECIMAL}\z"), "string")
-        .when(text.rlike(rf"\A{_INTEGER}\z"), "bigint")
-        .when(is_finite(text.cast("double")), "double")
-        .otherwise("string")
-    )
-    inferred = "if(every(kind = 'bigint'), 'bigint', if(any(kind = 'string'), 'string', 'double'))"
     columns = (
-        join_lookup(_with_fields(lines), shapes, ["file_name"], "inner")
+        join_lookup(with_fields(lines), shapes, ["file_name"], "inner")
         .select("file_name", F.posexplode(data).alias("pos", "text"))
-        .withColumn("kind", kind)
+        .withColumn("kind", field_kind(F.col("text")))
         .groupBy("file_name", "pos")
         .agg(
-            F.expr(f"{inferred} as inferred_type"),
+            F.expr(f"{INFERRED_TYPE} as inferred_type"),
             F.expr("count_if(kind <> 'missing') as n_values"),
             F.expr("count_if(kind = 'missing') as n_missing"),
         )
@@ -180,7 +187,18 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def field_kind(text: Column) -> Column:
+    """Whether a trimmed field is `missing`, a `bigint`, a `double` or just a `string`."""
+    return (
+        F.when(text.isin(*MISSING), "missing")
+        .when(~text.rlike(rf"\A{_DECIMAL}\z"), "string")
+        .when(text.rlike(rf"\A{_INTEGER}\z"), "bigint")
+        .when(is_finite(text.cast("double")), "double")
+        .otherwise("string")
+    )
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
     """The lines that aren't null or blank, with their trimmed `_fields`."""
     written = lines.where(_is_written(F.col("line_text")))
     return written.withColumn("_fields", F.transform(F.split("line_text", ","), _trim))

@@ -7,7 +7,7 @@ import math
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith import storage
@@ -16,6 +16,7 @@ from foldsmith.models.crossval import Run
 from foldsmith.models.importance import top_features
 from foldsmith.models.params import BINARY
 from foldsmith.models.scoring import mean_prediction
+from foldsmith.models.store import FoldModel, load_models, node_table
 from foldsmith.operators.metrics import roc_auc
 from foldsmith.session import concurrently
 from foldsmith.sources.workspace import Workspace
@@ -26,14 +27,12 @@ _CLASSIFIER, _REGRESSOR = "classif", "regress"
 
 
 def save_scores(
-    workspace: Workspace, name: str, oof: DataFrame, test: DataFrame, params_json: str | None
+    workspace: Workspace, name: str, params_json: str | None, **tables: DataFrame | None
 ) -> None:
-    """Write `oof_<name>`, `preds_<name>` and `<name>_params.json`."""
-    concurrently(
-        workspace.spark,
-        lambda: workspace.stage_table(oof, f"oof_{name}"),
-        lambda: workspace.stage_table(test, f"preds_{name}"),
-    )
+    """Write `<name>_params.json`, and each of a run's tables that there is as `<table>_<name>`."""
+    present = {f"{kind}_{name}": table for kind, table in tables.items() if table is not None}
+    writes = [partial(workspace.stage_table, table, own) for own, table in present.items()]
+    concurrently(workspace.spark, *writes)
     settings_path = workspace.path(f"{name}_params.json")
     storage.write_text(workspace.spark, settings_path, params_json or "null")
 
@@ -48,6 +47,22 @@ def saved_oof_scores(workspace: Workspace, name: str) -> DataFrame:
     return workspace.table(f"oof_{name}")
 
 
+def saved_nodes(workspace: Workspace, name: str) -> DataFrame:
+    """The node table of the fold models saved under a run's name."""
+    return workspace.table(f"nodes_{name}")
+
+
+def saved_models(workspace: Workspace, name: str) -> list[FoldModel]:
+    """The fold models saved under a run's name."""
+    objective = workspace.load_json(f"{name}_params")["objective"]
+    return load_models(saved_nodes(workspace, name), objective)
+
+
+def saved_curves(workspace: Workspace, name: str) -> DataFrame:
+    """The training and validation curves saved under the name of a traced run."""
+    return workspace.table(f"curves_{name}")
+
+
 def save_models(workspace: Workspace, run: Run, n_leading: int = 10) -> DataFrame:
     """Keep a run's fold models and split counts, report on it, and return the split counts."""
     _, importances = concurrently(
@@ -67,8 +82,8 @@ def save_models(workspace: Workspace, run: Run, n_leading: int = 10) -> DataFram
     return importances
 
 
-def save_run(workspace: Workspace, run: Run, test: DataFrame) -> list[str]:
-    """Score `test`, save the models and each repeat's scores and settings, and give their names."""
+def save_run(workspace: Workspace, run: Run, test: DataFrame | None = None) -> list[str]:
+    """Save each repeat's models, settings, curves and scores, also of `test`; give their names."""
     kind = _CLASSIFIER if run.params.objective == BINARY else _REGRESSOR
     names = []
     for repeat_no, score in enumerate(run.scores):
@@ -76,10 +91,17 @@ def save_run(workspace: Workspace, run: Run, test: DataFrame) -> list[str]:
         names.append(f"{name}_repeat_{repeat_no}" if name in names else name)
 
     def save_repeat(repeat_no: int) -> None:
-        oof = run.oof.where(F.col("repeat_no") == repeat_no).drop("repeat_no")
+        is_own = F.col("repeat_no") == repeat_no
         models = [model for model in run.models if model.repeat_no == repeat_no]
-        predicted = test.select(ID, mean_prediction(models).alias(PREDICTION))
-        save_scores(workspace, names[repeat_no], oof, predicted, json.dumps(asdict(run.params)))
+        save_scores(
+            workspace,
+            names[repeat_no],
+            json.dumps(asdict(run.params)),
+            oof=run.oof.where(is_own).drop("repeat_no"),
+            preds=test and test.select(ID, mean_prediction(models).alias(PREDICTION)),
+            nodes=node_table(workspace.spark, models),
+            curves=run.curves and run.curves.where(is_own).drop("repeat_no"),
+        )
 
     repeats = [partial(save_repeat, repeat_no) for repeat_no in range(len(names))]
     concurrently(workspace.spark, lambda: save_models(workspace, run), *repeats)
@@ -116,16 +138,14 @@ def catalogue_runs(runs: DataFrame, oof: DataFrame, test: DataFrame, train: Data
 def save_catalogued(
     workspace: Workspace, catalogue: DataFrame, oof: DataFrame, test: DataFrame
 ) -> None:
-    """`save_scores` for each named run. Of runs that share a name, the last by `run_name` wins."""
+    """`save_scores` for each named run. Runs that share a name get `_2`, `_3` and so on added."""
 
     def save(name: str, run_name: str, params_json: str | None) -> None:
         is_own = F.col("run_name") == run_name
-        own = [scores.where(is_own).drop("run_name") for scores in (oof, test)]
-        save_scores(workspace, name, *own, params_json)
+        own_oof, own_test = (scores.where(is_own).drop("run_name") for scores in (oof, test))
+        save_scores(workspace, name, params_json, oof=own_oof, preds=own_test)
 
-    named = (
-        catalogue.dropna(subset="artifact_name")
-        .groupBy("artifact_name")
-        .agg(F.max("run_name"), F.max_by("params_json", "run_name"))
-    )
+    turn = F.row_number().over(Window.partitionBy("artifact_name").orderBy("run_name"))
+    name = F.concat_ws("_", "artifact_name", F.nullif(turn, F.lit(1)))
+    named = catalogue.dropna(subset="artifact_name").select(name, "run_name", "params_json")
     concurrently(workspace.spark, *[partial(save, *row) for row in named.toLocalIterator()])

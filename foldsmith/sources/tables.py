@@ -12,8 +12,10 @@ from foldsmith.functions.columns import quote
 from foldsmith.layout import CSV_ID, ID, LABEL, PREDICTION
 from foldsmith.models.store import FoldModel, load_models
 from foldsmith.operators.reshape import feature_columns, union_train_test
-from foldsmith.sources.deliveries import LINE_KEYS, read_csv, read_lines
-from foldsmith.sources.formats import find_table, read_table
+from foldsmith.sources import runs
+from foldsmith.sources.deliveries import LINE_KEYS, current_rows, read_csv, read_lines
+from foldsmith.sources.formats import find_table, format_of, read_table
+from foldsmith.sources.workspace import Workspace
 
 # The saved run that error studies and exports use unless told otherwise.
 BASE_RUN = "base"
@@ -36,7 +38,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The input tables of the jobs. Each is opened when first used."""
+    """The input tables of the jobs. Each is opened when first used.
+
+    A run or a model is named as in the folder's tables, or else as `<out_dir>/<name>` if a training
+    job saved it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
@@ -46,21 +52,22 @@ class Tables:
         return read_table(self.spark, f"{self.folder}/{name}")
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
-        """The named Parquet table as a stream of its files, including those added later."""
+        """The named table as a stream of its files, including those added later."""
         reader = self.spark.readStream.schema(self.read(name).schema)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        suffix = format_of(find_table(self.spark, f"{self.folder}/{name}"))
         # A file stream takes a folder or a pattern; the braces let a single file match too.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.load(f"{self.folder}/{{{name}}}.{suffix}", suffix)
 
     @cached_property
     def train(self) -> DataFrame:
-        """The labelled rows."""
-        return self.read("train_rows")
+        """The labelled rows, each id once."""
+        return current_rows(self.read("train_rows"))
 
     @cached_property
     def test(self) -> DataFrame:
-        """The rows to score."""
-        return self.read("test_rows")
+        """The rows to score, each id once."""
+        return current_rows(self.read("test_rows"))
 
     @property
     def labels(self) -> DataFrame:
@@ -93,23 +100,39 @@ class Tables:
 
     def oof_scores(self, run: str | None = None) -> DataFrame:
         """The out-of-fold predictions of one saved run, or of all, with repeated rows once."""
+        if saved := self._saved(run):
+            return runs.saved_oof_scores(*saved).select(ID, PREDICTION)
         return self._scores("oof_scores", run)
 
     def test_scores(self, run: str | None = None) -> DataFrame:
         """The test predictions of one saved run, or of all, with repeated rows once."""
+        if saved := self._saved(run):
+            return runs.saved_test_scores(*saved)
         return self._scores("test_scores", run)
 
+    def nodes(self, name: str | None = None) -> DataFrame:
+        """The node table of the stored fold models with the given name, or of all."""
+        if saved := self._saved(name):
+            return runs.saved_nodes(*saved)
+        nodes = self.read("tree_nodes")
+        return nodes if name is None else nodes.where(F.col("model_name") == name)
+
     def models(self, name: str | None = None) -> list[FoldModel]:
         """The stored fold models with the given name, or all of them."""
-        nodes = self.read("tree_nodes")
-        return load_models(nodes if name is None else nodes.where(F.col("model_name") == name))
-
-    def fold_model(self, name: str, repeat_no: int, fold: int) -> FoldModel:
-        """One stored fold model."""
-        for model in self.models(name):
-            if (model.repeat_no, model.fold) == (repeat_no, fold):
-                return model
-        raise LookupError(f"no stored model {name!r} has repeat {repeat_no} and fold {fold}")
+        saved = self._saved(name)
+        return runs.saved_models(*saved) if saved else load_models(self.nodes(name))
+
+    def fold_model(self, name: str, fold: int) -> FoldModel:
+        """A stored model's trees for one fold of its first repeat; no other fold's are read."""
+        if found := load_models(self.nodes(name).where(F.col("fold") == fold)):
+            return found[0]
+        raise LookupError(f"no stored model {name!r} has a fold {fold}")
+
+    def _saved(self, name: str | None) -> tuple[Workspace, str] | None:
+        """The folder and name of the run that a path names, if it does."""
+        folder, _, run = (name or "").rpartition("/")
+        is_saved = folder and storage.exists(self.spark, f"{name}_params.json")
+        return (Workspace(self.spark, folder), run) if is_saved else None
 
     def _scores(self, table: str, run: str | None) -> DataFrame:
         scores = self.read(table).select(ID, "run_name", PREDICTION)

@@ -12,7 +12,7 @@ from foldsmith import storage
 from foldsmith.__main__ import build_parser, find_jobs, main
 from foldsmith.plans import loading, searches
 from foldsmith.session import local_table
-from foldsmith.sources import deliveries, exports, runs
+from foldsmith.sources import deliveries, exports, headers, runs
 from foldsmith.sources.tables import Tables
 from tests.helpers import read_table, settings_of
 
@@ -40,6 +40,22 @@ def test_csv_files_are_staged_and_bad_lines_keep_their_place(spark, workspace, t
     assert [tables.score_template().first()[0] for tables in (delivered, staged)] == ["007", "s1"]
 
 
+def test_files_of_any_layout_are_loaded_by_their_headers(spark, workspace, tmp_path):
+    # The ill-fitting lines are made up for the test.
+    (tmp_path / "train_1.csv").write_text("ID_code,target,a.b,A.B,,target\nr1,1,2,x,9,0\nr2,0\n")
+    (tmp_path / "train_2.csv").write_text("a.b, ID_code ,target\n3.5,r3,0\na.b,ID_code,target\n")
+    (tmp_path / "test_1.csv").write_text("\ns1,1\n")
+    train, test = headers.load_by_header(Tables(spark, tmp_path).csv_lines(), workspace)
+    assert test.cells().count() == 0 and train.cells().count() == 8
+    staged = Tables(spark, workspace.path("raw")).train.drop("written_at", "file_name", "line_no")
+    assert staged.dtypes == [("id_code", "string"), ("a.b", "double"), ("target", "bigint"), ("A.B_", "string")]
+    assert sorted(staged.collect()) == [("r1", 2.0, 1, "x"), ("r3", 3.5, 0, None)]
+    assert sorted(workspace.table("quarantine").select("file_name", "line_no", "status").collect()) == [
+        ("test_1.csv", 2, "no_header"),
+        ("train_1.csv", 3, "field_count"),
+    ]
+
+
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, as_if_large):
     (tmp_path / "long.csv").write_text("\n".join(map(str, range(1, 601))))
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": 300}):
@@ -64,7 +80,7 @@ def test_a_table_replaces_its_older_version_whatever_its_width(spark, workspace)
     workspace.stage_table(spark.range(1).selectExpr(*[f"id as c{n}" for n in range(501)]), "rows")
     workspace.stage_table(spark.range(7, 8), "rows")
     assert workspace.table("rows").collect() == [(7,)]
-    assert storage.list_names(spark, workspace.root) == ["rows.orc"]
+    assert storage.list_names(spark, workspace.root) == ["rows.parquet"]
 
 
 def test_an_export_replaces_only_its_own_older_version(spark, workspace):
