@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import Batches, in_chunks
 from foldsmith.operators.skew import with_group_totals
+from foldsmith.session import HOT_GROUP_ROWS, setting
 from foldsmith.storage import materialize
 
-_CONTRACTED_LINKS = 500_000
+# Links are plain pairs, so a task may hold this many times more of them than of a group's rows.
+_LINKS_TO_GROUP = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component's least node has no row of its own. The large-star and small-star steps of
     Kiveris et al. (2014) flatten a chain of any length in about log(length) iterations, and
-    contracting the edges within each batch usually saves most of those.
+    contracting the edges within large batches usually saves most of those.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) as node", "least(a, b) as component")
+    batch_size = _LINKS_TO_GROUP * setting(edges.sparkSession, HOT_GROUP_ROWS)
     while True:
-        links = materialize(_contract_batches(links.distinct()))
-        if _all_stars(links):
+        links = materialize(links.distinct())
+        n_batches = 1 + links.count() // batch_size
+        links = materialize(_contract_batches(links.coalesce(n_batches), batch_size))
+        if n_batches == 1 or _all_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
 
@@ -66,9 +71,9 @@ def _all_stars(links: DataFrame) -> bool:
     return nodes.where("bent").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _contract_batches(links: DataFrame, batch_size: int) -> DataFrame:
     def contract(batches: Batches) -> Batches:
-        for chunk in in_chunks(batches, len, _CONTRACTED_LINKS):
+        for chunk in in_chunks(batches, len, batch_size):
             batch = pa.concat_batches(chunk)
             ends = pa.concat_arrays(batch.columns)
             nodes = ends.unique().sort()
