@@ -5,6 +5,9 @@ each of its documents to one child per picked slot, named by the document's toke
 the threshold thus stays together in one child on average, at any depth, while less similar
 documents soon part. A node stops branching once it is small enough to compare exhaustively.
 Independent trees make up for the chance that a pair's paths all die out.
+
+Spark branches the nodes that are too large for a task, at a shuffle per level. The others, called
+twigs here, are each sent to a task, which carries on in the same way with a short sketch per row.
 """
 
 from __future__ import annotations
@@ -15,17 +18,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.frames import KEY, broadcast_if_small, map_groups
-from foldsmith.llm.texts import Texts
+from foldsmith.llm.texts import GOLDEN, Texts, mix, run_offsets
 from foldsmith.operators.components import least_linked
+from foldsmith.session import HOT_GROUP_ROWS, setting
 from foldsmith.storage import Steps
 
 _SKETCH_BITS = 4
 # The chance that a pair at the threshold agrees in too few slots to be looked at more closely.
 _SIGNATURE_MISS = 1e-6
+# In a crowded node, each row is tried against so many others, to see if all are one neighbourhood.
+_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class JoinSettings:
     shingle_words: int = 5
     recall: float = 0.999
     n_slots: int = 128
-    small_node: int = 1024
+    small_node: int = 256
     max_depth: int = 12
     seed: int = 0
 
@@ -86,53 +92,56 @@ def sketches_of(signatures: np.ndarray) -> pa.Array:
 
 
 def grow_trees(signed: DataFrame, settings: JoinSettings, steps: Steps) -> DataFrame:
-    """The leaves with two or more documents, as rows `(node, _key, size, pivot)`.
+    """The twigs with two or more documents, as rows `(node, _key, size, pivot, depth)`.
 
-    `signed` has a `signature` per `_key`. A leaf's pivot is its least key. A crowded node whose
-    documents all resemble its pivot is a leaf too, since no token would part them.
+    `signed` has a `signature` per `_key`. A node's pivot is its least key. A huge node whose
+    documents all resemble its pivot ends here too, since no token would part them.
     """
     roots = F.explode(F.sequence(F.lit(1), F.lit(settings.n_trees)))
     members = signed.select(KEY, "signature", roots.alias("node"))
     members = members.withColumn("node", F.xxhash64("node", F.lit(settings.seed)))
-    is_small, leaves = F.col("size") <= settings.small_node, []
+    is_small, twigs = _fits_task(signed), []
     for depth in range(1, settings.max_depth + 1):
         children = _branch(members, settings)
         sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min(KEY).alias("pivot"))
-        nodes = steps.store(sizes.where("size > 1"))
+        nodes = steps.store(sizes.where("size > 1").withColumn("depth", F.lit(depth)))
         placed = steps.store(children.join(broadcast_if_small(nodes), "node"))
         if depth == settings.max_depth or nodes.where(~is_small).isEmpty():
-            leaves.append(placed)
+            twigs.append(placed)
             break
         crowded = broadcast_if_small(placed.where(~is_small))
         crowded = steps.store(signed.select(KEY, "signature").join(crowded, KEY))
         mixed = broadcast_if_small(steps.store(_mixed_nodes(crowded, settings)))
-        leaves.append(placed.join(mixed, "node", "left_anti"))
+        twigs.append(placed.join(mixed, "node", "left_anti"))
         members = crowded.join(mixed, "node", "left_semi")
         if mixed.isEmpty():
             break
-    return reduce(DataFrame.unionByName, leaves)
+    return reduce(DataFrame.unionByName, twigs)
 
 
-def candidate_links(leaves: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
+def candidate_links(twigs: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
     """Edges `(a, b)` that connect every two documents of a leaf whose `sketch`es agree enough.
 
-    A leaf gives fewer edges than it has documents, however many of its pairs agree.
+    A twig gives fewer edges than it has documents, however many of its pairs agree.
     """
-    is_small = F.col("size") <= settings.small_node
-    max_differences = settings.n_slots - settings.min_agreement
 
-    def linked(slab: pa.RecordBatch, nodes: np.ndarray) -> list:
-        keys = slab[KEY].to_numpy()
-        sketches = Texts.of(slab["sketch"]).codes.view(np.uint64).reshape(len(keys), -1)
-        first = _compare_all(sketches, nodes, max_differences)
+    def linked(slab: pa.RecordBatch, _: np.ndarray) -> list:
+        keys, nodes, depths = (slab[name].to_numpy() for name in (KEY, "node", "depth"))
+        search = _TwigSearch(Texts.of(slab["sketch"]).codes.reshape(len(keys), -1), settings)
+        first = search.run(nodes.view(np.uint64), depths)
         others = np.flatnonzero(first != np.arange(len(keys)))
         return [keys[others], keys[first[others]]]
 
-    small = leaves.where(is_small).select("node", KEY).join(signed.select(KEY, "sketch"), KEY)
-    stars = leaves.where(~is_small).select(KEY, "pivot")
+    fits = _fits_task(twigs)
+    small = twigs.where(fits).select("node", KEY, "depth").join(signed.select(KEY, "sketch"), KEY)
+    stars = twigs.where(~fits).select(KEY, "pivot")
     return map_groups(small, ["node"], "sketch", "a long, b long", linked).union(stars)
 
 
+def _fits_task(rows: DataFrame) -> Column:
+    return F.col("size") <= setting(rows.sparkSession, HOT_GROUP_ROWS)
+
+
 def _branch(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each document's children. What a node picks follows from its name, so no task need be told."""
     picks_two = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < settings.second_pick * (1 << 30)
@@ -149,17 +158,51 @@ def _mixed_nodes(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return strangers.where(agreement < settings.min_agreement).select("node").distinct()
 
 
-def _compare_all(sketches: np.ndarray, nodes: np.ndarray, max_differences: int) -> np.ndarray:
-    """Each row's first connected row. All nodes' pairs are taken together, by their distance."""
-    n_rows = len(sketches)
-    ends, first = np.repeat(nodes[1:], np.diff(nodes)), np.arange(n_rows)
-    rows, distance = np.arange(n_rows), 1
-    while len(rows := rows[rows + distance < ends[rows]]):
-        left = rows[first[rows] != first[rows + distance]]
-        planes = sketches.take(left, 0) ^ sketches.take(left + distance, 0)
-        differing = reduce(np.bitwise_or, np.split(planes.T.copy(), _SKETCH_BITS))
-        left = left[np.bitwise_count(differing).sum(axis=0) <= max_differences]
-        if len(left):
-            first = least_linked(n_rows, first[left], first[left + distance])[first]
-        distance += 1
-    return first
+class _TwigSearch:
+    """The lower levels of many twigs at once. A row is listed once for each node that holds it."""
+
+    def __init__(self, sketches: np.ndarray, settings: JoinSettings):
+        self._sketches, self._settings = sketches, settings
+        self._max_differences = settings.n_slots - settings.min_agreement
+        self._first = np.arange(len(sketches))
+
+    def run(self, nodes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """For rows in order of `nodes`: the first row that candidate pairs connect each to."""
+        rows, levels_left = np.arange(len(nodes)), self._settings.max_depth - depths
+        while len(rows):
+            sizes = np.diff(run_offsets(nodes))
+            is_leaf = np.repeat(sizes <= self._settings.small_node, sizes) | (levels_left[rows] == 0)
+            self._compare(rows[is_leaf], nodes[is_leaf], len(rows))
+            rows, nodes = rows[~is_leaf], nodes[~is_leaf]
+            self._compare(rows, nodes, _PROBES)
+            is_seam = (nodes[1:] == nodes[:-1]) & (np.diff(self._first[rows]) != 0)
+            is_mixed = np.isin(nodes, nodes[1:][is_seam])
+            rows, nodes = self._branch(rows[is_mixed], nodes[is_mixed])
+            levels_left = levels_left - 1
+        return self._first
+
+    def _branch(self, rows: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        picks_two = mix(nodes) < self._settings.second_pick * 2.0**64
+        rows = np.concatenate([rows, rows[picks_two]])
+        picks = mix(np.concatenate([nodes + GOLDEN, nodes[picks_two] - GOLDEN]))
+        slots = (picks % np.uint64(self._settings.n_slots)).astype(np.int64)
+        planes = self._sketches.reshape(len(self._sketches), _SKETCH_BITS, -1)[rows, :, slots // 8]
+        tokens = (planes >> slots[:, None] % 8 & 1) @ (1 << np.arange(_SKETCH_BITS))
+        children = mix(picks + tokens.astype(np.uint64))
+        order = children.argsort(kind="stable")
+        return rows[order], children[order]
+
+    def _compare(self, rows: np.ndarray, nodes: np.ndarray, max_distance: int) -> None:
+        """Connect the agreeing rows of each node that are listed at most so far apart."""
+        offsets, words = run_offsets(nodes), self._sketches.view(np.uint64)
+        places, ends = np.arange(len(rows)), np.repeat(offsets[1:], np.diff(offsets))
+        for distance in range(1, max_distance + 1):
+            if not len(places := places[places + distance < ends[places]]):
+                return
+            pairs = rows[[places, places + distance]]
+            pairs = pairs.compress(np.not_equal(*self._first[pairs]), axis=1)
+            planes = np.bitwise_xor(*words.take(pairs, axis=0)).T.copy()
+            differing = np.bitwise_count(reduce(np.bitwise_or, np.split(planes, _SKETCH_BITS)))
+            pairs = pairs.compress(differing.sum(axis=0) <= self._max_differences, axis=1)
+            if pairs.size:
+                self._first = least_linked(len(self._first), *self._first[pairs])[self._first]

@@ -74,17 +74,17 @@ def _components(docs: DataFrame, settings: JoinSettings, tile_documents: int) ->
         copies = steps.store(_links_to_equal_sets(filled, steps))
         distinct = filled.join(broadcast_if_small(copies.selectExpr(f"a as {KEY}")), KEY, "left_anti")
 
-        leaves = grow_trees(distinct, settings, steps)
-        nearby = connected_components(candidate_links(leaves, signed, settings))
+        twigs = grow_trees(distinct, settings, steps)
+        nearby = connected_components(candidate_links(twigs, signed, settings))
         nearby = nearby.union(nearby.select("component", "component").distinct()).toDF(KEY, "group")
         weights = signed.selectExpr(KEY, f"n_shingles + {_DOCUMENT_WEIGHT} as weight")
         confirmation = _Confirmation(docs, settings, tile_documents * _DOCUMENT_WEIGHT, steps)
-        linked = confirmation.components(steps.store(nearby.join(weights, KEY)), leaves)
+        linked = confirmation.components(steps.store(nearby.join(weights, KEY)), twigs)
 
         rows = signed.select(KEY, DOC_ID, "n_shingles", F.col(KEY).alias("first"))
         for links in (copies, linked):
             rows = rows.join(broadcast_if_small(links.toDF("first", "earlier")), "first", "left")
-            rows = steps.store(rows.withColumn("first", F.coalesce("earlier", "first")).drop("earlier"))
+            rows = rows.withColumn("first", F.coalesce("earlier", "first")).drop("earlier")
         names = signed.selectExpr(f"{KEY} as first", f"{DOC_ID} as component_id")
         named = rows.join(broadcast_if_small(names), "first")
         columns = KEY, DOC_ID, "n_shingles", "component_id", f"{KEY} = first as kept"
@@ -115,8 +115,8 @@ class _Confirmation:
         self._texts, self._settings = docs.select(KEY, TEXT), settings
         self._tile_weight, self._steps = tile_weight, steps
 
-    def components(self, members: DataFrame, leaves: DataFrame) -> DataFrame:
-        """`(node, component)` by the confirmed links between members that share a leaf."""
+    def components(self, members: DataFrame, twigs: DataFrame) -> DataFrame:
+        """`(node, component)` by the confirmed links between members that share a twig."""
         sizes = members.groupBy("group").agg(self._n_parts(F.lit(True)).alias("n_tiles"))
         large = self._lookup(sizes.where("n_tiles > 1"))
         seated = members.join(large, "group", "left").fillna(1, ["n_tiles"])
@@ -129,20 +129,20 @@ class _Confirmation:
         split = members.join(large, "group", "left_semi")
         split = split.join(linked.toDF(KEY, "component"), KEY, "left")
         split = self._steps.store(split.withColumn("component", F.coalesce("component", KEY)))
-        return self._settle_strays(split, leaves, linked)
+        return self._settle_strays(split, twigs, linked)
 
-    def _settle_strays(self, split: DataFrame, leaves: DataFrame, linked: DataFrame) -> DataFrame:
+    def _settle_strays(self, split: DataFrame, twigs: DataFrame, linked: DataFrame) -> DataFrame:
         """Compare the members outside their group's main component with all of the group."""
         contested = self._contested(split)
         if contested.isEmpty():
             return linked
-        # Where strays abound, as in a long chain, the trees' leaves are the cheaper groups.
+        # Where strays abound, as in a long chain, the trees' twigs are the cheaper groups.
         is_sparse = F.col("n_stray_parts") > self._settings.n_trees
         if not contested.where(is_sparse).isEmpty():
-            by_leaf = contested.where(is_sparse).join(leaves.select("node", KEY), KEY)
-            by_leaf = by_leaf.withColumn("group", F.xxhash64("group", "node")).select(split.columns)
-            by_leaf = self._contested(self._steps.store(by_leaf))
-            contested = contested.where(~is_sparse).unionByName(by_leaf)
+            by_twig = contested.where(is_sparse).join(twigs.select("node", KEY), KEY)
+            by_twig = by_twig.withColumn("group", F.xxhash64("group", "node")).select(split.columns)
+            by_twig = self._contested(self._steps.store(by_twig))
+            contested = contested.where(~is_sparse).unionByName(by_twig)
         # The strays' parts come first. A tile is a pair of parts, at least one of them of strays.
         part = (
             f"if(is_stray, pmod(xxhash64({KEY}), n_stray_parts), "

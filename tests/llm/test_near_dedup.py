@@ -68,11 +68,11 @@ def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not(spark):
     assert groups_found(spark, texts, JoinSettings(85)) == expected
 
 
-def test_crowds_strays_and_shared_passages_match_all_pairs(spark, as_if_large):
+def test_crowds_strays_and_shared_passages_match_all_pairs(spark, either_route):
     base, passage = prose(200, 0), prose(60, 1)
     crowd = [edited(base, no % 6, no) for no in range(150)]
     quoting = [f"{passage} {prose(50, 500 + no // 2)} {no}" for no in range(80)]
-    tight = JoinSettings(85, small_node=16, max_depth=3)
+    tight = JoinSettings(85, small_node=8, max_depth=3)
     assert groups_found(spark, crowd + quoting, tight, 20) == groups_by_all_pairs(crowd + quoting, 85)
 
 
