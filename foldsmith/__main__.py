@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,17 @@ from foldsmith.session import build_session
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the `plans` modules, by name."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            if job.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = job
-    return jobs
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {name: job for one in found for name, job in jobs_of(import_module(one.name)).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
@@ -45,9 +51,9 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, then store or preview its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
     job, result_path = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")

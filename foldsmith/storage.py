@@ -127,10 +127,10 @@ def store(df: DataFrame) -> DataFrame:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it is there, and give its full URI."""
+    """Create a folder unless it is there, and give its full path, with the file system's scheme."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
