@@ -13,6 +13,7 @@ from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -204,4 +205,4 @@ def _base32(hex_column: str) -> Column:
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, '/:@')}")
