@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.llm import jobs
+from foldsmith.llm import inputs
+from foldsmith.llm.classifier import MIN_QUALITY_SCORE
 from foldsmith.llm.frames import DOC_ID, TEXT
 from foldsmith.llm.near_dedup import drop_near_duplicates
 from foldsmith.llm.packing import pack_documents
@@ -23,7 +24,7 @@ from foldsmith.storage import Steps
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, empty, short, repetitive or unlike those labelled as good."""
-    log_ratios = fit_log_ratios(docs, jobs.trusted_ids(spark, sf_dir))
+    log_ratios = fit_log_ratios(docs, inputs.trusted_ids(spark, sf_dir))
     return _restored(apply_quality_rules(_shielded(docs), log_ratios).where("kept"), docs)
 
 
@@ -32,8 +33,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the folder's raw documents, since the rules leave few bad examples.
     """
-    scored = jobs.fit_quality_model(spark, sf_dir).score(_shielded(docs))
-    return _restored(scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE), docs)
+    scored = inputs.fit_quality_model(spark, sf_dir).score(_shielded(docs))
+    return _restored(scored.where(F.col("score") >= MIN_QUALITY_SCORE), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the separator alone, and every repeated row is packed.
     """
-    return pack_documents(docs, jobs.load_tokenizer())
+    return pack_documents(docs, inputs.load_tokenizer())
 
 
 STAGES = [

@@ -23,6 +23,9 @@ from foldsmith.llm.network import Network, fit_network
 from foldsmith.llm.texts import LETTERS_OR_MARKS, Texts
 from foldsmith.operators.partials import Summaries, aggregate_summaries
 
+# Documents pass from this score on. It is below one half, as a good one lost is the worse mistake.
+MIN_QUALITY_SCORE = 0.3
+
 _INDEX_SIGNS = (1, 1, -1, -1)
 _MERGED_PARTS = 16
 

@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith import storage
 from foldsmith.llm import bpe, packing, warc
 from foldsmith.llm.chosen_path import JoinSettings
-from foldsmith.llm.classifier import QualityClassifier, fit_classifier
+from foldsmith.llm.classifier import MIN_QUALITY_SCORE
 from foldsmith.llm.frames import DOC_ID
+from foldsmith.llm.inputs import (
+    documents,
+    fit_quality_model,
+    is_held_out,
+    load_tokenizer,
+    trusted_ids,
+)
 from foldsmith.llm.license_rules import BASE_RULES
 from foldsmith.llm.licenses import scan_licenses
 from foldsmith.llm.near_dedup import find_near_duplicates
 from foldsmith.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from foldsmith.llm.suffix_dedup import remove_repeats
 from foldsmith.llm.token_counts import count_tokens
-from foldsmith.sources.tables import Tables, spread
-
-MIN_QUALITY_SCORE = 0.3
-
-_TOKENIZER_FILE = "byte_bpe_50k.json"
+from foldsmith.sources.tables import Tables
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, with a fifth of the labels held out of training."""
-    scored = fit_quality_model(spark, data_dir).score(_documents(spark, data_dir), [DOC_ID])
+    scored = fit_quality_model(spark, data_dir).score(documents(spark, data_dir), [DOC_ID])
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
-    return scored.select(DOC_ID, _is_held_out().alias("held_out"), "score", predicted)
+    return scored.select(DOC_ID, is_held_out().alias("held_out"), "score", predicted)
 
 
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Count every document's bytes and tokens, and mark those beyond a context limit."""
-    counts = count_tokens(_documents(spark, data_dir), load_tokenizer(tokenizer))
+    counts = count_tokens(documents(spark, data_dir), load_tokenizer(tokenizer))
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counts.select(DOC_ID, "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every document with the licenses that it names, and locate the base phrases."""
-    scanned = scan_licenses(_documents(spark, data_dir), keep=[DOC_ID])
+    scanned = scan_licenses(documents(spark, data_dir), keep=[DOC_ID])
     base = F.filter("detections", lambda found: found["rule_no"] < len(BASE_RULES))
     return scanned.withColumn("base", base).selectExpr(
         DOC_ID,
@@ -59,7 +60,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it against the documents labelled as good."""
-    docs = _documents(spark, data_dir)
+    docs = documents(spark, data_dir)
     log_ratios = fit_log_ratios(docs, trusted_ids(spark, data_dir))
     judged = apply_quality_rules(docs, log_ratios, keep=[DOC_ID])
     return judged.select(*judged.drop("log_ratio").columns, "log_ratio")
@@ -67,7 +68,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
     """Cut the long strings that occur earlier in the corpus, and report what each document loses."""
-    return remove_repeats(_documents(spark, data_dir), min_bytes, keep=[DOC_ID]).selectExpr(
+    return remove_repeats(documents(spark, data_dir), min_bytes, keep=[DOC_ID]).selectExpr(
         DOC_ID,
         "n_bytes",
         "n_bytes - octet_length(kept_bytes) as n_removed",
@@ -78,13 +79,13 @@ def suffix_dedup(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> Da
 
 def near_dedup(spark: SparkSession, data_dir: str, similarity_percent: int = 85) -> DataFrame:
     """Put every document in its group of near copies, and mark the one to keep."""
-    return find_near_duplicates(_documents(spark, data_dir), JoinSettings(similarity_percent))
+    return find_near_duplicates(documents(spark, data_dir), JoinSettings(similarity_percent))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded text."""
     vocabulary = load_tokenizer(tokenizer)
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary, [DOC_ID])
+    encoded = bpe.encode(documents(spark, data_dir), vocabulary, [DOC_ID])
     return bpe.decode(encoded, vocabulary).selectExpr(
         DOC_ID,
         "cast(array_size(ids) as long) as n_tokens",
@@ -105,30 +106,5 @@ def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048
 ) -> DataFrame:
     """Pack every document into training sequences, and report each piece's place and checksum."""
-    pieces = packing.cut_pieces(_documents(spark, data_dir), load_tokenizer(tokenizer), capacity)
+    pieces = packing.cut_pieces(documents(spark, data_dir), load_tokenizer(tokenizer), capacity)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
-def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityClassifier:
-    """The classifier that a folder's documents and the labels not held out give."""
-    labels = Tables(spark, data_dir).read("labels").where(~_is_held_out())
-    return fit_classifier(_documents(spark, data_dir), labels.selectExpr(DOC_ID, "quality as label"))
-
-
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the documents that a folder's labels mark as good."""
-    return Tables(spark, data_dir).read("labels").where("quality = 1").select(DOC_ID)
-
-
-def load_tokenizer(path: str | None = None) -> bpe.ByteBpe:
-    """The vocabulary in a file; by default the byte-level one in the folder `TOKENIZER_DIR`."""
-    return bpe.ByteBpe.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).read("documents"))
-
-
-def _is_held_out() -> Column:
-    """A fifth of the ids; a null id can have no label to learn from, so it is held out too."""
-    return F.coalesce(F.crc32(F.col(DOC_ID).cast("string")) % 5 == 0, F.lit(True))
