@@ -2,7 +2,7 @@
 
 Every word has a fixed sparse random index vector. Its context vector is the sum of the index
 vectors of its neighbours over the whole corpus, so words that keep the same company lie close. A
-document is the mean and the spread of its words' vectors, and a two-layer network scores that.
+document is the pool of its words' vectors, and a two-layer network scores that.
 Words are hashed into a fixed number of buckets, so the model's size doesn't depend on the corpus.
 """
 
@@ -28,6 +28,7 @@ MIN_QUALITY_SCORE = 0.3
 
 _INDEX_SIGNS = (1, 1, -1, -1)
 _MERGED_PARTS = 16
+_POOL_SIZES = 4
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ def fit_classifier(
     vectors = fit_word_vectors(docs, settings)
     lot, limit = F.xxhash64(DOC_ID, F.lit(settings.seed)), settings.max_training_rows
     drawn = (
-        labels.where(F.isnotnull(DOC_ID) & F.col("label").isin(0, 1))
+        labels.select(DOC_ID, F.col("label").cast("double"))
+        .where(F.isnotnull(DOC_ID) & F.col("label").isin(0, 1))
         .groupBy(DOC_ID)
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
@@ -94,7 +96,8 @@ def fit_classifier(
     # An id that several rows share gives one example, which keeps the sample within its bound.
     examples = pooled.groupBy(DOC_ID, "label").agg(F.min("features").alias("features"))
     sample = examples.withColumn("lot", lot).toArrow().sort_by("lot")
-    features = as_matrix(sample["features"]).reshape(len(sample), 2 * settings.n_dimensions)
+    width = settings.n_dimensions + _POOL_SIZES
+    features = as_matrix(sample["features"]).reshape(len(sample), width)
     network = fit_network(
         features, sample["label"].to_numpy(), settings.n_hidden, settings.n_steps, settings.seed
     )
@@ -102,9 +105,10 @@ def fit_classifier(
 
 
 def fit_word_vectors(docs: DataFrame, settings: ClassifierSettings) -> np.ndarray:
-    """A unit vector per word bucket: how its neighbours differ from the corpus's, and its own index.
+    """A vector per word bucket: how its neighbours differ from the usual, plus its own index.
 
-    The sums are whole numbers, so the vectors don't depend on the partitioning.
+    They are centred on the corpus's mean. The sums are whole numbers, so the vectors don't depend
+    on the partitioning.
     """
     n_buckets, width = settings.n_buckets, settings.n_dimensions
     places = np.random.default_rng(settings.seed).integers(0, width, (len(_INDEX_SIGNS), n_buckets))
@@ -131,21 +135,30 @@ def fit_word_vectors(docs: DataFrame, settings: ClassifierSettings) -> np.ndarra
     own = np.zeros((n_buckets, width))
     for sign, place in zip(_INDEX_SIGNS, places):
         own[np.arange(n_buckets), place] += sign
-    return _unit_rows(_unit_rows(contexts - counts * usual) + _unit_rows(own)).astype(np.float32)
+    vectors = _unit_rows(contexts - counts * usual) + _unit_rows(own)
+    return (vectors - (counts * vectors).sum(axis=0) / max(counts.sum(), 1)).astype(np.float32)
 
 
 def pool_words(texts: Texts, word_vectors: np.ndarray) -> np.ndarray:
-    """For each text, the mean of its words' vectors followed by their standard deviation."""
+    """For each text, the direction of its words' mean vector, and four sizes of the pool.
+
+    The sizes are the logarithms of the mean's length, of the numbers of vectors and of different
+    ones, and of their ratio. Apart from the direction, they show repetition of any words alike.
+    """
     n_buckets, width = word_vectors.shape
     buckets, owners = _word_buckets(texts, n_buckets)
     distinct, counts = np.unique(owners * n_buckets + buckets, return_counts=True)
-    shares = (counts / np.bincount(owners)[distinct // n_buckets]).astype(np.float32)
+    n_words = np.bincount(owners, minlength=len(texts))
+    shares = (counts / n_words[distinct // n_buckets]).astype(np.float32)
     offsets = distinct.searchsorted(np.arange(len(texts) + 1) * n_buckets)
-    means, squares = np.zeros((2, len(texts), width), np.float32)
+    means = np.zeros((len(texts), width), np.float32)
     for number, (start, end) in enumerate(pairwise(offsets.tolist())):
         vectors = word_vectors.take(distinct[start:end] - number * n_buckets, axis=0)
-        means[number], squares[number] = shares[start:end] @ vectors, shares[start:end] @ vectors**2
-    return np.hstack([means, np.sqrt(np.maximum(squares - means**2, 0))])
+        means[number] = shares[start:end] @ vectors
+    length = np.log(np.linalg.norm(means, axis=1) + 0.01)
+    many, varied = np.log1p(n_words), np.log1p(np.diff(offsets))
+    pooled = np.column_stack([_unit_rows(means), length, many, varied, many - varied])
+    return pooled.astype(np.float32)
 
 
 def _word_buckets(texts: Texts, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
