@@ -47,34 +47,42 @@ class MergedTable:
 
     def start_from(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Give a new table its initial rows; a table that has had them is left alone."""
-        if not storage.exists(self._spark, self._path) or self._is_merged(_INITIAL_BATCH):
-            self.add(initial_rows(), _INITIAL_BATCH)
+        if not storage.exists(self._spark, self._path):
+            self._prepare(initial_rows(), _INITIAL_BATCH)
+        if self._is_prepared(_INITIAL_BATCH):
+            self._publish()
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
         """Fold one micro-batch's changes into the table."""
-        if not self._is_merged(batch_no):
-            if storage.exists(self._spark, self._path):
-                changes = storage.materialize(changes)
-                touched = [part for (part,) in changes.select(self._part).distinct().collect()]
-                earlier = self._stored().where(F.col(_PART).isin(touched))
-                changes = changes.unionByName(earlier.drop(_PART))
-            self._next.stage_table(self._merge(changes), "parts")
-            storage.write_text(self._spark, self._next.path("batch_no"), str(batch_no))
-        parts = self._next.table("parts").withColumn(_PART, self._part).hint("rebalance", _PART)
-        writer = parts.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=_PART, compression="zstd")
+        if not self._is_prepared(batch_no):
+            self._prepare(changes, batch_no)
+        self._publish()
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         return self._stored().drop(_PART)
 
+    def _prepare(self, changes: DataFrame, batch_no: int) -> None:
+        if storage.exists(self._spark, self._path):
+            changes = storage.materialize(changes)
+            touched = [part for (part,) in changes.select(self._part).distinct().collect()]
+            changes = changes.unionByName(self._stored().where(F.col(_PART).isin(touched)).drop(_PART))
+        self._next.stage_table(self._merge(changes), "parts")
+        storage.write_text(self._spark, self._next.path("batch_no"), str(batch_no))
+
+    def _publish(self) -> None:
+        parts = self._next.table("parts").withColumn(_PART, self._part).hint("rebalance", _PART)
+        writer = parts.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=_PART, compression="zstd")
+
     def _stored(self) -> DataFrame:
         paths = [self._path] if storage.exists(self._spark, self._path) else []
-        return self._spark.read.schema(StructType(list(self._schema)).add(_PART, "integer")).parquet(*paths)
+        schema = StructType(list(self._schema)).add(_PART, "integer")
+        return self._spark.read.schema(schema).parquet(*paths)
 
-    def _is_merged(self, batch_no: int) -> bool:
-        note = self._next.path("batch_no")
-        return storage.exists(self._spark, note) and storage.read_text(self._spark, note) == str(batch_no)
+    def _is_prepared(self, batch_no: int) -> bool:
+        spark, note = self._spark, self._next.path("batch_no")
+        return storage.exists(spark, note) and storage.read_text(spark, note) == str(batch_no)
 
 
 def hash_part(folder: Workspace, keys: Sequence[str]) -> Column:
