@@ -33,8 +33,8 @@ _GRADIENT, _HESSIAN, _COUNT = range(3)
 # With fewer rows per bin than this, a block's rows are cheaper to send than their histogram.
 _ROWS_PER_BIN = 12
 _PARTS_PER_MERGE = 8
-# Work is done in steps of about this many values, which stay in the processor's cache.
-_VALUES_PER_STEP = 1 << 15
+# Work is done in steps of about this many values, which weighs the cache against overhead.
+_VALUES_PER_STEP = 1 << 17
 
 
 @dataclass(frozen=True)
