@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.llm.bpe import ENCODED_BYTES, ByteBpe, with_valid_text
-from foldsmith.llm.frames import DOC_ID, TEXT, map_slabs
+from foldsmith.llm.frames import DOC_ID, TEXT, broadcast_if_small, map_slabs
 from foldsmith.llm.texts import Texts, offsets_of, owners_of, places_in
 from foldsmith.operators.ranks import with_rank
 from foldsmith.session import local_table
@@ -81,8 +81,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = F.struct("*").alias("row")
-    numbered = store(pieces.select(row, F.monotonically_increasing_id().alias("row_no")))
-    numbered = numbered.select("*", f"row.{DOC_ID}", "row.piece", "row.length")
+    stored = store(pieces.select(row, F.monotonically_increasing_id().alias("row_no")))
+    # Places are found from these few columns, so that the pieces' ids aren't sorted along.
+    numbered = stored.select("row_no", f"row.{DOC_ID}", "row.piece", "row.length")
     in_range = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(numbered.groupBy(in_range).count().collect())
     if None in counts:
@@ -91,16 +92,18 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in Placement._fields)
     plan = local_table(pieces.sparkSession, plan_sequences(counts, capacity), schema)
     ranked = with_rank(numbered, ["length"], [DOC_ID, "piece", "row_no"])
-    return (
+    places = store(
         ranked.join(F.broadcast(plan), "length")
         .withColumn("turn", F.expr("place - 1 - first_piece"))
         .where("turn >= 0 and turn < n_sequences * per_sequence")
         .selectExpr(
-            "row.*",
+            "row_no",
             "first_sequence + turn div per_sequence as sequence_id",
             "first_offset + turn % per_sequence * length as offset",
         )
     )
+    placed = stored.join(broadcast_if_small(places), "row_no")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
