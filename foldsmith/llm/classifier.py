@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import Batches, as_arrays, as_matrix
-from foldsmith.llm.frames import DOC_ID, TEXT, add_columns, slabs
+from foldsmith.llm.frames import DOC_ID, TEXT, add_columns, in_small_batches, slabs
 from foldsmith.llm.network import Network, fit_network
 from foldsmith.llm.texts import LETTERS_OR_MARKS, Texts
 from foldsmith.operators.partials import Summaries, aggregate_summaries
@@ -126,7 +126,7 @@ def fit_word_vectors(docs: DataFrame, settings: ClassifierSettings) -> np.ndarra
         for part_no, part in enumerate(np.array_split(sums, _MERGED_PARTS)):
             yield part_no, part.astype(np.min_scalar_type(-np.abs(part).max(initial=0) - 1))
 
-    parts = aggregate_summaries(docs.select(TEXT), _MERGED_PARTS, summed)
+    parts = aggregate_summaries(in_small_batches(docs.select(TEXT)), _MERGED_PARTS, summed)
     sums = np.zeros((n_buckets, width + 1))
     if parts:
         sums += np.concatenate([parts[part_no] for part_no in range(_MERGED_PARTS)])

@@ -24,6 +24,8 @@ KEY = "_key"
 
 SLAB_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def with_row_key(rows: DataFrame, id_column: str = DOC_ID, content: str = TEXT) -> DataFrame:
     """Add `_key`, a long that tells the rows apart and rises with their id.
@@ -83,7 +85,7 @@ def add_columns(
             computed = map(_typed, compute(*map(slab.column, places)), types)
             yield pa.record_batch([*slab.columns[: len(kept)], *computed], result.names)
 
-    return numbered.mapInArrow(extended, result).toDF(*kept, *added.names)
+    return in_small_batches(numbered).mapInArrow(extended, result).toDF(*kept, *added.names)
 
 
 def map_slabs(
@@ -127,6 +129,16 @@ def map_groups(
     return _map(rows.repartition(*keys).sortWithinPartitions(*keys), schema, computed)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, with their session set to hand Python a few megabytes at a time unless it has a size.
+
+    Spark's own limit would hold a whole file's texts at once, in the JVM and again in Python.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def slabs(batches: Batches, content: str | int, slab_bytes: int = SLAB_BYTES) -> Batches:
     """Batches cut so that each holds at most `slab_bytes` of a column, plus one row."""
     for batch in batches:
@@ -152,7 +164,7 @@ def _map(rows: DataFrame, schema: str, step: Callable[[Batches], Iterable[Sequen
         for columns in step(batches):
             yield pa.record_batch(list(map(_typed, columns, fields.types)), schema=fields)
 
-    return rows.mapInArrow(packed, schema)
+    return in_small_batches(rows).mapInArrow(packed, schema)
 
 
 def _typed(values: Sequence, kind: pa.DataType) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.arrays import Batches
-from foldsmith.llm.frames import DOC_ID, TEXT, add_columns, slabs
+from foldsmith.llm.frames import DOC_ID, TEXT, add_columns, in_small_batches, slabs
 from foldsmith.llm.texts import (
     LETTERS_OR_MARKS,
     NOT_SPACE,
@@ -73,7 +73,7 @@ def fit_log_ratios(
             buckets += n_buckets * slab[1].fill_null(0).to_numpy()[owners]
             yield 0, np.bincount(buckets, minlength=2 * n_buckets)
 
-    counts = aggregate_summaries(marked.select(TEXT, "trusted"), 1, counted)
+    counts = aggregate_summaries(in_small_batches(marked.select(TEXT, "trusted")), 1, counted)
     others, target = counts.get(0, np.zeros(2 * n_buckets)).reshape(2, n_buckets)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
