@@ -135,7 +135,7 @@ def candidate_links(twigs: DataFrame, signed: DataFrame, settings: JoinSettings)
     fits = _fits_task(twigs)
     small = twigs.where(fits).select("node", KEY, "depth").join(signed.select(KEY, "sketch"), KEY)
     stars = twigs.where(~fits).select(KEY, "pivot")
-    return map_groups(small, ["node"], "sketch", "a long, b long", linked).union(stars)
+    return map_groups(small, ["node"], "sketch", "a long, b long", linked, [KEY]).union(stars)
 
 
 def _fits_task(rows: DataFrame) -> Column:

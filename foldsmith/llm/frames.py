@@ -105,11 +105,13 @@ def map_groups(
     content: str,
     schema: str,
     compute: Callable[[pa.RecordBatch, np.ndarray], Sequence],
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Like `map_slabs`, with whole groups in each slab; `compute` also gets the groups' offsets.
 
     The `keys` must be numbers and the groups of bounded size. Unlike `applyInArrow`, this costs
-    nothing per group, which matters when most have two or three rows.
+    nothing per group, which matters when most have two or three rows. If the result depends on the
+    order within a group, name one, so that a retried task gives the same rows.
     """
 
     def offsets_in(batch: pa.RecordBatch) -> np.ndarray:
@@ -126,7 +128,7 @@ def map_groups(
         if held is not None:
             yield compute(held, offsets_in(held))
 
-    return _map(rows.repartition(*keys).sortWithinPartitions(*keys), schema, computed)
+    return _map(rows.repartition(*keys).sortWithinPartitions(*keys, *order), schema, computed)
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
