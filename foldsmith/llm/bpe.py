@@ -209,4 +209,6 @@ def _check_supported(spec: dict) -> None:
         or any(model.get(option) for option in options)
         or any(token.get(flag) for token in spec["added_tokens"] for flag in flags)
     ):
-        raise ValueError("only plain byte-level BPE is supported: no normalizer, affixes or dropout")
+        raise ValueError(
+            "only plain byte-level BPE is supported: no normalizer, affixes or dropout"
+        )

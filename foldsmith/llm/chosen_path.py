@@ -39,7 +39,8 @@ class JoinSettings:
     """Which documents to link, and how hard to look for them.
 
     `recall` is the least chance of finding a link: that of a pair right at the threshold whose
-    nodes stay crowded down to `max_depth`. Most pairs need one or two levels and are all but certain.
+    nodes stay crowded down to `max_depth`. Most pairs need one or two levels and are all but
+    certain.
     """
 
     similarity_percent: int = 80
@@ -143,7 +144,7 @@ def _fits_task(rows: DataFrame) -> Column:
 
 
 def _branch(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each document's children. What a node picks follows from its name, so no task need be told."""
+    """Each document's children. What a node picks follows from its name alone."""
     picks_two = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < settings.second_pick * (1 << 30)
     picks = F.explode(F.when(picks_two, F.lit([1, 2])).otherwise(F.lit([1])))
     slot = F.pmod(F.hash("node", "pick"), F.lit(settings.n_slots))
@@ -171,7 +172,8 @@ class _TwigSearch:
         rows, levels_left = np.arange(len(nodes)), self._settings.max_depth - depths
         while len(rows):
             sizes = np.diff(run_offsets(nodes))
-            is_leaf = np.repeat(sizes <= self._settings.small_node, sizes) | (levels_left[rows] == 0)
+            is_small = np.repeat(sizes <= self._settings.small_node, sizes)
+            is_leaf = is_small | (levels_left[rows] == 0)
             self._compare(rows[is_leaf], nodes[is_leaf], len(rows))
             rows, nodes = rows[~is_leaf], nodes[~is_leaf]
             self._compare(rows, nodes, _PROBES)

@@ -2,8 +2,8 @@
 
 The suffixes start at the blocks of a passage. They are first ranked by the bytes of their block.
 Then, for offsets of 1, 2, 4, ... blocks, each is paired with the rank of the suffix that far ahead,
-and the pairs are sorted and ranked again. A suffix leaves as soon as it is unique (Dementiev et al.,
-2008), and stops once its rank stands for as many bytes as it was asked to match.
+and the pairs are sorted and ranked again. A suffix leaves as soon as it is unique (Dementiev et
+al., 2008), and stops once its rank stands for as many bytes as it was asked to match.
 """
 
 from __future__ import annotations
@@ -68,7 +68,11 @@ def _rerank(rows: DataFrame, sort_keys: Sequence[str], level: int) -> DataFrame:
 def _pair(growing: DataFrame, ranked: DataFrame, offset: int) -> DataFrame:
     """Add the rank of the suffix `offset` blocks ahead; without one, a suffix is unique too."""
     ahead = ranked.selectExpr(
-        KEY, "origin", f"block_no - {offset} as block_no", "rank as next_rank", "start + depth as end"
+        KEY,
+        "origin",
+        f"block_no - {offset} as block_no",
+        "rank as next_rank",
+        "start + depth as end",
     )
     growing = broadcast_if_small(growing.select(*SUFFIX, "start", "goal", "rank"))
     return growing.join(ahead, SUFFIX).withColumn("depth", F.expr("end - start")).drop("end")

@@ -132,7 +132,7 @@ def map_groups(
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The rows, with their session set to hand Python a few megabytes at a time unless it has a size.
+    """The rows, with their session set to hand Python a few megabytes at a time, unless set.
 
     Spark's own limit would hold a whole file's texts at once, in the JVM and again in Python.
     """

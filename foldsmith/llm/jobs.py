@@ -67,7 +67,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
-    """Cut the long strings that occur earlier in the corpus, and report what each document loses."""
+    """Cut the long strings that occur earlier in the corpus, and report what each text loses."""
     return remove_repeats(documents(spark, data_dir), min_bytes, keep=[DOC_ID]).selectExpr(
         DOC_ID,
         "n_bytes",
@@ -107,4 +107,6 @@ def sequence_packing(
 ) -> DataFrame:
     """Pack every document into training sequences, and report each piece's place and checksum."""
     pieces = packing.cut_pieces(documents(spark, data_dir), load_tokenizer(tokenizer), capacity)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return packing.place_pieces(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity
+    )

@@ -1,8 +1,9 @@
 """Finding license notices with ordered signature rules.
 
 A text is reduced to its lower-case words, so that rules need not care for punctuation, comment
-marks or line breaks. One Aho-Corasick pass finds the keywords in it, and only the rules behind those
-run. Where detections overlap, the more telling one stands and the other is marked as suppressed.
+marks or line breaks. One Aho-Corasick pass finds the keywords in it, and only the rules behind
+those run. Where detections overlap, the more telling one stands and the other is marked as
+suppressed.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ def scan_licenses(
     def scanned(column: pa.Array) -> list:
         n_words, texts = normalise(Texts.of(column))
         detections = [suppress(scanner.detect(text), rules) for text in texts]
-        standing = [[hit for hit in hits if hit.label and not hit.suppressed] for hits in detections]
+        standing = [
+            [hit for hit in hits if hit.label and not hit.suppressed] for hits in detections
+        ]
         return [
             n_words,
             detections,

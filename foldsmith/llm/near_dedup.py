@@ -4,8 +4,9 @@ Documents with equal sets are first reduced to one. The chosen-path trees then g
 into neighbourhoods, which are generous: wherever signatures come near the threshold. Each
 neighbourhood's texts meet once and are compared on their full sets, so every link is confirmed.
 
-No step lists the pairs of a group. A neighbourhood too large for one task is dealt into tiles, which
-mostly find one big component; only documents outside that are then compared with all the rest.
+No step lists the pairs of a group. A neighbourhood too large for one task is dealt into tiles,
+which mostly find one big component; only documents outside that are then compared with all the
+rest.
 """
 
 from __future__ import annotations
@@ -72,7 +73,9 @@ def _components(docs: DataFrame, settings: JoinSettings, tile_documents: int) ->
         signed = steps.store(_sign(docs, settings))
         filled = signed.where("n_shingles > 0")
         copies = steps.store(_links_to_equal_sets(filled, steps))
-        distinct = filled.join(broadcast_if_small(copies.selectExpr(f"a as {KEY}")), KEY, "left_anti")
+        distinct = filled.join(
+            broadcast_if_small(copies.selectExpr(f"a as {KEY}")), KEY, "left_anti"
+        )
 
         twigs = grow_trees(distinct, settings, steps)
         nearby = connected_components(candidate_links(twigs, signed, settings))
@@ -148,13 +151,14 @@ class _Confirmation:
             f"if(is_stray, pmod(xxhash64({KEY}), n_stray_parts), "
             f"n_stray_parts + pmod(xxhash64({KEY}), n_main_parts))"
         )
-        others = "array_remove(sequence(0, n_stray_parts + if(is_stray, n_main_parts, 0) - 1), part)"
+        n_met = "n_stray_parts + if(is_stray, n_main_parts, 0)"
+        others = f"array_remove(sequence(0, {n_met} - 1), part)"
         tiles = f"transform({others}, other -> array_sort(array(part, other)))"
         links = self._links(contested.withColumn("part", F.expr(part)), F.expr(tiles))
         return connected_components(links.union(linked))
 
     def _contested(self, members: DataFrame) -> DataFrame:
-        """The groups of several components, with `is_stray` and the parts that either side needs."""
+        """The groups of several components, with `is_stray` and either side's number of parts."""
         shares = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
         main = F.max(F.struct("weight", "component"))["component"].alias("main")
         mains = shares.groupBy("group").agg(main, F.count("*").alias("n")).where("n > 1").drop("n")
@@ -184,7 +188,9 @@ class _Confirmation:
 
         seats = members.select(KEY, "group", F.explode(tiles).alias("tile"))
         seats = self._lookup(seats.select(KEY, F.xxhash64("group", "tile").alias("tile")))
-        links = map_groups(self._texts.join(seats, KEY), ["tile"], TEXT, "a long, b long", confirmed)
+        links = map_groups(
+            self._texts.join(seats, KEY), ["tile"], TEXT, "a long, b long", confirmed
+        )
         return self._steps.store(links)
 
     def _n_parts(self, chosen: Column) -> Column:

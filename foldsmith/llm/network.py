@@ -76,7 +76,9 @@ def fit_network(
     )
     if not all(map(len, classes)):
         return network
-    aside = np.concatenate([rows[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE] for rows in classes])
+    aside = np.concatenate(
+        [rows[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE] for rows in classes]
+    )
     network = replace(network, centre=features.mean(axis=0), scale=features.std(axis=0) + 1e-6)
     training = np.delete(np.arange(len(labels)), aside)
     _descend(network, features, labels, random.choice(training, (n_steps, _BATCH_ROWS)))

@@ -49,7 +49,9 @@ def pack_documents(
     return place_pieces(cut_pieces(docs, bpe, capacity, separator), capacity)
 
 
-def cut_pieces(docs: DataFrame, bpe: ByteBpe, capacity: int = 2048, separator: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, bpe: ByteBpe, capacity: int = 2048, separator: int = 0
+) -> DataFrame:
     """Each document's ids and a final `separator`, as rows `(doc_id, piece, start, length, ids)`.
 
     Only a document longer than `capacity` has several pieces, and all but its first are full. `ids`

@@ -68,7 +68,9 @@ class WordSplitter:
 
     def _find_specials(self, texts: Texts) -> np.ndarray:
         bounds = zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())
-        found = [hit.span() for text in bounds for hit in self._specials.finditer(texts.data, *text)]
+        found = [
+            hit.span() for text in bounds for hit in self._specials.finditer(texts.data, *text)
+        ]
         return np.array(found, np.int64).reshape(-1, 2).T
 
     def _kinds(self, texts: Texts) -> np.ndarray:

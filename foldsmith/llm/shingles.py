@@ -64,7 +64,7 @@ class ShingleSets:
 
     def signatures(self, n_slots: int, seed: int) -> np.ndarray:
         """For each set and slot, a 32-bit token of the shingle that the slot's order puts first."""
-        factors = np.random.default_rng(seed).integers(0, 1 << 64, n_slots, np.uint64) | np.uint64(1)
+        factors = np.random.default_rng(seed).integers(0, 1 << 64, n_slots, np.uint64) | 1
         least = np.full((len(self.sizes), n_slots), np.iinfo(np.uint64).max, np.uint64)
         all_owners = owners_of(self.sizes)
         for start in range(0, len(self.hashes), _STRIPE):

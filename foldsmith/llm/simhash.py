@@ -46,7 +46,9 @@ def simhash(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     )
     # Shifting a bit to the sign and back makes it a mask of all ones or all zeros.
     ayes = [f"sum(shiftright(shiftleft(_hash, {63 - bit}), 63) & _weight)" for bit in range(N_BITS)]
-    bits = [f"if(2 * {aye} > sum(_weight), shiftleft(1L, {bit}), 0L)" for bit, aye in enumerate(ayes)]
+    bits = [
+        f"if(2 * {aye} > sum(_weight), shiftleft(1L, {bit}), 0L)" for bit, aye in enumerate(ayes)
+    ]
     return votes.groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
@@ -82,7 +84,9 @@ def near_fingerprints(
         .groupBy("mask", "bucket", "part", "n_parts")
         .agg(F.collect_list("entry").alias("entries"))
     ).withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
-    facing = parts.selectExpr("mask", "bucket", "other as part", "part as other", "entries as facing")
+    facing = parts.selectExpr(
+        "mask", "bucket", "other as part", "part as other", "entries as facing"
+    )
 
     def is_found_here(entry: Column) -> Column:
         differing = entry["fingerprint"].bitwiseXOR(F.col("fingerprint"))

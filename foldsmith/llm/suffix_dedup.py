@@ -141,12 +141,14 @@ def _blocks(passages: DataFrame, width: int, seed_bytes: int) -> DataFrame:
     def blocks_of(slab: pa.RecordBatch) -> list:
         texts, blocks, _ = _cut(slab, width, seed_bytes)
         listed = _is_listed(slab, blocks)
-        return _verdicts(slab, texts, _join_runs(blocks.take(listed)), blocks.take(~listed), width)
+        return _findings(slab, texts, _join_runs(blocks.take(listed)), blocks.take(~listed), width)
 
     return map_slabs(passages, "content", f"{_PASSAGE}, end int, seed long", blocks_of)
 
 
-def _repeats_in(blocks: DataFrame, width: int, seed_bytes: int, steps: Steps) -> Iterator[DataFrame]:
+def _repeats_in(
+    blocks: DataFrame, width: int, seed_bytes: int, steps: Steps
+) -> Iterator[DataFrame]:
     """Tables of `(key, origin, end)`: the known repeats, and those that comparing windows finds.
 
     A hot seed's blocks are compared in parts. The windows that are new within their part are cut
@@ -179,14 +181,14 @@ def _compare_windows(blocks: DataFrame, width: int) -> DataFrame:
         firsts, owners = edges[:-1], owners[edges[:-1]]
         runs = Blocks(owners, starts[firsts], np.diff(edges), slab["seed"].to_numpy()[owners])
         undecided = ~repeated[firsts] & (slab["salt"].to_numpy()[owners] >= 0)
-        return _verdicts(slab, texts, runs.take(repeated[firsts]), runs.take(undecided), width)
+        return _findings(slab, texts, runs.take(repeated[firsts]), runs.take(undecided), width)
 
     schema = f"{_PASSAGE}, end int, seed long"
     return map_groups(blocks.drop("end"), ["seed", "salt"], "content", schema, compared)
 
 
 def _as_bitmaps(blocks: DataFrame) -> DataFrame:
-    """Per passage, `listed`: pairs of a number and the 64 bits for the blocks from 64 times that."""
+    """Per passage, `listed`: pairs of a word's number and its bits, one for each of 64 blocks."""
     words = blocks.groupBy(KEY, "origin", F.expr("block_no div 64 as word_no")).agg(
         F.expr("bit_or(shiftleft(1L, block_no % 64)) as bits")
     )
@@ -203,7 +205,9 @@ def _is_listed(slab: pa.RecordBatch, blocks: Blocks) -> np.ndarray:
     is_listed = np.zeros(len(blocks.owners), bool)
     if "listed" in slab.schema.names:
         owners, word_nos, bits = _pairs_in(slab["listed"])
-        set_bits = np.flatnonzero(np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little"))
+        set_bits = np.flatnonzero(
+            np.unpackbits(bits.astype("<i8").view(np.uint8), bitorder="little")
+        )
         firsts = blocks.owners.searchsorted(owners) + 64 * word_nos
         is_listed[firsts[set_bits // 64] + set_bits % 64] = True
     return is_listed
@@ -239,7 +243,7 @@ def _contents(texts: Texts, blocks: Blocks, width: int) -> pa.Array:
     return texts.spans(blocks.starts, blocks.n_windows + width - 1).to_arrow()
 
 
-def _verdicts(
+def _findings(
     slab: pa.RecordBatch, texts: Texts, repeats: Blocks, undecided: Blocks, width: int
 ) -> list:
     """Rows for the repeats, which need no content or seed, and then for the undecided blocks."""

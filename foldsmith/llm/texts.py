@@ -196,7 +196,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def to_character_start(codes: np.ndarray, positions: np.ndarray, step: int) -> np.ndarray:
-    """Positions within a UTF-8 character moved back (`step` -1) or on (1) to a character's start."""
+    """Positions inside a UTF-8 character, moved back (`step` -1) or on (1) to where one starts."""
     positions = positions.copy()
     for _ in range(3):
         inner = np.flatnonzero((positions > 0) & (positions < len(codes)))

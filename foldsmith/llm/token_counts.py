@@ -123,7 +123,9 @@ def _splice(chunks: DataFrame) -> DataFrame:
     """Join each document's counts at the first word start that neighbouring chunks share."""
     in_order = Window.partitionBy(KEY).orderBy("origin", "end")
     seams = chunks.withColumn("next", F.lead(F.struct("head_starts", "head_tokens")).over(in_order))
-    seams = seams.withColumn("at", F.array_min(F.array_intersect("tail_starts", "next.head_starts")))
+    seams = seams.withColumn(
+        "at", F.array_min(F.array_intersect("tail_starts", "next.head_starts"))
+    )
 
     def tokens_before(side: str) -> str:
         return f"get({side}_tokens, cast(array_position({side}_starts, at) as int) - 1)"

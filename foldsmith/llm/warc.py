@@ -126,7 +126,8 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     A row has its `archive`, `record_id`, `record_no` and `chunk_no`, the record's `headers` by
     lower-case name and its `http_head`, the `chunk`, and the `n_bytes` and base-32 SHA-1 `digest`
-    of the payload so far. Where `is_last`, those are the whole payload's. A damaged file is an error.
+    of the payload so far. Where `is_last`, those are the whole payload's. A damaged file is an
+    error.
     """
     schema = arrow_schema(_READ_SCHEMA)
 
@@ -145,7 +146,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
         for held in in_chunks(rows, lambda row: len(row[at]) + _ROW_OVERHEAD_BYTES, _BUFFER_BYTES):
             yield pa.record_batch(list(map(list, zip(*held))), schema=schema)
 
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return listed.select("path").mapInArrow(read, _READ_SCHEMA)
 
 
@@ -185,7 +186,9 @@ def _write_rows(sink: BinaryIO, rows: Iterator[dict], level: int) -> int:
         first = next(parts)
         chunks = (part["chunk"] or b"" for part in chain([first], parts))
         headers = {k: v for k, v in first["headers"] if k.lower() != "content-length"}
-        write_record(sink, headers, first["http_head"] or b"", first["payload_bytes"], chunks, level)
+        write_record(
+            sink, headers, first["http_head"] or b"", first["payload_bytes"], chunks, level
+        )
         n_records += 1
     return n_records
 
@@ -200,9 +203,13 @@ def _base32(hex_column: str) -> Column:
     """160 bits from hexadecimal to the base 32 of RFC 4648, 40 at a time."""
     groups = (F.conv(F.substring(hex_column, start, 10), 16, 32) for start in (1, 11, 21, 31))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, '/:@')}")
+    return FileSystem.from_uri(
+        f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(rest, '/:@')}"
+    )

@@ -43,7 +43,9 @@ def write_record(
 ) -> None:
     """Write one record as a gzip member of its own, so that a reader can seek to it."""
     fields = {**headers, "Content-Length": len(http_head) + payload_bytes}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [
+        "WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)
+    ]
     head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     member, n_written = zlib.compressobj(level, wbits=_GZIP_MEMBER), 0
     sink.write(member.compress(head.encode() + _RECORD_END + http_head))

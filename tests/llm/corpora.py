@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from foldsmith.llm.texts import Texts
 
-_SYLLABLES = "an ber co dé el fi gu ha in jo ka lu me nö or pa qui ra se tu ul ve wa xi yo ze".split()
+_SOUNDS = "an ber co dé el fi gu ha in jo ka lu me nö or pa qui ra se tu ul ve wa xi yo ze".split()
 
 
 def words(n: int, seed: int) -> list[str]:
     """Invented words; two runs of them share hardly any sequence."""
     dice = random.Random(seed)
-    return ["".join(dice.choices(_SYLLABLES, k=dice.randint(1, 3))) for _ in range(n)]
+    return ["".join(dice.choices(_SOUNDS, k=dice.randint(1, 3))) for _ in range(n)]
 
 
 def prose(n_words: int, seed: int) -> str:
@@ -52,7 +52,9 @@ ODD_ROWS = [
 
 def table(spark: SparkSession, rows: Sequence[tuple], *clashing: str) -> DataFrame:
     """Rows `(doc_id, text)` in several partitions, with a column "old" for each clashing name."""
-    columns = [pa.array([row[0] for row in rows], "int64"), pa.array([row[1] for row in rows], "str")]
+    columns = [
+        pa.array([row[0] for row in rows], "int64"), pa.array([row[1] for row in rows], "str")
+    ]
     docs = spark.createDataFrame(pa.table(columns, ["doc_id", "text"])).repartition(3, "text")
     return docs.select("*", *(F.lit("old").alias(name) for name in clashing))
 

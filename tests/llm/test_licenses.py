@@ -67,12 +67,16 @@ def test_overlaps_are_resolved_by_priority_then_containment_then_order():
     )
     judged = suppress(Scanner(rules).detect(" a b c d e "), rules)
     assert len(judged) == len(rules)
-    assert [found.label for found in judged if not found.suppressed] == ["outer", "across", "beyond"]
+    assert [found.label for found in judged if not found.suppressed] == [
+        "outer", "across", "beyond"
+    ]
 
 
 def test_odd_rows_are_scanned_whole(spark):
     late = (7, f"{prose(100_000, 0)} cc-by-nc, CC BY NC")
-    rows = rows_of(scan_licenses(table(spark, [*ODD_ROWS, late, (8, "cc"), (9, "by nc")], "licenses")))
+    rows = rows_of(
+        scan_licenses(table(spark, [*ODD_ROWS, late, (8, "cc"), (9, "by nc")], "licenses"))
+    )
     assert [row["n_words"] for row in rows[:6]] == [40, 0, 0, 0, 60, 60]
     found = {row["doc_id"]: [hit["first_word"] for hit in row["detections"]] for row in rows}
     assert {doc_id: places for doc_id, places in found.items() if places} == {7: [100_000, 100_003]}

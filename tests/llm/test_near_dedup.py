@@ -26,14 +26,15 @@ def shingles(text: str | None) -> set[tuple]:
 def groups_by_all_pairs(texts: list[str], percent: int) -> list[int]:
     sets, groups = list(map(shingles, texts)), list(range(len(texts)))
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        if groups[a] != groups[b] and left and 100 * len(left & right) >= percent * len(left | right):
+        if left and 100 * len(left & right) >= percent * len(left | right):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
     return groups
 
 
 def groups_found(spark, texts: list[str], *options) -> list[int]:
-    return [row["component_id"] for row in rows_of(find_near_duplicates(numbered(spark, texts), *options))]
+    found = find_near_duplicates(numbered(spark, texts), *options)
+    return [row["component_id"] for row in rows_of(found)]
 
 
 @settings(deadline=None)
@@ -57,7 +58,8 @@ def test_signatures_agree_as_independent_draws_at_the_similarity():
 
 
 def test_more_recall_or_less_similarity_takes_more_trees():
-    assert JoinSettings(90, recall=0.9).n_trees < JoinSettings(90).n_trees < JoinSettings(80).n_trees
+    usual = JoinSettings(90).n_trees
+    assert JoinSettings(90, recall=0.9).n_trees < usual < JoinSettings(80).n_trees
     assert JoinSettings(100).n_trees == 1 and JoinSettings(100).min_agreement == 128
 
 
@@ -73,7 +75,8 @@ def test_crowds_strays_and_shared_passages_match_all_pairs(spark, either_route):
     crowd = [edited(base, no % 6, no) for no in range(150)]
     quoting = [f"{passage} {prose(50, 500 + no // 2)} {no}" for no in range(80)]
     tight = JoinSettings(85, small_node=8, max_depth=3)
-    assert groups_found(spark, crowd + quoting, tight, 20) == groups_by_all_pairs(crowd + quoting, 85)
+    texts = crowd + quoting
+    assert groups_found(spark, texts, tight, 20) == groups_by_all_pairs(texts, 85)
 
 
 def test_a_long_chain_is_one_group(spark):
@@ -88,7 +91,9 @@ def test_odd_rows_are_documents_of_their_own(spark):
     rows = rows_of(find_near_duplicates(docs))
     assert [row["component_id"] for row in rows] == [doc_id for doc_id, _ in ODD_ROWS]
     assert [row["doc_id"] for row in rows if not row["kept"]] == [4]
-    assert sorted(row["n_shingles"] for row in rows) == sorted(len(shingles(t)) for _, t in ODD_ROWS)
+    assert sorted(row["n_shingles"] for row in rows) == sorted(
+        len(shingles(t)) for _, t in ODD_ROWS
+    )
     assert drop_near_duplicates(table(spark, [])).collect() == []
 
 

@@ -67,7 +67,10 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
 
 def test_a_hot_length_is_placed_like_any_other(spark, either_route):
     pieces = spark.range(900).selectExpr(
-        "id div 2 as doc_id", "0 as piece", "if(id % 3 = 0, 7, 1 + id % 50) as length", "1 as offset"
+        "id div 2 as doc_id",
+        "0 as piece",
+        "if(id % 3 = 0, 7, 1 + id % 50) as length",
+        "1 as offset",
     )
     rows = rows_of(place_pieces(pieces, 50))
     lengths = [row["length"] for row in rows]
@@ -82,7 +85,8 @@ def test_sequences_hold_every_document_whole(spark, bpe, standard):
     sequences = rows_of(assemble_sequences(placed), "sequence_id")
     found = defaultdict(list)
     for row in rows_of(placed, "doc_id", "piece"):
-        assert row["start"] == len(found[row["doc_id"]]) and (row["length"] == 64 or not row["piece"])
+        assert row["start"] == len(found[row["doc_id"]])
+        assert row["length"] == 64 or not row["piece"]
         ids = np.frombuffer(sequences[row["sequence_id"]]["ids"], "<u4")
         found[row["doc_id"]] += ids[row["offset"] :][: row["length"]].tolist()
     assert list(found.values()) == [[*standard.encode(text).ids, 0] for text in texts]

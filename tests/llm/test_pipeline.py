@@ -59,7 +59,8 @@ def test_filters_keep_good_documents_and_drop_bad_ones(stages, small_dir):
 
 def test_other_columns_are_untouched_and_lengths_are_current(stages):
     cut = stages[4]
-    assert (cut[list(CLASHING)] == "old").all(axis=None) and (cut.n_chars == cut.text.str.len()).all()
+    assert (cut[list(CLASHING)] == "old").all(axis=None)
+    assert (cut.n_chars == cut.text.str.len()).all()
 
 
 def test_the_packed_ids_spell_what_was_left(stages, standard):
@@ -69,7 +70,8 @@ def test_the_packed_ids_spell_what_was_left(stages, standard):
 
 
 @pytest.mark.parametrize(
-    ("stage_no", "n_rows"), [(0, range(7)), (1, range(13)), (2, [11]), (3, [11]), (4, range(100, 999))]
+    ("stage_no", "n_rows"),
+    [(0, range(7)), (1, range(13)), (2, [11]), (3, [11]), (4, range(100, 999))],
 )
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_dir, stage_no, n_rows):
     _, stage = corpus_pipeline.STAGES[stage_no]

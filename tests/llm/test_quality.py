@@ -11,7 +11,12 @@ import numpy as np
 import pytest
 
 from foldsmith.llm import jobs
-from foldsmith.llm.classifier import ClassifierSettings, fit_classifier, fit_word_vectors, pool_words
+from foldsmith.llm.classifier import (
+    ClassifierSettings,
+    fit_classifier,
+    fit_word_vectors,
+    pool_words,
+)
 from foldsmith.llm.network import fit_network, fit_temperature
 from foldsmith.llm.quality_rules import QualityRules, apply_quality_rules, fit_log_ratios
 from foldsmith.llm.sql import corpus_sql
@@ -106,9 +111,12 @@ def test_words_in_the_same_company_get_close_vectors(spark):
 def test_the_classifier_copes_with_odd_rows_and_odd_labels(spark):
     made = [(100 + no, (junk, prose)[no % 2](40, no)) for no in range(120)]
     docs = table(spark, ODD_ROWS + made, "score", "label", "features")
-    known = [(key, key % 2) for key, _ in made[:80]] + [(None, 1), (3, None), (4, 1), (5, 0), (5, 1)]
+    known = [(key, key % 2) for key, _ in made[:80]]
+    known += [(None, 1), (3, None), (4, 1), (5, 0), (5, 1)]
     labels = spark.createDataFrame(known * 2, "doc_id long, label int")
-    rows = rows_of(fit_classifier(docs, labels, replace(SMALL_MODEL, max_training_rows=60)).score(docs))
+    rows = rows_of(
+        fit_classifier(docs, labels, replace(SMALL_MODEL, max_training_rows=60)).score(docs)
+    )
     assert len(rows) == docs.count() and all(0 <= row["score"] <= 1 for row in rows)
     scores = {row["doc_id"]: row["score"] for row in rows}
     assert scores[1] == pytest.approx(scores[2]) == pytest.approx(scores[3])

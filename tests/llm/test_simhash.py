@@ -44,7 +44,9 @@ def test_fingerprints_of_odd_rows_are_the_weighted_votes(spark):
 def test_edits_move_a_fingerprint_less_than_other_texts_do(spark):
     base = prose(400, 0)
     texts = [base, edited(base, 4, 1), edited(base, 60, 2), prose(400, 3)]
-    own, *others = (row["fingerprint"] for row in rows_of(fingerprint_documents(numbered(spark, texts))))
+    own, *others = (
+        row["fingerprint"] for row in rows_of(fingerprint_documents(numbered(spark, texts)))
+    )
     slight, heavy, unrelated = (distance(own, other) for other in others)
     assert slight <= 8 and slight < heavy < unrelated
 
@@ -59,10 +61,8 @@ def test_any_differing_bits_within_the_radius_spare_one_table(radius, n_blocks):
 def test_the_search_matches_all_pairs_in_a_crowd(spark, either_route):
     dice = random.Random(0)
     centres = [dice.getrandbits(64) for _ in range(40)] + [2**64 - 1] * 25
-    prints = [
-        signed(dice.choice(centres) ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(0, 4))))
-        for _ in range(500)
-    ]
+    flips = [sum(1 << bit for bit in dice.sample(range(64), no % 5)) for no in range(500)]
+    prints = [signed(dice.choice(centres) ^ flipped) for flipped in flips]
     rows = spark.createDataFrame(enumerate([*prints, None]), "doc_id long, fingerprint long")
     lists = near_fingerprints(rows, part_size=16).collect()
     pairs = sorted((row.fingerprint, other.fingerprint) for row in lists for other in row.near)
@@ -78,4 +78,6 @@ def test_no_documents_give_no_fingerprints(spark):
 def test_no_python_runs_on_the_executors(spark, tiny_dir):
     prints = fingerprint_documents(spark.read.parquet(f"{tiny_dir}/documents.parquet"))
     plan = plan_of(prints) + plan_of(near_fingerprints(prints))
-    assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        step in plan for step in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )

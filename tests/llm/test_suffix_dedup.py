@@ -7,7 +7,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,11 +38,16 @@ def outcome(row: dict) -> tuple[list[tuple[int, int]], bytes]:
 
 
 def tangled_corpus() -> list[str]:
-    """Copies, near copies, a passage that is everywhere, periodic texts and repeats at the limit."""
-    base, passage, limit = prose(300, 1), prose(70, 2), prose(60, 3).encode("ascii", "ignore").decode()
+    """Copies, near copies, a passage found everywhere, periodic texts and repeats at the limit."""
+    base, passage = prose(300, 1), prose(70, 2)
+    limit = prose(60, 3).encode("ascii", "ignore").decode()
     texts = [base, base, edited(base, 4, 1), edited(base, 25, 2), "ab" * 700, "b" + "ab" * 90]
-    texts += [f"{prose(no % 9, 10 + no)} {passage[no % 5 :]} {prose(no % 7, 90 + no)}" for no in range(60)]
-    texts += [limit, f"<{limit[:99]}>", f"<{limit[5:105]}>", limit[110:170], limit[170:230], "x" * 101]
+    texts += [
+        f"{prose(no % 9, 10 + no)} {passage[no % 5 :]} {prose(no % 7, 90 + no)}" for no in range(60)
+    ]
+    texts += [
+        limit, f"<{limit[:99]}>", f"<{limit[5:105]}>", limit[110:170], limit[170:230], "x" * 101
+    ]
     return texts
 
 
@@ -58,7 +62,9 @@ def test_blocks_hold_every_window_once_and_equal_windows_share_a_seed(texts, see
         for at in range(start, start + n_windows)
     ]
     assert [(owner, window) for owner, window, _ in found] == [
-        (no, text[at : at + width]) for no, text in enumerate(texts) for at in range(len(text) - width + 1)
+        (no, text[at : at + width])
+        for no, text in enumerate(texts)
+        for at in range(len(text) - width + 1)
     ]
     assert len({hit[1:] for hit in found}) == len({window for _, window, _ in found})
 
@@ -86,7 +92,8 @@ def test_tangled_repeats_match_the_scan(spark, either_route):
 def test_short_repeats_in_two_letters_match_the_scan(spark):
     dice = random.Random(1)
     texts = ["".join(dice.choices("ab", k=dice.randint(0, 300))) for _ in range(40)]
-    assert list(map(outcome, rows_of(remove_repeats(numbered(spark, texts), 16)))) == scan(texts, 16)
+    rows = rows_of(remove_repeats(numbered(spark, texts), 16))
+    assert list(map(outcome, rows)) == scan(texts, 16)
 
 
 def test_odd_rows_are_documents_of_their_own(spark):

@@ -21,7 +21,8 @@ from tests.llm.corpora import ODD_ROWS, as_texts, numbered, prose, rows_of, tabl
 # Everything that the word pattern treats specially, to be strung together in any order.
 PIECES = [
     *"'strevmld  \n\t!?aB1",
-    *("ll", "'re", "   ", "\xa0", "　", "\x85", "\x1c", "\0", "٣", "²", "é", "中", "😀", "́"),
+    *("ll", "'re", "   ", "\xa0", "\u3000", "\x85", "\x1c", "\0"),
+    *"٣²é中😀\u0301",
     *("<|endoftext|>", "<|", "|>", "endoftext"),
 ]
 
@@ -112,7 +113,9 @@ def test_no_documents_give_no_tokens(spark, bpe):
 
 def test_jobs_report_the_standard_ids(spark, small_dir, standard):
     texts = read_table(small_dir, "documents").sort_values("doc_id").text
-    trips, counts = (rows_of(job(spark, small_dir)) for job in (jobs.bpe_round_trip, jobs.token_counts))
+    trips, counts = (
+        rows_of(job(spark, small_dir)) for job in (jobs.bpe_round_trip, jobs.token_counts)
+    )
     for text, trip, count in zip(texts, trips, counts, strict=True):
         ids = ids_of(standard, text)
         assert trip["n_tokens"] == count["n_tokens"] == len(ids)
