@@ -5,8 +5,8 @@ in batches. For each batch:
 
 1. A pool of trees is grown from the current gradients, at one scan per level. The first of these
    scans also scores the held-out rows at each round of the last batch.
-2. One more scan gives `rounds` the sums with which it goes on picking the pool's best tree, on a new
-   bag of rows whenever one is due, until the pool's gain has worn down.
+2. One more scan gives `rounds` the sums with which it goes on picking the pool's best tree, on a
+   new bag of rows whenever one is due, until the pool's gain has worn down.
 
 Thousands of rounds, for all folds, repeats and parameter sets at once, take some dozens of scans.
 """
@@ -168,7 +168,9 @@ class _Fit:
         bag_nos = (len(self.trees) + np.arange(n_rounds)) // self.params.bagging_freq
         bag_nos = bag_nos * (self.params.bagging_fraction < 1)
         bag_nos = bag_nos[bag_nos < bag_nos[0] + _BAGS_PER_POOL]
-        more = self.random.integers(0, 2**64, max(bag_nos[-1] + 1 - len(self.bag_keys), 0), np.uint64)
+        more = self.random.integers(
+            0, 2**64, max(bag_nos[-1] + 1 - len(self.bag_keys), 0), np.uint64
+        )
         self.bag_keys = np.append(self.bag_keys, more | np.uint64(1))
         return self.bag_keys[bag_nos[0] : bag_nos[-1] + 1], bag_nos - bag_nos[0]
 
@@ -178,7 +180,12 @@ class _Fit:
         draws, trees = self._draw_features(), []
         bag_keys, features = np.take(*self._coming_bags(len(draws))), np.flatnonzero(draws.any(0))
         at_root = SplitSearch(
-            params, n_bins, np.zeros(1, int), features, bag_keys[0], params.pooling.roots_per_feature
+            params,
+            n_bins,
+            np.zeros(1, int),
+            features,
+            bag_keys[0],
+            params.pooling.roots_per_feature,
         )
         root_splits = yield from self._scan(unscored, at_root if len(features) else None)
         if len(features) and not self.curve.has_stopped:
@@ -196,10 +203,12 @@ class _Fit:
     def _add_rounds(
         self, pool: _Pool, added: list[Tree], moved: np.ndarray, least_gain: float | None
     ) -> tuple[_Pool | None, list[measures.Measure]]:
-        """Take in what `TakeRounds` found; give the pool if it lasts, and what scores the rounds."""
+        """Take in what `TakeRounds` found; give the pool if it lasts, and the rounds' measure."""
         forest = Forest(pool.trees, self.missing_code)
         owner, total = forest.tree_no[forest.leaves], moved[-1]
-        used = [_with_leaves(pool.trees[no], total[owner == no]) for no in np.unique(owner[total != 0])]
+        used = [
+            _with_leaves(pool.trees[no], total[owner == no]) for no in np.unique(owner[total != 0])
+        ]
         self.trees += added
         self.recent = merge_alike(self.recent + used)
         lasts = least_gain is not None and len(self.trees) < pool.last_round
@@ -226,7 +235,9 @@ def boost(blocks: DataFrame, cuts: np.ndarray, requests: Sequence[FitRequest]) -
                 blocks = copy_in_use.enter_context(updated)
             if served:
                 wishes = zip(served, map(waiting.get, served))
-                answers = measures.scan(blocks, [(fit.state(pool), own) for fit, (pool, own) in wishes])
+                answers = measures.scan(
+                    blocks, [(fit.state(pool), own) for fit, (pool, own) in wishes]
+                )
             else:
                 served, answers = list(waiting), exact_aucs(blocks, list(waiting.values()))
             for fit, answer in zip(served, answers):

@@ -242,7 +242,7 @@ def fit_each_label(
 
 
 def _bin_cuts(rows: DataFrame, n_features: int, max_bin: int) -> np.ndarray:
-    """For each feature, its values at even steps of rank over all rows; the last is its greatest."""
+    """Each feature's values at even steps of rank over all rows; the last is its greatest."""
     steps = np.arange(1, max_bin)
     values = F.col("values")
     _, cuts = values_at_ranks(rows, values, n_features, lambda n: (steps * n - 1) // len(steps))

@@ -16,7 +16,7 @@ from foldsmith.models.measures import FitRows, Measure, on_grid
 from foldsmith.models.params import BINARY, BoostParams
 from foldsmith.models.trees import Forest, Tree, leaf
 
-# A classifier needs new sums to reuse a tree once one of its leaves has moved this far, in log-odds.
+# A classifier needs new sums to reuse a tree once a leaf of it has moved this far, in log-odds.
 _TRUSTED_STEP = 0.5
 
 
@@ -40,7 +40,8 @@ class TakeRounds(Measure):
     def summarise(self, rows: FitRows) -> np.ndarray:
         n_leaves = len(self.pool.leaves)
         sums = np.zeros((n_leaves + 1 + 3 * len(self.bag_keys), n_leaves))
-        for some, reached in self.pool.leaves_reached(rows.block.codes, np.flatnonzero(rows.trains)):
+        trained = np.flatnonzero(rows.trains)
+        for some, reached in self.pool.leaves_reached(rows.block.codes, trained):
             gradient, hessian = rows.derivatives[:, some]
             drawn = rows.drawn(self.bag_keys[:, None], some)
             weights = [reached * hessian, gradient, drawn * gradient, drawn * hessian, drawn]
@@ -100,7 +101,12 @@ class TakeRounds(Measure):
         return gains
 
     def _valued(
-        self, tree_no: int, splits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, n: np.ndarray
+        self,
+        tree_no: int,
+        splits: np.ndarray,
+        gradient: np.ndarray,
+        hessian: np.ndarray,
+        n: np.ndarray,
     ) -> tuple[Tree, np.ndarray]:
         """One tree with only the marked `splits`, and what it adds in each of the pool's leaves."""
         pool, root = self.pool, self.pool.roots[tree_no]

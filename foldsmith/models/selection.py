@@ -1,4 +1,4 @@
-"""Choosing features by what boosted trees split on when they learn something else than the label."""
+"""Choosing features by what boosted trees split on when they learn a stand-in for the label."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def null_importances(
     models = fit_each_label(train, features, params, labels, n_shuffles + 1)
     counted = split_importance(node_table(train.sparkSession, models), features)
     feature, is_true = Window.partitionBy("feature"), F.col("repeat_no") == 0
-    true, null = F.max(F.when(is_true, F.col("splits"))).over(feature), F.when(~is_true, F.col("splits"))
+    true = F.max(F.when(is_true, F.col("splits"))).over(feature)
+    null = F.when(~is_true, F.col("splits"))
     return counted.select(
         F.col("repeat_no").alias("run_no"),
         "feature",
@@ -71,6 +72,8 @@ def shuffled_labels(train: DataFrame, n_shuffles: int, seed: int = 0) -> Column:
     """
     lots = [unit_hash(ID, f"shuffle {seed} {number}") for number in range(n_shuffles)]
     n_ones = train.where(F.col(LABEL) == 1).count()
-    _, last_lots = values_at_ranks(train, F.array(*lots), n_shuffles, lambda _: np.array([n_ones - 1]))
+    _, last_lots = values_at_ranks(
+        train, F.array(*lots), n_shuffles, lambda _: np.array([n_ones - 1])
+    )
     limits = np.nan_to_num(last_lots[:, 0], nan=-1).tolist()
     return F.array(*[(lot <= limit).cast("int") for lot, limit in zip(lots, limits)])

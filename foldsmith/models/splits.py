@@ -140,7 +140,7 @@ def _best_splits(sums: Sequence[np.ndarray], params: BoostParams, n_stretches: i
         right = total[:_COUNT].take(own, axis=1) - left
         score = params.leaf_score(*left) + params.leaf_score(*right)
         score[np.minimum(left[_HESSIAN], right[_HESSIAN]) < params.min_sum_hessian_in_leaf] = 0
-        group = own if n_stretches == 1 else own * n_stretches + cut_no[tried] * n_stretches // n_cuts
+        group = own if n_stretches == 1 else (own * n_cuts + cut_no[tried]) * n_stretches // n_cuts
         best = _first_maxima(score, group)
         gain = score[best] - unsplit[own[best]]
         wins = gain > np.maximum(splits["gain"][group[best]], params.min_gain_to_split)

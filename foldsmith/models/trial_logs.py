@@ -59,7 +59,8 @@ def within_search_space(values: Mapping[str, float | None], fallback: BoostParam
     def checked(name: str) -> float:
         value, allowed = values.get(name), SEARCH_SPACE[name]
         low = math.nextafter(0, 1) if name.endswith("_fraction") else allowed.low
-        return value if value is not None and low <= value <= allowed.high else getattr(fallback, name)
+        is_usable = value is not None and low <= value <= allowed.high
+        return value if is_usable else getattr(fallback, name)
 
     return {name: checked(name) for name in SEARCH_SPACE}
 

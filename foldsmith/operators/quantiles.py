@@ -76,7 +76,8 @@ def values_at_ranks(
     for column_no, before in enumerate(sliced.before[0]):
         wanted[column_no, np.searchsorted(before[1:-1], ranks_among(before[-1]), "right")] = True
 
-    picked = sliced.measure(pick, "n long, places array<long>, found array<double>", wanted).toArrow()
+    schema = "n long, places array<long>, found array<double>"
+    picked = sliced.measure(pick, schema, wanted).toArrow()
     columns = picked["column_no"].to_numpy()
     sizes, found = np.zeros(width, np.int64), np.full((width, len(ranks_among(0))), np.nan)
     sizes[columns] = picked["n"].to_numpy()

@@ -31,7 +31,8 @@ def tfidf(documents: DataFrame, doc_id: str, text: str) -> Tfidf:
     if dict(documents.dtypes)[text] != "string":
         raise TypeError(f"{text} must be a text column")
     idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
-    terms = documents.select(doc_id, F.explode_outer(_terms(text)).alias("term")).dropna(subset="term")
+    terms = documents.select(doc_id, F.explode_outer(_terms(text)).alias("term"))
+    terms = terms.dropna(subset="term")
     counts = store(terms.groupBy(doc_id, "term").agg(F.count("*").alias("term_count")))
     vocabulary = counts.groupBy("term").agg(F.count("*").alias("doc_count"))
     vocabulary = materialize(vocabulary.withColumn("idf", idf))

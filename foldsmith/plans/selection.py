@@ -24,7 +24,9 @@ def adversarial_feature_selection(
 ) -> DataFrame:
     """Discard the features by which a classifier tells train rows from test rows."""
     tables, params = Tables(spark, data_dir), replace(STUMP_CLASSIFIER, max_rounds=max_rounds)
-    found = selection.adversarial_selection(spread(tables.stack), tables.features, params, max_share)
+    found = selection.adversarial_selection(
+        spread(tables.stack), tables.features, params, max_share
+    )
     _save(Workspace(spark, out_dir), tables.features, found.where("discard"))
     return found
 

@@ -45,7 +45,8 @@ def study_trained_run(
     if saved_run is None:
         params = replace(STUMP_CLASSIFIER, max_rounds=max_rounds)
         (saved_run,) = runs.save_run(workspace, cross_validate(train, features, params, FOUR_FOLDS))
-    oof, models = runs.saved_oof_scores(workspace, saved_run), runs.saved_models(workspace, saved_run)
+    oof = runs.saved_oof_scores(workspace, saved_run)
+    models = runs.saved_models(workspace, saved_run)
     folder = workspace.section(f"study_{saved_run}")
     scored = errors.with_residuals(tables.labels.join(oof.select(ID, "fold"), ID), oof)
     shap = shapley.explain_rows(train, models[EXPLAINED_FOLD], features)
@@ -59,7 +60,9 @@ def study_trained_run(
     def explain_worst() -> None:
         worst = folder.stage_table(errors.worst_errors(scored), "worst_errors")
         rows = join_lookup(tables.train, worst.select(ID), [ID], "left_semi")
-        folder.stage_table(lime_explain(tables.train, rows, features, mean_prediction(models)), "lime")
+        folder.stage_table(
+            lime_explain(tables.train, rows, features, mean_prediction(models)), "lime"
+        )
 
     concurrently(
         spark,

@@ -58,7 +58,9 @@ def train_and_export(
     if saved_run is None:
         params = read_params(spark, params_file, replace(STUMP_CLASSIFIER, max_rounds=max_rounds))
         features = read_selection(spark, features_file, tables.features)
-        run = cross_validate(spread(tables.train), features, params, FoldPlan(n_folds), trace=curves)
+        run = cross_validate(
+            spread(tables.train), features, params, FoldPlan(n_folds), trace=curves
+        )
         (saved_run,) = runs.save_run(workspace, run, spread(tables.test))
     exported = exports.export_saved_run(workspace, saved_run, tables.score_template())
     oof = runs.saved_oof_scores(workspace, saved_run)
@@ -95,9 +97,12 @@ def train_with_best_params(
     """
     tables, workspace, trial = Tables(spark, data_dir), Workspace(spark, out_dir), {}
     if params_file is None:
-        best = trial_logs.best_params(tables.read("tuning_trials")).sort("loss", "search_id").first()
+        winners = trial_logs.best_params(tables.read("tuning_trials"))
+        best = winners.sort("loss", "search_id").first()
         trial = best.asDict() if best else {}
-        workspace.save_json("chosen_params", trial_logs.within_search_space(trial, STUMP_CLASSIFIER))
+        workspace.save_json(
+            "chosen_params", trial_logs.within_search_space(trial, STUMP_CLASSIFIER)
+        )
         params_file = workspace.path("chosen_params.json")
     params = read_params(spark, params_file, STUMP_CLASSIFIER)
     params = replace(params, learning_rate=learning_rate, max_rounds=max_rounds)
@@ -143,7 +148,7 @@ def gbt_cv_classify(
     repeats: int = 2,
     models_only: bool = False,
 ) -> DataFrame:
-    """Cross-validate the classifier repeatedly; save the models, and the scores unless told not to."""
+    """Cross-validate the classifier repeatedly; save the models, and by default the scores."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
     run = _classify(spread(tables.train), tables.features, max_rounds, FoldPlan(n_folds, repeats))
     if models_only:
@@ -207,13 +212,18 @@ def rebuild_on_top_features(
     """
     tables, workspace = Tables(spark, data_dir), Workspace(spark, out_dir)
     if leading is None:
-        top = importance.top_features(importance.split_importance(tables.nodes(model), tables.features))
+        top = importance.top_features(
+            importance.split_importance(tables.nodes(model), tables.features)
+        )
         leading = ",".join(top.toArrow().sort_by("place")["feature"].to_pylist())
     built = recipes.group_features(spread(tables.stack), tables.features, leading.split(","))
     scored = _stage_train_export(workspace, built, GROUP_STAGE, max_rounds)
     staged = Tables(spark, workspace.path(GROUP_STAGE)).stack
     sums = with_row_checksum(staged, built.families["group_stat_features"]).select(
-        IS_TRAIN, ID, F.lit(leading).alias("leading_features"), F.col("feature_sum").alias("group_sum")
+        IS_TRAIN,
+        ID,
+        F.lit(leading).alias("leading_features"),
+        F.col("feature_sum").alias("group_sum"),
     )
     return sums.join(scored, [IS_TRAIN, ID])
 

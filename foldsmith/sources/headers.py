@@ -96,7 +96,8 @@ def _stage(lines: DataFrame, headers: DataFrame, stage: Workspace, name: str) ->
     )
     names = [header for _, header in sorted(found.select("pos", "name").collect())]
     places = F.transform(
-        constant_array(names, "string"), lambda own: F.array_position("_header", own).cast("int") - 1
+        constant_array(names, "string"),
+        lambda own: F.array_position("_header", own).cast("int") - 1,
     )
     placed = join_lookup(lines, headers.select("file_name", places.alias("places")), ["file_name"])
     texts = F.expr("transform(places, place -> coalesce(get(_fields, place), ''))")

@@ -83,7 +83,7 @@ class ScratchTable:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     with _freeing_lock:
         _freeing.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
         spark.conf.set(_FREE_SHUFFLES, "true")
@@ -122,7 +122,7 @@ class Steps:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Like `materialize`, but compressed and by column, for tables that are large or read in part."""
+    """Like `materialize`, but compressed and by column, for large tables or those read in part."""
     return Steps(df.sparkSession).store(df, lasting=True)
 
 

@@ -45,7 +45,9 @@ def track_value_counts(
 
     initial = tally(train, "train")
     merge = summed(["feature", "feature_value"], ["n_train", "n_test"])
-    counts = MergedTable(folder, "counts", initial.schema, merge, hash_part(folder, ["feature_value"]))
+    counts = MergedTable(
+        folder, "counts", initial.schema, merge, hash_part(folder, ["feature_value"])
+    )
     counts.start_from(lambda: initial)
     writer = arriving.writeStream.foreachBatch(
         lambda batch, batch_no: counts.add(tally(batch, "test"), batch_no)

@@ -29,7 +29,9 @@ def upsert_lines(
     """
     parsed = parse_lines(lines, len(features))
     newest = latest([IS_TRAIN, ID], LINE_ORDER)
-    rows = MergedTable(folder, "rows", accepted_lines(parsed).schema, newest, hash_part(folder, [ID]))
+    rows = MergedTable(
+        folder, "rows", accepted_lines(parsed).schema, newest, hash_part(folder, [ID])
+    )
     quarantine = MergedTable(
         folder,
         "quarantine",

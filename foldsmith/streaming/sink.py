@@ -40,7 +40,9 @@ class MergedTable:
     copies them over again.
     """
 
-    def __init__(self, folder: Workspace, name: str, schema: StructType, merge: Merge, part: Column):
+    def __init__(
+        self, folder: Workspace, name: str, schema: StructType, merge: Merge, part: Column
+    ):
         self._spark, self._path = folder.spark, folder.path(f"{name}.parquet")
         self._next = folder.section(f"{name}_next")
         self._schema, self._merge, self._part = schema, merge, part.cast("int")
@@ -66,7 +68,9 @@ class MergedTable:
         if storage.exists(self._spark, self._path):
             changes = storage.materialize(changes)
             touched = [part for (part,) in changes.select(self._part).distinct().collect()]
-            changes = changes.unionByName(self._stored().where(F.col(_PART).isin(touched)).drop(_PART))
+            changes = changes.unionByName(
+                self._stored().where(F.col(_PART).isin(touched)).drop(_PART)
+            )
         self._next.stage_table(self._merge(changes), "parts")
         storage.write_text(self._spark, self._next.path("batch_no"), str(batch_no))
 
@@ -86,7 +90,7 @@ class MergedTable:
 
 
 def hash_part(folder: Workspace, keys: Sequence[str]) -> Column:
-    """A part by hash of the keys; there are as many as shuffle partitions when the folder is new."""
+    """A part by hash of the keys; a new folder gets as many as there are shuffle partitions."""
     n_parts = folder.remember("n_parts", lambda: shuffle_partitions(folder.spark))
     return F.pmod(F.xxhash64(*keys), n_parts)
 
@@ -110,7 +114,8 @@ def start(writer: DataStreamWriter, folder: Workspace, every: str | None) -> Str
     """Start a stream that keeps its progress in `folder`.
 
     It polls at intervals of `every`, such as "1 minute", or else stops once it has caught up. As
-    its state never expires, that goes to RocksDB and not the heap, unless the session names a store.
+    its state never expires, that goes to RocksDB and not the heap, unless the session names a
+    store.
     """
     if folder.spark.conf.get(STATE_STORE, None) is None:
         folder.spark.conf.set(STATE_STORE, ROCKSDB)
@@ -121,7 +126,7 @@ def start(writer: DataStreamWriter, folder: Workspace, every: str | None) -> Str
 def upsert_groups(
     aggregated: DataFrame, keys: Sequence[str], part: Column, folder: Workspace, every: str | None
 ) -> LiveTable:
-    """Keep a streaming aggregate as the table `groups`, with the `batch_no` that last changed each."""
+    """Keep a streaming aggregate as the table `groups`, with each row's last `batch_no`."""
     schema = aggregated.withColumn("batch_no", F.lit(0).cast("bigint")).schema
     table = MergedTable(folder, "groups", schema, latest(keys, ["batch_no"]), part)
 

@@ -49,7 +49,7 @@ def sigmoid(margins):
 
 
 def boost_exhaustively(x, y, trains, params):
-    """All rows' margins after each round of textbook boosting that tries every split of every leaf."""
+    """All rows' margins after each round of textbook boosting that tries every possible split."""
     is_binary, mean = params.objective == BINARY, y[trains].mean()
     margins = np.full(len(y), np.log(mean / (1 - mean)) if is_binary else mean)
     ways = np.array(
@@ -138,7 +138,8 @@ def test_rows_are_drawn_anew_as_often_as_asked(table, bagging_freq):
     params = replace(SMALL_TREES, learning_rate=0.01, bagging_freq=bagging_freq, max_rounds=40)
     (model,) = fit_each_label(table, FEATURES, params, F.array(LABEL), 1)
     bag_sizes = np.reshape([tree["n_rows"][0] for tree in model.trees], (-1, bagging_freq))
-    assert (bag_sizes == bag_sizes[:, :1]).all() and np.diff(bag_sizes[:, 0]).astype(bool).mean() > 0.8
+    assert (bag_sizes == bag_sizes[:, :1]).all()
+    assert np.diff(bag_sizes[:, 0]).astype(bool).mean() > 0.8
     assert bag_sizes.mean() == pytest.approx(0.8 * len(X), rel=0.03)
 
 
@@ -168,11 +169,16 @@ def test_models_are_cut_at_their_best_round_and_stop_when_patience_ends(run):
     folds = by_id(run.oof).pivot(index=ID, columns="repeat_no", values="fold").to_numpy()
     curves = run.curves.toPandas().set_index(["repeat_no", "fold", "round_no"]).sort_index()
     for model, scores in zip(run.models, run.held_out_scores):
-        held_out, curve = folds[:, model.repeat_no] == model.fold, curves.loc[model.repeat_no, model.fold]
+        held_out = folds[:, model.repeat_no] == model.fold
+        curve = curves.loc[model.repeat_no, model.fold]
         for round_no in range(1, len(model.trees) + 1):
             margins = walk_trees(model.up_to(round_no), X)
-            exact = [pairwise_auc(Y[rows], margins[rows]) for rows in (~held_out | PINNED, held_out)]
-            assert list(curve.loc[round_no]) == pytest.approx([*exact, round_no == len(model.trees)])
+            exact = [
+                pairwise_auc(Y[rows], margins[rows]) for rows in (~held_out | PINNED, held_out)
+            ]
+            assert list(curve.loc[round_no]) == pytest.approx(
+                [*exact, round_no == len(model.trees)]
+            )
         stop = best_and_stop(list(curve.valid_metric), SMALL_TREES.patience)
         assert stop == (len(model.trees), len(curve))
         assert len(scores) == min(len(model.trees) + SMALL_TREES.patience, SMALL_TREES.max_rounds)

@@ -101,7 +101,9 @@ def test_crowded_cells_chains_and_borders_are_clustered_exactly(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = np.random.default_rng(0).permutation(400).tolist()
     edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (900, 901), (7, 7)], "a long, b long")
-    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100, HOT_GROUP_ROWS: 10}):
+    with settings_of(
+        spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100, HOT_GROUP_ROWS: 10}
+    ):
         found = dict(connected_components(edges).collect())
     assert found == dict.fromkeys(range(1, 400), 0) | {901: 900}
 
@@ -124,4 +126,5 @@ def test_a_crowded_cell_of_strangers_is_cut_again(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_keep_dense", measured)
     found = by_id(dbscan(table, "at", block_rows=128))
     assert list(zip(found.cluster, found.is_core)) == cluster_by_all_pairs(points, found[ID])
-    assert list(cell_sizes[0]) == [len(points)] and (cell_sizes[-1] ** 2).sum() < len(points) ** 2 / 20
+    assert list(cell_sizes[0]) == [len(points)]
+    assert (cell_sizes[-1] ** 2).sum() < len(points) ** 2 / 20

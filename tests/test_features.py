@@ -100,8 +100,11 @@ def test_only_the_features_with_large_lookups_are_shuffled(spark):
     with settings_of(spark, {BROADCAST_BYTES: 1000}):
         cells = frequency.frequency_cells(table, ["coarse", "fine"], ["id"])
     plan = plan_of(cells)
-    assert "BroadcastHashJoin" in plan and "Window" not in plan and plan.count("hashpartitioning") == 2
-    assert Counter(cells.select("feature_no", "value_count").collect()) == {(0, 100): 200, (1, 2): 200}
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+    assert plan.count("hashpartitioning") == 2
+    assert Counter(cells.select("feature_no", "value_count").collect()) == {
+        (0, 100): 200, (1, 2): 200
+    }
 
 
 def test_small_lookup_leaves_the_table_unshuffled(spark):

@@ -48,9 +48,13 @@ def test_files_of_any_layout_are_loaded_by_their_headers(spark, workspace, tmp_p
     train, test = headers.load_by_header(Tables(spark, tmp_path).csv_lines(), workspace)
     assert test.cells().count() == 0 and train.cells().count() == 8
     staged = Tables(spark, workspace.path("raw")).train.drop("written_at", "file_name", "line_no")
-    assert staged.dtypes == [("id_code", "string"), ("a.b", "double"), ("target", "bigint"), ("A.B_", "string")]
+    assert staged.dtypes == [
+        ("id_code", "string"), ("a.b", "double"), ("target", "bigint"), ("A.B_", "string")
+    ]
     assert sorted(staged.collect()) == [("r1", 2.0, 1, "x"), ("r3", 3.5, 0, None)]
-    assert sorted(workspace.table("quarantine").select("file_name", "line_no", "status").collect()) == [
+    assert sorted(
+        workspace.table("quarantine").select("file_name", "line_no", "status").collect()
+    ) == [
         ("test_1.csv", 2, "no_header"),
         ("train_1.csv", 3, "field_count"),
     ]

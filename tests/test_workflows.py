@@ -23,7 +23,9 @@ def test_corrected_lines_are_all_staged_but_trained_and_scored_once(spark, small
     newest = run_sql(small_dir, equivalent_sql("stream_csv_upsert"))
     keys = ["is_train", ID, "file_name", "line_no", "target"]
     assert lines > newest.num_rows
-    assert_same_rows(Tables(spark, workspace.path("raw")).stack.select(keys).toArrow(), newest.select(keys))
+    assert_same_rows(
+        Tables(spark, workspace.path("raw")).stack.select(keys).toArrow(), newest.select(keys)
+    )
     scored = training.train_and_export(spark, workspace.path("raw"), workspace.root)
     assert_same_rows(scored.select(keys[:2]).toArrow(), newest.select(keys[:2]))
 
@@ -50,7 +52,9 @@ def test_a_search_feeds_a_run_that_is_studied_without_training_again(
     scored = by_id(training.train_and_export(spark, data_dir, workspace.root, curves=True, **paths))
     run = str(next(Path(workspace.root).glob("classif_*.csv")).with_suffix(""))
     name = Path(run).name
-    assert workspace.load_json("best_params").items() <= workspace.load_json(f"{name}_params").items()
+    assert workspace.load_json("best_params").items() <= workspace.load_json(
+        f"{name}_params"
+    ).items()
     best = runs.saved_curves(workspace, name).where("is_best").toPandas().sort_values("fold")
     train = scored.merge(read_table(data_dir, "train_rows"))
     aucs = [pairwise_auc(own.target, own.prediction) for _, own in train.groupby("fold")]
