@@ -28,13 +28,14 @@ from foldsmith.llm.texts import (
     sums_between,
     within_owner,
 )
-from foldsmith.operators.partials import Summaries, aggregate_summaries
+from foldsmith.operators.partials import Summaries, aggregate_summaries, narrowed
 from foldsmith.operators.skew import join_lookup
 
 _SYMBOLS = byte_classes(rb"[#*$%&|<>]")
 _NOT_NEWLINE = byte_classes(rb"[^\n]")
 _LATER_BYTES = byte_classes(rb"[\x80-\xBF]")
 
+_MERGED_PARTS = 16
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "log_ratio double"
@@ -68,13 +69,17 @@ def fit_log_ratios(
     marked = join_lookup(docs.select(DOC_ID, TEXT), trusted, [DOC_ID])
 
     def counted(batches: Batches) -> Summaries:
+        counts = np.zeros(2 * n_buckets, np.int64)
         for slab in slabs(batches, 0):
             buckets, owners = _ngram_buckets(Texts.of(slab[0]), n_buckets)
             buckets += n_buckets * slab[1].fill_null(0).to_numpy()[owners]
-            yield 0, np.bincount(buckets, minlength=2 * n_buckets)
+            counts += np.bincount(buckets, minlength=len(counts))
+        return enumerate(map(narrowed, np.array_split(counts, _MERGED_PARTS)))
 
-    counts = aggregate_summaries(in_small_batches(marked.select(TEXT, "trusted")), 1, counted)
-    others, target = counts.get(0, np.zeros(2 * n_buckets)).reshape(2, n_buckets)
+    texts = in_small_batches(marked.select(TEXT, "trusted"))
+    if not (parts := aggregate_summaries(texts, _MERGED_PARTS, counted)):
+        return np.zeros(n_buckets)
+    others, target = np.concatenate([parts[part_no] for part_no in sorted(parts)]).reshape(2, -1)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     return np.log((target + prior) / (expected + prior))
