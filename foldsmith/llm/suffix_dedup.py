@@ -74,8 +74,8 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("a repeat must be at least one byte long")
-    keyed = with_row_key(docs)
-    keep = keyed.drop(KEY, "_repeats").columns if keep is None else keep
+    keyed = with_row_key(docs.drop("_repeats"))
+    keep = keyed.drop(KEY).columns if keep is None else keep
     whole = keyed.selectExpr(KEY, "0 as origin", f"cast({TEXT} as binary) as content")
     seed_bytes = -(-min_bytes // 3)
     with Steps(docs.sparkSession) as steps:

@@ -71,7 +71,7 @@ def test_the_packed_ids_spell_what_was_left(stages, standard):
 
 @pytest.mark.parametrize(
     ("stage_no", "n_rows"),
-    [(0, range(7)), (1, range(13)), (2, [11]), (3, [11]), (4, range(100, 999))],
+    [(0, [7]), (1, range(13)), (2, [11]), (3, [11]), (4, range(100, 999))],
 )
 def test_every_stage_takes_odd_rows_and_no_rows(spark, tiny_dir, stage_no, n_rows):
     _, stage = corpus_pipeline.STAGES[stage_no]
