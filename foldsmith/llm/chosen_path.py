@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.frames import KEY, broadcast_if_small, map_groups
+from foldsmith.llm.frames import KEY, SIZE, broadcast_if_small, group_size, join_sized, map_groups
 from foldsmith.llm.texts import GOLDEN, Texts, mix, run_offsets
 from foldsmith.operators.components import least_linked
 from foldsmith.session import HOT_GROUP_ROWS, setting
@@ -106,16 +106,17 @@ def grow_trees(signed: DataFrame, settings: JoinSettings, steps: Steps) -> DataF
         children = _branch(members, settings)
         sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min(KEY).alias("pivot"))
         nodes = steps.store(sizes.where("size > 1").withColumn("depth", F.lit(depth)))
-        placed = steps.store(children.join(broadcast_if_small(nodes), "node"))
+        placed = steps.store(join_sized(children, nodes.withColumn(SIZE, F.col("size")), ["node"]))
         if depth == settings.max_depth or nodes.where(~is_small).isEmpty():
             twigs.append(placed)
             break
         crowded = broadcast_if_small(placed.where(~is_small))
         crowded = steps.store(signed.select(KEY, "signature").join(crowded, KEY))
-        mixed = broadcast_if_small(steps.store(_mixed_nodes(crowded, settings)))
-        twigs.append(placed.join(mixed, "node", "left_anti"))
-        members = crowded.join(mixed, "node", "left_semi")
-        if mixed.isEmpty():
+        verdicts = steps.store(_judge_nodes(crowded, settings))
+        judged = join_sized(crowded, verdicts, ["node"])
+        twigs += [placed.where(is_small), judged.where("not is_mixed").select(placed.columns)]
+        members = judged.where("is_mixed")
+        if verdicts.where("is_mixed").isEmpty():
             break
     return reduce(DataFrame.unionByName, twigs)
 
@@ -152,11 +153,13 @@ def _branch(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return members.withColumn("pick", picks).select(child.alias("node"), KEY)
 
 
-def _mixed_nodes(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    pivots = members.where(f"{KEY} = pivot").selectExpr("node", "signature as pivot_signature")
+def _judge_nodes(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per node, `is_mixed`: whether any of its documents is unlike its pivot."""
+    pivots = members.where(f"{KEY} = pivot")
+    pivots = pivots.selectExpr("node", "signature as pivot_signature", f"size as {SIZE}")
     agreement = F.array_size(F.array_intersect("signature", "pivot_signature"))
-    strangers = members.join(broadcast_if_small(pivots), "node")
-    return strangers.where(agreement < settings.min_agreement).select("node").distinct()
+    is_mixed = F.bool_or(agreement < settings.min_agreement).alias("is_mixed")
+    return join_sized(members, pivots, ["node"]).groupBy("node").agg(is_mixed, group_size())
 
 
 class _TwigSearch:

@@ -16,15 +16,19 @@ from foldsmith.functions.arrays import Batches, arrow_schema
 from foldsmith.functions.columns import quote
 from foldsmith.llm.texts import run_offsets
 from foldsmith.operators.skew import fits_broadcast, join_lookup, large_groups
+from foldsmith.session import HOT_GROUP_ROWS, setting
 from foldsmith.storage import materialize
 
 DOC_ID = "doc_id"
 TEXT = "text"
 KEY = "_key"
+SIZE = "_size"
 
 SLAB_BYTES = 1 << 19
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+# Any key but the so many most frequent has less than one in so many rows, and needs no salt.
+_MAX_SALTED_KEYS = 100_000
 
 
 def with_row_key(rows: DataFrame, id_column: str = DOC_ID, content: str = TEXT) -> DataFrame:
@@ -49,6 +53,41 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
+def join_sized(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    spread_by: Column | str = KEY,
+) -> DataFrame:
+    """Join a stored table with a row per key onto `rows`, of which one key may hold any share.
+
+    Its column `_size`, which the result lacks, tells about how many rows have the key, and it must
+    list every hot key. It is broadcast if its measured size allows that. Otherwise the rows of a
+    hot key are dealt by `spread_by` into parts of `HOT_GROUP_ROWS`, which each meet a copy of its
+    entry. Either way the rows are read once, and a null key matches nothing.
+    """
+    entries = stored.drop(SIZE)
+    if fits_broadcast(entries):
+        return rows.join(F.broadcast(entries), keys, how)
+    n_parts = F.ceil(F.col(SIZE) / setting(rows.sparkSession, HOT_GROUP_ROWS))
+    hot = stored.where(n_parts > 1).orderBy(F.desc(SIZE), *keys).limit(_MAX_SALTED_KEYS)
+    hot = F.broadcast(hot.select(*keys, n_parts.alias("_n_parts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        parted = side.join(hot, keys, "left").fillna(1, ["_n_parts"])
+        return parted.withColumn("_salt", salt).drop("_n_parts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), "_n_parts"))
+    copied = salted(entries, F.explode(F.expr("sequence(0, _n_parts - 1)")))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def group_size() -> Column:
+    """The aggregate that gives a table its `_size` for `join_sized`."""
+    return F.count("*").alias(SIZE)
+
+
 def with_salt(rows: DataFrame, key: str, spread_by: Column, limit: int) -> DataFrame:
     """Add `salt`, which cuts groups of over `limit` rows into parts of about that size at most.
 

@@ -23,9 +23,12 @@ from foldsmith.llm.chosen_path import JoinSettings, candidate_links, grow_trees,
 from foldsmith.llm.frames import (
     DOC_ID,
     KEY,
+    SIZE,
     TEXT,
     add_columns,
     broadcast_if_small,
+    group_size,
+    join_sized,
     map_groups,
     with_row_key,
 )
@@ -55,7 +58,20 @@ def find_near_duplicates(
     repeated row with words one is kept. Other columns are ignored, and an empty table gives an
     empty one.
     """
-    return _components(with_row_key(docs.select(DOC_ID, TEXT)), settings, tile_documents).drop(KEY)
+    keyed = with_row_key(docs.select(DOC_ID, TEXT))
+    with Steps(docs.sparkSession) as steps:
+        signed = steps.store(_sign(keyed, settings))
+        later = steps.store(_later_members(keyed, signed, settings, tile_documents, steps))
+        firsts = broadcast_if_small(steps.store(later.groupBy("first").agg(group_size())))
+        names = signed.selectExpr(f"{KEY} as first", f"{DOC_ID} as first_id").join(firsts, "first")
+        named = steps.store(join_sized(later, steps.store(names), ["first"]))
+        found = signed.join(broadcast_if_small(named), KEY, "left").selectExpr(
+            DOC_ID,
+            "n_shingles",
+            f"if(first is null, {DOC_ID}, first_id) as component_id",
+            "first is null as kept",
+        )
+        return steps.store(found, lasting=True)
 
 
 def drop_near_duplicates(
@@ -63,35 +79,34 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns."""
     keyed = with_row_key(docs)
-    found = _components(keyed.select(KEY, DOC_ID, TEXT), settings, tile_documents)
-    dropped = broadcast_if_small(found.where("not kept").select(KEY))
-    return keyed.join(dropped, KEY, "left_anti").drop(KEY)
-
-
-def _components(docs: DataFrame, settings: JoinSettings, tile_documents: int) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
-        signed = steps.store(_sign(docs, settings))
-        filled = signed.where("n_shingles > 0")
-        copies = steps.store(_links_to_equal_sets(filled, steps))
-        distinct = filled.join(
-            broadcast_if_small(copies.selectExpr(f"a as {KEY}")), KEY, "left_anti"
-        )
+        signed = steps.store(_sign(keyed, settings))
+        later = _later_members(keyed, signed, settings, tile_documents, steps)
+        dropped = steps.store(later.select(KEY), lasting=True)
+    return keyed.join(broadcast_if_small(dropped), KEY, "left_anti").drop(KEY)
 
-        twigs = grow_trees(distinct, settings, steps)
-        nearby = connected_components(candidate_links(twigs, signed, settings))
-        nearby = nearby.union(nearby.select("component", "component").distinct()).toDF(KEY, "group")
-        weights = signed.selectExpr(KEY, f"n_shingles + {_DOCUMENT_WEIGHT} as weight")
-        confirmation = _Confirmation(docs, settings, tile_documents * _DOCUMENT_WEIGHT, steps)
-        linked = confirmation.components(steps.store(nearby.join(weights, KEY)), twigs)
 
-        rows = signed.select(KEY, DOC_ID, "n_shingles", F.col(KEY).alias("first"))
-        for links in (copies, linked):
-            rows = rows.join(broadcast_if_small(links.toDF("first", "earlier")), "first", "left")
-            rows = rows.withColumn("first", F.coalesce("earlier", "first")).drop("earlier")
-        names = signed.selectExpr(f"{KEY} as first", f"{DOC_ID} as component_id")
-        named = rows.join(broadcast_if_small(names), "first")
-        columns = KEY, DOC_ID, "n_shingles", "component_id", f"{KEY} = first as kept"
-        return steps.store(named.selectExpr(*columns), lasting=True)
+def _later_members(
+    docs: DataFrame, signed: DataFrame, settings: JoinSettings, tile_documents: int, steps: Steps
+) -> DataFrame:
+    """The key of each document that is not the first of its component, and that of the `first`."""
+    filled = signed.where("n_shingles > 0")
+    sets = filled.groupBy(_DIGEST).agg(F.min(KEY).alias("first"), group_size())
+    repeated = steps.store(sets.where(F.col(SIZE) > 1))
+    copies = join_sized(filled, repeated, _DIGEST).where(f"{KEY} <> first")
+    copies = steps.store(copies.select(KEY, "first"))
+    distinct = filled.join(broadcast_if_small(copies.select(KEY)), KEY, "left_anti")
+
+    twigs = grow_trees(distinct, settings, steps)
+    nearby = connected_components(candidate_links(twigs, signed, settings))
+    nearby = nearby.union(nearby.select("component", "component").distinct()).toDF(KEY, "group")
+    weights = signed.selectExpr(KEY, f"n_shingles + {_DOCUMENT_WEIGHT} as weight")
+    confirmation = _Confirmation(docs, settings, tile_documents * _DOCUMENT_WEIGHT, steps)
+    linked = confirmation.components(steps.store(nearby.join(weights, KEY)), twigs)
+
+    moved = repeated.drop(*_DIGEST).join(linked.toDF("first", "earlier"), "first", "left")
+    copies = join_sized(copies, steps.store(moved), ["first"])
+    return copies.selectExpr(KEY, "coalesce(earlier, first) as first").union(linked)
 
 
 def _sign(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -104,13 +119,6 @@ def _sign(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return add_columns(docs, [TEXT], schema, signed, [KEY, DOC_ID])
 
 
-def _links_to_equal_sets(signed: DataFrame, steps: Steps) -> DataFrame:
-    """Edges from each document `a` to the first, `b`, with the same set."""
-    sets = signed.groupBy(_DIGEST).agg(F.min(KEY).alias("b"), F.count("*").alias("n"))
-    repeated = broadcast_if_small(steps.store(sets.where("n > 1")))
-    return signed.join(repeated, _DIGEST).selectExpr(f"{KEY} as a", "b").where("a <> b")
-
-
 class _Confirmation:
     """Exact comparisons within groups of any size, given as rows `(group, _key, weight)`."""
 
@@ -120,16 +128,17 @@ class _Confirmation:
 
     def components(self, members: DataFrame, twigs: DataFrame) -> DataFrame:
         """`(node, component)` by the confirmed links between members that share a twig."""
-        sizes = members.groupBy("group").agg(self._n_parts(F.lit(True)).alias("n_tiles"))
-        large = self._lookup(sizes.where("n_tiles > 1"))
-        seated = members.join(large, "group", "left").fillna(1, ["n_tiles"])
+        n_tiles = self._n_parts(F.lit(True)).alias("n_tiles")
+        sizes = members.groupBy("group").agg(n_tiles, group_size())
+        large = self._steps.store(sizes.where("n_tiles > 1"))
+        seated = join_sized(members, large, ["group"], "left").fillna(1, ["n_tiles"])
         home, away = (F.pmod(F.xxhash64(KEY, F.lit(draw)), "n_tiles") for draw in (1, 2))
         is_guest = F.pmod(F.hash(KEY), F.lit(_GUEST_ODDS)) == 0
         tiles = F.array_distinct(F.array(home, F.when(is_guest, away).otherwise(home)))
         linked = connected_components(self._links(seated, tiles))
         if large.isEmpty():
             return linked
-        split = members.join(large, "group", "left_semi")
+        split = seated.where("n_tiles > 1").drop("n_tiles")
         split = split.join(linked.toDF(KEY, "component"), KEY, "left")
         split = self._steps.store(split.withColumn("component", F.coalesce("component", KEY)))
         return self._settle_strays(split, twigs, linked)
@@ -159,16 +168,18 @@ class _Confirmation:
 
     def _contested(self, members: DataFrame) -> DataFrame:
         """The groups of several components, with `is_stray` and either side's number of parts."""
-        shares = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-        main = F.max(F.struct("weight", "component"))["component"].alias("main")
-        mains = shares.groupBy("group").agg(main, F.count("*").alias("n")).where("n > 1").drop("n")
-        members = members.join(self._lookup(mains), "group")
+        weight = F.sum("weight").alias("weight")
+        shares = members.groupBy("group", "component").agg(weight, group_size())
+        main = F.when(F.count("*") > 1, F.max(F.struct("weight", "component"))["component"])
+        mains = shares.groupBy("group").agg(main.alias("main"), F.sum(SIZE).alias(SIZE))
+        members = join_sized(members, self._steps.store(mains), ["group"]).where("main is not null")
         members = members.withColumn("is_stray", F.expr("component <> main"))
         parts = members.groupBy("group").agg(
             self._n_parts(F.col("is_stray")).alias("n_stray_parts"),
             self._n_parts(~F.col("is_stray")).alias("n_main_parts"),
+            group_size(),
         )
-        return members.join(self._lookup(parts), "group")
+        return join_sized(members, self._steps.store(parts), ["group"])
 
     def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
         """Send each member's text to its `tiles`; edges `(a, b)` span each tile's components."""
@@ -187,16 +198,11 @@ class _Confirmation:
             return [keys[others], keys[first[others]]]
 
         seats = members.select(KEY, "group", F.explode(tiles).alias("tile"))
-        seats = self._lookup(seats.select(KEY, F.xxhash64("group", "tile").alias("tile")))
-        links = map_groups(
-            self._texts.join(seats, KEY), ["tile"], TEXT, "a long, b long", confirmed
-        )
-        return self._steps.store(links)
+        seats = self._steps.store(seats.select(KEY, F.xxhash64("group", "tile").alias("tile")))
+        texts = self._texts.join(broadcast_if_small(seats), KEY)
+        return self._steps.store(map_groups(texts, ["tile"], TEXT, "a long, b long", confirmed))
 
     def _n_parts(self, chosen: Column) -> Column:
         """Into how many parts a group's chosen members must be dealt; at most one each."""
         weight = F.sum(F.when(chosen, F.least("weight", F.lit(self._tile_weight))))
         return F.ceil(weight / self._tile_weight)
-
-    def _lookup(self, table: DataFrame) -> DataFrame:
-        return broadcast_if_small(self._steps.store(table))

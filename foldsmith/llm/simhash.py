@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.frames import DOC_ID, KEY, TEXT, broadcast_if_small, with_row_key
+from foldsmith.llm.frames import DOC_ID, KEY, SIZE, TEXT, group_size, join_sized, with_row_key
 from foldsmith.storage import store
 
 N_BITS = 64
@@ -75,10 +75,10 @@ def near_fingerprints(
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(radius, n_blocks)))
     entries = distinct.select(F.struct("*").alias("entry"), F.explode(masks).alias("mask"))
     entries = entries.withColumn("bucket", F.expr("entry.fingerprint & mask"))
-    buckets = entries.groupBy("mask", "bucket").count().where("count > 1")
-    buckets = store(buckets.selectExpr("mask", "bucket", f"ceil(count / {part_size}) as n_parts"))
+    buckets = entries.groupBy("mask", "bucket").agg(group_size()).where(F.col(SIZE) > 1)
+    buckets = store(buckets.withColumn("n_parts", F.ceil(F.col(SIZE) / part_size)))
     parts = store(
-        entries.join(broadcast_if_small(buckets), ["mask", "bucket"])
+        join_sized(entries, buckets, ["mask", "bucket"], spread_by="entry")
         .withColumn("part", F.expr("pmod(xxhash64(entry), n_parts)"))
         .repartition("mask", "bucket", "part")
         .groupBy("mask", "bucket", "part", "n_parts")
@@ -110,9 +110,13 @@ def with_near_count(fingerprints: DataFrame, radius: int = 3, n_blocks: int = 6)
     near = near_fingerprints(fingerprints, radius, n_blocks).selectExpr(
         "fingerprint", "aggregate(near.n_rows, 0L, (total, n) -> total + n) as n"
     )
-    counts = fingerprints.selectExpr("fingerprint", "1L as n").union(near).groupBy("fingerprint")
-    counts = store(counts.agg((F.sum("n") - 1).alias("n_near")))
-    return fingerprints.drop("n_near").join(broadcast_if_small(counts), "fingerprint", "left")
+    equal = fingerprints.selectExpr("fingerprint", "1L as n").dropna()
+    counts = equal.union(near).groupBy("fingerprint").agg(F.sum("n").alias("n"), group_size())
+    # Most fingerprints are alone, so the lookup lists only the others.
+    counts = store(counts.where("n > 1").withColumnRenamed("n", "_n_alike"))
+    counted = join_sized(fingerprints, counts, ["fingerprint"], "left", F.spark_partition_id())
+    n_near = F.when(F.isnotnull("fingerprint"), F.expr("coalesce(_n_alike - 1, 0)"))
+    return counted.drop("n_near").withColumn("n_near", n_near).drop("_n_alike")
 
 
 def block_masks(radius: int, n_blocks: int) -> list[int]:

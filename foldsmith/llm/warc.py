@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from foldsmith import storage
 from foldsmith.functions.arrays import Batches, arrow_schema, in_chunks
-from foldsmith.llm.frames import KEY, broadcast_if_small, slabs, with_row_key
+from foldsmith.llm.frames import KEY, SIZE, group_size, join_sized, slabs, with_row_key
 from foldsmith.llm.warc_format import PAYLOAD_DIGEST, DamagedArchive, read_records, write_record
 
 CHUNK_BYTES = 1 << 16
@@ -61,10 +61,10 @@ def page_chunks(
     repeated = (
         payloads.where(F.col("size") >= min_revisit_bytes)
         .groupBy("sha1")
-        .agg(F.min(KEY).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.min(KEY).alias("first"), group_size())
+        .where(F.col(SIZE) > 1)
     )
-    records = payloads.join(broadcast_if_small(storage.store(repeated.drop("n"))), "sha1", "left")
+    records = join_sized(payloads, storage.store(repeated), ["sha1"], "left")
     is_revisit = F.coalesce(F.col("first") != F.col(KEY), F.lit(False))
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -172,8 +172,10 @@ def page_index(chunks: DataFrame) -> DataFrame:
     payload = ["payload_bytes", "payload_digest"]
     targets = responses.selectExpr("record_id as response_id", "page_id as refers_to", *payload)
     revisits = records.where("record_type = 'revisit'").drop(*payload)
+    wanted = revisits.groupBy("response_id").agg(group_size())
+    visited = storage.store(wanted.join(targets.hint("merge"), "response_id", "left"))
     return (
-        revisits.join(targets, "response_id", "left")
+        join_sized(revisits, visited, ["response_id"], "left", "record_id")
         .unionByName(responses, allowMissingColumns=True)
         .withColumn("is_intact", F.expr("upper(declared) = concat('SHA1:', payload_digest)"))
         .select("page_id", *payload, "record_type", "refers_to", "url", "is_intact")

@@ -44,7 +44,7 @@ def digest(payload: bytes) -> str:
 
 
 @pytest.mark.parametrize("in_order", [True, False])
-def test_odd_pages_come_back_with_running_digests(spark, tmp_path, in_order):
+def test_odd_pages_come_back_with_running_digests(spark, tmp_path, in_order, either_route):
     pages = spark.createDataFrame(PAGES, PAGE_SCHEMA).selectExpr("*", "0 as payload", "0 as sha1")
     folder, written = str(tmp_path / "new folder"), page_chunks(pages, chunk_bytes=700)
     assert write_archives(written if in_order else written.repartition(5), folder, in_order) == 8
