@@ -114,6 +114,14 @@ def test_small_lookup_leaves_the_table_unshuffled(spark):
     assert [row.count_x for row in encoded.collect()] == [2, 2, None]
 
 
+def test_small_lookups_share_one_broadcast_and_match_either_zero(spark):
+    rows = [(0.0, 1.0, NAN), (-0.0, 1.0, NAN), (1.0, None, 0.0)]
+    table = local_table(spark, rows, "x double, y double, z double")
+    encoded = frequency.frequency_encode(table, table.columns)
+    assert [row[3:] for row in encoded.collect()] == [(2, 2, None), (2, 2, None), (1, None, 1)]
+    assert len(re.findall(r"^\(\d+\) ReusedExchange", plan_of(encoded), re.MULTILINE)) == 2
+
+
 def test_group_statistics_of_small_large_and_missing_keys(spark, either_route):
     random = np.random.default_rng(0)
     matrix = (random.normal(size=(1200, 3)) * [30, 3, 1]).round()
