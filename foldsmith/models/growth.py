@@ -1,4 +1,4 @@
-"""Growing a pool of trees from the same gradients, at one scan per level.
+"""Growing a pool of trees from the same gradients, at one scan per level at most.
 
 The trees of a pool start from different splits. Below the root, each sees the bag of rows of one
 of the coming rounds, and spends its leaves on the splits with the highest gain, wherever they are.
@@ -7,16 +7,18 @@ of the coming rounds, and spends its leaves on the splits with the highest gain,
 from __future__ import annotations
 
 import heapq
-from collections.abc import Generator, Iterable
-from dataclasses import dataclass, field
-from itertools import batched, chain, cycle
+from collections.abc import Generator, Iterable, Iterator
+from copy import deepcopy
+from dataclasses import dataclass, field, replace
+from itertools import batched, chain, cycle, islice
 
 import numpy as np
 
-from foldsmith.models.measures import Measure
+from foldsmith.models.measures import FitRows, Measure
 from foldsmith.models.params import BoostParams
 from foldsmith.models.splits import SplitSearch
 from foldsmith.models.trees import NODE, Tree, leaf
+from foldsmith.operators.partials import Summary
 
 # What a fit asks of the next scan: its pool as it stands, and the measures to take.
 Request = tuple[list[Tree], list[Measure]]
@@ -77,6 +79,41 @@ class _Sapling:
         return not node.searched and large and node.depth < self.params.max_depth
 
 
+@dataclass(frozen=True)
+class _Completion(Measure):
+    """A search of all of a sapling's open leaves that also gives the splits of the later levels.
+
+    Where the leaves' rows are fewer than a histogram is worth, the task that searches them has all
+    that those levels depend on. It finds the very splits that further scans would.
+    """
+
+    search: SplitSearch
+    sapling: _Sapling
+
+    def summarise(self, rows: FitRows) -> Summary:
+        return self.search.summarise(rows)
+
+    def merge(self, parts: Iterator[Summary]) -> Summary:
+        return self.search.merge(parts)
+
+    def finish(self, total: Summary) -> np.ndarray:
+        search, sapling = self.search, deepcopy(self.sapling)
+        levels = [search.finish(total)]
+        while isinstance(total, tuple):
+            parents = sapling.unsearched.values()
+            sapling.grow(levels[-1])
+            if not sapling.unsearched:
+                break
+            places = {node: place for place, node in enumerate(sapling.unsearched.values())}
+            child_nos = [
+                [places.get(child, -1) for child in node.children] or [-1, -1] for node in parents
+            ]
+            total = search.descend(total, levels[-1], np.array(child_nos))
+            search = replace(search, nodes=np.array(list(sapling.unsearched)))
+            levels.append(search.finish(total))
+        return np.concatenate(levels)
+
+
 def grow_pool(
     root_splits: np.ndarray,
     draws: np.ndarray,
@@ -93,18 +130,31 @@ def grow_pool(
         trees = [sapling.tree for sapling in pool]
         roots = np.cumsum([0, *map(len, trees)])
         searches = [
-            SplitSearch(params, n_bins, root + np.array(nodes), sapling.features, bag_key)
+            _searches(sapling, root, bag_key, n_bins)
             for sapling, root, bag_key in zip(pool, roots, cycle(bag_keys))
-            for nodes in batched(
-                sapling.unsearched, 1 + _BINS_PER_SEARCH // (len(sapling.features) * n_bins)
-            )
         ]
-        if not searches:
+        if not any(searches):
             return trees
-        splits = chain.from_iterable((yield trees, searches))
-        for sapling in pool:
-            if sapling.unsearched:
-                sapling.grow(splits)
+        results = iter((yield trees, list(chain.from_iterable(searches))))
+        for sapling, own in zip(pool, searches):
+            splits = list(chain.from_iterable(islice(results, len(own))))
+            while splits:
+                n_searched = len(sapling.unsearched)
+                sapling.grow(splits[:n_searched])
+                del splits[:n_searched]
+
+
+def _searches(sapling: _Sapling, root: int, bag_key: np.uint64, n_bins: int) -> list[Measure]:
+    """What the next scan must find for a sapling whose nodes start at `root` in its pool."""
+    nodes_per_search = 1 + _BINS_PER_SEARCH // (len(sapling.features) * n_bins)
+    searches = [
+        SplitSearch(sapling.params, n_bins, root + np.array(nodes), sapling.features, bag_key)
+        for nodes in batched(sapling.unsearched, nodes_per_search)
+    ]
+    n_rows = sum(node.n_rows for node in sapling.unsearched.values())
+    if len(searches) == 1 and searches[0].sends_rows(n_rows):
+        return [_Completion(searches[0], sapling)]
+    return searches
 
 
 def _plant(root_splits: np.ndarray, draws: np.ndarray, params: BoostParams) -> list[_Sapling]:

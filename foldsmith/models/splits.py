@@ -73,35 +73,63 @@ class SplitSearch(Measure):
         n_stretches = self.per_feature or 1
         found = [_best_splits(piece, self.params, n_stretches) for piece in self._histograms(total)]
         splits = np.concatenate(found).reshape(len(self.features), -1)
-        splits["feature"] = self.features[:, None]
+        splits["feature"], splits["cut"] = self.features[:, None], self._cuts[splits["cut"]]
         if self.per_feature:
             return splits.ravel()
         return splits[splits["gain"].argmax(axis=0), np.arange(len(self.nodes))]
 
+    def sends_rows(self, n_rows: int) -> bool:
+        """Whether so many rows are summarised as themselves, in a tuple, and not as a histogram."""
+        return n_rows < _ROWS_PER_BIN * self.n_bins * len(self.nodes)
+
+    def descend(self, rows: Summary, splits: np.ndarray, child_nos: np.ndarray) -> Summary:
+        """Rows that were sent as such, one level down, given the `splits` of their nodes.
+
+        `child_nos` has, by node and side, the child's place in the next search, or -1 if none.
+        """
+        codes, derivatives, node_no = rows
+        own = splits[node_no]
+        bins = codes[self.features.searchsorted(own["feature"]), np.arange(len(node_no))]
+        goes_left = np.where(bins == self.n_bins - 1, own["missing_left"], bins <= own["cut"])
+        node_no = np.where(goes_left, *child_nos[node_no].T)
+        return tuple(part.compress(node_no >= 0, axis=-1) for part in (codes, derivatives, node_no))
+
+    @property
+    def _cuts(self) -> np.ndarray:
+        """Blocks are binned once, for the finest fit; a coarser one cuts at evenly spaced bins."""
+        n_cuts = min(self.params.max_bin - 1, self.n_bins - 2)
+        return np.arange(1, n_cuts + 1) * (self.n_bins - 2) // n_cuts - 1
+
     def _smaller_form(self, rows: tuple[np.ndarray, ...], force_histogram: bool = False) -> Summary:
-        if len(rows[-1]) < _ROWS_PER_BIN * self.n_bins * len(self.nodes) and not force_histogram:
+        if self.sends_rows(len(rows[-1])) and not force_histogram:
             return rows
         return np.concatenate(list(self._histograms(rows)), axis=1, dtype=float)
 
     def _histograms(self, summary: Summary) -> Iterator[Sequence[np.ndarray]]:
-        """A few features at a time: gradient, hessian and count by bin, for their nodes in turn."""
+        """A few features at a time: gradient, hessian and count by bin, for their nodes in turn.
+
+        There is a bin up to each of the fit's cuts, one above them all and one for missing values.
+        """
+        own_bins = np.append(self._cuts, self.n_bins - 2).searchsorted(np.arange(self.n_bins))
+        width = own_bins[-1] + 1
         if not isinstance(summary, tuple):
-            step = max(1, _VALUES_PER_STEP // self.n_bins)
+            step = max(1, _VALUES_PER_STEP // width)
             yield from np.split(summary, range(step, summary.shape[1], step), axis=1)
             return
         codes, derivatives, node_no = summary
-        size = len(self.nodes) * self.n_bins
+        size = len(self.nodes) * width
         step = min(len(codes), max(1, _VALUES_PER_STEP // max(len(node_no), size)))
-        offsets = np.arange(step)[:, None] * size + node_no * self.n_bins
+        offsets = np.arange(step)[:, None] * size + node_no * width
         gradient, hessian = np.tile(derivatives, step)
         for start in range(0, len(codes), step):
             some = codes[start : start + step]
+            some = own_bins.take(some) if width < self.n_bins else some
             slots, n_slots = (some + offsets[: len(some)]).ravel(), len(some) * size
             sums = [np.bincount(slots, minlength=n_slots)] * 3
             sums[_GRADIENT] = np.bincount(slots, gradient[: len(slots)], n_slots)
             if self.params.objective == BINARY:
                 sums[_HESSIAN] = np.bincount(slots, hessian[: len(slots)], n_slots)
-            yield [flat.reshape(-1, self.n_bins) for flat in sums]
+            yield [flat.reshape(-1, width) for flat in sums]
 
 
 def _best_splits(sums: Sequence[np.ndarray], params: BoostParams, n_stretches: int) -> np.ndarray:
@@ -110,53 +138,56 @@ def _best_splits(sums: Sequence[np.ndarray], params: BoostParams, n_stretches: i
     Only the cuts just above a filled bin are tried, as most of a small node's bins are empty.
     """
     n_histograms, n_bins = sums[_COUNT].shape
-    # Blocks are binned once, for the finest fit; a coarser one uses evenly spaced cuts of those.
-    n_cuts = min(params.max_bin - 1, n_bins - 2)
-    cuts = np.arange(1, n_cuts + 1) * (n_bins - 2) // n_cuts - 1
     filled = np.flatnonzero(sums[_COUNT] > 0)
-    firsts = filled.searchsorted(np.arange(n_histograms + 1) * n_bins)
-    owner = np.repeat(np.arange(n_histograms), np.diff(firsts))
-    cut_no = cuts.searchsorted(np.arange(n_bins))[filled - owner * n_bins]
-    upto = np.zeros((3, len(filled) + 1))
-    for running, own in zip(upto, sums):
-        np.cumsum(own.take(filled), out=running[1:])
-    before, total = upto[:, firsts[:-1]], np.diff(upto[:, firsts])
-    missing = np.array([own[:, -1] for own in sums])
+    upto = [_running_totals(own.take(filled)) for own in sums]
+    origins = np.arange(n_histograms + 1) * n_bins
+    stretch_edges = -(np.arange(n_stretches + 1) * (2 - n_bins) // n_stretches)
+    edges = filled.searchsorted(origins[:-1, None] + stretch_edges)
+    firsts = np.append(edges[:, 0], len(filled))
+    at_firsts = np.array([running[firsts] for running in upto])
+    before, total, missing = np.repeat(
+        [at_firsts[:, :-1], np.diff(at_firsts), [own[:, -1] for own in sums]], n_stretches, axis=2
+    )
     has_gaps, unsplit = missing[_COUNT] > 0, params.leaf_score(*total[:_COUNT])
-    is_cut = cut_no < n_cuts
-    is_cut[:-1] &= (cut_no[1:] != cut_no[:-1]) | (owner[1:] != owner[:-1])
 
     splits = np.zeros(n_histograms * n_stretches, SPLIT)
     for missing_left, base in ((False, before), (True, before - missing)):
         # Counts only rise, so the cuts that leave both sides enough rows lie in one run.
-        low = upto[_COUNT, 1:].searchsorted(base[_COUNT] + params.min_data_in_leaf)
-        most = base[_COUNT] + total[_COUNT] - params.min_data_in_leaf
-        low, high = np.maximum(low, firsts[:-1]), upto[_COUNT, 1:].searchsorted(most, "right")
-        n_tried = np.maximum(high - low, 0) * (has_gaps if missing_left else 1)
-        tried = np.repeat(high - n_tried.cumsum(), n_tried) + np.arange(n_tried.sum())
-        tried = tried[is_cut[tried]]
-        own = owner[tried]
-        left = upto[:_COUNT].take(tried + 1, axis=1) - base[:_COUNT].take(own, axis=1)
-        right = total[:_COUNT].take(own, axis=1) - left
+        counts, least = upto[_COUNT][1:], params.min_data_in_leaf
+        limits = base[_COUNT] + least, base[_COUNT] + total[_COUNT] - least + 1
+        low, high = counts.searchsorted(np.array(limits, counts.dtype))
+        low, high = np.maximum(low, edges[:, :-1].ravel()), np.minimum(high, edges[:, 1:].ravel())
+        if not len(runs := np.flatnonzero((high > low) & (has_gaps | (not missing_left)))):
+            continue
+        n_tried = (high - low)[runs]
+        tried = np.repeat(high[runs] - n_tried.cumsum(), n_tried) + np.arange(n_tried.sum())
+        left, right = (own[:_COUNT, runs].repeat(n_tried, axis=1) for own in (-base, total))
+        for side, running in zip(left, upto):
+            side += running[1:].take(tried)
+        right -= left
         score = params.leaf_score(*left) + params.leaf_score(*right)
         score[np.minimum(left[_HESSIAN], right[_HESSIAN]) < params.min_sum_hessian_in_leaf] = 0
-        group = own if n_stretches == 1 else (own * n_cuts + cut_no[tried]) * n_stretches // n_cuts
-        best = _first_maxima(score, group)
-        gain = score[best] - unsplit[own[best]]
-        wins = gain > np.maximum(splits["gain"][group[best]], params.min_gain_to_split)
-        group, tried, own = (values[best[wins]] for values in (group, tried, own))
-        n_left = upto[_COUNT, tried + 1] - base[_COUNT, own]
-        n_right = total[_COUNT, own] - n_left
-        splits["gain"][group], splits["cut"][group] = gain[wins], cuts[cut_no[tried]]
-        splits["n_left"][group], splits["n_right"][group] = n_left, n_right
+        best = _first_maxima(score, n_tried)
+        gain = score[best] - unsplit[runs]
+        wins = gain > np.maximum(splits["gain"][runs], params.min_gain_to_split)
+        runs, tried = runs[wins], tried[best[wins]]
+        n_left = counts[tried] - base[_COUNT, runs]
+        n_right = total[_COUNT, runs] - n_left
+        splits["gain"][runs], splits["cut"][runs] = gain[wins], filled[tried] % n_bins
+        splits["n_left"][runs], splits["n_right"][runs] = n_left, n_right
         # Where training saw no missing value, later ones follow the majority.
-        splits["missing_left"][group] = missing_left | ~has_gaps[own] & (n_left >= n_right)
+        splits["missing_left"][runs] = missing_left | ~has_gaps[runs] & (n_left >= n_right)
     return splits
 
 
-def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """The place of the first greatest value in each run of equal `groups`."""
-    starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    greatest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
-    places = np.flatnonzero(values == greatest)
+def _running_totals(values: np.ndarray) -> np.ndarray:
+    totals = np.zeros(len(values) + 1, values.dtype)
+    values.cumsum(out=totals[1:])
+    return totals
+
+
+def _first_maxima(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value in each of the runs that have these `lengths`."""
+    starts = lengths.cumsum() - lengths
+    places = np.flatnonzero(values == np.maximum.reduceat(values, starts).repeat(lengths))
     return places[places.searchsorted(starts)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from itertools import islice
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldsmith.layout import ID, LABEL
-from foldsmith.models import boosting, measures
+from foldsmith.models import boosting, measures, splits
 from foldsmith.models.crossval import CrossValidator, FoldPlan, cross_validate, fit_each_label
 from foldsmith.models.curves import Curve
 from foldsmith.models.params import BINARY, REGRESSION, BoostParams
@@ -133,6 +134,24 @@ def test_default_pools_stop_within_a_hundredth_of_textbook_auc(spark, objective,
     assert pairwise_auc(y[unseen], rows.prediction[unseen]) > best - 0.01
 
 
+def test_small_trees_finish_in_fewer_scans_than_by_histograms_and_alike(table, monkeypatch):
+    deep = replace(SMALL_TREES, num_leaves=12, min_data_in_leaf=5, max_rounds=3, patience=None)
+    candidates, scan = [deep, replace(deep, max_bin=9)], Mock(wraps=measures.scan)
+    monkeypatch.setattr(measures, "scan", scan)
+
+    def trees_and_scans(validator):
+        scan.reset_mock()
+        models = [model for fitted in validator.run(candidates) for model in fitted.models]
+        return [tree.tolist() for model in models for tree in model.trees], scan.call_count
+
+    with CrossValidator(table, FEATURES, FoldPlan(2), LABEL, deep.max_bin) as validator:
+        from_rows, n_scans = trees_and_scans(validator)
+        monkeypatch.setattr(splits, "_ROWS_PER_BIN", 0)
+        from_histograms, n_level_scans = trees_and_scans(validator)
+    assert from_rows == from_histograms and max(map(len, from_rows)) > 15
+    assert n_scans <= n_level_scans - 3
+
+
 @pytest.mark.parametrize("bagging_freq", [1, 5])
 def test_rows_are_drawn_anew_as_often_as_asked(table, bagging_freq):
     params = replace(SMALL_TREES, learning_rate=0.01, bagging_freq=bagging_freq, max_rounds=40)
