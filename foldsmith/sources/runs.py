@@ -138,14 +138,21 @@ def catalogue_runs(runs: DataFrame, oof: DataFrame, test: DataFrame, train: Data
 def save_catalogued(
     workspace: Workspace, catalogue: DataFrame, oof: DataFrame, test: DataFrame
 ) -> None:
-    """`save_scores` for each named run. Runs that share a name get `_2`, `_3` and so on added."""
+    """`save_scores` for each named run. Runs that share a name get `_2`, `_3` and so on added.
+
+    The scores are first dealt into a folder per run, so that saving a run reads only its own.
+    """
 
     def save(name: str, run_name: str, params_json: str | None) -> None:
-        is_own = F.col("run_name") == run_name
-        own_oof, own_test = (scores.where(is_own).drop("run_name") for scores in (oof, test))
+        is_own = (F.col("_run") == F.xxhash64(F.lit(run_name))) & (F.col("run_name") == run_name)
+        own_oof, own_test = (scores.where(is_own).drop("run_name", "_run") for scores in dealt)
         save_scores(workspace, name, params_json, oof=own_oof, preds=own_test)
 
     turn = F.row_number().over(Window.partitionBy("artifact_name").orderBy("run_name"))
     name = F.concat_ws("_", "artifact_name", F.nullif(turn, F.lit(1)))
     named = catalogue.dropna(subset="artifact_name").select(name, "run_name", "params_json")
-    concurrently(workspace.spark, *[partial(save, *row) for row in named.toLocalIterator()])
+    with storage.Steps(workspace.spark) as steps:
+        # A hash names the folder, as a run's own name may be empty or too long for one.
+        hashed = (scores.withColumn("_run", F.xxhash64("run_name")) for scores in (oof, test))
+        dealt = [steps.store(scores, by=["_run"]) for scores in hashed]
+        concurrently(workspace.spark, *[partial(save, *row) for row in named.toLocalIterator()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,12 +112,12 @@ class Steps:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def store(self, df: DataFrame, lasting: bool = False) -> DataFrame:
-        """Compute `df` now and return it as stored."""
+    def store(self, df: DataFrame, lasting: bool = False, by: Sequence[str] = ()) -> DataFrame:
+        """Compute `df` now and return it as stored, in a folder per value of the columns `by`."""
         spark = self._spark
         path = new_folder(spark, "result") if lasting else f"{self._folder}/{uuid.uuid4().hex}"
         with freeing_shuffles(spark):
-            df.write.options(**_STEP_OPTIONS).parquet(path)
+            df.write.options(**_STEP_OPTIONS).parquet(path, partitionBy=list(by) or None)
         return spark.read.schema(df.schema).parquet(path)
 
 

@@ -110,6 +110,16 @@ def test_saved_runs_are_read_back_by_name(spark, tiny_dir, workspace):
     assert workspace.load_json(f"{base.artifact_name}_params") == json.loads(base.params_json)
 
 
+def test_runs_with_awkward_names_or_no_test_scores_are_saved_apart(spark, workspace):
+    names = ["", "a/b", "n" * 300]
+    oof = spark.createDataFrame(enumerate(names), "prediction long, run_name string")
+    catalogue = oof.selectExpr("run_name", "'tie' as artifact_name", "'{}' as params_json")
+    runs.save_catalogued(workspace, catalogue, oof, oof.limit(0))
+    for number, name in enumerate(["tie", "tie_2", "tie_3"]):
+        assert runs.saved_oof_scores(workspace, name).collect() == [(number,)]
+        assert runs.saved_test_scores(workspace, name).collect() == []
+
+
 def test_best_settings_are_written_as_flat_json(spark, tiny_dir, workspace):
     best = searches.best_params(spark, tiny_dir, workspace.root).collect()
     parts = Path(workspace.path("best_params.json")).glob("*.json")
