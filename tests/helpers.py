@@ -7,11 +7,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.layout import DELIVERED_FEATURES, ID
@@ -123,3 +125,20 @@ def started(actions: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
         yield {name: pool.submit(action) for name, action in actions.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def counting_sent_bytes(df: DataFrame) -> Iterator[Accumulator]:
+    """Add up the bytes that `mapInArrow` steps planned within the block hand back to Spark."""
+    sent, plain = df.sparkSession.sparkContext.accumulator(0), type(df).mapInArrow
+
+    def map_counted(rows, step, schema):
+        def counted(batches):
+            for batch in step(batches):
+                sent.add(batch.nbytes)
+                yield batch
+
+        return plain(rows, counted, schema)
+
+    with patch.object(type(df), "mapInArrow", map_counted):
+        yield sent
