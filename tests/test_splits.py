@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -16,7 +18,7 @@ LOPSIDED = Forest([np.array([(1, 2, 0, 2, False, 0, 0), leaf(0, 0), leaf(0, 0)],
 def search_and_rows(objective):
     params = BoostParams(objective, bagging_fraction=0.9, max_bin=20)
     where = np.array([1, 2]), np.array([0, 2, 3, 5]), np.uint64(987654321)
-    search = splits.SplitSearch(params, binned.MISSING + 1, *where)
+    search = splits.SplitSearch(params, binned.MISSING + 1, binned.GRID, *where)
     return search, binned.fit_rows(params, LOPSIDED)
 
 
@@ -33,3 +35,15 @@ def test_the_rows_of_a_large_leaf_are_counted_once_for_all_trees(objective, monk
     assert sum(counted) < 3 * rows.trains.sum()
     monkeypatch.setattr(splits, "_ROWS_PER_BIN", np.inf)
     assert search.finish(last).tolist() == search.finish(search.summarise(rows)).tolist()
+
+
+@pytest.mark.parametrize(("objective", "bytes_per_bin"), [(BINARY, 14), (REGRESSION, 9)])
+def test_histograms_travel_in_few_bytes_and_lose_nothing(objective, bytes_per_bin, monkeypatch):
+    search, rows = search_and_rows(objective)
+    with monkeypatch.context() as patched:
+        patched.setattr(splits, "_ROWS_PER_BIN", np.inf)
+        plain = search.summarise(rows)
+        expected = search.finish(search.merge(iter([plain] * 10)))
+    sent = search.summarise(rows)
+    assert len(pickle.dumps(sent)) < bytes_per_bin * 21 * len(search.features) * len(search.nodes)
+    assert search.finish(search.merge(iter([sent, plain] * 5))).tolist() == expected.tolist()
