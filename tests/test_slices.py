@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 
 from foldsmith.functions.arrays import as_arrays
+from foldsmith.functions.columns import feature_array
 from foldsmith.operators import slices
+from foldsmith.operators.quantiles import values_at_ranks
+from foldsmith.session import HOT_GROUP_ROWS
+from tests.helpers import counting_sent_bytes, names_of, settings_of, wide_table
 
 
 def test_a_task_holds_one_copy_of_the_rows_that_it_sorts():
@@ -25,3 +30,20 @@ def test_a_task_holds_one_copy_of_the_rows_that_it_sorts():
         tracemalloc.stop()
     np.testing.assert_array_equal(sums, [20 * np.nansum(matrix[side::2], 0) for side in (0, 1)])
     assert peak < 56 << 20
+
+
+def test_ranks_in_a_large_table_are_exact_and_shuffle_a_small_part_of_it(spark):
+    matrix = np.random.default_rng(0).normal(size=(60_000, 4))
+    matrix[::3, 1], matrix[::2, 2], matrix[:, 3] = np.nan, 0.25, matrix[:, 3].round(3)
+    table, values = wide_table(spark, matrix).coalesce(2), feature_array(names_of(matrix))
+
+    def ranks_among(n):
+        return np.arange(13) * (n - 1) // 12
+
+    with settings_of(spark, {HOT_GROUP_ROWS: 23}), counting_sent_bytes(table) as sent:
+        with patch.object(slices, "_SLICE_TO_GROUP", 10_000):
+            sizes, found = values_at_ranks(table, values, 4, ranks_among)
+    for column, size, own in zip(matrix.T, sizes, found):
+        assert size == np.isfinite(column).sum()
+        np.testing.assert_array_equal(own, np.sort(column)[ranks_among(size)])
+    assert sent.value < 0.3 * matrix.nbytes
