@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.operators.skew import join_lookup
+from foldsmith.operators.skew import join_lookup, join_shuffled, row_bytes
+from foldsmith.session import BROADCAST_BYTES, HOT_GROUP_ROWS, setting
 from foldsmith.storage import materialize, store
 
 # A term is a run of two or more letters, numbers or underscores, in any script. Java matches this
@@ -26,23 +27,77 @@ def tfidf(documents: DataFrame, doc_id: str, text: str) -> Tfidf:
     """Term counts times smoothed inverse document frequency, each document at unit length.
 
     Documents without terms give no rows but count in the number of documents. The text is read and
-    cut into terms once, where it lies, and all else follows from the stored counts.
+    cut into terms once, where it lies, and all else follows from the stored counts. A document's
+    terms stay together, but for those too rare to be in the broadcast part of the vocabulary.
     """
     if dict(documents.dtypes)[text] != "string":
         raise TypeError(f"{text} must be a text column")
     idf = F.log((1 + documents.count()) / (1 + F.col("doc_count"))) + 1
-    terms = documents.select(doc_id, F.explode_outer(_terms(text)).alias("term"))
-    terms = terms.dropna(subset="term")
-    counts = store(terms.groupBy(doc_id, "term").agg(F.count("*").alias("term_count")))
-    vocabulary = counts.groupBy("term").agg(F.count("*").alias("doc_count"))
-    vocabulary = materialize(vocabulary.withColumn("idf", idf))
+    counts = store(_count_terms(documents, doc_id, text))
+    vocabulary = counts.select(F.explode("term").alias("term")).groupBy("term")
+    vocabulary = materialize(vocabulary.agg(F.count("*").alias("doc_count")).withColumn("idf", idf))
+    least_count = _least_broadcast_count(vocabulary)
+    common = F.broadcast(vocabulary.where(F.col("doc_count") >= least_count))
+    rare = _rare_rows(counts, vocabulary, least_count)
     raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(doc_id)))
-    weights = join_lookup(counts, vocabulary, ["term"]).select(
-        doc_id, "term", "term_count", "doc_count", (raw / length).alias("weight")
+    by_document = _term_rows(counts).join(common, "term").unionByName(rare).groupBy(doc_id)
+    lengths = materialize(by_document.agg(F.sqrt(F.sum(raw * raw)).alias("_length")))
+    weights = (
+        _term_rows(join_lookup(counts, lengths, [doc_id]))
+        .join(common, "term")
+        .unionByName(join_lookup(rare, lengths, [doc_id]))
+        .select(doc_id, "term", "term_count", "doc_count", (raw / F.col("_length")).alias("weight"))
     )
     return Tfidf(weights, vocabulary)
 
 
+def _count_terms(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Arrays of each `term` of an id and its `term_count`; in one row per id unless ids repeat."""
+    if not documents.groupBy(doc_id).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty():
+        terms = documents.select(doc_id, F.explode_outer(_terms(text)).alias("term"))
+        counted = terms.dropna(subset="term").groupBy(doc_id, "term")
+        listed = counted.agg(F.array(F.count("*")).alias("term_count"))
+        return listed.withColumn("term", F.array("term"))
+    ends = "transform(_sorted, (term, at) -> if(term <=> get(_sorted, at + 1), 0, at + 1))"
+    return (
+        documents.select(doc_id, F.sort_array(_terms(text)).alias("_sorted"))
+        .withColumn("_ends", F.array_remove(F.expr(ends), 0))
+        .select(
+            doc_id,
+            F.expr("transform(_ends, upto -> _sorted[upto - 1]) as term"),
+            F.expr("transform(_ends, (n, at) -> n - nvl(get(_ends, at - 1), 0L)) as term_count"),
+        )
+    )
+
+
+def _least_broadcast_count(vocabulary: DataFrame) -> int:
+    """The `doc_count`, a power of two, from which on the terms fit a broadcast."""
+    level = F.length(F.bin("doc_count"))
+    room = setting(vocabulary.sparkSession, BROADCAST_BYTES)
+    sizes = vocabulary.groupBy(level).agg(F.sum(row_bytes(vocabulary))).collect()
+    for n_bits, size in sorted(sizes, reverse=True):
+        if (room := room - size) < 0:
+            return 1 << n_bits
+    return 1
+
+
+def _rare_rows(counts: DataFrame, vocabulary: DataFrame, least_count: int) -> DataFrame:
+    """The `_term_rows` of terms in fewer than `least_count` documents, with their entries."""
+    if least_count == 1:
+        return _term_rows(counts).join(vocabulary, "term").limit(0)
+    is_rare = F.col("doc_count") < least_count
+    common, entries = vocabulary.where(~is_rare).select("term"), vocabulary.where(is_rare)
+    rows = _term_rows(counts).join(F.broadcast(common), "term", "left_anti")
+    if least_count > setting(counts.sparkSession, HOT_GROUP_ROWS):
+        return store(join_shuffled(rows, entries, ["term"]))
+    return store(rows.join(entries.hint("merge"), "term"))
+
+
+def _term_rows(counts: DataFrame) -> DataFrame:
+    """A row per document and term."""
+    others = counts.drop("term", "term_count").columns
+    return counts.select(*others, F.inline(F.arrays_zip("term", "term_count")))
+
+
 def _terms(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
