@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pickle
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from foldsmith.models import splits
+from foldsmith.models.measures import FitRows
 from foldsmith.models.params import BINARY, REGRESSION, BoostParams
 from foldsmith.models.trees import NODE, Forest, leaf
 from tests import binned
@@ -47,3 +50,21 @@ def test_histograms_travel_in_few_bytes_and_lose_nothing(objective, bytes_per_bi
     sent = search.summarise(rows)
     assert len(pickle.dumps(sent)) < bytes_per_bin * 21 * len(search.features) * len(search.nodes)
     assert search.finish(search.merge(iter([sent, plain] * 5))).tolist() == expected.tolist()
+
+
+def test_a_small_leaf_is_taken_from_a_wide_block_without_copying_the_block(monkeypatch):
+    monkeypatch.setattr(splits, "_ROWS_PER_BIN", np.inf)
+    search, rows = search_and_rows(BINARY)
+    search = replace(search, nodes=np.array([1]), features=np.delete(np.arange(1206), [0, 9, 700]))
+    codes = np.tile(rows.block.codes, (201, 1))
+    rows = FitRows(rows.block._replace(codes=codes), rows.state)
+    search.summarise(rows)
+    tracemalloc.start()
+    try:
+        picked, *_ = search.summarise(rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    in_leaf = rows.reached[1] & rows.drawn(search.bag_key)
+    np.testing.assert_array_equal(picked, codes[search.features][:, in_leaf])
+    assert peak < codes.nbytes / 5
