@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import tracemalloc
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -68,3 +69,20 @@ def test_a_small_leaf_is_taken_from_a_wide_block_without_copying_the_block(monke
     in_leaf = rows.reached[1] & rows.drawn(search.bag_key)
     np.testing.assert_array_equal(picked, codes[search.features][:, in_leaf])
     assert peak < codes.nbytes / 5
+
+
+@pytest.mark.parametrize(
+    ("objective", "largest", "passes"), [(BINARY, 1, 2), (REGRESSION, 2, 1), (REGRESSION, 512, 1)]
+)
+def test_counts_take_no_pass_and_crowded_bins_stay_exact(objective, largest, passes, monkeypatch):
+    (search, _), random, n_rows = search_and_rows(objective), np.random.default_rng(0), 150_000
+    codes = random.integers(0, binned.MISSING + 1, (len(search.features), n_rows), np.uint8)
+    codes[0], codes[1] = 7, binned.MISSING
+    short = random.integers(1, 4, n_rows) * binned.GRID
+    hessian = 0.25 - short if objective == BINARY else np.ones(n_rows)
+    rows = codes, np.array([short - largest, hessian]), np.arange(n_rows) // 70_001 % 2
+    with patch.object(np, "bincount", wraps=np.bincount) as counting:
+        found = search._summed(rows)
+    assert sum(len(call.args[0]) for call in counting.call_args_list) == passes * codes.size
+    monkeypatch.setattr(splits, "_ROWS_PER_BIN", np.inf)
+    np.testing.assert_array_equal(found, search._summed(rows))
