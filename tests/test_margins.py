@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from foldsmith.models import measures
 from foldsmith.models.params import BoostParams
@@ -30,3 +31,14 @@ def test_four_fits_of_stumps_read_a_block_once():
     for own, forest in zip(found, forests, strict=True):
         np.testing.assert_array_equal(own.margins, tree_by_tree(forest, codes))
     assert 0 < sum(sizes) <= codes.size
+
+
+@pytest.mark.parametrize("n_splits", [3, 30, 300])
+def test_deep_trees_score_a_long_block_without_a_matrix_of_nodes_by_rows(n_splits, monkeypatch):
+    forest = Forest([constant_tree(0.5), *random_pool(4, n_splits)], MISSING)
+    codes = fit_rows(BoostParams(), forest).block.codes
+    margins = tree_by_tree(forest, codes)
+    leaf_nos = np.hstack([forest.leaf_numbers(short) for short in np.hsplit(codes, 9)])
+    monkeypatch.delattr(Forest, "reach")
+    np.testing.assert_array_equal(forest.margins(codes), margins)
+    np.testing.assert_array_equal(forest.leaf_numbers(codes), leaf_nos)
