@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -22,3 +24,11 @@ def test_long_blocks_are_summed_alike_without_leaves_by_rows(n_splits, fraction,
         expected = taking.summarise(rows)
     monkeypatch.delattr(Forest, "leaves_reached")
     np.testing.assert_array_equal(taking.summarise(rows), expected)
+
+
+def test_held_out_rows_are_left_out_of_the_tables():
+    params, pool = BoostParams(bagging_fraction=0.6), Forest(random_pool(30, 1), MISSING)
+    rows, keys = fit_rows(params, pool), np.array([987654321], np.uint64)
+    with patch.object(np, "bincount", wraps=np.bincount) as counting:
+        rounds.TakeRounds(params, pool, keys, np.arange(1), None, GRID, 0).summarise(rows)
+    assert max(len(call.args[0]) for call in counting.call_args_list) == rows.trains.sum()
