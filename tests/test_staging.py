@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+
 from foldsmith.layout import ID, IS_TRAIN, LABEL
+from foldsmith.storage import ScratchTable
 
 
 def test_staging_frees_the_shuffles_that_built_the_tables(spark, workspace):
@@ -19,3 +22,21 @@ def test_staging_frees_the_shuffles_that_built_the_tables(spark, workspace):
     staged = workspace.stage_stack(rows.repartition(4, ID), "built")
     assert not shuffle_files() - earlier
     assert (staged.train.count(), staged.test.count()) == (500, 500)
+
+
+def test_a_scratch_table_is_built_from_small_batches_and_leaves_no_shuffle(spark):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, limit = disks.localDirsString(), "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    wide = spark.range(9000).repartition(1).selectExpr("array_repeat(id, 300)")
+    earlier, usual = shuffle_files(), spark.conf.get(limit)
+    with ScratchTable(wide.mapInArrow(sizes, "size long")) as rows:
+        assert not shuffle_files() - earlier
+        assert max(row.size for row in rows.collect()) < 5 << 20
+    assert spark.conf.get(limit) == usual
