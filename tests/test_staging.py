@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 
-from foldsmith.layout import ID, IS_TRAIN, LABEL
+from foldsmith.layout import ID, IS_TRAIN, LABEL, PREDICTION
+from foldsmith.models import crossval
+from foldsmith.plans import training
 from foldsmith.storage import ScratchTable
+from tests.helpers import plan_of
 
 
 def test_staging_frees_the_shuffles_that_built_the_tables(spark, workspace):
@@ -40,3 +45,24 @@ def test_a_scratch_table_is_built_from_small_batches_and_leaves_no_shuffle(spark
         assert not shuffle_files() - earlier
         assert max(row.size for row in rows.collect()) < 5 << 20
     assert spark.conf.get(limit) == usual
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (training.train_with_pinned_rows, 100),
+        (training.hard_row_classifier, 80),
+        (training.retrain_without_hard_rows, 40),
+    ],
+)
+def test_fits_on_a_runs_errors_read_rows_that_are_joined_already(spark, workspace, job, n_rows):
+    train = spark.range(100).selectExpr(f"string(id) {ID}", f"int(id % 2) {LABEL}", "id / 3 var_0")
+    scores = spark.range(80).selectExpr(f"string(id) {ID}", "'base' run_name", f"0.1d {PREDICTION}")
+    workspace.stage_table(train, "train_rows")
+    workspace.stage_table(scores.union(scores), "oof_scores")
+    with patch.object(crossval, "CrossValidator", side_effect=InterruptedError) as validator:
+        with pytest.raises(InterruptedError):
+            job(spark, workspace.root)
+    rows = validator.call_args.args[0]
+    assert "Join" not in plan_of(rows)
+    assert rows.count() == n_rows
