@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pytest
 
 from foldsmith.layout import ID, IS_TRAIN, LABEL, PREDICTION
 from foldsmith.models import crossval
-from foldsmith.plans import training
+from foldsmith.operators.recipes import FeatureTable
+from foldsmith.plans import study, training
 from foldsmith.storage import ScratchTable
 from tests.helpers import plan_of
 
@@ -66,3 +67,18 @@ def test_fits_on_a_runs_errors_read_rows_that_are_joined_already(spark, workspac
     rows = validator.call_args.args[0]
     assert "Join" not in plan_of(rows)
     assert rows.count() == n_rows
+
+
+def test_the_steps_of_a_study_share_one_join_of_rows_and_scores(spark, workspace, monkeypatch):
+    train = spark.range(100).selectExpr(f"string(id) {ID}", f"int(id % 2) {LABEL}", "id / 3 var_0")
+    workspace.stage_table(train, "train_rows")
+    workspace.stage_table(train.drop(LABEL), "test_rows")
+    run, start = Mock(oof=train.selectExpr(ID, f"0.1d {PREDICTION}")), Mock(return_value=[])
+    monkeypatch.setattr(study.recipes, "group_features", lambda rows, _: FeatureTable(rows, {}))
+    monkeypatch.setattr(study, "cross_validate", lambda *_: run)
+    monkeypatch.setattr(study, "concurrently", start)
+    study.full_model_study(spark, workspace.root)
+    _, *steps = start.call_args.args
+    (scored,) = (step.args[1] for step in steps if step.func is study._study_errors)
+    assert "Join" not in plan_of(scored)
+    assert scored.where("high_error = 1").count() == 50
