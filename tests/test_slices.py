@@ -47,3 +47,21 @@ def test_ranks_in_a_large_table_are_exact_and_shuffle_a_small_part_of_it(spark):
         assert size == np.isfinite(column).sum()
         np.testing.assert_array_equal(own, np.sort(column)[ranks_among(size)])
     assert sent.value < 0.3 * matrix.nbytes
+
+
+def test_a_task_sends_its_tallies_only_once_it_has_read_all_its_rows(spark):
+    table = spark.range(0, 80_000, 1, 1).selectExpr("array_repeat(double(id), 100) as wide")
+    unread, plain = spark.sparkContext.accumulator(0), type(table).mapInArrow
+
+    def map_watched(rows, step, schema):
+        def watched(batches):
+            for batch in step(batches := iter(batches)):
+                unread.add(sum(late.num_rows for late in batches))
+                yield batch
+
+        return plain(rows, watched, schema)
+
+    with patch.object(type(table), "mapInArrow", map_watched):
+        _, found = values_at_ranks(table, table["wide"], 100, lambda n: np.array([0, n - 1]))
+    assert unread.value == 0
+    assert found.tolist() == [[0, 79_999]] * 100
