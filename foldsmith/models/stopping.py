@@ -14,6 +14,7 @@ from foldsmith.models.store import MODEL_KEYS, FoldModel
 from foldsmith.models.trees import Forest
 from foldsmith.operators.metrics import column_aucs
 from foldsmith.session import local_table
+from foldsmith.storage import in_small_batches, store
 
 _STAGE_SCHEMA = "model_name string, repeat_no int, fold int, round_no int, column_no int"
 
@@ -23,10 +24,16 @@ def auc_by_round(valid: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
     if not models:
         raise ValueError("there is no model to validate")
     features = used_features(models)
-    forests = [Forest(model.trees_on(features)) for model in models]
+    by_model = [[Forest([tree]) for tree in model.trees_on(features)] for model in models]
 
     def staged_margins(columns: np.ndarray) -> np.ndarray:
-        return np.vstack([forest.tree_outputs(columns).cumsum(axis=0) for forest in forests])
+        margins = np.empty((sum(map(len, by_model)), columns.shape[1]))
+        unfilled = iter(margins)
+        for trees in by_model:
+            so_far = 0.0
+            for tree, own in zip(trees, unfilled):
+                so_far = np.add(so_far, tree.nodes["leaf_value"] @ tree.reach(columns), out=own)
+        return margins
 
     rounds = [
         (model.model_name, model.repeat_no, model.fold, round_no)
@@ -34,7 +41,8 @@ def auc_by_round(valid: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
         for round_no in range(1, len(model.trees) + 1)
     ]
     stages = [(*key, column_no) for column_no, key in enumerate(rounds)]
-    aucs = column_aucs(valid, map_rows(features, staged_margins), len(stages))
+    with in_small_batches(valid.sparkSession, len(stages)):
+        aucs = store(column_aucs(valid, map_rows(features, staged_margins), len(stages)))
     return (
         local_table(valid.sparkSession, stages, _STAGE_SCHEMA)
         .join(aucs, "column_no", "left")
