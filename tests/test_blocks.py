@@ -49,3 +49,10 @@ def test_a_task_holds_two_copies_of_the_block_that_it_packs(spark):
         tracemalloc.stop()
     assert_hold_all_rows([row])
     assert peak < 2.2 * row.nbytes
+
+
+def test_many_labels_make_no_larger_blocks(spark):
+    rows = list(encoded_by_one_task(spark, 21))
+    assert_hold_all_rows(rows)
+    peak = max(row.nbytes for row in rows)
+    assert peak < 36 << 20
